@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from stocktake.functions.columns import ColumnLike, column, constant
 from stocktake.settings import REPORT_MONTHS, Months
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
-
 # The unit assumed when a row states none, and the texts that state none.
 DEFAULT_UNIT = "KG"
 UNIT_PLACEHOLDERS = ("PAGINA", "PAGES", "", "NAN")
@@ -24,7 +18,7 @@ CODE_PLACEHOLDERS = ("", "NA", "NULL")
 
 def strip(text: ColumnLike) -> Column:
     """Remove Unicode white space from both ends; Spark's ``trim`` would leave tabs and no-break spaces."""
-    return F.btrim(column(text), F.lit(WHITE_SPACE))
+    return F.regexp_extract(column(text), r"(?sU)\S(?:.*\S)?", 0)
 
 
 def fold(text: ColumnLike) -> Column:
@@ -39,7 +33,10 @@ def words(text: ColumnLike) -> Column:
 
 def normalize_code(code: ColumnLike) -> Column:
     """Upper-case and keep only A-Z and 0-9. ``NAN`` becomes null; an emptied code stays empty."""
-    return F.nullif(F.regexp_replace(F.upper(column(code)), "[^A-Z0-9]+", ""), F.lit("NAN"))
+    code = column(code)
+    reduced = F.nullif(F.regexp_replace(F.upper(code), "[^A-Z0-9]+", ""), F.lit("NAN"))
+    # Most codes are normal already, and testing for that is cheaper than rewriting them.
+    return F.when(code.rlike(r"\A(?!NAN\z)[A-Z0-9]*+\z"), code.cast("string")).otherwise(reduced)
 
 
 def null_if_placeholder(code: ColumnLike) -> Column:
@@ -57,7 +54,7 @@ def normalize_uom(
     uom: ColumnLike, placeholders: Sequence[str] = UNIT_PLACEHOLDERS, default: str = DEFAULT_UNIT
 ) -> Column:
     """The stated unit, else ``default``. Units are neither converted nor checked."""
-    return F.coalesce(stated_uom(uom, placeholders), F.lit(default))
+    return F.coalesce(F.when(column(uom) != default, stated_uom(uom, placeholders)), F.lit(default))
 
 
 def normalize_month(month: ColumnLike) -> Column:
@@ -67,10 +64,13 @@ def normalize_month(month: ColumnLike) -> Column:
 
 def month_ordinal(month: ColumnLike, months: Months = REPORT_MONTHS) -> Column:
     """The ordinal of a month label in any case or padding; null for a month outside the calendar."""
-    tidy = {name: ordinal for name, ordinal in months.items() if name == name.upper().strip(WHITE_SPACE)}
-    ordinals = constant(tidy, "map<string, bigint>")
+
+    def look_up(label: Column, ordinals: Months) -> Column:
+        return F.try_element_at(constant(dict(ordinals), "map<string, bigint>"), label)
+
     # Nearly all labels are tidy already, and the first lookup spares them the normalisation.
-    return F.coalesce(F.try_element_at(ordinals, column(month)), F.try_element_at(ordinals, normalize_month(month)))
+    tidy = {name: ordinal for name, ordinal in months.items() if name == name.upper().strip()}
+    return F.coalesce(look_up(column(month), tidy), look_up(normalize_month(month), months))
 
 
 def month_name(ordinal: ColumnLike, months: Months = REPORT_MONTHS) -> Column:

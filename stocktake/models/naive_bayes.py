@@ -9,29 +9,37 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.functions.numbers import round_half_even
+from stocktake.operators.skew import salt_of, salted_join, salts_in_use
 from stocktake.sources.scratch import materialize
 
-# A token that every example has. Its weights are the labels' priors.
+# A token that every example has. Its counts give the labels' priors.
 _PRIOR = ""
 
 
 def train(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """The model ``token, label, evidence`` from examples with ``tokens``, a ``label`` and a ``weight``.
+    """The model ``token, label, evidence`` from examples with distinct ``tokens`` and a ``label``.
 
     Counts are smoothed towards the priors, so a pair that never occurs has evidence 0 and needs no row.
     """
-    counts = materialize(_tokens(examples).groupBy("token", "label").agg(F.sum("weight").alias("weight")), "token-counts")
-    is_prior = F.col("token") == _PRIOR
-    total = counts.where(is_prior).agg(F.sum("weight")).scalar()
-    priors = materialize(counts.where(is_prior).select("label", (F.col("weight") / total).alias("prior")), "priors")
-    evidence = F.when(is_prior, F.log("prior")).otherwise(F.log1p(F.col("weight") / (smoothing * F.col("prior"))))
-    return counts.join(priors, "label").select("token", "label", evidence.alias("evidence"))
-
-
-def score(model: DataFrame, cases: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``score`` of each case and ``label``: its log-probability, up to a constant per case."""
-    evidence = _tokens(cases.select(*keys, "tokens")).join(model, "token")
-    return evidence.groupBy(*keys, "label").agg(F.sum("evidence").alias("score"))
+    counts = materialize(_tokens(examples).groupBy("token", "label").count(), "token-counts")
+    is_prior, salt = F.col("token") == _PRIOR, salt_of("token")
+    total = counts.where(is_prior).agg(F.sum("count")).scalar()
+    labels = counts.groupBy("label").agg(F.sum(F.when(is_prior, F.col("count"))).alias("examples"), salts_in_use(salt))
+    prior = F.col("examples") / total
+    evidence = F.when(is_prior, F.log(prior)).otherwise(F.log1p(F.col("count") / (smoothing * prior)))
+    return salted_join(counts, labels, ["label"], salt).select("token", "label", evidence.alias("evidence"))
+
+
+def classify(model: DataFrame, cases: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per case, the likeliest label as ``guess``, and its log-probability up to a constant as ``score``."""
+    uses, salt = _tokens(cases.select(*keys, "tokens")), salt_of(*keys)
+    needed = uses.groupBy("token").agg(salts_in_use(salt)).join(model, "token")
+    # Rounding keeps the order of the additions from deciding a tie.
+    score = round_half_even(F.sum("evidence"), 9).alias("score")
+    scores = salted_join(uses, needed, ["token"], salt).groupBy(*keys, "label").agg(score)
+    guess = F.min_by("label", F.struct(-F.col("score"), "label"))
+    return scores.groupBy(*keys).agg(guess.alias("guess"), F.max("score").alias("score"))
 
 
 def _tokens(df: DataFrame) -> DataFrame:

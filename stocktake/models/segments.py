@@ -23,12 +23,9 @@ def item_segments(items: DataFrame, k: int = 6) -> DataFrame:
     """
     located = items.select("code", log_quantity("domanda_media").alias(_AXES[0]), log_quantity("giacenza_media").alias(_AXES[1]))
     points = materialize(located, "points")
-    if points.isEmpty():
+    centres = _learn_centres(points, k)
+    if not centres:
         return points.withColumn("segment", F.lit(1))
-
-    weighted = points.groupBy(*_AXES).count().withColumn("features", array_to_vector(F.array(*_AXES)))
-    model = KMeans(k=k, weightCol="count", seed=_SEED, maxIter=40, tol=1e-2).fit(weighted)
-    centres = [(float(demand), float(stock)) for demand, stock in model.clusterCenters()]
     clusters = _describe(points, centres)
     # k-means can leave a centre without points. The worst-served point then becomes a centre.
     while len(clusters) < k and (worst := max(cluster.farthest for cluster in clusters)).distance > 0:
@@ -39,6 +36,16 @@ def item_segments(items: DataFrame, k: int = 6) -> DataFrame:
     return points.withColumn("segment", F.array_position(in_order, _nearest(centres)["centre"]).cast("int"))
 
 
+def _learn_centres(points: DataFrame, k: int) -> list[Centre]:
+    distinct = points.groupBy(*_AXES).count()
+    few = distinct.select(*_AXES).take(k + 1)
+    if len(few) <= k:
+        return [tuple(point) for point in few]
+    weighted = distinct.withColumn("features", array_to_vector(F.array(*_AXES)))
+    model = KMeans(k=k, weightCol="count", seed=_SEED, maxIter=40, tol=1e-2).fit(weighted)
+    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+
+
 def _describe(points: DataFrame, centres: Sequence[Centre]) -> list[Row]:
     """One row per centre that has points, ordered by their mean, with the point ``farthest`` from it."""
     assigned = points.withColumn("nearest", _nearest(centres))

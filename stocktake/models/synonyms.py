@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktake.concurrency import run_together
 from stocktake.functions.text import fold, words
 from stocktake.models import naive_bayes
 from stocktake.models.holdout import Evaluation
+from stocktake.operators.audit import BALANCE_TOLERANCE
 from stocktake.operators.headers import EXACT
 from stocktake.operators.sheets import header_cells, sheet_headers, sheet_rows
 from stocktake.settings import HEADER_SYNONYMS, Synonyms
@@ -15,8 +17,8 @@ from stocktake.sources.scratch import materialize
 OTHER = "other"
 # A trait describes a column if at least this share of its cells have it.
 _TRAIT_SHARE = 0.5
-# One sheet in this many is kept out of training, to score the model on.
-_HOLD_OUT_ONE_IN = 5
+# The scores come from a second model, which does not see one sheet in this many.
+_FOLDS = 5
 
 _COLUMN = ["sheet_id", "col_idx"]
 
@@ -27,88 +29,100 @@ def suggest_synonyms(
     """Propose a target for each header that is no synonym yet, if over ``min_share`` of its columns look like it.
 
     Exactly matched columns teach the targets, and the spare columns of fully matched sheets teach ``OTHER``.
-    A column can only be taken for a target that its sheet has no exact match for. ``gaps_filled`` counts the
-    sheets in which nothing feeds that target today, and ``corrections`` those in which another column does.
+    ``gaps_filled`` counts the sheets in which nothing feeds the proposed target today, and ``corrections``
+    those in which a loose match lets another column feed it.
 
     The scores are for held-out sheets with their headers hidden, which is how an unknown header looks.
     """
-    traits = _column_traits(cells)
-    columns = materialize(_labelled_columns(sheets, cells, synonyms).join(traits, _COLUMN), "columns")
-    known = F.isnotnull("known_as")
-    held_out = F.pmod(F.xxhash64("sheet_id"), F.lit(_HOLD_OUT_ONE_IN)) == 0
-    all_tokens = F.concat("traits", F.transform(words("header_norm"), lambda word: F.concat(F.lit("header:"), word)))
-
-    examples = columns.where(known & ~held_out).select(F.col("known_as").alias("label"), all_tokens.alias("tokens"))
-    model = naive_bayes.train(examples.withColumn("weight", F.lit(1)))
-    cases = columns.where(~known | held_out).withColumn("tokens", F.when(known, F.col("traits")).otherwise(all_tokens))
-    scored = naive_bayes.score(model, cases, [*_COLUMN, "header_norm", "known_as", "open_targets"])
-    possible = known | (F.col("label") == OTHER) | F.array_contains("open_targets.target", F.col("label"))
-    verdicts = scored.where(possible).groupBy(*_COLUMN, "header_norm", "known_as", "open_targets").agg(
-        F.min_by("label", F.struct(-F.round("score", 9), "label")).alias("target")
+    headed = _labelled_columns(sheets, cells, synonyms).join(_column_traits(cells), _COLUMN)
+    header_words = F.transform(words("candidate"), lambda word: F.concat(F.lit("header:"), word))
+    columns = materialize(headed.withColumn("tokens", F.concat("traits", header_words)), "columns")
+    known, unknown = columns.where(F.isnotnull("label")), columns.where(F.isnull("label"))
+    held_out = F.pmod(F.xxhash64("sheet_id"), F.lit(_FOLDS)) == 0
+    models = run_together(
+        columns.sparkSession,
+        {"full": lambda: naive_bayes.train(known), "trial": lambda: naive_bayes.train(known.where(~held_out))},
     )
-    verdicts = materialize(verdicts, "verdicts")
-    scores = verdicts.where(known).agg(
-        F.count("*").alias("columns"), F.avg((F.col("target") == F.col("known_as")).cast("double")).alias("accuracy")
+
+    blind = known.where(held_out).withColumns({"tokens": F.col("traits"), "truth": F.col("label")})
+    scores = naive_bayes.classify(models["trial"], blind, [*_COLUMN, "truth"]).agg(
+        F.count("*").alias("columns"), F.avg((F.col("guess") == F.col("truth")).cast("double")).alias("accuracy")
     )
-    return Evaluation(_proposals(verdicts.where(~known), synonyms, min_share), scores)
+    guesses = naive_bayes.classify(models["full"], unknown, _COLUMN).join(unknown, _COLUMN)
+    return Evaluation(_proposals(guesses, synonyms, min_share), scores)
 
 
 def _labelled_columns(sheets: DataFrame, cells: DataFrame, synonyms: Synonyms) -> DataFrame:
-    """Each column with a header, what it is ``known_as``, and the matches that its sheet has not settled exactly."""
-    matched = sheet_headers(sheets, header_cells(cells), synonyms)
-    open_targets = F.filter("matches", lambda match: match["match_kind"] != EXACT)
-    columns = matched.select("sheet_id", "matches", open_targets.alias("open_targets"), F.inline("header"))
-    own = F.filter("matches", lambda match: (match["match_kind"] == EXACT) & (match["col_idx"] == F.col("col_idx")))
-    known_as = F.coalesce(F.get(own, 0)["target"], F.when(F.size("open_targets") == 0, OTHER))
-    return columns.select(*_COLUMN, fold("value").alias("header_norm"), known_as.alias("known_as"), "open_targets")
+    """Each column that has a header, with its sheet's ``matches`` and a ``label`` where those leave no doubt."""
+    columns = sheet_headers(sheets, header_cells(cells), synonyms).select("sheet_id", "matches", F.inline("header"))
+    own = F.filter("matches", lambda match: match["col_idx"] == F.col("col_idx"))
+    exact = F.get(F.filter(own, lambda match: match["match_kind"] == EXACT), 0)["target"]
+    fully_matched = F.size(F.array_distinct(F.array_compact("matches.col_idx"))) == F.size("matches")
+    label = F.coalesce(exact, F.when(fully_matched & (F.size(own) == 0), OTHER))
+    return columns.select(*_COLUMN, fold("value").alias("candidate"), label.alias("label"), "matches")
 
 
 def _column_traits(cells: DataFrame) -> DataFrame:
     """The ``traits`` that most of a column's cells have. There are a few dozen in all."""
-    numbers = F.filter("cells", lambda cell: cell["kind"] == "number")
-    rows = sheet_rows(cells).withColumn("numbers", numbers)
+    # Row numbers and barcodes would otherwise pass for quantities.
+    is_serial = (F.col("value") == F.col("row_idx").cast("string")) | F.col("value").rlike(r"\A[0-9]{10,}\z")
+    rows = sheet_rows(cells.withColumn("kind", F.when(is_serial, "serial").otherwise(F.col("kind"))))
+    rows = rows.withColumn("numbers", F.filter("cells", lambda cell: cell["kind"] == "number"))
     rows = rows.withColumn("amounts", F.transform("numbers.value", lambda value: value.try_cast("double")))
-    described = rows.select("sheet_id", "numbers", "amounts", F.inline("cells")).select(*_COLUMN, F.explode(_cell_traits()).alias("trait"))
-    counts = described.groupBy(*_COLUMN, "trait").count()
-    tallies = counts.groupBy(*_COLUMN).agg(F.collect_list(F.struct("trait", "count")).alias("tally"), F.max("count").alias("cells"))
-    common = F.filter("tally", lambda entry: entry["count"] >= F.col("cells") * _TRAIT_SHARE)
+    in_context = rows.select("sheet_id", F.col("numbers.col_idx").alias("number_columns"), "amounts", F.inline("cells"))
+    counts = in_context.select(*_COLUMN, F.explode(_cell_traits()).alias("trait")).groupBy(*_COLUMN, "trait").count()
+    tallies = counts.groupBy(*_COLUMN).agg(
+        F.collect_list(F.struct("trait", "count")).alias("tally"),
+        F.sum(F.when(F.col("trait").startswith("kind:"), F.col("count"))).alias("filled"),
+    )
+    common = F.filter("tally", lambda entry: entry["count"] >= F.col("filled") * _TRAIT_SHARE)
     return tallies.select(*_COLUMN, common["trait"].alias("traits"))
 
 
 def _cell_traits() -> Column:
-    """What a cell looks like. The three quantities look alike, so numbers are also placed within their row."""
-    value, is_number = F.col("value"), F.col("kind") == "number"
-    place = (F.array_position("numbers.col_idx", F.col("col_idx")) - 1).cast("int")
-
-    def balances_from(offset: int) -> Column:
-        first, second, third = (F.get("amounts", place + offset + step) for step in range(3))
-        return F.when(is_number & (F.abs(first - second - third) < 0.001), f"balance:{-offset}")
-
-    def trait(name: str, detail: Column) -> Column:
-        return F.concat(F.lit(f"{name}:"), detail.cast("string"))
-
-    has = (value.rlike(pattern).cast("int") for pattern in (r"\p{L}", "[0-9]", r"\S\s+\S"))
-    return F.array_compact(
-        F.array(
-            F.lit("filled"),
-            trait("kind", F.col("kind")),
-            trait("text", F.when(~is_number, F.concat_ws("/", *has, F.least(F.floor(F.log2(F.length(value))), F.lit(4))))),
-            trait("place", F.when(is_number, F.least(place, F.lit(3)))),
-            F.when(is_number & (F.get("amounts", place) == F.array_max("amounts")), "largest"),
-            F.when(value.rlike(r"\A[0-9]{10,}\z"), "long number"),
-            *(balances_from(offset) for offset in (0, -1, -2)),
-        )
-    )
+    """What a cell looks like. The three quantities look alike, so a number is judged within its row.
+
+    Its ``role`` is its place among three neighbouring numbers of which the first is the sum of the other two.
+    """
+    value = F.col("value")
+    place = (F.array_position("number_columns", F.col("col_idx")) - 1).cast("int")
+
+    def plays(role: int) -> Column:
+        first, second, third = (F.get("amounts", place + (step - role)) for step in range(3))
+        return F.when(F.abs(first - second - third) <= BALANCE_TOLERANCE, role)
 
+    def traits(**details: Column) -> Column:
+        return F.array(*(F.concat_ws(":", F.lit(name), detail) for name, detail in details.items()))
 
-def _proposals(verdicts: DataFrame, synonyms: Synonyms, min_share: float) -> DataFrame:
-    feeder = F.get(F.filter("open_targets", lambda match: match["target"] == F.col("target")), 0)["col_idx"]
-    votes = verdicts.groupBy(F.col("header_norm").alias("candidate"), "target").agg(
+    of_number = traits(
+        kind=F.col("kind"),
+        place=F.least(place, F.lit(3)),
+        role=F.coalesce(*map(plays, range(3))),
+        largest=F.get("amounts", place) == F.array_max("amounts"),
+    )
+    letters_digits_spaces = F.array(*(value.rlike(pattern) for pattern in (r"\p{L}", "[0-9]", r"\S\s+\S")))
+    of_text = traits(
+        kind=F.col("kind"),
+        shape=letters_digits_spaces.cast("string"),
+        length=F.least(F.floor(F.log2(F.length(value) + 1)), F.lit(5)),
+    )
+    return F.when(F.col("kind") == "number", of_number).otherwise(of_text)
+
+
+def _proposals(guesses: DataFrame, synonyms: Synonyms, min_share: float) -> DataFrame:
+    """A column votes for its guess if its sheet has no exact match for that target, nor a likelier column."""
+    present = F.get(F.filter("matches", lambda match: match["target"] == F.col("guess")), 0)
+    # This window spans the columns of one sheet, and the next one the targets.
+    rank = F.row_number().over(Window.partitionBy("sheet_id", "guess").orderBy(F.desc("score"), "col_idx"))
+    ballots = guesses.withColumns({
+        "target": F.when((present["match_kind"] != EXACT) & (rank == 1), F.col("guess")),
+        "fed_by": present["col_idx"],
+    })
+    votes = ballots.groupBy("candidate", "target").agg(
         F.count("*").alias("n_columns"),
-        F.count_if(feeder.isNull()).alias("gaps_filled"),
-        F.count_if(feeder != F.col("col_idx")).alias("corrections"),
+        F.count_if(F.isnull("fed_by")).alias("gaps_filled"),
+        F.count_if(F.col("fed_by") != F.col("col_idx")).alias("corrections"),
     )
-    # The window spans one row per target.
     rated = votes.withColumn("confidence", F.col("n_columns") / F.sum("n_columns").over(Window.partitionBy("candidate")))
     is_new = ~F.col("candidate").isin("", *(name for names in synonyms.values() for name in names))
-    return rated.where(is_new & (F.col("target") != OTHER) & (F.col("confidence") > min_share))
+    return rated.where(is_new & F.isnotnull("target") & (F.col("confidence") > min_share))

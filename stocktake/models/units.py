@@ -28,9 +28,8 @@ def predict_units(lines: DataFrame, held_out_month: str) -> Evaluation:
     ).withColumns({"tokens": words("description"), "seen": F.isnotnull("label")})
 
     # Each description counts once, or the few that fill thousands of rows would speak for all.
-    model = naive_bayes.train(descriptions.where("seen").withColumn("weight", F.lit(1)))
-    scored = naive_bayes.score(model, descriptions.where(is_test & ~F.col("seen")), ["description"])
-    guesses = scored.groupBy("description").agg(F.min_by("label", F.struct(-F.round("score", 9), "label")).alias("guess"))
+    model = naive_bayes.train(descriptions.where("seen"))
+    guesses = naive_bayes.classify(model, descriptions.where(is_test & ~F.col("seen")), ["description"])
     answers = descriptions.where(is_test).join(guesses, "description", "left")
     predictions = answers.select("description", "stated_uom", "seen", F.coalesce("label", "guess").alias("predicted_uom"))
 

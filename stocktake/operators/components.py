@@ -16,22 +16,22 @@ def lowest_connected(links: DataFrame) -> DataFrame:
 
     That lowest node has no row of its own.
     """
-    links = materialize(links.select("node", "other"), "links")
+    links = materialize(links.select("node", "other").distinct(), "links")
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct(), "links")
+        links = materialize(_small_star(_large_star(links)), "links")
     return links
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Each node hands its higher neighbours to the lowest node it knows, which may be itself."""
     upward = _with_lowest_neighbour(_both_ways(links)).where(F.col("other") > F.col("node"))
-    return upward.select(F.col("other").alias("node"), F.least("lowest", upward["node"]).alias("other"))
+    return upward.select(F.col("other").alias("node"), F.least("lowest", upward["node"]).alias("other")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Each node hands its lower neighbours, and itself, to the lowest of them."""
     moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    return _with_lowest_neighbour(links).select(moved.alias("node"), F.col("lowest").alias("other"))
+    return _with_lowest_neighbour(links).select(moved.alias("node"), F.col("lowest").alias("other")).distinct()
 
 
 def _only_stars(links: DataFrame) -> bool:

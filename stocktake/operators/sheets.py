@@ -34,16 +34,21 @@ def data_cells(cells: DataFrame) -> DataFrame:
     return cells.where((F.col("row_idx") > 0) & F.col("value").isNotNull())
 
 
+def row_of_cells(wanted: Column) -> Column:
+    """Aggregate: the wanted cells, which must be those of a single sheet row, in column order."""
+    return F.sort_array(F.collect_list(F.when(wanted, F.struct("col_idx", "kind", "value"))))
+
+
 def sheet_rows(cells: DataFrame) -> DataFrame:
     """One row per data row, blank ones included: ``sheet_id, row_idx, cells``."""
     data = cells.where(F.col("row_idx") > 0)
-    return data.groupBy("sheet_id", "row_idx").agg(_row_of_cells(F.isnotnull("value")).alias("cells"))
+    return data.groupBy("sheet_id", "row_idx").agg(row_of_cells(F.isnotnull("value")).alias("cells"))
 
 
 def sheet_headers(sheets: DataFrame, cells: DataFrame, synonyms: Synonyms = HEADER_SYNONYMS) -> DataFrame:
     """Each of ``sheets`` with its ``header`` cells and ``matches``, ready for a join salted by ``row_salt``."""
     in_header = (F.col("row_idx") == 0) & F.isnotnull("value")
-    headers = cells.groupBy("sheet_id").agg(_row_of_cells(in_header).alias("header"), salts_in_use(row_salt()))
+    headers = cells.groupBy("sheet_id").agg(row_of_cells(in_header).alias("header"), salts_in_use(row_salt()))
     return match_headers(sheets.join(headers, "sheet_id", "left"), synonyms)
 
 
@@ -155,8 +160,3 @@ def identical_sheets(sheets: DataFrame, cells: DataFrame) -> DataFrame:
         having=F.col("copies") > 1,
     )
     return groups.select("sheet_id", "folder", "file", "mese_rif", "first_sheet_id", "copies", "n_months")
-
-
-def _row_of_cells(wanted: Column) -> Column:
-    """Aggregate: the wanted cells of a single sheet row, in column order."""
-    return F.sort_array(F.collect_list(F.when(wanted, F.struct("col_idx", "kind", "value"))))

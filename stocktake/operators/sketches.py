@@ -59,14 +59,18 @@ def coverage_from_sketches(sketches: DataFrame, months: Months = REPORT_MONTHS)
 
 def approx_measure_quantiles(lines: DataFrame, pcts: Sequence[int] = (1, 25, 50, 75, 95, 99)) -> DataFrame:
     """Percentiles of each measure's numbers per month. Every value returned is one that occurs."""
-    numbers = parse_measures(lines).unpivot("mese_rif", list(MEASURES), "colonna", "number")
-    sketched = numbers.groupBy("mese_rif", "colonna").agg(
-        F.count("number").alias("n_values"),
-        constant(list(pcts), "array<int>").alias("pct"),
-        F.percentile_approx("number", [pct / 100 for pct in pcts], RANK_ACCURACY).alias("value"),
+    shares = [pct / 100 for pct in pcts]
+    sketches = (
+        F.struct(
+            F.lit(name).alias("colonna"),
+            F.count(name).alias("n_values"),
+            F.percentile_approx(name, shares, RANK_ACCURACY).alias("values"),
+        )
+        for name in MEASURES
     )
-    points = sketched.select("mese_rif", "colonna", "n_values", F.inline(F.arrays_zip("pct", "value")))
-    return points.select("mese_rif", "colonna", "pct", "n_values", "value")
+    monthly = parse_measures(lines).groupBy("mese_rif").agg(F.array(*sketches).alias("sketches"))
+    points = monthly.select("mese_rif", F.inline("sketches")).select("*", F.posexplode("values").alias("nth", "value"))
+    return points.select("mese_rif", "colonna", F.get(F.lit(list(pcts)), "nth").alias("pct"), "n_values", "value")
 
 
 def approx_frequent_values(

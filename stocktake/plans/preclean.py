@@ -26,9 +26,10 @@ def run_preclean(spark: SparkSession, raw_dir: str, clean_dir: str, synonyms: Sy
     rows = materialize(preclean_rows(blocks, synonyms), "tidied-rows")
     files = file_summaries(blocks)
 
-    headers = files.where(F.isnull("problem")).select("name", F.lit(0).alias("row_idx"), F.col("header").alias("cells"))
-    kept = rows.where(F.col("role") == DATA).select(*headers.columns).union(headers)
-    write_files(kept.withColumn("uri", F.concat(F.lit(f"{Location(spark, clean_dir).uri}/"), "name")), write_xlsx)
+    headers = files.where(F.isnull("problem")).select("name", F.lit(0), "header")
+    kept = rows.where(F.col("role") == DATA).select("name", "row_idx", F.col("cells").alias("content"))
+    uri = F.concat(F.lit(f"{Location(spark, clean_dir).uri}/"), "name")
+    write_files(kept.union(headers).withColumn("uri", uri), write_xlsx)
 
     report = files.select("name", "problem").join(preclean_summary(rows), "name", "left")
     return report.fillna(0).withColumnRenamed("name", "file")

@@ -7,7 +7,6 @@ from stocktake.operators.deliveries import validate_workbooks
 from stocktake.operators.rules import screen_lines
 from stocktake.settings import HEADER_SYNONYMS, REPORT_MONTHS, Months, Synonyms
 from stocktake.sources.published import sink_result_tables
-from stocktake.sources.scratch import materialize
 
 
 def quarantine_workbooks(files: DataFrame, output_dir: str, synonyms: Synonyms = HEADER_SYNONYMS) -> dict[str, DataFrame]:
@@ -19,7 +18,7 @@ def quarantine_workbooks(files: DataFrame, output_dir: str, synonyms: Synonyms =
 
 def quarantine_lines(lines: DataFrame, output_dir: str, months: Months = REPORT_MONTHS) -> dict[str, DataFrame]:
     """Publish each distinct row either in ``accepted_lines`` or, with its reasons, in ``quarantined_lines``."""
-    screened = materialize(screen_lines(lines, months), "screened-lines")
+    screened = screen_lines(lines, months)
     is_sound = F.col("broken") == ""
     split = {"accepted_lines": screened.where(is_sound).drop("broken"), "quarantined_lines": screened.where(~is_sound)}
     return sink_result_tables(split, output_dir)

@@ -15,12 +15,12 @@ from stocktake.sources.tables import read_months
 
 def clean_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned dataset: normal values, and the first row of each material, description and month."""
-    return cleaning.clean_inventory(inputs.stock_lines(spark, data_dir))
+    return cleaning.clean_inventory(inputs.lines_to_clean(spark, data_dir))
 
 
 def normalized_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row in normal form, with duplicates kept and unknown quantities null instead of 0."""
-    return inputs.stock_lines(spark, data_dir).select(
+    return inputs.lines_to_clean(spark, data_dir).select(
         *LOAD_ORDER,
         normalize_code("code").alias("code"),
         "description",
@@ -49,18 +49,18 @@ def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qa_summary_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quality metric before and after cleaning, with its change."""
-    lines = inputs.stock_lines(spark, data_dir)
+    lines = inputs.lines_to_clean(spark, data_dir)
     return quality.qa_summary_paired(lines, cleaning.clean_inventory(lines))
 
 
 def quality_by_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality metrics of each source sheet, to trace the dirt to where it comes from."""
-    return quality.quality_by_sheet(inputs.stock_lines(spark, data_dir))
+    return quality.quality_by_sheet(inputs.lines_to_clean(spark, data_dir))
 
 
 def nulls_per_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls of each column before and after cleaning."""
-    lines = inputs.stock_lines(spark, data_dir)
+    lines = inputs.lines_to_clean(spark, data_dir)
     return quality.nulls_per_column(lines, cleaning.clean_inventory(lines))
 
 
@@ -71,12 +71,12 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that deduplication discards, and whether they disagree with the row that it keeps."""
-    return audit.dropped_duplicates(inputs.stock_lines(spark, data_dir))
+    return audit.dropped_duplicates(inputs.lines_to_clean(spark, data_dir))
 
 
 def cleaning_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values cleaning alters, by month, column and reason."""
-    return audit.cleaning_changes(inputs.stock_lines(spark, data_dir))
+    return audit.cleaning_changes(inputs.lines_to_clean(spark, data_dir))
 
 
 def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_policy_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly consumption and turnover when duplicates keep their first row, their last, or all."""
-    return audit.duplicate_policy_effect(inputs.stock_lines(spark, data_dir), read_months(spark, data_dir))
+    return audit.duplicate_policy_effect(inputs.lines_to_clean(spark, data_dir), read_months(spark, data_dir))
 
 
 def balance_check(spark: SparkSession, data_dir: str) -> DataFrame:

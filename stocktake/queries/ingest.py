@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.operators import deliveries, sheets
 from stocktake.operators.headers import standardize_blocks
+from stocktake.plans.export import export_sheets
 from stocktake.plans.quarantine import quarantine_workbooks
 from stocktake.queries import inputs
 from stocktake.sources import workbooks
-from stocktake.sources.delimited import export_sheets, read_numbered_csv
+from stocktake.sources.delimited import read_numbered_csv
 from stocktake.sources.files import archived_files
 from stocktake.sources.scratch import scratch_path
 from stocktake.sources.sheet import block_cells, decode_files, file_summaries

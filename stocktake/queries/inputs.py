@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.operators.items import classify_items
 from stocktake.operators.turnover import kpi_rows
+from stocktake.schema import LOAD_ORDER
 from stocktake.sources.files import restore_files
 from stocktake.sources.scratch import scratch_path
 from stocktake.sources.storage import Location
-from stocktake.sources.tables import read_months, read_table
+from stocktake.sources.tables import on_all_cores, read_months, read_table
 
 
 def stock_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stock_lines")
 
 
+def lines_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(stock_lines(spark, data_dir), *LOAD_ORDER)
+
+
 def stored_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_inventory")
 
@@ -35,10 +40,7 @@ def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived files. Decoding takes long per byte, so an archive with fewer splits than cores is dealt out."""
-    archive = read_table(spark, data_dir, "workbooks")
-    cores = spark.sparkContext.defaultParallelism
-    return archive if archive.rdd.getNumPartitions() >= cores else archive.repartition(cores, "path")
+    return on_all_cores(read_table(spark, data_dir, "workbooks"), "path")
 
 
 def empty_delivery(spark: SparkSession) -> str:

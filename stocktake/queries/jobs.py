@@ -79,7 +79,7 @@ def dataset_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned rows over the older dataset, load them as the later jobs do, and total each month."""
     path = scratch_path(spark, "dataset")
     sink_dataset(inputs.stored_inventory(spark, data_dir), path)
-    sink_dataset(clean_inventory(inputs.stock_lines(spark, data_dir)), path)
+    sink_dataset(clean_inventory(inputs.lines_to_clean(spark, data_dir)), path)
     return scan_dataset(spark, path).groupBy("mese_rif").agg(
         F.count("*").alias("righe"),
         F.count_if(F.isnull("code")).alias("null_codes"),
@@ -91,7 +91,7 @@ def dataset_handover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qa_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the before/after QA summary as CSV and read it back, numbering the lines as they stand in the file."""
-    lines = inputs.stock_lines(spark, data_dir)
+    lines = inputs.lines_to_clean(spark, data_dir)
     exported = sink_qa_csv(qa_summary(lines, clean_inventory(lines)), scratch_path(spark, "qa"))
     # The sixteen lines lie in one unsplit file, so the ids follow their order.
     numbered = exported.withColumn("line", F.monotonically_increasing_id())

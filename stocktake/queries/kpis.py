@@ -18,7 +18,7 @@ def turnover_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly turnover and DIO straight from the delivered rows, cleaned on the way."""
-    rows = turnover.kpi_rows(clean_inventory(inputs.stock_lines(spark, data_dir)), read_months(spark, data_dir))
+    rows = turnover.kpi_rows(clean_inventory(inputs.lines_to_clean(spark, data_dir)), read_months(spark, data_dir))
     return turnover.turnover_by_month(turnover.monthly_totals(rows))
 
 

@@ -34,7 +34,7 @@ def upsert_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a fresh load would add to, remove from and change in the stored dataset."""
-    return merge.dataset_diff(inputs.stored_inventory(spark, data_dir), inputs.stock_lines(spark, data_dir))
+    return merge.dataset_diff(inputs.stored_inventory(spark, data_dir), inputs.lines_to_clean(spark, data_dir))
 
 
 def description_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def description_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge.clean_delivery(inputs.stock_lines(spark, data_dir))
+    return merge.clean_delivery(inputs.lines_to_clean(spark, data_dir))
 
 
 def _working_copy(spark: SparkSession, data_dir: str, mark_column: str, mark: str) -> str:

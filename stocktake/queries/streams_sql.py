@@ -1,15 +1,21 @@
-"""DuckDB statements for the streams that have no batch twin."""
+"""DuckDB statements for the queries in ``streams``: a stream must end where a batch query would."""
 
+from stocktake.queries.cleaning_sql import CLEAN_INVENTORY
 from stocktake.queries.common_sql import ITEM_MONTHS, each, number, reported
+from stocktake.queries.kpis_sql import RAW_TO_MONTHLY_KPIS
 
-DAILY_QUALITY = f"""
+STREAM_CLEAN_INVENTORY = CLEAN_INVENTORY
+
+STREAM_MONTHLY_KPIS = RAW_TO_MONTHLY_KPIS
+
+STREAM_DAILY_QUALITY = f"""
 SELECT entered_at::DATE AS entry_day, count(*) AS righe,
        {each(f"count(*) FILTER ({number('@')} IS NULL) AS null_@")},
        {each(f"count(*) FILTER ({number('@')} < 0) AS neg_@")}
 FROM (SELECT DISTINCT * FROM stock_lines) WHERE entered_at IS NOT NULL GROUP BY 1
 """
 
-STOCK_ALERTS = f"""
+STREAM_STOCK_ALERTS = f"""
 WITH {reported()}, {ITEM_MONTHS}
 SELECT code, mese_n, classe, lag(classe) OVER (PARTITION BY code ORDER BY mese_n) AS previous_class, domanda, giacenza
 FROM item_months QUALIFY classe <> 'SCORTA OTTIMALE' AND classe IS DISTINCT FROM previous_class

@@ -9,11 +9,10 @@ from collections.abc import Iterator
 from io import TextIOWrapper
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stocktake.sources.sheet import CELLS_TYPE, Cell, Sheet, SheetRow, UnreadableSheet, write_files
-from stocktake.sources.storage import Location
+from stocktake.sources.sheet import Cell, Sheet, UnreadableSheet
 
 _LONGEST_FIELD = 2**31 - 1
 
@@ -26,39 +25,21 @@ def read_csv(stream: BinaryIO) -> Sheet:
 
 
 def read_numbered_csv(stream: BinaryIO) -> Sheet:
-    """Like ``read_csv``, for files whose leading column holds the row number, as ``export_sheets`` writes them."""
+    """Like ``read_csv``, for files whose leading column holds the row number."""
     records = _records(stream)
     header = next(records, [])[1:]
     return Sheet(_cells(header), len(header), ((_row_number(fields), _cells(fields[1:])) for fields in records if fields))
 
 
-def export_sheets(sheets: DataFrame, cells: DataFrame, folder: str) -> DataFrame:
-    """Write each sheet to ``folder/<sheet_id>.csv`` and return the manifest by which to load the files."""
-    # A column without a header still needs its place in the header line.
-    places = cells.select("sheet_id", F.lit(0).cast("bigint").alias("row_idx"), "col_idx").distinct()
-    rows = (
-        cells.where(F.col("row_idx") >= 0)
-        .unionByName(places, allowMissingColumns=True)
-        .groupBy("sheet_id", "row_idx")
-        .agg(F.collect_list(F.struct("col_idx", "kind", "value")).alias("cells"))
-    )
-    manifest = sheets.select(F.col("sheet_id").alias("src_idx"), F.concat("sheet_id", F.lit(".csv")).alias("file"), "mese_rif")
-    filled = rows.join(sheets, "sheet_id", "left_semi")
-    empty = sheets.join(places, "sheet_id", "left_anti").select("sheet_id", F.lit(0), F.array().cast(CELLS_TYPE))
-    uri = F.concat(F.lit(f"{Location(sheets.sparkSession, folder).uri}/"), "sheet_id", F.lit(".csv"))
-    write_files(filled.union(empty).withColumn("uri", uri), _write_numbered_csv)
-    return manifest
-
-
-def _write_numbered_csv(stream: BinaryIO, rows: Iterator[SheetRow]) -> None:
-    text = TextIOWrapper(stream, "utf-8", newline="")
-    writer, columns = csv.writer(text), []
-    for row_idx, cells in rows:
-        if row_idx == 0:
-            columns = sorted({col_idx for col_idx, _, _ in cells})
-        values = {col_idx: value for col_idx, _, value in cells if value is not None}
-        writer.writerow([row_idx or "row_idx", *map(values.get, columns)])
-    text.detach()
+def csv_line(row_number: Column, values: Column) -> Column:
+    """One line of a numbered file: every value quoted, and nothing at all for a null."""
+    quoted = F.transform(values, lambda value: F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"')))
+    return F.array_join(F.array_prepend(quoted, row_number.cast("string")), ",", "")
+
+
+def write_lines(stream: BinaryIO, lines: Iterator[str]) -> None:
+    for line in lines:
+        stream.write(f"{line}\r\n".encode())
 
 
 def _records(stream: BinaryIO) -> Iterator[list[str]]:

@@ -7,7 +7,7 @@ then are ordinary rows, which can be joined with a manifest before a single byte
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import batched
 from urllib.parse import quote
@@ -75,6 +75,16 @@ def spread_files(files: DataFrame, *keys: str) -> DataFrame:
     return files.repartition(tasks, *keys)
 
 
+def for_each_task(df: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
+    """``foreachPartition`` with Arrow batches. Spark may run a task twice, so the action must be repeatable."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        action(batches)
+        return iter(())
+
+    df.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
+
+
 def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     """The files directly inside labelled folders: ``folder, name, size_bytes, modified_at, uri``.
 
@@ -111,7 +121,7 @@ def restore_files(archive: DataFrame, folder: str) -> None:
     """Write each ``content`` of an archive table to its relative ``path`` below ``folder``."""
     root = Location(archive.sparkSession, folder).uri
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
         files = TaskFiles()
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
@@ -119,6 +129,5 @@ def restore_files(archive: DataFrame, folder: str) -> None:
                     raise ValueError(f"The archived path {path!r} leads out of its folder")
                 with files.create(f"{root}/{path}") as stream:
                     stream.write(content.as_buffer())
-            yield batch.select(["path"])
 
-    archive.select("path", "content").mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    for_each_task(archive.select("path", "content"), write)

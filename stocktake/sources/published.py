@@ -29,17 +29,10 @@ from stocktake.sources.storage import Location, escape_glob
 _EDITIONS = "edition-" + "[0-9]" * 8
 _INDEX = "_edition.json"
 _MONTH_COLUMN = "month"
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "json": {},
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
-}
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {"parquet": {}, "json": {}, "csv": _CSV}
+# A null is written as nothing and empty text as "". With its default ``nullValue``, Spark reads both as null.
+_READ_OPTIONS = _WRITE_OPTIONS | {"csv": _CSV | {"multiLine": True, "nullValue": "\0"}}
 
 # A writer keeps this many of its latest editions readable, for queries that started before a change.
 KEPT_EDITIONS = 3
@@ -94,12 +87,12 @@ class Table:
         paths = [escape_glob(f"{self._root.uri}/{edition.parts[label]}") for label in sorted(wanted)]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.load(paths, edition.file_format, schema, **_FORMAT_OPTIONS[edition.file_format])
+        return self.spark.read.load(paths, edition.file_format, schema, **_READ_OPTIONS[edition.file_format])
 
     def replace(self, df: DataFrame, stamp: str | None = None, file_format: str = "parquet") -> Edition:
         """Make ``df`` the whole table."""
         name = self._next_name()
-        df.write.save(f"{self._root.uri}/{name}", file_format, **_FORMAT_OPTIONS[file_format])
+        df.write.save(f"{self._root.uri}/{name}", file_format, **_WRITE_OPTIONS[file_format])
         return self._commit(Edition(name, file_format, df.schema.jsonValue(), {name: name}, stamp))
 
     def append(self, df: DataFrame, stamp: str | None = None) -> Edition:

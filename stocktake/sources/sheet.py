@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stocktake.sources.files import TaskFiles, spread_files
+from stocktake.sources.files import TaskFiles, for_each_task, spread_files
 
 # A row is its non-blank cells, as ``(col_idx, kind, value)`` in column order.
 Cell = tuple[int, str, str]
@@ -74,21 +74,21 @@ def decode_files(files: DataFrame, read: Callable[[BinaryIO], Sheet], with_rows:
     return (files if source == "content" else spread_files(files, "uri")).mapInArrow(decode, schema)
 
 
-def write_files(rows: DataFrame, write: Callable[[BinaryIO, Iterator[SheetRow]], None]) -> None:
-    """Write one file per ``uri`` from its rows of ``row_idx`` and ``cells``; the header is row 0.
+def write_files(rows: DataFrame, write: Callable[[BinaryIO, Iterator], None]) -> None:
+    """Write one file per ``uri``, handing ``write`` the ``content`` of its rows in ``row_idx`` order.
 
     Spark sorts the rows, spilling if it must, and they stream into the file without being held.
     """
 
-    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_all(batches: Iterator[pa.RecordBatch]) -> None:
         files = TaskFiles()
-        for uri, own in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("uri")):
+        pieces = (piece for batch in batches for piece in zip(batch["uri"].to_pylist(), batch["content"].to_pylist()))
+        for uri, own in groupby(pieces, itemgetter(0)):
             with files.create(uri) as stream:
-                write(stream, ((row["row_idx"], [tuple(cell.values()) for cell in row["cells"]]) for row in own))
-            yield pa.record_batch({"uri": [uri]})
+                write(stream, map(itemgetter(1), own))
 
-    ordered = spread_files(rows.select("uri", "row_idx", "cells"), "uri").sortWithinPartitions("uri", "row_idx")
-    ordered.mapInArrow(write_all, "uri string").write.format("noop").mode("append").save()
+    ordered = spread_files(rows.select("uri", "row_idx", "content"), "uri").sortWithinPartitions("uri", "row_idx")
+    for_each_task(ordered, write_all)
 
 
 def file_summaries(blocks: DataFrame) -> DataFrame:

@@ -35,6 +35,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.load(escape_glob(table_path(data_dir, name)), "parquet", SCHEMAS.get(name))
 
 
+def on_all_cores(table: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a table that has too few splits for the cluster, before work that costs more per row than a shuffle.
+
+    A large table is returned as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, *keys) if 2 * table.rdd.getNumPartitions() < cores else table
+
+
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """A manifest of ``src_idx, file, mese_rif`` from Parquet, or from a ``.csv`` file with that header."""
     if not Location(spark, path).exists():

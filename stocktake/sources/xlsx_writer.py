@@ -7,8 +7,6 @@ from typing import BinaryIO
 from xml.sax.saxutils import escape
 from zipfile import ZIP_DEFLATED, ZipFile
 
-from stocktake.sources.sheet import SheetRow
-
 # The fixed parts of a package with one tab. Cell style 1 shows a date and time.
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
@@ -45,19 +43,23 @@ _FIXED_PARTS = {
 _NEEDS_ESCAPE = r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})"
 
 
-def write_xlsx(stream: BinaryIO, rows: Iterator[SheetRow]) -> None:
-    """Write the rows one below the other, closing any gaps in their numbers."""
+def write_xlsx(stream: BinaryIO, rows: Iterator[list[dict]]) -> None:
+    """Write rows of cells, each with ``col_idx``, ``kind`` and ``value``, one below the other."""
     with ZipFile(stream, "w", ZIP_DEFLATED) as package:
         for name, xml in _FIXED_PARTS.items():
             package.writestr(name, xml)
         with package.open("xl/worksheets/sheet1.xml", "w") as tab:
             tab.write(f'<worksheet xmlns="{_MAIN}"><sheetData>'.encode())
-            for number, (_, cells) in enumerate(rows, 1):
-                xml = "".join(f'<c r="{_letters(col)}{number}"{_content(kind, value)}</c>' for col, kind, value in cells)
+            for number, cells in enumerate(rows, 1):
+                xml = "".join(_cell(number, **cell) for cell in cells)
                 tab.write(f'<row r="{number}">{xml}</row>'.encode())
             tab.write(b"</sheetData></worksheet>")
 
 
+def _cell(row_number: int, col_idx: int, kind: str, value: str) -> str:
+    return f'<c r="{_letters(col_idx)}{row_number}"{_content(kind, value)}</c>'
+
+
 def _content(kind: str, value: str) -> str:
     if kind == "number":
         return f"><v>{escape(value)}</v>"

@@ -29,7 +29,8 @@ def start_workbook_ingest(
     spark = manifest.sparkSession
     arrivals = spark.readStream.load(escape_glob(input_dir), "binaryFile", _FILE_SCHEMA, **NO_AGE_LIMIT)
     files = arrivals.select(F.substring_index("path", "/", -1).alias("file"), F.col("path").alias("uri"))
-    blocks = decode_files(tag_period(files, manifest, skip_unlisted=True), read_xlsx)
+    # The file source repeats a batch's files if one of their names holds a bracket or a star.
+    blocks = decode_files(tag_period(files, manifest, skip_unlisted=True).dropDuplicates(["uri"]), read_xlsx)
     labels = ("src_idx", "mese_rif", "file", "problem")
     mapped = match_headers(blocks, synonyms).select(*labels, "rows", source_columns())
     rows = mapped.select(*labels, "sources", F.inline_outer("rows")).where(F.isnotnull("row_idx") | F.isnotnull("problem"))

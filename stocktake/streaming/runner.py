@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from stocktake.errors import InputError
 from stocktake.sources.storage import escape_glob
 
 # By default, Spark ignores files that are a week older than the newest one. Sheets can be months late.
@@ -12,7 +13,9 @@ NO_AGE_LIMIT = {"maxFileAge": "36500d"}
 
 def watch_rows(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that appear anywhere below a folder, as a stream."""
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **NO_AGE_LIMIT).parquet(escape_glob(folder))
+    if escape_glob(folder) != folder:
+        raise InputError(f"Cannot watch {folder}: Spark repeats the files of a path with brackets, braces or stars")
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **NO_AGE_LIMIT).parquet(folder)
 
 
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
