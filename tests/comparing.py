@@ -24,14 +24,21 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(wanted)
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
+def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's names for their types, and the rows of a statement over a data folder."""
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
+            if table.stem in sql:
+                connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         result = connection.sql(sql)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
-        assert df.dtypes == list(zip(result.columns, types))
-        assert_rows(df, result.fetchall())
+        return list(zip(result.columns, types)), result.fetchall()
+
+
+def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
+    columns, rows = run_sql(sql, data_dir)
+    assert df.dtypes == columns
+    assert_rows(df, rows)
 
 
 def _same(got: object, want: object) -> bool:
