@@ -29,7 +29,7 @@ from stocktake.sources.tables import SCHEMAS, read_manifest, read_settings
 from stocktake.sources.workbooks import scan_manifest
 from stocktake.streaming.alerts import start_stock_alerts
 from stocktake.streaming.daily_quality import start_daily_quality
-from stocktake.streaming.ingest import start_workbook_ingest
+from stocktake.streaming.ingest import read_set_aside, start_workbook_ingest
 from stocktake.streaming.inventory import start_clean_inventory
 from stocktake.streaming.monthly_kpis import start_monthly_kpis
 from stocktake.streaming.runner import watch_rows
@@ -103,9 +103,10 @@ class Commands:
         maintenance.upsert_inventory(self._delivery(clean, manifest), dataset)
 
     def stream_workbooks(self, *, clean: str, manifest: str, output: str, interval: str | None = None) -> None:
-        """Load the listed workbooks as they arrive."""
+        """Load the listed workbooks as they arrive, and show those that had to be set aside."""
         listed = read_manifest(self._spark, manifest)
         start_workbook_ingest(clean, listed, output, self._settings.synonyms, interval).awaitTermination()
+        read_set_aside(clean, listed, output).show(truncate=False)
 
     def stream_inventory(self, *, folder: str, output: str, interval: str | None = None) -> None:
         """Keep the cleaned dataset current from arriving Parquet files of uncleaned rows."""
@@ -174,7 +175,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("stocktake", description="Warehouse inventory ETL, data quality and KPIs on Spark.")
+    parser = argparse.ArgumentParser(
+        "stocktake", description="Warehouse inventory ETL, data quality and KPIs on Spark."
+    )
     parser.add_argument("--settings", help="data folder with report_months, header_synonyms and column_catalogue")
     for bound in fields(Thresholds):
         parser.add_argument(_flag(bound.name), type=float, default=bound.default, help="class bound (%(default)s)")

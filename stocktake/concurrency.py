@@ -2,12 +2,15 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 
-def run_together[T](spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+
+def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run all actions to their end, under the caller's job group; return their results or raise the first error."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}

@@ -66,6 +66,11 @@ def clamp_non_negative(text: ColumnLike) -> Column:
     return F.when(value < 0, 0.0).otherwise(value)
 
 
+def sum_if(condition: Column, value: ColumnLike) -> Column:
+    """Aggregate: the sum over the rows that meet the condition; 0 if there are none."""
+    return F.zeroifnull(F.sum(F.when(condition, column(value))))
+
+
 def ratio_or_zero(numerator: ColumnLike, denominator: ColumnLike) -> Column:
     """The quotient, or 0 unless the denominator is positive."""
     return F.when(column(denominator) > 0, column(numerator) / column(denominator)).otherwise(0.0)
@@ -78,7 +83,7 @@ def round_half_even(value: ColumnLike, decimals: int) -> Column:
 
 
 def round_half_up(value: ColumnLike, decimals: int) -> Column:
-    """Like ``round_half_even``, with ties away from zero. Spark's ``round`` would build a decimal for every value."""
+    """Like ``round_half_even``, with ties away from zero. Spark's own function builds a decimal for every value."""
     scale = 10.0**decimals
     scaled = column(value) * scale
     nearest = F.when(F.abs(scaled - F.rint(scaled)) == 0.5, scaled + F.signum(scaled) / 2).otherwise(F.rint(scaled))

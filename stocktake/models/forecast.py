@@ -34,7 +34,8 @@ def forecast_demand(rows: DataFrame) -> Evaluation:
         scored = test.withColumn("forecast", F.col("naive"))
     else:
         predicted = LinearRegression(solver="normal", regParam=1e-3).fit(training).transform(test)
-        scored = predicted.withColumn("forecast", F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG))))
+        in_range = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG))
+        scored = predicted.withColumn("forecast", F.expm1(in_range))
 
     def error(name: str) -> Column:
         return F.avg((F.log1p(name) - F.log1p("actual")) ** 2).alias(f"{name}_msle")

@@ -36,8 +36,16 @@ def split_by_month(monthly: DataFrame, signals: Mapping[str, Column], held_out:
     """
     past = timeline().rowsBetween(Window.unboundedPreceding, -1)
     summaries = {"last": F.last, "mean": F.avg, "min": F.min, "max": F.max}
-    features = {f"{how}_{name}": summary(signal).over(past) for name, signal in signals.items() for how, summary in summaries.items()}
-    described = monthly.withColumns({**features, "earlier_months": F.count("*").over(past), "is_test": F.col("mese_n") == held_out})
+    features = {
+        f"{how}_{name}": summary(signal).over(past)
+        for name, signal in signals.items()
+        for how, summary in summaries.items()
+    }
+    described = monthly.withColumns({
+        **features,
+        "earlier_months": F.count("*").over(past),
+        "is_test": F.col("mese_n") == held_out,
+    })
     stored = materialize(described.where(F.col("earlier_months") > 0), "examples")
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(stored)
     return examples.where(~F.col("is_test")), examples.where("is_test")

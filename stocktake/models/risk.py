@@ -18,14 +18,15 @@ def understock_risk(rows: DataFrame, thresholds: Thresholds = Thresholds()) -> E
 
     With nothing to learn from, the risk is the share of a code's earlier months in understock.
     """
-    monthly = classify_stock_level(stock_thresholds(per_code_and_month(rows, *demand_and_stock()), thresholds), thresholds)
+    means = stock_thresholds(per_code_and_month(rows, *demand_and_stock()), thresholds)
     understocked = F.col("classe") == UNDERSTOCK
+    monthly = classify_stock_level(means, thresholds).withColumn("label", understocked.cast("double"))
     signals = {
         "under": F.col("label"),
         "over": (F.col("classe") == OVERSTOCK).cast("double"),
         "margin": F.tanh(log_quantity("giacenza_media") - log_quantity("safety")),
     }
-    training, test = split_by_month(monthly.withColumn("label", understocked.cast("double")), signals, latest_month(rows))
+    training, test = split_by_month(monthly, signals, latest_month(rows))
     if training.isEmpty():
         scored = test.withColumn("risk", F.col("mean_under"))
     else:
@@ -38,7 +39,9 @@ def understock_risk(rows: DataFrame, thresholds: Thresholds = Thresholds()) -> E
 def area_under_roc(predictions: DataFrame, score: str, outcome: str) -> DataFrame:
     """One row with the exact ``auc``: how often a positive outscores a negative, ties counting half."""
     positives, negatives = F.col("positives"), F.col("negatives")
-    ties = predictions.groupBy(score).agg(F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives"))
+    ties = predictions.groupBy(score).agg(
+        F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
+    )
     ranked = running_totals(ties, [score], {"not_above": negatives})
     wins = F.sum(positives * (F.col("not_above") - negatives / 2))
     return ranked.agg(

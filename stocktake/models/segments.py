@@ -12,6 +12,8 @@ from stocktake.sources.scratch import materialize
 
 _AXES = ("log_demand", "log_stock")
 _SEED = 7
+# Learning ends when no centre moves by more than this share of the points' spread.
+_SETTLED = 0.003
 
 Centre = tuple[float, float]
 
@@ -21,7 +23,9 @@ def item_segments(items: DataFrame, k: int = 6) -> DataFrame:
 
     No segment is empty, so there are fewer only if there are fewer distinct points.
     """
-    located = items.select("code", log_quantity("domanda_media").alias(_AXES[0]), log_quantity("giacenza_media").alias(_AXES[1]))
+    located = items.select(
+        "code", log_quantity("domanda_media").alias(_AXES[0]), log_quantity("giacenza_media").alias(_AXES[1])
+    )
     points = materialize(located, "points")
     centres = _learn_centres(points, k)
     if not centres:
@@ -41,8 +45,9 @@ def _learn_centres(points: DataFrame, k: int) -> list[Centre]:
     few = distinct.select(*_AXES).take(k + 1)
     if len(few) <= k:
         return [tuple(point) for point in few]
+    spread = points.agg(F.hypot(*map(F.stddev_pop, _AXES))).first()[0]
     weighted = distinct.withColumn("features", array_to_vector(F.array(*_AXES)))
-    model = KMeans(k=k, weightCol="count", seed=_SEED, maxIter=40, tol=1e-2).fit(weighted)
+    model = KMeans(k=k, weightCol="count", seed=_SEED, maxIter=60, tol=spread * _SETTLED).fit(weighted)
     return [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 

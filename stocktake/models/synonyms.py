@@ -123,6 +123,8 @@ def _proposals(guesses: DataFrame, synonyms: Synonyms, min_share: float) -> Data
         F.count_if(F.isnull("fed_by")).alias("gaps_filled"),
         F.count_if(F.col("fed_by") != F.col("col_idx")).alias("corrections"),
     )
-    rated = votes.withColumn("confidence", F.col("n_columns") / F.sum("n_columns").over(Window.partitionBy("candidate")))
+    rated = votes.withColumn(
+        "confidence", F.col("n_columns") / F.sum("n_columns").over(Window.partitionBy("candidate"))
+    )
     is_new = ~F.col("candidate").isin("", *(name for names in synonyms.values() for name in names))
     return rated.where(is_new & F.isnotnull("target") & (F.col("confidence") > min_share))

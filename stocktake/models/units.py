@@ -17,7 +17,9 @@ def predict_units(lines: DataFrame, held_out_month: str) -> Evaluation:
     """
     is_test, unit, votes = F.col("is_test"), F.col("unit"), F.col("count")
     described = lines.where(F.isnotnull("description"))
-    counts = described.groupBy("description", (F.col("mese_rif") == held_out_month).alias("is_test"), stated_uom("uom").alias("unit")).count()
+    counts = described.groupBy(
+        "description", (F.col("mese_rif") == held_out_month).alias("is_test"), stated_uom("uom").alias("unit")
+    ).count()
     descriptions = materialize(
         counts.groupBy("description").agg(
             F.min_by(unit, F.when(~is_test & unit.isNotNull(), F.struct(-votes, unit))).alias("label"),
@@ -31,7 +33,9 @@ def predict_units(lines: DataFrame, held_out_month: str) -> Evaluation:
     model = naive_bayes.train(descriptions.where("seen"))
     guesses = naive_bayes.classify(model, descriptions.where(is_test & ~F.col("seen")), ["description"])
     answers = descriptions.where(is_test).join(guesses, "description", "left")
-    predictions = answers.select("description", "stated_uom", "seen", F.coalesce("label", "guess").alias("predicted_uom"))
+    predictions = answers.select(
+        "description", "stated_uom", "seen", F.coalesce("label", "guess").alias("predicted_uom")
+    )
 
     stated = F.col("stated_uom")
     scores = predictions.where(~F.col("seen") & stated.isNotNull()).agg(

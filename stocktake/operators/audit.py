@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.kpi import MONTHS_PER_YEAR
-from stocktake.functions.numbers import ratio_or_zero, to_num
+from stocktake.functions.numbers import ratio_or_zero, repair_number, to_num
 from stocktake.functions.text import normalize_code, stated_uom
-from stocktake.operators.cleaning import clean_values, first_row, parse_measures
+from stocktake.operators.cleaning import clean_values, dedup_keep_first, first_row, parse_measures
 from stocktake.operators.months import filter_known_months
 from stocktake.operators.skew import salt_of, with_group_values
 from stocktake.operators.turnover import derive_measures
@@ -61,10 +61,12 @@ def cleaning_changes(lines: DataFrame) -> DataFrame:
     }
     for name in MEASURES:
         number = F.col(f"new_{name}")
-        reasons[name] = F.when(F.isnull(name), "missing").when(number.isNull(), "unparseable").when(number < 0, "clamped")
+        reasons[name] = (
+            F.when(F.isnull(name), "missing").when(number.isNull(), "unparseable").when(number < 0, "clamped")
+        )
 
     # A sheet has few combinations of reasons, so counting those first leaves little to unpivot.
-    per_sheet = cleaned.groupBy("mese_rif", "src_idx", *(reason.alias(name) for name, reason in reasons.items())).count()
+    per_sheet = cleaned.withColumns(reasons).groupBy("mese_rif", "src_idx", *reasons).count()
     return (
         per_sheet.unpivot(["mese_rif", "src_idx", "count"], list(reasons), "colonna", "reason")
         .groupBy("mese_rif", "colonna", "reason")
@@ -85,6 +87,23 @@ def unparseable_values(lines: DataFrame) -> DataFrame:
     )
 
 
+def recoverable_quantities(lines: DataFrame) -> DataFrame:
+    """Per month and measure, how much the cleaned totals fall short because texts such as '12,5' became 0.
+
+    Only the rows that deduplication keeps count, and a repaired negative would still be 0.
+    """
+    kept = dedup_keep_first(lines.withColumn("code", normalize_code("code")).select(*KEY, *LOAD_ORDER, *MEASURES))
+    values = kept.unpivot("mese_rif", list(MEASURES), "colonna", "text").withColumn("number", to_num("text"))
+    zeroed = F.isnotnull("text") & F.isnull("number")
+    repairs = values.withColumn("repaired", F.when(zeroed, repair_number("text")))
+    return repairs.groupBy("mese_rif", "colonna").agg(
+        F.count_if(zeroed).alias("n_zeroed"),
+        F.count(to_num("repaired")).alias("n_recoverable"),
+        F.sum(F.greatest(F.lit(0.0), "number")).alias("cleaned_tot"),
+        F.sum(F.greatest(F.lit(0.0), to_num("repaired"))).alias("recoverable_tot"),
+    )
+
+
 def code_collisions(lines: DataFrame) -> DataFrame:
     """The cleaned codes that stand for several raw spellings, with the commonest one."""
     # Counting first means that a spelling is normalised once, not once per row.

@@ -27,7 +27,9 @@ def kpi_series(monthly: DataFrame, counts: DataFrame) -> DataFrame:
 
     def bars(chart: str, distribution: DataFrame, label: str) -> DataFrame:
         height = F.col("conteggio").cast("double")
-        return distribution.select(F.lit(chart).alias("chart"), "position", F.col(label).alias("label"), height.alias("value"))
+        return distribution.select(
+            F.lit(chart).alias("chart"), "position", F.col(label).alias("label"), height.alias("value")
+        )
 
     levels = bars("stock_levels", stock_level_distribution(counts), "classe")
     rotation = bars("rotation", rotation_distribution(counts), "classe_rot")
@@ -41,7 +43,10 @@ def comparison_series(comparison: DataFrame) -> DataFrame:
         return F.struct(F.lit(chart).alias("chart"), F.lit(series).alias("series"), F.col(series).alias("value"))
 
     points = [
-        point(chart, f"{count}_{side}") for chart, counts in COMPARISON_CHARTS.items() for count in counts for side in SIDES
+        point(chart, f"{count}_{side}")
+        for chart, counts in COMPARISON_CHARTS.items()
+        for count in counts
+        for side in SIDES
     ]
     series = with_position(comparison, ["file"]).select("position", "file", F.inline(F.array(*points)))
     return series.select("chart", "position", "file", "series", "value")

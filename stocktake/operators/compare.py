@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from stocktake.functions.columns import column
-from stocktake.functions.numbers import without_nan
+from stocktake.functions.numbers import sum_if, without_nan
 
 RAW, CLEAN = SIDES = ("raw", "clean")
 COUNTS = ("righe", "valori_nulli", "duplicati", "negativi")
@@ -25,16 +25,15 @@ def file_stats(files: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFr
     """
     distinct = rows.groupBy(*keys, "cells").agg(F.count("*").alias("copies"))
     cells = distinct.select(*keys, "copies", F.posexplode_outer("cells").alias("place", "cell"))
-    opens_row, is_number = F.zeroifnull("place") == 0, F.col("cell.kind") == "number"
-
-    def copies_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
-
+    # A row is counted at its first cell, which for a blank row is null.
+    opens_row = F.zeroifnull("place") == 0
+    is_number = F.col("cell.kind") == "number"
+    is_negative = is_number & (F.col("cell.value").try_cast("double") < 0)
     columns = cells.groupBy(*keys, "cell.col_idx").agg(
-        copies_where(opens_row).alias("righe"),
+        sum_if(opens_row, "copies").alias("righe"),
         F.count_if(opens_row).alias("distinct_rows"),
-        copies_where(F.isnotnull("cell")).alias("filled"),
-        F.when(F.bool_and(is_number), copies_where(is_number & (F.col("cell.value").try_cast("double") < 0))).alias("negativi"),
+        sum_if(F.isnotnull("cell"), "copies").alias("filled"),
+        F.when(F.bool_and(is_number), sum_if(is_negative, "copies")).alias("negativi"),
     )
     sums = ["righe", "distinct_rows", "filled", "negativi"]
     totals = columns.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums))
@@ -49,19 +48,21 @@ def file_stats(files: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFr
 
 def table_stats(df: DataFrame, by: str) -> DataFrame:
     """The four counts for each group of a typed table, over all its other columns. NaN is null."""
-    fields = [field for field in df.schema if field.name != by]
-    data = [f"_c{index}" for index in range(len(fields))]
-    distinct = df.groupBy(column(by), *(without_nan(df, field.name).alias(name) for field, name in zip(fields, data))).count()
-    numeric = [name for field, name in zip(fields, data) if isinstance(field.dataType, NumericType)]
+    data = [name for name in df.columns if name != by]
+    numeric = [name for name in data if isinstance(df.schema[name].dataType, NumericType)]
+    rows = df.groupBy(column(by), *(without_nan(df, name).alias(name) for name in data))
+    copies = F.col("_copies")
 
     def cells_where(conditions: list[Column]) -> Column:
-        return F.sum(F.col("count") * sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0)))
+        per_row = sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
+        return F.sum(copies * per_row)
 
+    distinct = rows.agg(F.count("*").alias("_copies"))
     return distinct.groupBy(column(by)).agg(
-        F.sum("count").alias("righe"),
-        cells_where([F.isnull(name) for name in data]).alias("valori_nulli"),
-        F.sum(F.col("count") - 1).alias("duplicati"),
-        cells_where([F.col(name) < 0 for name in numeric]).alias("negativi"),
+        F.sum(copies).alias("righe"),
+        cells_where([column(name).isNull() for name in data]).alias("valori_nulli"),
+        F.sum(copies - 1).alias("duplicati"),
+        cells_where([column(name) < 0 for name in numeric]).alias("negativi"),
     )
 
 
@@ -71,5 +72,5 @@ def compare_file_stats(stats: DataFrame) -> DataFrame:
     A renamed file therefore has two rows, and without any raw file the baseline is all zeros.
     """
     folder = F.col("folder")
-    paired = (F.sum(F.when(folder == side, F.col(count)).otherwise(0)).alias(f"{count}_{side}") for side in SIDES for count in COUNTS)
+    paired = (sum_if(folder == side, count).alias(f"{count}_{side}") for side in SIDES for count in COUNTS)
     return stats.where(folder.isin(*SIDES)).groupBy("file").agg(*paired)

@@ -77,7 +77,8 @@ def common_columns() -> list[Column]:
 def standardize_blocks(blocks: DataFrame, synonyms: Synonyms = HEADER_SYNONYMS) -> DataFrame:
     """The data rows of decoded files that carry ``src_idx`` and ``mese_rif``, as uncleaned inventory rows."""
     mapped = match_headers(blocks, synonyms).select("src_idx", "mese_rif", "rows", source_columns())
-    return block_rows(mapped, "src_idx", "mese_rif", "sources").select("src_idx", "row_idx", *common_columns(), "mese_rif")
+    rows = block_rows(mapped, "src_idx", "mese_rif", "sources")
+    return rows.select("src_idx", "row_idx", *common_columns(), "mese_rif")
 
 
 def standardize_columns(df: DataFrame, synonyms: Synonyms = HEADER_SYNONYMS, keep: Sequence[str] = ()) -> DataFrame:
@@ -87,7 +88,8 @@ def standardize_columns(df: DataFrame, synonyms: Synonyms = HEADER_SYNONYMS, kee
     """
     cells = [{"col_idx": index, "value": name} for index, name in enumerate(df.columns) if name not in keep]
     header_row = constant_table(df.sparkSession, [(cells,)], f"header {CELLS_TYPE}")
-    chosen = {match.target: column(match.header) for match in match_headers(header_row, synonyms).first().matches if match.header}
+    matches = match_headers(header_row, synonyms).first().matches
+    chosen = {match.target: column(match.header) for match in matches if match.header}
     return df.select(*keep, *(chosen.get(name, F.lit(None)).cast("string").alias(name) for name in SHEET_COLUMNS))
 
 

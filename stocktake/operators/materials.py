@@ -11,7 +11,8 @@ from stocktake.operators.skew import salt_of, with_group_values
 
 def material_master(inventory: DataFrame) -> DataFrame:
     """Per code, its commonest description and unit (the earliest on a tie) and how many it has of each."""
-    rows = inventory.where(F.col("code").isNotNull()).select("code", row_place(inventory).alias("place"), "description", "uom")
+    coded = inventory.where(F.col("code").isNotNull())
+    rows = coded.select("code", row_place(inventory).alias("place"), "description", "uom")
     votes = (
         rows.unpivot(["code", "place"], None, "colonna", "value")
         .groupBy("code", "colonna", "value")
@@ -45,7 +46,11 @@ def material_identity_groups(inventory: DataFrame) -> DataFrame:
 
     followers = links.select(F.col("node").alias("code"), F.col("other").alias("group_code"))
     leaders = followers.select(F.col("group_code").alias("code"), "group_code").distinct()
-    grouped = with_group_values(followers.union(leaders), ["group_code"], [F.count("*").alias("group_size")], salt_of("code"))
-    return coded.select("code").distinct().join(grouped, "code", "left").select(
-        "code", F.coalesce("group_code", "code").alias("group_code"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+    members = followers.union(leaders)
+    grouped = with_group_values(members, ["group_code"], [F.count("*").alias("group_size")], salt_of("code"))
+    codes = coded.select("code").distinct()
+    return codes.join(grouped, "code", "left").select(
+        "code",
+        F.coalesce("group_code", "code").alias("group_code"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )

@@ -57,7 +57,8 @@ def replenishment_list(rows: DataFrame, thresholds: Thresholds = Thresholds()) -
 
 def abc_classes(rows: DataFrame, a_share: float = 0.8, b_share: float = 0.95) -> DataFrame:
     """Rank all consumed codes in ``kpi_rows``. A code takes the class in which its share of consumption starts."""
-    consumption = rows.where(F.col("code").isNotNull()).groupBy("code").agg(round_half_up(F.sum("consumo"), 3).alias("consumo_tot"))
+    coded = rows.where(F.col("code").isNotNull())
+    consumption = coded.groupBy("code").agg(round_half_up(F.sum("consumo"), 3).alias("consumo_tot"))
     # Whole thousandths add up to the same total in any order.
     thousandths = F.rint(F.col("consumo_tot") * 1000)
     ranked = running_totals(

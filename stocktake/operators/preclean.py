@@ -7,7 +7,7 @@ quality job to measure and clean.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.functions.numbers import repair_number
+from stocktake.functions.numbers import repair_number, sum_if
 from stocktake.functions.text import strip
 from stocktake.operators.headers import cell_value, match_headers, source_column, source_columns
 from stocktake.schema import MEASURES
@@ -25,7 +25,9 @@ def preclean_rows(blocks: DataFrame, synonyms: Synonyms = HEADER_SYNONYMS) -> Da
     Texts lose their padding, and quantities typed as text become numbers where they can be read one way
     only. ``role`` tells data from blank rows and from totals, which have a label such as *Totale* and no code.
     """
-    mapped = match_headers(blocks, synonyms).select("name", "rows", source_column("code").alias("code_at"), source_columns(MEASURES))
+    mapped = match_headers(blocks, synonyms).select(
+        "name", "rows", source_column("code").alias("code_at"), source_columns(MEASURES)
+    )
     rows = block_rows(mapped, "name", "code_at", "sources")
 
     def inspect(cell: Column) -> Column:
@@ -55,9 +57,9 @@ def preclean_summary(rows: DataFrame) -> DataFrame:
     role, copies = F.col("role"), F.col("copies")
     return rows.groupBy("name").agg(
         F.sum(copies).alias("righe_raw"),
-        F.sum(F.when(role == BLANK, copies).otherwise(0)).alias("blank_rows"),
-        F.sum(F.when(role == TOTAL, copies).otherwise(0)).alias("total_rows"),
-        F.sum(F.when(role == DATA, copies - 1).otherwise(0)).alias("repeated_rows"),
+        sum_if(role == BLANK, copies).alias("blank_rows"),
+        sum_if(role == TOTAL, copies).alias("total_rows"),
+        sum_if(role == DATA, copies - 1).alias("repeated_rows"),
         F.count_if(role == DATA).alias("righe_clean"),
         F.sum("repairs").alias("repaired_numbers"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stocktake.functions.columns import column, constant, constant_table
-from stocktake.functions.numbers import percentage, to_num, without_nan
+from stocktake.functions.numbers import percentage, sum_if, to_num, without_nan
 from stocktake.functions.order import order_columns_of, row_place
 from stocktake.operators.ranking import first_rows
 from stocktake.schema import INVENTORY_COLUMNS
@@ -103,7 +103,9 @@ def top_values(df: DataFrame, columns: Sequence[str], k: int = TOP_COUNT) -> Dat
     counts = _value_counts(texts).where(F.col("value").isNotNull())
     totals = counts.groupBy("colonna").agg(F.sum("conteggio").alias("filled"))
     top = first_rows(counts, [F.desc("conteggio"), "value"], k, ["colonna"]).join(totals, "colonna", "left")
-    return top.select("colonna", "position", "value", "conteggio", (F.col("conteggio") / F.col("filled")).alias("share"))
+    return top.select(
+        "colonna", "position", "value", "conteggio", (F.col("conteggio") / F.col("filled")).alias("share")
+    )
 
 
 def ordered_domain(df: DataFrame, name: str = "mese_rif", months: Months = REPORT_MONTHS) -> DataFrame:
@@ -122,14 +124,17 @@ def annotate_columns(profile: DataFrame, catalogue: Catalogue = COLUMN_CATALOGUE
     return profile.withColumns({**texts, "note": F.lit("")})
 
 
-def data_dictionary(df: DataFrame, catalogue: Catalogue = COLUMN_CATALOGUE, months: Months = REPORT_MONTHS) -> DataFrame:
+def data_dictionary(
+    df: DataFrame, catalogue: Catalogue = COLUMN_CATALOGUE, months: Months = REPORT_MONTHS
+) -> DataFrame:
     """Profile, examples and notes for each of the ``data_columns`` of ``df``."""
     columns = data_columns(df)
     values = distinct_values(df, columns)
     examples = column_examples(values).groupBy("colonna").agg(_listed(_spelling(df, columns)).alias("esempi"))
     facts = [column_cardinality(values), examples]
     if "uom" in columns:
-        facts.append(top_values(df, ["uom"]).agg(F.lit("uom").alias("colonna"), _listed(F.col("value")).alias("valori_top10")))
+        units = top_values(df, ["uom"])
+        facts.append(units.agg(F.lit("uom").alias("colonna"), _listed(F.col("value")).alias("valori_top10")))
     if "mese_rif" in columns:
         facts.append(ordered_domain(df, "mese_rif", months))
 
@@ -149,17 +154,14 @@ def data_dictionary(df: DataFrame, catalogue: Catalogue = COLUMN_CATALOGUE, mont
 def profile_text_columns(df: DataFrame, columns: Sequence[str] = INVENTORY_COLUMNS) -> DataFrame:
     """Cardinality, nulls, lengths and numeric range of uncleaned text columns. Each distinct text is parsed once."""
     counts = _value_counts(df.select(*columns)).withColumns({"number": to_num("value"), "length": F.length("value")})
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("conteggio")).otherwise(0))
-
+    null_n = sum_if(F.isnull("value"), "conteggio")
     profile = counts.groupBy("colonna").agg(
         F.count("value").alias("cardinalita"),
-        rows_where(F.isnull("value")).alias("null_n"),
-        percentage(rows_where(F.isnull("value")), F.sum("conteggio")).alias("null_pct"),
+        null_n.alias("null_n"),
+        percentage(null_n, F.sum("conteggio")).alias("null_pct"),
         F.min("length").alias("min_length"),
         F.max("length").alias("max_length"),
-        rows_where(F.isnotnull("number")).alias("numbers"),
+        sum_if(F.isnotnull("number"), "conteggio").alias("numbers"),
         F.min("number").alias("min"),
         F.max("number").alias("max"),
     )

@@ -80,7 +80,9 @@ def quality_by_sheet(lines: DataFrame) -> DataFrame:
 
 def month_coverage(inventory: DataFrame, months: Months = REPORT_MONTHS) -> DataFrame:
     """Rows and distinct codes of every calendar month. A month without rows shows nulls, so it stands out."""
-    counts = inventory.groupBy("mese_rif").agg(F.count("*").alias("righe"), F.count_distinct("code").alias("codici_unici"))
+    counts = inventory.groupBy("mese_rif").agg(
+        F.count("*").alias("righe"), F.count_distinct("code").alias("codici_unici")
+    )
     return align_to_months(counts, months)
 
 

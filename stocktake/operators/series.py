@@ -93,17 +93,22 @@ def demand_smoothing(rows: DataFrame, alpha: float = 0.3) -> DataFrame:
         return F.struct(level.alias("level"), (state["error"] + F.abs(surprise)).alias("error"))
 
     start = F.struct(F.col("series")[0].alias("level"), F.lit(0.0).alias("error"))
-    smoothed = series.select("code", F.size("series").alias("n_months"), F.aggregate("series", start, observe).alias("end"))
+    smoothed = series.select(
+        "code", F.size("series").alias("n_months"), F.aggregate("series", start, observe).alias("end")
+    )
     mae = round_half_up(F.try_divide("end.error", F.col("n_months") - 1), 6)
     return smoothed.select("code", "n_months", F.col("end.level").alias("forecast"), mae.alias("mae"))
 
 
-def class_transitions(rows: DataFrame, months: Months = REPORT_MONTHS, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def class_transitions(
+    rows: DataFrame, months: Months = REPORT_MONTHS, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """How many codes move between stock-level classes, or in and out of the sheets, from one month to the next."""
     classes = classify_stock_level(per_code_and_month(rows, *demand_and_stock()), thresholds)
     month, absent = F.col("mese_n"), F.lit(ABSENT)
+    was_there = F.lag(month).over(timeline()) == month - 1
     neighbours = classes.withColumns({
-        "before": F.when(F.lag(month).over(timeline()) == month - 1, F.lag("classe").over(timeline())).otherwise(absent),
+        "before": F.when(was_there, F.lag("classe").over(timeline())).otherwise(absent),
         "stays": F.lead(month).over(timeline()).eqNullSafe(month + 1),
     })
 

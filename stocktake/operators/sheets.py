@@ -7,6 +7,7 @@ gathers more of it than one row.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocktake.functions.numbers import sum_if
 from stocktake.functions.text import fold, normalize_code
 from stocktake.operators.compare import CLEAN, RAW, file_stats
 from stocktake.operators.headers import NO_MATCH, common_columns, match_headers, source_column, source_columns
@@ -92,7 +93,7 @@ def sheet_column_types(cells: DataFrame) -> DataFrame:
     values = cells.groupBy("sheet_id", "col_idx", "kind", F.when(in_data, value).alias("value")).count()
 
     def cells_where(condition: Column) -> Column:
-        return F.sum(F.when(value.isNotNull() & condition, F.col("count")).otherwise(0))
+        return sum_if(value.isNotNull() & condition, "count")
 
     kind = F.col("kind")
     columns = values.groupBy("sheet_id", "col_idx").agg(
@@ -148,14 +149,19 @@ def identical_sheets(sheets: DataFrame, cells: DataFrame) -> DataFrame:
     Sheets are compared by their cell count and a 192-bit fingerprint. The fingerprint combines the hashes of
     the cells in any order, so each task contributes its share of a sheet and no cell is shuffled.
     """
-    lanes = (F.bit_xor(F.xxhash64(F.lit(lane), "row_idx", "col_idx", "kind", "value")) for lane in range(_FINGERPRINT_LANES))
+    cell = ("row_idx", "col_idx", "kind", "value")
+    lanes = (F.bit_xor(F.xxhash64(F.lit(lane), *cell)) for lane in range(_FINGERPRINT_LANES))
     contents = cells.where(F.col("value").isNotNull()).groupBy("sheet_id").agg(
         F.array(F.count("*"), *lanes).alias("fingerprint"), F.max("row_idx").alias("last_row")
     )
     groups = with_group_values(
         sheets.join(contents.where(F.col("last_row") > 0), "sheet_id"),
         ["fingerprint"],
-        [F.min("sheet_id").alias("first_sheet_id"), F.count("*").alias("copies"), F.count_distinct("mese_rif").alias("n_months")],
+        [
+            F.min("sheet_id").alias("first_sheet_id"),
+            F.count("*").alias("copies"),
+            F.count_distinct("mese_rif").alias("n_months"),
+        ],
         salt_of("sheet_id"),
         having=F.col("copies") > 1,
     )

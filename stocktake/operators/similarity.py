@@ -72,15 +72,20 @@ def _candidates(sets: DataFrame) -> DataFrame:
     smaller = common.where("as_smaller").select("signature", _every_tile("holders").alias("tile"), facts.alias("a"))
     larger = common.select("signature", _own_tile("set_id", "holders").alias("tile"), facts.alias("b"))
     in_order = F.struct("a.size", "a.set_id") < F.struct("b.size", "b.set_id")
-    reachable = F.least("a.most_shared", "b.most_shared") * (EITHER + SHARED) >= (F.col("a.size") + F.col("b.size")) * SHARED
+    most_shared = F.least("a.most_shared", "b.most_shared")
+    reachable = most_shared * EITHER >= (F.col("a.size") + F.col("b.size") - most_shared) * SHARED
     matches = smaller.join(larger, ["signature", "tile"]).where(in_order & reachable)
     return matches.select(F.col("a.set_id").alias("set_id_a"), F.col("b.set_id").alias("set_id_b")).distinct()
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Each set's ``words`` by rising frequency, and the number of ``lone`` ones, which no other set has."""
     uses = sets.select("set_id", F.explode("words").alias("word"))
     counted = with_group_values(uses, ["word"], [F.count("*").alias("uses")], salt_of("set_id"))
-    return counted.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("uses", "word")))["word"].alias("words"))
+    return counted.groupBy("set_id").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "word")))["word"].alias("words"),
+        F.count_if(F.col("uses") == 1).cast("int").alias("lone"),
+    )
 
 
 def _signatures(sets: DataFrame) -> DataFrame:
@@ -94,8 +99,9 @@ def _signatures(sets: DataFrame) -> DataFrame:
     # The smaller set of a pair decides the width.
     widths = F.array_distinct(F.array(_width(size), _width(size - spare_as_larger)))
 
-    picks = sets.withColumns({"size": F.size("words"), "last": F.lit(-1), "signature": F.lit(0)})
-    picks = picks.withColumn("width", F.explode(widths))
+    # A signature with a lone word would match nothing, so the choice starts behind those.
+    picks = sets.withColumns({"size": F.size("words"), "last": F.col("lone") - 1, "signature": F.lit(0)})
+    picks = picks.where(F.col("lone") <= spare_as_larger).withColumn("width", F.explode(widths))
     for step in range(_SIGNATURE_WIDTHS[0][1]):
         choices = F.when(width > step, F.sequence(last + 1, spare_as_larger + step)).otherwise(F.array(last))
         picks = picks.withColumn("last", F.explode(choices))

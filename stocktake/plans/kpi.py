@@ -24,9 +24,13 @@ def run_kpis(
     The dataset is reduced twice, to one row per month and to one per pair of classes. All tables derive
     from those few rows, so they agree with each other.
     """
-    rows = kpi_rows(scan_dataset(spark, dataset_path), settings.months)
-    reductions = {"months": monthly_totals(rows), "classes": class_counts(classify_items(rows, settings.thresholds))}
-    totals, counts = run_together(spark, {name: partial(materialize, df, name) for name, df in reductions.items()}).values()
+    rows = kpi_rows(scan_dataset(spark, dataset_path, settings.months), settings.months)
+    items = classify_items(rows, settings.thresholds)
+    reductions = {
+        "totals": partial(materialize, monthly_totals(rows), "monthly-totals"),
+        "counts": partial(materialize, class_counts(items), "class-counts"),
+    }
+    totals, counts = run_together(spark, reductions).values()
 
     monthly = turnover_by_month(totals)
     in_order = monthly.orderBy("mese_n")

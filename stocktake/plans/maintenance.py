@@ -29,7 +29,8 @@ def append_new_months(delivery: DataFrame, path: str) -> DataFrame:
 
 def reload_month(delivery: DataFrame, path: str, month: str) -> DataFrame:
     """Replace one month by its delivered rows. If the delivery has none, the stored ones stay."""
-    return _put_months(Table(delivery.sparkSession, path), delivery.where(F.col("mese_rif") == normalize_month(F.lit(month))))
+    restated = delivery.where(F.col("mese_rif") == normalize_month(F.lit(month)))
+    return _put_months(Table(delivery.sparkSession, path), restated)
 
 
 def upsert_inventory(delivery: DataFrame, path: str) -> DataFrame:

@@ -9,7 +9,9 @@ from stocktake.settings import HEADER_SYNONYMS, REPORT_MONTHS, Months, Synonyms
 from stocktake.sources.published import sink_result_tables
 
 
-def quarantine_workbooks(files: DataFrame, output_dir: str, synonyms: Synonyms = HEADER_SYNONYMS) -> dict[str, DataFrame]:
+def quarantine_workbooks(
+    files: DataFrame, output_dir: str, synonyms: Synonyms = HEADER_SYNONYMS
+) -> dict[str, DataFrame]:
     """Publish every file's verdict as ``file_status``, and the unusable workbooks as ``quarantined_files``."""
     published = sink_result_tables({"file_status": validate_workbooks(files, synonyms)}, output_dir)
     unusable = published["file_status"].where(~F.col("status").isin("ok", "ignored"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.concurrency import run_together
+from stocktake.functions.numbers import sum_if
 from stocktake.plans import comparison, dictionary, kpi, quality
 from stocktake.schema import OVERSTOCK, UNDERSTOCK
 from stocktake.settings import Settings
@@ -16,7 +17,9 @@ from stocktake.sources.published import Table, read_result
 log = logging.getLogger(__name__)
 
 # Each job publishes its tables in a folder of its name.
-JOB_TABLES = {"quality": quality.TABLES, "kpi": kpi.TABLES, "dictionary": dictionary.TABLES, "comparison": comparison.TABLES}
+JOB_TABLES = {
+    "quality": quality.TABLES, "kpi": kpi.TABLES, "dictionary": dictionary.TABLES, "comparison": comparison.TABLES
+}
 _DATASET_READERS = {"kpi", "dictionary"}
 
 
@@ -61,19 +64,19 @@ def refresh_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     def figure(job: str, table: str, aggregate: Column) -> Column:
         return read_result(spark, f"{output_dir}/{job}", table).agg(aggregate).scalar()
 
-    def total(value: str, name: str, label: str) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.col(name) == label, F.col(value))))
-
+    metric, classe, colonna = F.col("metric"), F.col("classe"), F.col("colonna")
     figures = {
         "files_loaded": figure("quality", "files_read", F.count("*")),
-        "rows_before": figure("quality", quality.QA_SUMMARY, total("before", "metric", "rows")),
+        "rows_before": figure("quality", quality.QA_SUMMARY, sum_if(metric == "rows", "before")),
         "rows_after": figure("quality", "row_count", F.sum("righe")),
         "turnover_periodo_annuo": figure("kpi", "headline", F.max("turnover_periodo_annuo")),
         "dio_medio": figure("kpi", "headline", F.max("dio_medio")),
         "materials": figure("kpi", "rotazione_classi", F.sum("conteggio")),
-        "overstock": figure("kpi", "over_understock", total("conteggio", "classe", OVERSTOCK)),
-        "understock": figure("kpi", "over_understock", total("conteggio", "classe", UNDERSTOCK)),
-        "distinct_descriptions": figure("dictionary", dictionary.DICTIONARY, total("cardinalita", "colonna", "description")),
+        "overstock": figure("kpi", "over_understock", sum_if(classe == OVERSTOCK, "conteggio")),
+        "understock": figure("kpi", "over_understock", sum_if(classe == UNDERSTOCK, "conteggio")),
+        "distinct_descriptions": figure(
+            "dictionary", dictionary.DICTIONARY, sum_if(colonna == "description", "cardinalita")
+        ),
         "files_compared": figure("comparison", comparison.COMPARISON, F.count("*")),
     }
     return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in figures.items()))

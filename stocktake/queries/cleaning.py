@@ -84,6 +84,11 @@ def unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.unparseable_values(inputs.stock_lines(spark, data_dir))
 
 
+def recoverable_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock and consumption that cleaning loses to decimal commas, unit suffixes and the like."""
+    return audit.recoverable_quantities(inputs.lines_to_clean(spark, data_dir))
+
+
 def code_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes into which cleaning merges several spellings."""
     return audit.code_collisions(inputs.stock_lines(spark, data_dir))

@@ -1,6 +1,17 @@
 """DuckDB statements for the queries in ``cleaning``."""
 
-from stocktake.queries.common_sql import COLUMNS, cleaning, code, each, no_nan, number, states_no_unit, tidy, union, unit
+from stocktake.queries.common_sql import (
+    COLUMNS,
+    cleaning,
+    code,
+    each,
+    no_nan,
+    number,
+    states_no_unit,
+    tidy,
+    union,
+    unit,
+)
 
 
 def _metrics(value: str) -> str:

@@ -14,7 +14,8 @@ spellings AS (
   FROM names JOIN header_synonyms ON contains(folded, candidate)
   QUALIFY row_number() OVER (PARTITION BY sheet_id, target ORDER BY NOT is_exact, if(is_exact, priority, place)) = 1
 ), resolved AS (
-  SELECT sheet_id, target, CASE is_exact WHEN true THEN 'exact' WHEN false THEN 'substring' ELSE 'none' END AS match_kind,
+  SELECT sheet_id, target,
+         CASE is_exact WHEN true THEN 'exact' WHEN false THEN 'substring' ELSE 'none' END AS match_kind,
          source AS col_idx, spelling AS header
   FROM (SELECT sheet_id, unnest((SELECT list(DISTINCT target) FROM header_synonyms)) AS target FROM sheets)
   LEFT JOIN best USING (sheet_id, target)

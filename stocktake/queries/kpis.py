@@ -6,11 +6,18 @@ from stocktake.functions.text import null_if_placeholder
 from stocktake.operators import charts, items, turnover
 from stocktake.operators.cleaning import clean_inventory
 from stocktake.queries import ingest, inputs
+from stocktake.schema import MEASURES
 from stocktake.sources.tables import read_months
 
 _MEANS = ("domanda_media", "giacenza_media")
 
 
+def derive_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows exactly as the KPIs count them, for tracing a figure back to its rows."""
+    rows = inputs.stored_kpi_rows(spark, data_dir)
+    return rows.select("row_id", "code", "mese_rif", "mese_n", *MEASURES, "stock_avg", "consumo")
+
+
 def turnover_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and annualised turnover and DIO of the stored dataset."""
     return turnover.turnover_by_month(turnover.monthly_totals(inputs.stored_kpi_rows(spark, data_dir))).drop("righe")

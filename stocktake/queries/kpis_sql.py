@@ -29,6 +29,12 @@ headline AS (
   LEFT JOIN items USING (classe_rot) GROUP BY position, classe_rot
 )"""
 
+DERIVE_MEASURES = f"""
+WITH {reported()}
+SELECT row_id, code, mese_rif, mese_n, stock, real, outgoing, (stock + real) / 2 AS stock_avg, outgoing AS consumo
+FROM base
+"""
+
 TURNOVER_BY_MONTH = f"WITH {KPI_TABLES} SELECT * EXCLUDE (righe) FROM monthly"
 
 RAW_TO_MONTHLY_KPIS = f"WITH {cleaning()}, {reported('cleaned')}, {_MONTHLY} SELECT * FROM monthly"

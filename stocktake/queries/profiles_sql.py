@@ -3,12 +3,13 @@
 from stocktake.queries.common_sql import COLUMNS, MEASURES, no_nan, number, percent, tidy, union, upper
 
 _TEXTS = ("code", "description", "uom", "mese_rif")
+_NUMBERS = (*MEASURES, "packs", "checked")
 _STORED = [*COLUMNS, "packs", "checked", "counted_at"]
 
 STORED_VALUES = f"""
 cells(colonna, row_id, text_value, number_value, time_value) AS (
   {union("SELECT '@', row_id, @, NULL::DOUBLE, NULL::TIMESTAMP FROM stored_inventory", _TEXTS)} UNION ALL
-  {union(f"SELECT '@', row_id, NULL, {no_nan('@::DOUBLE')}, NULL FROM stored_inventory", (*MEASURES, "packs", "checked"))}
+  {union(f"SELECT '@', row_id, NULL, {no_nan('@::DOUBLE')}, NULL FROM stored_inventory", _NUMBERS)}
   UNION ALL SELECT 'counted_at', row_id, NULL, NULL, counted_at FROM stored_inventory
 ), stored_values AS (
   SELECT colonna, min(row_id) AS first_row_id, text_value, number_value, time_value, count(*) AS uses
@@ -18,7 +19,8 @@ cells(colonna, row_id, text_value, number_value, time_value) AS (
 PROFILE_RAW_LINES = union(
     f"""
 SELECT '@' AS colonna, count(DISTINCT @) AS cardinalita, count(*) - count(@) AS null_n,
-       {percent("null_n", "count(*)")} AS null_pct, min(length(@))::INT AS min_length, max(length(@))::INT AS max_length,
+       {percent("null_n", "count(*)")} AS null_pct,
+       min(length(@))::INT AS min_length, max(length(@))::INT AS max_length,
        count({number("@")}) AS numbers, min({number("@")}) AS min, max({number("@")}) AS max
 FROM stock_lines""",
     COLUMNS,
@@ -29,7 +31,8 @@ WITH {STORED_VALUES},
 names AS (SELECT unnest({_STORED}) AS colonna, (SELECT count(*) FROM stored_inventory) AS total)
 SELECT list_position({_STORED}, colonna) AS position, colonna,
        CASE WHEN colonna IN {MEASURES} THEN 'float' WHEN colonna = 'packs' THEN 'integer'
-            WHEN colonna = 'checked' THEN 'boolean' WHEN colonna = 'counted_at' THEN 'datetime' ELSE 'string' END AS tipo,
+            WHEN colonna = 'checked' THEN 'boolean' WHEN colonna = 'counted_at' THEN 'datetime'
+            ELSE 'string' END AS tipo,
        (total - coalesce(sum(uses), 0))::BIGINT AS null_n, {percent("null_n", "total")} AS null_pct,
        min(number_value) AS min, max(number_value) AS max
 FROM names LEFT JOIN stored_values USING (colonna) GROUP BY colonna, total

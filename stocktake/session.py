@@ -4,16 +4,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+# Fixed when the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Split a hot join partition even when that costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Applied unless the cluster or the caller has chosen otherwise.
+DEFAULTS = {
+    # Split a hot join partition even when that costs one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The streams keep a row per key for good, which belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def get_session(options: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with ``DEFAULTS`` and ``options``; master and resources come from spark-submit."""
-    return SparkSession.builder.appName("stocktake").config(map={**DEFAULTS, **(options or {})}).getOrCreate()
+    """Return a session with the settings above and ``options``; master and resources come from spark-submit."""
+    spark = SparkSession.builder.appName("stocktake").config(map={**STARTUP_SETTINGS, **(options or {})}).getOrCreate()
+    for key, value in DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

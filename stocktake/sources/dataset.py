@@ -1,5 +1,7 @@
 """The cleaned dataset, through which the quality job hands over to the KPI and dictionary jobs."""
 
+from collections.abc import Collection
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +18,17 @@ def sink_dataset(inventory: DataFrame, path: str, stamp: str | None = None) -> D
     return table.read()
 
 
-def scan_dataset(spark: SparkSession, path: str) -> DataFrame:
+def scan_dataset(spark: SparkSession, path: str, months: Collection[str] | None = None) -> DataFrame:
     """Load a dataset for analysis, or fail if there is none.
 
     In a dataset stored by ``sink_dataset``, the placeholder codes that cleaning leaves behind become null,
-    so that they do not count as materials. Any other Parquet file or folder is taken as it is.
+    so that they do not count as materials, and the files of other than the given ``months`` are skipped.
+    Any other Parquet file or folder is taken as it is.
     """
     table = Table(spark, path)
     if table.current():
-        return table.read().withColumn("code", null_if_placeholder("code"))
+        stored = table.read() if months is None else table.read_months(months)
+        return stored.withColumn("code", null_if_placeholder("code"))
     location = Location(spark, path)
     if not location.exists() or location.names("edition-*"):
         raise InputError(f"No dataset at {path}; run the quality job first")

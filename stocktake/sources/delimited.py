@@ -28,12 +28,14 @@ def read_numbered_csv(stream: BinaryIO) -> Sheet:
     """Like ``read_csv``, for files whose leading column holds the row number."""
     records = _records(stream)
     header = next(records, [])[1:]
-    return Sheet(_cells(header), len(header), ((_row_number(fields), _cells(fields[1:])) for fields in records if fields))
+    rows = ((_row_number(fields), _cells(fields[1:])) for fields in records if fields)
+    return Sheet(_cells(header), len(header), rows)
 
 
 def csv_line(row_number: Column, values: Column) -> Column:
     """One line of a numbered file: every value quoted, and nothing at all for a null."""
-    quoted = F.transform(values, lambda value: F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"')))
+    quote = F.lit('"')
+    quoted = F.transform(values, lambda value: F.concat(quote, F.replace(value, quote, F.lit('""')), quote))
     return F.array_join(F.array_prepend(quoted, row_number.cast("string")), ",", "")
 
 

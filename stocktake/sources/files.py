@@ -9,7 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from itertools import batched
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import stocktake
-from stocktake.functions.columns import constant_table
 from stocktake.sources.storage import Location
 
 # Task code travels with the task, so the package need not be installed on the executors.
@@ -90,23 +89,22 @@ def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
 
     A folder that does not exist has no files. ``modified_at`` is in UTC.
     """
+    located = [(label, Location(spark, path).uri) for label, path in folders.items()]
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = TaskFiles()
-        for folder in (row for batch in batches for row in batch.to_pylist()):
-            for chunk in batched(files.list(folder["uri"]), _NAMES_PER_BATCH):
+        for label, uri in (located[index] for batch in batches for index in batch["id"].to_pylist()):
+            files = TaskFiles().list(uri)
+            while chunk := list(islice(files, _NAMES_PER_BATCH)):
                 yield pa.record_batch({
-                    "folder": [folder["label"]] * len(chunk),
-                    "name": [entry.base_name for entry in chunk],
-                    "size_bytes": [entry.size for entry in chunk],
-                    "modified_at": pa.array([entry.mtime_ns // 1000 for entry in chunk], pa.timestamp("us")),
-                    "uri": [f"{folder['uri']}/{entry.base_name}" for entry in chunk],
+                    "folder": [label] * len(chunk),
+                    "name": [file.base_name for file in chunk],
+                    "size_bytes": [file.size for file in chunk],
+                    "modified_at": pa.array([file.mtime_ns // 1000 for file in chunk], pa.timestamp("us")),
+                    "uri": [f"{uri}/{file.base_name}" for file in chunk],
                 })
 
-    located = [(label, Location(spark, path).uri) for label, path in folders.items()]
-    return constant_table(spark, located, "label string, uri string").mapInArrow(
-        entries, "folder string, name string, size_bytes bigint, modified_at timestamp_ntz, uri string"
-    )
+    schema = "folder string, name string, size_bytes bigint, modified_at timestamp_ntz, uri string"
+    return spark.range(len(located), numPartitions=len(located)).mapInArrow(entries, schema)
 
 
 def archived_files(archive: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A table is a folder of numbered editions::
 
-    dataset/edition-00000001/month=GIUGNO/part-....parquet
+    dataset/edition-00000001/month_label=GIUGNO/part-....parquet
     dataset/edition-00000001/_edition.json
-    dataset/edition-00000002/month=LUGLIO/part-....parquet
+    dataset/edition-00000002/month_label=LUGLIO/part-....parquet
     dataset/edition-00000002/_edition.json
 
 Spark writes each edition into a new folder. ``_edition.json`` is created last and lists the folders that
@@ -14,7 +14,8 @@ per table at a time.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -24,11 +25,13 @@ from pyspark.sql.types import StructType
 
 from stocktake.concurrency import run_together
 from stocktake.errors import InputError
+from stocktake.functions.text import normalize_month
 from stocktake.sources.storage import Location, escape_glob
 
 _EDITIONS = "edition-" + "[0-9]" * 8
 _INDEX = "_edition.json"
-_MONTH_COLUMN = "month"
+_MONTH_COLUMN = "month_label"
+_PLAIN_MONTH = "[A-Z0-9_-]{1,40}"
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_OPTIONS = {"parquet": {}, "json": {}, "csv": _CSV}
 # A null is written as nothing and empty text as "". With its default ``nullValue``, Spark reads both as null.
@@ -54,8 +57,10 @@ class Edition:
 
 
 def month_label(month: Column) -> Column:
-    """A folder name for any month: distinct for null, empty and oddly spelled ones, and always short."""
-    return F.when(month.rlike(r"\A[A-Z0-9_-]{1,40}\z"), month).otherwise(F.concat_ws(".", F.lit("other."), F.md5(month)))
+    """The folder name of a month in any case or padding: the month itself, or a digest if that is no fit name."""
+    normal, plain = normalize_month(month), rf"\A{_PLAIN_MONTH}\z"
+    digest = F.concat_ws("-", F.lit("other"), F.md5(normal))
+    return F.when(month.rlike(plain), month).when(normal.rlike(plain), normal).otherwise(digest)
 
 
 class Table:
@@ -89,6 +94,10 @@ class Table:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.load(paths, edition.file_format, schema, **_READ_OPTIONS[edition.file_format])
 
+    def read_months(self, months: Collection[str]) -> DataFrame:
+        """The table without the parts that are known to hold some other month."""
+        return self.read(label for label in self.parts() if label in months or not re.fullmatch(_PLAIN_MONTH, label))
+
     def replace(self, df: DataFrame, stamp: str | None = None, file_format: str = "parquet") -> Edition:
         """Make ``df`` the whole table."""
         name = self._next_name()

@@ -81,7 +81,7 @@ def report_unreadable(blocks: DataFrame, output_dir: str) -> DataFrame:
     problems = decoded.where(F.col("problem").isNotNull()).select("path", "problem")
     report = sink_result_tables({UNREADABLE_FILES: problems}, output_dir)[UNREADABLE_FILES]
     if paths := [row.path for row in report.orderBy("path").take(_FILES_NAMED)]:
-        log.warning("Unreadable files are listed in %s/%s, among them: %s", output_dir, UNREADABLE_FILES, ", ".join(paths))
+        log.warning("Unreadable files, such as %s, are listed in %s", ", ".join(paths), output_dir)
     return decoded
 
 

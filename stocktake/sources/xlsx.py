@@ -2,13 +2,16 @@
 
 import posixpath
 import re
+from collections.abc import Iterator
 from datetime import datetime, timedelta
 from io import BytesIO
+from pickle import dumps, loads
+from string import digits
 from typing import BinaryIO
 from xml.etree.ElementTree import Element, fromstring, iterparse
 from zipfile import ZipFile
 
-from stocktake.sources.sheet import Sheet, UnreadableSheet
+from stocktake.sources.sheet import Sheet, SheetRow, UnreadableSheet
 
 # Texts that stand for a missing value.
 MISSING_TEXTS = frozenset({
@@ -27,21 +30,13 @@ def read_xlsx(stream: BinaryIO) -> Sheet:
     content = BytesIO(stream.read())
     try:
         with ZipFile(content) as package:
-            grid = _Workbook(package).first_tab()
+            return _Workbook(package).first_tab()
+    except MemoryError:
+        raise
     except Exception as error:
-        # The bytes are in memory by now, so whatever went wrong is the fault of the content.
+        # The bytes are in memory by now, so whatever else went wrong is the fault of the content.
         raise UnreadableSheet(f"{type(error).__name__}: {error}") from error
 
-    def data_cells(row_idx: int) -> list:
-        cells = sorted(grid.get(row_idx, {}).items())
-        return [(col, kind, value) for col, (kind, value) in cells if kind != "error" and value not in MISSING_TEXTS]
-
-    return Sheet(
-        header=[(col, kind, value) for col, (kind, value) in sorted(grid.get(0, {}).items()) if value],
-        width=max((max(row) + 1 for row in grid.values()), default=0),
-        rows=((row_idx, data_cells(row_idx)) for row_idx in range(1, max(grid, default=0) + 1)),
-    )
-
 
 class _Workbook:
     """The parts of a package that give meaning to the cells of its first tab."""
@@ -58,18 +53,33 @@ class _Workbook:
         shared = self._stream(links["sharedStrings"], "si") if "sharedStrings" in links else ()
         self._strings = [self._text(item) for item in shared]
 
-    def first_tab(self) -> dict[int, dict[int, tuple[str, str]]]:
-        """``(kind, value)`` by row and column, counted from 0, for the cells that hold something."""
-        grid, row_idx = {}, -1
+    def first_tab(self) -> Sheet:
+        # No row may leave before the whole tab has proved sound. Packed, the waiting rows take far less memory.
+        header, width, packed = [], 0, {}
+        for row_idx, cells in self._filled_rows():
+            width = max(width, cells[-1][0] + 1)
+            if row_idx == 0:
+                header = [cell for cell in cells if cell[2]]
+            else:
+                packed[row_idx] = dumps([cell for cell in cells if cell[1] != "error" and cell[2] not in MISSING_TEXTS])
+        height = max(packed, default=0)
+        if height >= MAX_ROWS or width > MAX_COLUMNS:
+            raise ValueError("a cell lies outside the grid")
+        rows = ((row_idx, loads(packed[row_idx]) if row_idx in packed else []) for row_idx in range(1, height + 1))
+        return Sheet(header, width, rows)
+
+    def _filled_rows(self) -> Iterator[SheetRow]:
+        """The cells that hold anything, errors included. A row or cell without an address follows the one before."""
+        row_idx, columns = -1, _ColumnIndexes()
         for row in self._stream(self._tab_part, "row"):
-            row_idx, col_idx = int(row.get("r", row_idx + 2)) - 1, -1
-            for cell in row.iter(f"{self._ns}c"):
-                col_idx = _column_index(cell.get("r")) if cell.get("r") else col_idx + 1
-                if not (0 <= row_idx < MAX_ROWS and 0 <= col_idx < MAX_COLUMNS):
-                    raise ValueError("a cell lies outside the grid")
+            row_idx, col_idx, cells = int(row.get("r", row_idx + 2)) - 1, -1, {}
+            for cell in row:
+                address = cell.get("r")
+                col_idx = columns[address.rstrip(digits)] if address else col_idx + 1
                 if content := self._content(cell):
-                    grid.setdefault(row_idx, {})[col_idx] = content
-        return grid
+                    cells[col_idx] = (col_idx, *content)
+            if cells:
+                yield row_idx, sorted(cells.values())
 
     def _content(self, cell: Element) -> tuple[str, str] | None:
         stored_as, saved = cell.get("t", "n"), cell.findtext(f"{self._ns}v")
@@ -121,7 +131,7 @@ class _Workbook:
             links[link.get("Id")] = links[link.get("Type").rpartition("/")[2]] = target
         return links
 
-    def _stream(self, part: str, name: str):
+    def _stream(self, part: str, name: str) -> Iterator[Element]:
         tag = self._ns + name
         with self._package.open(part) as xml:
             for _, element in iterparse(xml):
@@ -130,11 +140,12 @@ class _Workbook:
                     element.clear()
 
 
-def _column_index(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789").upper():
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number - 1
+class _ColumnIndexes(dict):
+    """``A`` is 0 and ``AA`` is 26, worked out once per column."""
+
+    def __missing__(self, letters: str) -> int:
+        self[letters] = (self[letters[:-1]] + 1) * 26 + ord(letters[-1].upper()) - ord("A") if letters else -1
+        return self[letters]
 
 
 def _to_second(moment: datetime) -> str:

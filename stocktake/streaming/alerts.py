@@ -11,8 +11,12 @@ from stocktake.settings import REPORT_MONTHS, Months, Thresholds
 from stocktake.streaming.changelog import ChangeLog
 from stocktake.streaming.runner import start
 
+_CALENDAR_TYPE = "array<struct<mese_n: bigint, domanda: double, giacenza: double>>"
 
-def alerts_per_code(inventory: DataFrame, months: Months = REPORT_MONTHS, thresholds: Thresholds = Thresholds()) -> DataFrame:
+
+def alerts_per_code(
+    inventory: DataFrame, months: Months = REPORT_MONTHS, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Each code with all its ``alerts``: the months in which it enters a class other than the optimal one.
 
     A code's state is two running means per calendar month, however many rows it has. A late row can change
@@ -27,12 +31,13 @@ def alerts_per_code(inventory: DataFrame, months: Months = REPORT_MONTHS, thresh
         return stock_level(month["giacenza"], month["domanda"], thresholds.safety, thresholds.target)
 
     def step(month: Column, index: Column) -> Column:
-        return month.withField("classe", F.get("classes", index)).withField("previous_class", F.get("classes", index - 1))
+        classified = month.withField("classe", F.get("classes", index))
+        return classified.withField("previous_class", F.get("classes", index - 1))
 
     def is_alert(month: Column) -> Column:
         return (month["classe"] != OPTIMAL_STOCK) & ~month["classe"].eqNullSafe(month["previous_class"])
 
-    calendar = F.array(*map(means, sorted(months.values()))).cast("array<struct<mese_n: bigint, domanda: double, giacenza: double>>")
+    calendar = F.array(*map(means, sorted(months.values()))).cast(_CALENDAR_TYPE)
     series = kpi_rows(inventory, months).where(F.isnotnull("code")).groupBy("code").agg(calendar.alias("calendar"))
     return (
         series.withColumn("present", F.filter("calendar", lambda month: month["domanda"].isNotNull()))

@@ -13,9 +13,12 @@ from stocktake.streaming.runner import batch_stamp, start
 
 def daily_quality(lines: DataFrame) -> DataFrame:
     """Rows, missing and negative quantities per ``entry_day``, of a table or a stream. A resent row counts once."""
-    dated = lines.where(F.isnotnull("entered_at")).select(*LOAD_ORDER, *MEASURES, F.col("entered_at").cast("date").alias("entry_day"))
+    entry_day = F.col("entered_at").cast("date").alias("entry_day")
+    dated = lines.where(F.isnotnull("entered_at")).select(*LOAD_ORDER, *MEASURES, entry_day)
     once = parse_measures(dated).dropDuplicates(list(LOAD_ORDER))
-    return once.groupBy("entry_day").agg(F.count("*").alias("righe"), *measure_null_counts(), *measure_negative_counts())
+    return once.groupBy("entry_day").agg(
+        F.count("*").alias("righe"), *measure_null_counts(), *measure_negative_counts()
+    )
 
 
 def start_daily_quality(lines: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:

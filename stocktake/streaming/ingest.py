@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stocktake.operators.headers import common_columns, match_headers, source_columns
-from stocktake.schema import INVENTORY_COLUMNS
 from stocktake.settings import HEADER_SYNONYMS, Synonyms
 from stocktake.sources.files import list_files
 from stocktake.sources.sheet import decode_files
@@ -15,11 +14,18 @@ from stocktake.sources.xlsx import read_xlsx
 from stocktake.streaming.runner import NO_AGE_LIMIT, start
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_RECORD_SCHEMA = ", ".join(["src_idx bigint, row_idx bigint", *(f"{name} string" for name in (*INVENTORY_COLUMNS, "file", "problem"))])
+_RECORD_SCHEMA = (
+    "src_idx bigint, row_idx bigint, code string, description string, uom string, "
+    "stock string, real string, outgoing string, mese_rif string, file string, problem string"
+)
 
 
 def start_workbook_ingest(
-    input_dir: str, manifest: DataFrame, output_dir: str, synonyms: Synonyms = HEADER_SYNONYMS, interval: str | None = None
+    input_dir: str,
+    manifest: DataFrame,
+    output_dir: str,
+    synonyms: Synonyms = HEADER_SYNONYMS,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append the uncleaned rows of each arriving workbook that the manifest lists; other files are not opened.
 
@@ -33,7 +39,7 @@ def start_workbook_ingest(
     blocks = decode_files(tag_period(files, manifest, skip_unlisted=True).dropDuplicates(["uri"]), read_xlsx)
     labels = ("src_idx", "mese_rif", "file", "problem")
     mapped = match_headers(blocks, synonyms).select(*labels, "rows", source_columns())
-    rows = mapped.select(*labels, "sources", F.inline_outer("rows")).where(F.isnotnull("row_idx") | F.isnotnull("problem"))
+    rows = mapped.select(*labels, "sources", F.inline_outer("rows")).dropna("all", subset=["row_idx", "problem"])
     records = rows.select("src_idx", "row_idx", *common_columns(), "mese_rif", "file", "problem")
     return start(records.writeStream.format("parquet").option("path", f"{output_dir}/records"), output_dir, interval)
 
@@ -49,7 +55,8 @@ def read_set_aside(input_dir: str, manifest: DataFrame, output_dir: str) -> Data
     That includes those which Spark's file stream passes over: empty ones, and names with a leading ``_`` or ``.``.
     """
     spark = manifest.sparkSession
-    reason = F.when(F.col("size_bytes") == 0, "unreadable (empty file)").when(F.col("name").rlike(r"\A[_.]"), "hidden name")
+    is_empty, is_hidden = F.col("size_bytes") == 0, F.col("name").rlike(r"\A[_.]")
+    reason = F.when(is_empty, "unreadable (empty file)").when(is_hidden, "hidden name")
     present = list_files(spark, {"input": input_dir}).select(F.col("name").alias("file"), reason.alias("problem"))
     problems = _records(spark, output_dir).select("file", "problem").union(present.join(manifest, "file", "left_semi"))
     return problems.where(F.isnotnull("problem"))

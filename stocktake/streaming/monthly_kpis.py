@@ -59,7 +59,7 @@ def _entries(rows: DataFrame, sign: int, months: Months) -> DataFrame:
     """Each cleaned row's measures, and a 1 to count it, as ``sign * units * 2 ** power``."""
     values = filter_known_months(rows, months).withColumn("righe", F.lit(1.0))
     value = F.col("value")
-    # One spare bit, since ``log2`` of a value just below a power of two can round up.
+    # One spare bit, since ``log2`` of a value just below a power of two can come out whole.
     power = F.greatest(F.floor(F.log2(value)) - _FRACTION_BITS - 1, F.lit(_FINEST_POWER))
     units = ((value / F.pow(2.0, power)).cast("bigint") * sign).cast("decimal(38, 0)")
     figures = values.unpivot(["mese_rif", "mese_n"], ["righe", *MEASURES], "figure", "value")

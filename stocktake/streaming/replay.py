@@ -17,7 +17,9 @@ from stocktake.streaming.runner import watch_rows
 DELIVERIES = 3
 
 
-def replay_rows(table: DataFrame, start_stream: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES) -> None:
+def replay_rows(
+    table: DataFrame, start_stream: Callable[[DataFrame], StreamingQuery], deliveries: int = DELIVERIES
+) -> None:
     """Deliver all rows of ``table``, scattered over the deliveries without regard to their order."""
     spark = table.sparkSession
     folder = Location(spark, scratch_path(spark, "replay"))
@@ -36,7 +38,9 @@ def replay_rows(table: DataFrame, start_stream: Callable[[DataFrame], StreamingQ
         start_stream(stream).awaitTermination()
 
 
-def replay_files(archive: DataFrame, folder: str, start_stream: Callable[[], StreamingQuery], deliveries: int = DELIVERIES) -> None:
+def replay_files(
+    archive: DataFrame, folder: str, start_stream: Callable[[], StreamingQuery], deliveries: int = DELIVERIES
+) -> None:
     """Restore all files of an archive table below ``folder``, in deliveries that follow their ``modified_at``."""
     arrival = F.unix_seconds(F.col("modified_at").cast("timestamp"))
     shares = [index / deliveries for index in range(1, deliveries)]

@@ -21,7 +21,9 @@ STORED_SCHEMA = (
 )
 ARROW_TYPES = {"bigint": "int64", "int": "int32", "timestamp_ntz": "timestamp[us]"}
 
-CODES = ["AB1", " ab-1 ", "ab1", "b.2", "B2", "C3", "C3è", "straße", "STRASSE", "---", "", "n.a.n", "n.a.", "(null)", None]
+CODES = [
+    "AB1", " ab-1 ", "ab1", "b.2", "B2", "C3", "C3è", "straße", "STRASSE", "---", "", "n.a.n", "n.a.", "(null)", None
+]
 DESCRIPTIONS = [
     "Resina", "resina ", "RESINA", "Caffè", "Caffè", "🧪 in fusto", "～ fusto", "a,\"b\"\r\nc\\", " ", "", None,
     "vite zincata testa piana", "Vite zincata, testa piana M6", "piana testa zincata vite", "lotto " * 4000,
@@ -31,7 +33,9 @@ QUANTITIES = [
     "0", "-0", "1", "2", "4", "10", "25", "2.5", "-3", " 7\t", "+8", ".5", "5.", "1e2", "1\n", "1e999",
     "1,5", "12,50", "1d", "0x1p3", "1_000", "NaN", "inf", "\xa01", "١", "n.d.", "", None,
 ]
-MONTHS = ["GENNAIO", "GENNAIO", "gennaio", "FEBBRAIO", "MARZO", "APRILE", " Aprile\xa0", "LUGLIO", "AGOSTO", "a/b=c", ""]
+MONTHS = [
+    "GENNAIO", "GENNAIO", "gennaio", "FEBBRAIO", "MARZO", "APRILE", " Aprile\xa0", "LUGLIO", "AGOSTO", "a/b=c", ""
+]
 LAYOUTS = [
     ITALIAN,
     ["item_code", "description", "unit_of_measure", "stock_level", "actual_quantity", "to_download", "Checked"],
@@ -53,7 +57,9 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     settings = {
         "report_months": list(reversed(REPORT_MONTHS.items())),
         "header_synonyms": [(name, to, n) for to, names in HEADER_SYNONYMS.items() for n, name in enumerate(names, 1)],
-        "column_catalogue": [("code", "Material.", None, "Tidy."), ("packs", "Packs.", "packs", None), ("gone", "", "", "")],
+        "column_catalogue": [
+            ("code", "Material.", None, "Tidy."), ("packs", "Packs.", "packs", None), ("gone", "", "", "")
+        ],
     }
     for name, ddl in {**SCHEMAS, "stored_inventory": STORED_SCHEMA}.items():
         schema = pa.schema((field, ARROW_TYPES.get(kind, kind)) for field, kind in map(str.split, ddl.split(", ")))

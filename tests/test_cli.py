@@ -29,7 +29,9 @@ def test_from_raw_workbooks_to_kpis_and_on_to_the_next_month(spark, tmp_path):
     assert run("append", clean=clean, manifest=manifest, dataset=output / "dataset") == 0
     assert run("--target=1.1", "kpi", dataset=output / "dataset", output=output) == 0
 
-    assert rows_of(read_result(spark, str(output), "turnover"), "mese_rif", "turnover_m") == [("FEBBRAIO", 6 / 7), ("GENNAIO", 6 / 7)]
+    assert rows_of(read_result(spark, str(output), "turnover"), "mese_rif", "turnover_m") == [
+        ("FEBBRAIO", 6 / 7), ("GENNAIO", 6 / 7)
+    ]
     assert rows_of(read_result(spark, str(output), "over_understock")) == [(1, "OVERSTOCK", 1, 100)]
 
 

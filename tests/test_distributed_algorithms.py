@@ -43,7 +43,9 @@ def test_running_totals_carry_over_slices(spark):
 
 def test_medians_of_even_odd_and_tied_groups(spark):
     random = Random(2)
-    groups = {size: [float(random.randint(-size, size)) for _ in range(size)] for size in (1, 2, 3, 4, 10, 11, 600, 601)}
+    groups = {
+        size: [float(random.randint(-size, size)) for _ in range(size)] for size in (1, 2, 3, 4, 10, 11, 600, 601)
+    }
     groups[0] = [5.0] * 300 + [7.0] * 300
     rows = [(key, value) for key, values in groups.items() for value in (*values, None)]
     medians = exact_median(spark.createDataFrame(rows, "key int, value double"), ["key"], F.col("value"))
@@ -66,7 +68,11 @@ def test_a_hot_group_is_joined_in_many_tasks_and_loses_no_row(spark):
 def test_a_long_sheet_meets_its_headers_under_every_salt(spark):
     sheets = spark.createDataFrame([(1, "clean", "long", "GENNAIO")], SCHEMAS["sheets"])
     cells = spark.range(100_000).selectExpr(
-        "1L AS sheet_id", "id AS row_idx", "4L AS col_idx", "'string' AS kind", "if(id = 0, 'Codice', string(id)) AS value"
+        "1L AS sheet_id",
+        "id AS row_idx",
+        "4L AS col_idx",
+        "'string' AS kind",
+        "if(id = 0, 'Codice', string(id)) AS value",
     )
     assert integrate_sheets(sheets, cells).where("code = string(row_idx)").count() == 99_999
 
@@ -76,7 +82,9 @@ def test_identity_groups_follow_long_chains_and_hubs(spark):
     chain, hub, loners = codes[:150], codes[150:390], codes[390:]
     rows = [(code, f" Link {index + step}") for index, code in enumerate(chain) for step in (0, 1)]
     rows += [(code, "da definire") for code in hub] + [(code, text) for code in loners for text in (None, "\t")]
-    groups = material_identity_groups(spark.createDataFrame([*rows, (None, "link 3")], "code string, description string"))
+    groups = material_identity_groups(
+        spark.createDataFrame([*rows, (None, "link 3")], "code string, description string")
+    )
     expected = [(code, min(group), len(group)) for group in (chain, hub, *zip(loners)) for code in group]
     assert_rows(groups, expected)
 
@@ -98,4 +106,7 @@ def test_every_similar_pair_is_found_at_every_length(spark, monkeypatch):
         if 5 * len(a & b) >= 4 * len(a | b)
     ]
     assert {0.8, 1.0} < {pair[2] for pair in expected}
-    assert_rows(similarity.similar_descriptions(spark.createDataFrame(enumerate(texts), "row_id long, description string")), expected)
+    assert_rows(
+        similarity.similar_descriptions(spark.createDataFrame(enumerate(texts), "row_id long, description string")),
+        expected,
+    )

@@ -46,7 +46,9 @@ def test_errors_and_missing_texts_are_blank_but_extend_the_grid(xml):
 
 
 def test_the_1904_calendar():
-    assert cell_a2('s="1"><v>1</v>', properties='<workbookPr date1904="1"/>') == [(0, "datetime", "1904-01-02 00:00:00")]
+    assert cell_a2('s="1"><v>1</v>', properties='<workbookPr date1904="1"/>') == [
+        (0, "datetime", "1904-01-02 00:00:00")
+    ]
 
 
 def test_the_grid_starts_at_a1_and_ignores_mere_formatting():

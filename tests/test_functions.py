@@ -18,8 +18,27 @@ def check(spark):
 
 
 def test_numbers_are_finite_ascii_decimals(check):
-    numbers = {"12": 12, "-1.5": -1.5, ".5": 0.5, "5.": 5, "+3": 3, "1E+3": 1000, "\v 7\t\n": 7, "1e-999": 0, "0" * 400: 0}
-    others = ["1,5", "1d", "1f", "0x1p3", "1_000", "NaN", "inf", "Infinity", "1e999", "9" * 400, ".", "1e", "\xa01", "٣", "", None]
+    numbers = {
+        "12": 12, "-1.5": -1.5, ".5": 0.5, "5.": 5, "+3": 3, "1E+3": 1000, "\v 7\t\n": 7, "1e-999": 0, "0" * 400: 0
+    }
+    others = [
+        "1,5",
+        "1d",
+        "1f",
+        "0x1p3",
+        "1_000",
+        "NaN",
+        "inf",
+        "Infinity",
+        "1e999",
+        "9" * 400,
+        ".",
+        "1e",
+        "\xa01",
+        "٣",
+        "",
+        None,
+    ]
     check(to_num, numbers | dict.fromkeys(others))
 
 
@@ -28,12 +47,16 @@ def test_clamping_keeps_unknown_quantities_null(check):
 
 
 def test_repairs_read_hand_typed_quantities(check):
-    repaired = {"12,5": "12.5", "1.234,5": "1234.5", "1.234": "1.234", "1 000": "1000", " 12 kg": "12", "(3)": "-3", "−4": "-4"}
+    repaired = {
+        "12,5": "12.5", "1.234,5": "1234.5", "1.234": "1.234", "1 000": "1000", " 12 kg": "12", "(3)": "-3", "−4": "-4"
+    }
     check(repair_number, repaired | dict.fromkeys(["1,234.5", "1,2,3", "1 2", "12%", "esaurito", "", None]))
 
 
 def test_codes_keep_only_ascii_letters_and_digits(check):
-    cases = {" ab-1 ": "AB1", "AB1\n": "AB1", "straße": "STRASSE", "ﬁlo": "FILO", "cè3": "C3", "---": "", "NANO": "NANO"}
+    cases = {
+        " ab-1 ": "AB1", "AB1\n": "AB1", "straße": "STRASSE", "ﬁlo": "FILO", "cè3": "C3", "---": "", "NANO": "NANO"
+    }
     check(normalize_code, cases | dict.fromkeys(["n.a.n", "NAN", None]))
 
 
@@ -66,7 +89,9 @@ def test_both_stock_bounds_are_optimal(check):
     def level(stock):
         return stock_level(stock, F.lit(10.0), 0.5, 1.5)
 
-    check(level, {4.999: "SOTTO-SCORTA", 5.0: "SCORTA OTTIMALE", 15.0: "SCORTA OTTIMALE", 15.001: "OVERSTOCK"}, "double")
+    check(
+        level, {4.999: "SOTTO-SCORTA", 5.0: "SCORTA OTTIMALE", 15.0: "SCORTA OTTIMALE", 15.001: "OVERSTOCK"}, "double"
+    )
 
 
 def test_rotation_bounds_have_no_tolerance(check):

@@ -13,12 +13,16 @@ from tests.workbooks import ITALIAN
 LAYOUTS = {
     "italian": (ITALIAN, [0, 1, 2, 3, 4, 5]),
     "sparse": (["CODE", "Note", "total_stock"], [0, None, None, 2, None, None]),
-    "substrings go by column order": (["Numero", "Barcode", "Codice articolo", "Giacenza reale"], [1, None, 0, 3, 3, None]),
+    "substrings go by column order": (
+        ["Numero", "Barcode", "Codice articolo", "Giacenza reale"], [1, None, 0, 3, 3, None]
+    ),
     "common names are not all known": (list(SHEET_COLUMNS), [0, 1, 2, None, 4, None]),
     "exact matches go by priority": (["item_code", "codice", "Documento", "uom", "um"], [1, None, 4, None, None, None]),
     "a new spelling takes over": (["Code", "CODE\xa0", "Code"], [1, None, None, None, None, None]),
     "a verbatim repeat does not": (["Giacenza", None, "Giacenza"], [None, None, None, 0, None, None]),
-    "the first spelling keeps the place": (["Giacenza kg", "Giacenza reale", "GIACENZA KG"], [None, None, None, 2, 1, None]),
+    "the first spelling keeps the place": (
+        ["Giacenza kg", "Giacenza reale", "GIACENZA KG"], [None, None, None, 2, 1, None]
+    ),
     "no cells": ([], [None] * 6),
 }
 
@@ -26,7 +30,9 @@ LAYOUTS = {
 @pytest.fixture(scope="module")
 def resolved(spark):
     sheets = [(sheet_id, "clean", name, None) for sheet_id, name in enumerate(LAYOUTS)]
-    cells = [(sheet[0], 0, col, "string", header) for sheet in sheets for col, header in enumerate(LAYOUTS[sheet[2]][0])]
+    cells = [
+        (sheet[0], 0, col, "string", header) for sheet in sheets for col, header in enumerate(LAYOUTS[sheet[2]][0])
+    ]
     matches = resolve_headers(
         spark.createDataFrame(sheets, SCHEMAS["sheets"]), spark.createDataFrame(cells, SCHEMAS["sheet_cells"])
     )

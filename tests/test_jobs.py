@@ -26,14 +26,18 @@ from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.workbooks import ITALIAN, put
 
 SHEETS = {
-    "gen.xlsx": [ITALIAN, ["a-1", "Alpha", "kg", 10, 4, 6], ["A1", "Alpha", "KG", 99, 9, 90], [None, "Beta", None, -1, "n.d.", 2]],
+    "gen.xlsx": [
+        ITALIAN, ["a-1", "Alpha", "kg", 10, 4, 6], ["A1", "Alpha", "KG", 99, 9, 90], [None, "Beta", None, -1, "n.d.", 2]
+    ],
     "_feb: [1].xlsx": [["item_code", "to_download"], ["A1", 3]],
 }
 
 
 @pytest.fixture
 def manifest(spark):
-    return spark.createDataFrame([(1, "gen.xlsx", "GENNAIO"), (2, "_feb: [1].xlsx", "FEBBRAIO")], SCHEMAS["load_manifest"])
+    return spark.createDataFrame(
+        [(1, "gen.xlsx", "GENNAIO"), (2, "_feb: [1].xlsx", "FEBBRAIO")], SCHEMAS["load_manifest"]
+    )
 
 
 @pytest.fixture
@@ -55,7 +59,8 @@ def test_quality_job_publishes_the_same_report_twice(spark, tmp_path, clean_dir,
     (summary,) = output.joinpath("qa_summary", "edition-00000002").glob("*.csv")
     lines = summary.read_text().splitlines()
     assert len(lines) == 17
-    assert [lines[index] for index in (0, 1, 8, 9, 16)] == ["metric,before,after,delta", "dups,,0,0", "rows,,3,3", "dups,0,,0", "rows,4,,-4"]
+    assert lines[:2] == ["metric,before,after,delta", "dups,,0,0"]
+    assert [lines[8], lines[9], lines[16]] == ["rows,,3,3", "dups,0,,0", "rows,4,,-4"]
 
 
 def test_quality_job_names_bad_files_and_writes_nothing(tmp_path, manifest):
@@ -68,7 +73,9 @@ def test_a_long_sheet_is_split_into_blocks_and_loses_no_row(spark, tmp_path):
     folder = put(tmp_path, {"long.xlsx": [["n", "half"], *([n, n // 2] for n in range(9000))]})
     blocks = scan_folders(spark, {"clean": folder})
     assert blocks.count() > 5
-    assert rows_of(block_cells(blocks).where("header = 'n'"), "row_idx", "value") == [(n + 1, str(n)) for n in range(9000)]
+    assert rows_of(block_cells(blocks).where("header = 'n'"), "row_idx", "value") == [
+        (n + 1, str(n)) for n in range(9000)
+    ]
 
 
 def test_an_unlisted_file_gets_no_month(spark, manifest):
@@ -93,7 +100,9 @@ def test_kpi_job_takes_an_absent_measure_for_zero_and_orders_months(spark, tmp_p
     published = kpi.run_kpis(spark, str(tmp_path / "dataset"), str(tmp_path / "out"))
     assert tuple(published) == kpi.TABLES
     assert published["turnover"].collect() == [("GENNAIO", 0.5, 6), ("APRILE", 0.5, 6), ("AGOSTO", 0.5, 6)]
-    assert rows_of(published["charts"].where("chart = 'dio'"), "position", "label") == [(1, "GENNAIO"), (2, "APRILE"), (3, "AGOSTO")]
+    assert rows_of(published["charts"].where("chart = 'dio'"), "position", "label") == [
+        (1, "GENNAIO"), (2, "APRILE"), (3, "AGOSTO")
+    ]
 
 
 def test_dictionary_profiles_whatever_columns_there_are(spark, tmp_path):

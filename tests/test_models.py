@@ -25,7 +25,8 @@ FROM item_months QUALIFY naive IS NOT NULL AND mese_n = (SELECT max(mese_n) FROM
 
 STATED_UNITS = f"""
 WITH votes AS (
-  SELECT description, mese_rif = 'AGOSTO' AS is_test, if({states_no_unit("uom")}, NULL, {tidy("uom")}) AS unit, count(*) AS n
+  SELECT description, mese_rif = 'AGOSTO' AS is_test, if({states_no_unit("uom")}, NULL, {tidy("uom")}) AS unit,
+         count(*) AS n
   FROM stock_lines WHERE description IS NOT NULL GROUP BY ALL
 )
 SELECT description, first(unit ORDER BY n DESC, unit) FILTER (is_test AND unit NOTNULL) AS stated_uom,
@@ -42,7 +43,9 @@ def rows(spark, larger_sample_dir):
 def with_latest_month_altered(rows):
     latest = rows.agg(F.max("mese_n")).first()[0]
     quantities = ("stock", "real", "stock_avg", "consumo")
-    return rows.withColumns({name: F.when(F.col("mese_n") == latest, 77.0).otherwise(F.col(name)) for name in quantities})
+    return rows.withColumns(
+        {name: F.when(F.col("mese_n") == latest, 77.0).otherwise(F.col(name)) for name in quantities}
+    )
 
 
 def test_forecast_beats_the_naive_one_without_seeing_the_month(rows):
@@ -57,7 +60,9 @@ def test_forecast_beats_the_naive_one_without_seeing_the_month(rows):
 
 def test_risk_ranks_the_understocked_first_without_seeing_the_month(rows):
     predictions, scores = understock_risk(rows)
-    positives, negatives = (np.array(rows_of(predictions.where(side), "risk")) for side in ("understocked", "NOT understocked"))
+    positives, negatives = (
+        np.array(rows_of(predictions.where(side), "risk")) for side in ("understocked", "NOT understocked")
+    )
     auc = np.mean((np.sign(positives - negatives.T) + 1) / 2)
     assert auc > 0.85
     assert_rows(scores, [(len(positives), len(negatives), auc)])
@@ -74,14 +79,18 @@ def test_predictions_on_odd_rows_cover_the_right_codes(spark, odd_dir):
 
 @pytest.mark.parametrize("months", [2, 3])
 def test_models_cope_with_no_examples_or_a_single_one(spark, months):
-    steady = spark.range(1, months + 1).selectExpr("'A' code", "id mese_n", "4D stock", "4D real", "4D stock_avg", "4D consumo")
+    steady = spark.range(1, months + 1).selectExpr(
+        "'A' code", "id mese_n", "4D stock", "4D real", "4D stock_avg", "4D consumo"
+    )
     assert_rows(forecast_demand(steady).predictions, [("A", 4, 4, 4)])
     assert_rows(understock_risk(steady).predictions, [("A", False, 0)])
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "larger_sample_dir"])
 def test_segments_are_compact_and_numbered_by_demand(spark, request, folder):
-    table = np.array(rows_of(models.item_segments(spark, request.getfixturevalue(folder)), "log_demand", "log_stock", "segment"))
+    table = np.array(
+        rows_of(models.item_segments(spark, request.getfixturevalue(folder)), "log_demand", "log_stock", "segment")
+    )
     points, segments = table[:, :2], table[:, 2].astype(int) - 1
     assert set(segments) == set(range(6))
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(6)])

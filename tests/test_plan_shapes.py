@@ -77,13 +77,16 @@ def test_deduplication_and_top_lists_reduce_before_they_shuffle(spark, odd_dir):
 
 
 def test_the_dictionary_scans_twice_however_many_columns_there_are(spark, tmp_path):
-    spark.range(50).selectExpr("id AS row_id", *(f"id % {n} AS c{n}" for n in range(2, 30))).write.parquet(str(tmp_path / "t"))
+    wide = spark.range(50).selectExpr("id AS row_id", *(f"id % {n} AS c{n}" for n in range(2, 30)))
+    wide.write.parquet(str(tmp_path / "t"))
     dictionary = data_dictionary(spark.read.parquet(str(tmp_path / "t")))
     dictionary.collect()
     assert plan_of(dictionary).count("FileScan") == 2
 
 
-@pytest.mark.parametrize("operator", [dropped_duplicates, lambda rows: merge_delivery(rows, rows.where("row_idx > 9000"))])
+@pytest.mark.parametrize(
+    "operator", [dropped_duplicates, lambda rows: merge_delivery(rows, rows.where("row_idx > 9000"))]
+)
 def test_exact_copies_which_no_salt_tells_apart_are_split_adaptively(spark, configure, operator):
     configure({
         "spark.sql.shuffle.partitions": "16",
@@ -94,7 +97,11 @@ def test_exact_copies_which_no_salt_tells_apart_are_split_adaptively(spark, conf
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     })
     row_idx = F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(0)
-    texts = dict.fromkeys(["code", "description", "uom", "stock", "real", "outgoing", "mese_rif"], F.floor(row_idx / 100).cast("string"))
-    result = operator(spark.range(100_000, numPartitions=8).withColumns({"src_idx": F.lit(1), "row_idx": row_idx, **texts}))
+    texts = dict.fromkeys(
+        ["code", "description", "uom", "stock", "real", "outgoing", "mese_rif"], F.floor(row_idx / 100).cast("string")
+    )
+    result = operator(
+        spark.range(100_000, numPartitions=8).withColumns({"src_idx": F.lit(1), "row_idx": row_idx, **texts})
+    )
     result.toArrow()
     assert "skew=true" in plan_of(result)

@@ -6,6 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from stocktake.queries.catalog import all_queries
+from stocktake.queries.common_sql import cleaning, number, union
 from tests.comparing import assert_matches_sql
 
 QUERIES = all_queries()
@@ -23,6 +24,18 @@ def test_query_equals_its_statement(spark, request, name, folder):
     assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
 
 
+def test_recoverable_quantities_equal_a_lookup_of_the_repairs(spark, odd_dir):
+    texts = union("SELECT mese_rif, '@' AS colonna, @ AS text FROM kept")
+    statement = f"""
+        WITH {cleaning()}, kept AS (SELECT DISTINCT * FROM stock_lines SEMI JOIN cleaned USING (src_idx, row_idx)),
+        repairs(text, amount) AS (VALUES ('1,5', 1.5::DOUBLE), ('12,50', 12.5), ('1_000', 1000), (chr(160) || '1', 1))
+        SELECT mese_rif, colonna, count(text) - count({number("text")}) AS n_zeroed, count(amount) AS n_recoverable,
+               sum(greatest({number("text")}, 0)) AS cleaned_tot, coalesce(sum(amount), 0) AS recoverable_tot
+        FROM ({texts}) LEFT JOIN repairs USING (text) GROUP BY ALL
+    """
+    assert_matches_sql(QUERIES["recoverable_quantities"](spark, odd_dir), statement, odd_dir)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if not statement_of(name)])
 def test_other_queries_accept_empty_tables(spark, empty_dir, name):
     fixed_rows = {"dictionary_job": 10, "full_refresh": 1, "approx_column_cardinality": 7, "approx_month_coverage": 7}

@@ -46,12 +46,16 @@ def test_month_coverage(spark, data_dir):
         codes = [cleaned for name, cleaned in lines if name == month.mese]
         so_far |= set(codes) - {None}
         assert month.codici_cumulati == near(len(so_far))
-        assert (month.righe, month.codici_unici) == ((len(codes), near(len(set(codes) - {None}))) if codes else (None, None))
+        assert (month.righe, month.codici_unici) == (
+            (len(codes), near(len(set(codes) - {None}))) if codes else (None, None)
+        )
 
 
 def test_quantiles(spark, data_dir):
     numbers = union(f"SELECT mese_rif, '@' AS name, {number('@')} AS value FROM stock_lines")
-    _, groups = run_sql(f"SELECT mese_rif, name, list(value) FROM ({numbers}) WHERE value NOTNULL GROUP BY ALL", data_dir)
+    _, groups = run_sql(
+        f"SELECT mese_rif, name, list(value) FROM ({numbers}) WHERE value NOTNULL GROUP BY ALL", data_dir
+    )
     exact = {(month, name): sorted(values) for month, name, values in groups}
     estimates = profiles.approx_measure_quantiles(spark, data_dir).collect()
     assert len(estimates) == 6 * len(exact)

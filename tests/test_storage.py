@@ -44,11 +44,21 @@ def test_any_month_survives_as_a_partition(spark, tmp_path):
     months = [None, "", " ", "luglio", "LUGLIO", "2025", "a/b=c", "è" * 300]
     dataset = spark.createDataFrame([("A", "x", 1.0, month) for month in months], SCHEMA)
     assert rows_of(sink_dataset(dataset, str(tmp_path))) == rows_of(dataset)
-    assert len(Table(spark, str(tmp_path)).parts()) == len(months)
+    assert len(Table(spark, str(tmp_path)).parts()) == len({month and month.upper().strip() for month in months})
+
+
+def test_loading_some_months_skips_the_files_of_the_others(spark, tmp_path):
+    rows = [("A", "x", 1.0, month) for month in ("MARZO", "APRILE", " aprile")]
+    sink_dataset(spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    april = scan_dataset(spark, str(tmp_path), ["APRILE"])
+    assert april.count() == 2
+    assert all("=APRILE/" in file for file in april.inputFiles())
 
 
 def test_placeholder_codes_load_as_null_without_merging_rows(spark, tmp_path):
-    sink_dataset(spark.createDataFrame([(code, "x", 1.0, "GIUGNO") for code in ("", "NA", "NULL", "N")], SCHEMA), str(tmp_path))
+    sink_dataset(
+        spark.createDataFrame([(code, "x", 1.0, "GIUGNO") for code in ("", "NA", "NULL", "N")], SCHEMA), str(tmp_path)
+    )
     assert rows_of(scan_dataset(spark, str(tmp_path)), "code") == [(None,), (None,), (None,), ("N",)]
 
 
@@ -105,7 +115,9 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
 
 def test_only_a_single_machine_may_fall_back_to_its_temporary_folder():
     def session(master: str, settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        )
 
     assert shared_folder(session("yarn", {CHECKPOINT_SETTING: "hdfs:///shared"})) == "hdfs:///shared"
     assert shared_folder(session("local[2]", {})) == f"file:{tempfile.gettempdir()}"

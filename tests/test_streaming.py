@@ -76,7 +76,9 @@ def test_a_displaced_row_leaves_no_trace_in_the_monthly_figures(spark, output, d
 
 def test_late_rows_correct_their_day_and_resent_ones_do_not(spark, output, deliver, deliver_and_stop):
     deliver(start_daily_quality, [line(1, "A", "-1"), line(2, "B", "1", day=28)])
-    deliver_and_stop("replace", start_daily_quality, [line(1, "A", "-1"), line(3, "C", "?"), line(4, "D", "?", day=None)])
+    deliver_and_stop(
+        "replace", start_daily_quality, [line(1, "A", "-1"), line(3, "C", "?"), line(4, "D", "?", day=None)]
+    )
     deliver(start_daily_quality, [line(3, "C", "?")])
     days = rows_of(read_daily_quality(spark, output), "entry_day", "righe", "null_stock", "neg_stock")
     assert days == [(date(2025, 2, 1), 2, 1, 1), (date(2025, 2, 28), 1, 0, 0)]
@@ -86,7 +88,9 @@ def test_late_rows_withdraw_and_move_alerts(spark, output, deliver):
     schema = "code string, mese_rif string, stock double, outgoing double"
     deliver(start_stock_alerts, [("A", "APRILE", 100.0, 1.0), ("B", "APRILE", 0.0, 10.0)], schema)
     alerts = ("code", "mese_n", "classe", "previous_class")
-    assert rows_of(read_stock_alerts(spark, output), *alerts) == [("A", 3, "OVERSTOCK", None), ("B", 3, "SOTTO-SCORTA", None)]
+    assert rows_of(read_stock_alerts(spark, output), *alerts) == [
+        ("A", 3, "OVERSTOCK", None), ("B", 3, "SOTTO-SCORTA", None)
+    ]
     deliver(start_stock_alerts, [("A", "gennaio", 100.0, 1.0), ("B", "APRILE", 20.0, 0.0)], schema)
     assert rows_of(read_stock_alerts(spark, output), *alerts) == [("A", 1, "OVERSTOCK", None)]
 
@@ -113,4 +117,6 @@ def test_each_listed_workbook_is_loaded_once_however_old(spark, tmp_path, output
         start_workbook_ingest(inbox, manifest, output).awaitTermination()
 
     assert rows_of(read_ingested_lines(spark, output), "src_idx", "row_idx") == [(0, 1), (0, 2), (1, 1), (1, 2)]
-    assert rows_of(read_set_aside(inbox, manifest, output), "file") == [("_hidden.xlsx",), ("bad.xlsx",), ("void.xlsx",)]
+    assert rows_of(read_set_aside(inbox, manifest, output), "file") == [
+        ("_hidden.xlsx",), ("bad.xlsx",), ("void.xlsx",)
+    ]

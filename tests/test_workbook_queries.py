@@ -33,7 +33,9 @@ EXPECTED = {
                octet_length(content) AS size_bytes, righe, colonne
         FROM grids JOIN workbooks USING (path) WHERE folder IN ('raw', 'clean')
     """,
-    ingest.scan_manifest: f"WITH {GRIDS} SELECT m.*, righe, colonne FROM load_manifest m JOIN grids ON sheet_id = src_idx",
+    ingest.scan_manifest: f"""
+        WITH {GRIDS} SELECT m.*, righe, colonne FROM load_manifest m JOIN grids ON sheet_id = src_idx
+    """,
     ingest.workbook_validation: f"""
         WITH {GRIDS}, {RESOLVED},
         gaps AS (
@@ -63,7 +65,8 @@ EXPECTED = {
                (SELECT sum(outgoing) / avg((stock + real) / 2) * 12 / count(DISTINCT mese_n) FROM base)
                  AS turnover_periodo_annuo,
                (SELECT avg(365 / annual) FROM turns WHERE annual > 0) AS dio_medio, count(*) AS materials,
-               count(*) FILTER (classe = 'OVERSTOCK') AS overstock, count(*) FILTER (classe = 'SOTTO-SCORTA') AS understock,
+               count(*) FILTER (classe = 'OVERSTOCK') AS overstock,
+               count(*) FILTER (classe = 'SOTTO-SCORTA') AS understock,
                (SELECT count(DISTINCT description) FROM cleaned) AS distinct_descriptions,
                (SELECT count(DISTINCT file) FROM sheets) AS files_compared
         FROM materials

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktake.operators import items, quality, turnover
+from stocktake.operators.audit import recoverable_quantities
 from stocktake.operators.cleaning import clean_inventory, coerce_measures
 from stocktake.operators.months import sort_by_month
 from stocktake.settings import Thresholds
@@ -69,6 +70,11 @@ def test_metrics_skip_absent_columns(lines):
     assert rows_of(metrics, "metric", "value") == [("neg_stock", 1), ("null_stock", 1), ("rows", 10)]
 
 
+def test_a_decimal_comma_is_recoverable_and_a_word_is_not(lines):
+    losses = recoverable_quantities(lines.union(lines)).where("n_zeroed > 0")
+    assert rows_of(losses) == [("APRILE", "outgoing", 1, 1, 0, 1.5), ("GENNAIO", "real", 1, 0, 55, 0)]
+
+
 def test_coverage_shows_missing_months_as_null(inventory):
     coverage = quality.month_coverage(inventory)
     assert rows_of(coverage.dropna()) == [("APRILE", 3, 2, 2), ("FEBBRAIO", 2, 2, 1), ("GENNAIO", 1, 4, 4)]
@@ -109,7 +115,9 @@ def test_classes_on_their_bounds(inventory):
 
 def test_other_thresholds_move_the_classes(inventory):
     classified = items.classify_items(turnover.kpi_rows(inventory), Thresholds(safety=0.6, high_rotation=2))
-    assert rows_of(classified.where("code = 'AB1'"), "safety", "classe", "classe_rot") == [(60, "SOTTO-SCORTA", "MEDIA")]
+    assert rows_of(classified.where("code = 'AB1'"), "safety", "classe", "classe_rot") == [
+        (60, "SOTTO-SCORTA", "MEDIA")
+    ]
 
 
 def test_empty_classes_are_left_out_of_stock_levels_and_kept_in_rotation(spark):
@@ -117,7 +125,9 @@ def test_empty_classes_are_left_out_of_stock_levels_and_kept_in_rotation(spark):
         [("SCORTA OTTIMALE", "ALTA", 52), ("SCORTA OTTIMALE", "MEDIA", 16), ("OVERSTOCK", "NULLA", 9)],
         "classe string, classe_rot string, conteggio bigint",
     )
-    assert rows_of(items.stock_level_distribution(counts)) == [(1, "SCORTA OTTIMALE", 68, 88.31), (2, "OVERSTOCK", 9, 11.69)]
+    assert rows_of(items.stock_level_distribution(counts)) == [
+        (1, "SCORTA OTTIMALE", 68, 88.31), (2, "OVERSTOCK", 9, 11.69)
+    ]
     assert rows_of(items.rotation_distribution(counts)) == [
         (1, "ALTA", 52, 67.53),
         (2, "MEDIA", 16, 20.78),

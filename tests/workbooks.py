@@ -22,10 +22,13 @@ def package(sheet_data: str, shared: str = "", properties: str = "") -> bytes:
     """A workbook whose first tab is stored second, behind a tab of notes."""
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{LINK}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{n}" Type="{LINK}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     tabs = '<sheets><sheet name="Data" sheetId="2" r:id="r1"/><sheet name="Notes" sheetId="1" r:id="r0"/></sheets>'
+    notes = "<row><c><v>1</v></c></row>"
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/_rels/workbook.xml.rels": links(
@@ -37,7 +40,7 @@ def package(sheet_data: str, shared: str = "", properties: str = "") -> bytes:
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINK}">{properties}{tabs}</workbook>',
         "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{STYLES}</styleSheet>',
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{shared}</sst>',
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData><row><c><v>1</v></c></row></sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{notes}</sheetData></worksheet>',
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{sheet_data}</sheetData></worksheet>',
     }
     content = BytesIO()
@@ -71,7 +74,9 @@ def workbook(grid: Sequence[Sequence]) -> bytes:
     rows = []
     for number, values in enumerate(grid, 1):
         corner = len(values) - 1 if 1 < number == len(grid) else None
-        cells = (f'<c r="{chr(65 + n)}{number}"{content(v, (number + n) % 3, n == corner)}</c>' for n, v in enumerate(values))
+        cells = (
+            f'<c r="{chr(65 + n)}{number}"{content(v, (number + n) % 3, n == corner)}</c>' for n, v in enumerate(values)
+        )
         rows.append(f'<row r="{number}">{"".join(cells)}</row>')
     return package("".join(rows), "".join(shared))
 
