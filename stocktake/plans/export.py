@@ -7,8 +7,8 @@ from stocktake.operators.headers import cell_value
 from stocktake.operators.sheets import row_of_cells, row_salt, sheet_rows
 from stocktake.operators.skew import salted_join, salts_in_use
 from stocktake.sources.delimited import csv_line, write_lines
+from stocktake.sources.files import file_uri
 from stocktake.sources.sheet import write_files
-from stocktake.sources.storage import Location
 
 
 def export_sheets(sheets: DataFrame, cells: DataFrame, folder: str) -> DataFrame:
@@ -29,6 +29,6 @@ def export_sheets(sheets: DataFrame, cells: DataFrame, folder: str) -> DataFrame
 
     number = F.when(F.col("row_idx") == 0, "row_idx").otherwise(F.col("row_idx").cast("string"))
     line = csv_line(number, F.coalesce(F.transform("columns", cell_value), F.array()))
-    uri = F.concat(F.lit(f"{Location(sheets.sparkSession, folder).uri}/"), file)
+    uri = file_uri(sheets.sparkSession, folder, file)
     write_files(rows.select(uri.alias("uri"), "row_idx", line.alias("content")), write_lines)
     return sheets.select(F.col("sheet_id").alias("src_idx"), file.alias("file"), "mese_rif")

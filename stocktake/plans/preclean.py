@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from stocktake.operators.compare import CLEAN, RAW
 from stocktake.operators.preclean import DATA, preclean_rows, preclean_summary
 from stocktake.settings import HEADER_SYNONYMS, Synonyms
+from stocktake.sources.files import file_uri
 from stocktake.sources.scratch import materialize
 from stocktake.sources.sheet import decode_files, file_summaries, write_files
-from stocktake.sources.storage import Location
 from stocktake.sources.workbooks import list_workbooks
 from stocktake.sources.xlsx import read_xlsx
 from stocktake.sources.xlsx_writer import write_xlsx
@@ -21,6 +21,7 @@ def run_preclean(spark: SparkSession, raw_dir: str, clean_dir: str, synonyms: Sy
     stopped run carry on. An unreadable one is reported with its ``problem`` and gets no copy.
     """
     existing = list_workbooks(spark, {CLEAN: clean_dir}, optional=[CLEAN])
+    # Spark takes a listing for a single row, and would broadcast it however long it is.
     new = list_workbooks(spark, {RAW: raw_dir}).join(existing.hint("merge"), "name", "left_anti")
     blocks = materialize(decode_files(new.select("name", "uri"), read_xlsx), "blocks")
     rows = materialize(preclean_rows(blocks, synonyms), "tidied-rows")
@@ -28,8 +29,7 @@ def run_preclean(spark: SparkSession, raw_dir: str, clean_dir: str, synonyms: Sy
 
     headers = files.where(F.isnull("problem")).select("name", F.lit(0), "header")
     kept = rows.where(F.col("role") == DATA).select("name", "row_idx", F.col("cells").alias("content"))
-    uri = F.concat(F.lit(f"{Location(spark, clean_dir).uri}/"), "name")
-    write_files(kept.union(headers).withColumn("uri", uri), write_xlsx)
+    write_files(kept.union(headers).withColumn("uri", file_uri(spark, clean_dir, "name")), write_xlsx)
 
     report = files.select("name", "problem").join(preclean_summary(rows), "name", "left")
     return report.fillna(0).withColumnRenamed("name", "file")

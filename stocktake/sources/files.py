@@ -15,10 +15,11 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import stocktake
+from stocktake.functions.columns import ColumnLike
 from stocktake.sources.storage import Location
 
 # Task code travels with the task, so the package need not be installed on the executors.
@@ -67,6 +68,11 @@ class TaskFiles:
         return system, prefix.rstrip("/") + path
 
 
+def file_uri(spark: SparkSession, folder: str, name: ColumnLike) -> Column:
+    """The address by which a task reaches a file of this name in a folder."""
+    return F.concat(F.lit(f"{Location(spark, folder).uri}/"), name)
+
+
 def spread_files(files: DataFrame, *keys: str) -> DataFrame:
     """Deal files out to all cores. A list of names is so small that Spark would otherwise use one task."""
     spark = files.sparkSession

@@ -28,6 +28,9 @@ _BLOCK_SCHEMA = (
     f"header {CELLS_TYPE}, colonne int, rows array<struct<row_idx: bigint, cells: {CELLS_TYPE}>>, "
     "is_last boolean, righe bigint, problem string"
 )
+# The ``problem`` of a file that does not exist.
+MISSING = "missing"
+
 _CELLS_PER_BLOCK = 4_000
 _CELLS_PER_BATCH = 20_000
 
@@ -63,7 +66,7 @@ def decode_files(files: DataFrame, read: Callable[[BinaryIO], Sheet], with_rows:
                 with open_file(file.pop(source)) as stream:
                     yield from (file | block for block in _blocks_of(read(stream), with_rows))
             except FileNotFoundError:
-                yield file | {"is_last": True, "problem": "missing"}
+                yield file | {"is_last": True, "problem": MISSING}
             except UnreadableSheet as error:
                 yield file | {"is_last": True, "problem": f"unreadable ({error})"}
 

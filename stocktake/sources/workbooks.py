@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.errors import InputError
-from stocktake.sources.files import list_files
+from stocktake.sources.files import file_uri, list_files
 from stocktake.sources.published import sink_result_tables
 from stocktake.sources.scratch import materialize
 from stocktake.sources.sheet import Sheet, decode_files
@@ -60,8 +60,7 @@ def scan_manifest(manifest: DataFrame, folder: str, read: Callable[[BinaryIO], S
     Tasks open their files by name, so the folder is never listed and other files are never read.
     Raises ``InputError`` if a listed file is missing or unreadable.
     """
-    root = Location(manifest.sparkSession, folder).uri
-    files = manifest.withColumn("uri", F.concat(F.lit(f"{root}/"), "file"))
+    files = manifest.withColumn("uri", file_uri(manifest.sparkSession, folder, "file"))
     return require_readable(decode_files(files, read), F.col("file"))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stocktake.operators.headers import common_columns, match_headers, source_columns
 from stocktake.settings import HEADER_SYNONYMS, Synonyms
-from stocktake.sources.files import list_files
-from stocktake.sources.sheet import decode_files
+from stocktake.sources.files import file_uri, list_files
+from stocktake.sources.published import Table
+from stocktake.sources.sheet import MISSING, decode_files
 from stocktake.sources.storage import escape_glob
 from stocktake.sources.workbooks import tag_period
 from stocktake.sources.xlsx import read_xlsx
@@ -30,37 +31,54 @@ def start_workbook_ingest(
     """Append the uncleaned rows of each arriving workbook that the manifest lists; other files are not opened.
 
     An unreadable workbook leaves one record with its problem instead. Rows and problems share one table, so
-    that Spark's file sink commits both together with the files' names. Uploads must appear in the folder whole.
+    that Spark's file sink commits both at once. A file must be listed before it arrives, and arrive whole.
     """
-    spark = manifest.sparkSession
-    arrivals = spark.readStream.load(escape_glob(input_dir), "binaryFile", _FILE_SCHEMA, **NO_AGE_LIMIT)
+    _load_hidden_names(input_dir, manifest, output_dir, synonyms)
+    arrivals = manifest.sparkSession.readStream.load(escape_glob(input_dir), "binaryFile", _FILE_SCHEMA, **NO_AGE_LIMIT)
     files = arrivals.select(F.substring_index("path", "/", -1).alias("file"), F.col("path").alias("uri"))
     # The file source repeats a batch's files if one of their names holds a bracket or a star.
-    blocks = decode_files(tag_period(files, manifest, skip_unlisted=True).dropDuplicates(["uri"]), read_xlsx)
-    labels = ("src_idx", "mese_rif", "file", "problem")
-    mapped = match_headers(blocks, synonyms).select(*labels, "rows", source_columns())
-    rows = mapped.select(*labels, "sources", F.inline_outer("rows")).dropna("all", subset=["row_idx", "problem"])
-    records = rows.select("src_idx", "row_idx", *common_columns(), "mese_rif", "file", "problem")
-    return start(records.writeStream.format("parquet").option("path", f"{output_dir}/records"), output_dir, interval)
+    listed = tag_period(files, manifest, skip_unlisted=True).dropDuplicates(["uri"])
+    writer = _records_of(listed, synonyms).writeStream.format("parquet").option("path", f"{output_dir}/records")
+    return start(writer, output_dir, interval)
 
 
 def read_ingested_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows of all workbooks loaded so far."""
-    return _records(spark, output_dir).where(F.isnull("problem")).drop("file", "problem")
+    return _read_records(spark, output_dir).where(F.isnull("problem")).drop("file", "problem")
 
 
 def read_set_aside(input_dir: str, manifest: DataFrame, output_dir: str) -> DataFrame:
-    """``file, problem`` of the listed files that have arrived and were not loaded.
-
-    That includes those which Spark's file stream passes over: empty ones, and names with a leading ``_`` or ``.``.
-    """
+    """``file, problem`` of the listed files that have arrived and cannot be read."""
     spark = manifest.sparkSession
-    is_empty, is_hidden = F.col("size_bytes") == 0, F.col("name").rlike(r"\A[_.]")
-    reason = F.when(is_empty, "unreadable (empty file)").when(is_hidden, "hidden name")
-    present = list_files(spark, {"input": input_dir}).select(F.col("name").alias("file"), reason.alias("problem"))
-    problems = _records(spark, output_dir).select("file", "problem").union(present.join(manifest, "file", "left_semi"))
-    return problems.where(F.isnotnull("problem"))
+    # Spark's file source makes no row for a file of zero bytes.
+    empty = list_files(spark, {"input": input_dir}).where(F.col("size_bytes") == 0)
+    unseen = empty.select(F.col("name").alias("file"), F.lit("unreadable (empty file)")).join(
+        manifest, "file", "left_semi"
+    )
+    return _read_records(spark, output_dir).where(F.isnotnull("problem")).select("file", "problem").union(unseen)
+
+
+def _records_of(files: DataFrame, synonyms: Synonyms) -> DataFrame:
+    labels = ("src_idx", "mese_rif", "file", "problem")
+    mapped = match_headers(decode_files(files, read_xlsx), synonyms).select(*labels, "rows", source_columns())
+    rows = mapped.select(*labels, "sources", F.inline_outer("rows")).dropna("all", subset=["row_idx", "problem"])
+    return rows.select("src_idx", "row_idx", *common_columns(), "mese_rif", "file", "problem")
+
+
+def _load_hidden_names(input_dir: str, manifest: DataFrame, output_dir: str, synonyms: Synonyms) -> None:
+    """Spark's file source hides names that start with ``_`` or ``.``, so such files are loaded at each start."""
+    hidden = manifest.where(F.col("file").rlike(r"\A[_.]"))
+    if not hidden.isEmpty():
+        spark = manifest.sparkSession
+        records = _records_of(hidden.withColumn("uri", file_uri(spark, input_dir, "file")), synonyms)
+        _hidden_records(spark, output_dir).replace(records.where(~F.col("problem").eqNullSafe(MISSING)))
+
+
+def _hidden_records(spark: SparkSession, output_dir: str) -> Table:
+    return Table(spark, f"{output_dir}/records_of_hidden_names")
 
 
-def _records(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.schema(_RECORD_SCHEMA).parquet(f"{output_dir}/records")
+def _read_records(spark: SparkSession, output_dir: str) -> DataFrame:
+    streamed = spark.read.schema(_RECORD_SCHEMA).parquet(f"{output_dir}/records")
+    hidden = _hidden_records(spark, output_dir)
+    return streamed.union(hidden.read()) if hidden.current() else streamed

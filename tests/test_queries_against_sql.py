@@ -1,10 +1,12 @@
 """Every query that has a DuckDB statement returns the same columns, types and rows."""
 
+from functools import partial
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
+from stocktake.concurrency import run_together
 from stocktake.queries.catalog import all_queries
 from stocktake.queries.common_sql import cleaning, number, union
 from tests.comparing import assert_matches_sql
@@ -17,11 +19,12 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.mark.parametrize("folder", ["odd_dir", "sample_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_equals_its_statement(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+def test_query_equals_its_statement(spark, odd_dir, sample_dir, empty_dir, name):
+    def check(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), statement_of(name), data_dir)
+
+    run_together(spark, {data_dir: partial(check, data_dir) for data_dir in (odd_dir, sample_dir, empty_dir)})
 
 
 def test_recoverable_quantities_equal_a_lookup_of_the_repairs(spark, odd_dir):

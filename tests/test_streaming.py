@@ -105,10 +105,10 @@ def test_folding_a_change_log_keeps_the_newest_row_of_each_key(spark, output):
 
 
 def test_each_listed_workbook_is_loaded_once_however_old(spark, tmp_path, output):
-    names = ["first.xlsx", "old 100%.xlsx", "bad.xlsx", "void.xlsx", "_hidden.xlsx", "never.xlsx"]
+    names = ["first: [1].xlsx", "old 100%.xlsx", "bad.xlsx", "void.xlsx", "_hidden.xlsx", "never.xlsx", ".never.xlsx"]
     manifest = spark.createDataFrame([(n, name, "GENNAIO") for n, name in enumerate(names)], SCHEMAS["load_manifest"])
     sheet = [["Codice"], ["A"], ["A"]]
-    inbox = put(tmp_path / "clean", {"first.xlsx": sheet, "unlisted.xlsx": sheet, "bad.xlsx": b"?"})
+    inbox = put(tmp_path / "clean", {"first: [1].xlsx": sheet, "unlisted.xlsx": sheet, "bad.xlsx": b"?"})
     start_workbook_ingest(inbox, manifest, output).awaitTermination()
 
     put(tmp_path / "clean", {"old 100%.xlsx": sheet, "void.xlsx": b"", "_hidden.xlsx": sheet})
@@ -116,7 +116,6 @@ def test_each_listed_workbook_is_loaded_once_however_old(spark, tmp_path, output
     for _ in range(2):
         start_workbook_ingest(inbox, manifest, output).awaitTermination()
 
-    assert rows_of(read_ingested_lines(spark, output), "src_idx", "row_idx") == [(0, 1), (0, 2), (1, 1), (1, 2)]
-    assert rows_of(read_set_aside(inbox, manifest, output), "file") == [
-        ("_hidden.xlsx",), ("bad.xlsx",), ("void.xlsx",)
-    ]
+    loaded = rows_of(read_ingested_lines(spark, output), "src_idx", "row_idx")
+    assert loaded == [(0, 1), (0, 2), (1, 1), (1, 2), (4, 1), (4, 2)]
+    assert rows_of(read_set_aside(inbox, manifest, output), "file") == [("bad.xlsx",), ("void.xlsx",)]
