@@ -24,7 +24,7 @@ def dropped_duplicates(lines: DataFrame) -> DataFrame:
     """
     rows = clean_values(lines.withColumn("spelling", F.col("code"))).select(*LOAD_ORDER, *KEY, "spelling", *MEASURES)
     repeated = with_group_values(
-        rows,
+        rows.distinct(),
         KEY,
         [first_row(["spelling", *MEASURES]).alias("kept"), F.count("*").alias("copies")],
         salt_of(*LOAD_ORDER),
@@ -42,7 +42,7 @@ def dropped_duplicates(lines: DataFrame) -> DataFrame:
         *(F.col(f"kept.{name}").alias(f"kept_{name}") for name in LOAD_ORDER),
         differs(MEASURES).alias("conflicting"),
         (~F.col("spelling").eqNullSafe(F.col("kept.spelling"))).alias("respelled"),
-    ).distinct()
+    )
 
 
 def cleaning_changes(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ These counts take a file as it is typed: text is never read as a number, so a wo
 quantities is not a null, and it hides that column's negatives. The quality metrics parse such text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,23 +46,26 @@ def file_stats(files: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFr
     )
 
 
-def table_stats(df: DataFrame, by: str) -> DataFrame:
-    """The four counts for each group of a typed table, over all its other columns. NaN is null."""
-    data = [name for name in df.columns if name != by]
-    numeric = [name for name in data if isinstance(df.schema[name].dataType, NumericType)]
-    rows = df.groupBy(column(by), *(without_nan(df, name).alias(name) for name in data))
-    copies = F.col("_copies")
+def null_cells(columns: Sequence[str]) -> Column:
+    """How many of a row's cells are null."""
+    return _cells_where(column(name).isNull() for name in columns)
+
+
+def negative_cells(df: DataFrame, columns: Sequence[str]) -> Column:
+    """How many of a row's cells are below 0, among the columns that have a numeric type."""
+    return _cells_where(column(name) < 0 for name in columns if isinstance(df.schema[name].dataType, NumericType))
 
-    def cells_where(conditions: list[Column]) -> Column:
-        per_row = sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
-        return F.sum(copies * per_row)
 
-    distinct = rows.agg(F.count("*").alias("_copies"))
+def table_stats(df: DataFrame, by: str) -> DataFrame:
+    """The four counts for each group of a typed table, over all its other columns. NaN is null."""
+    data, copies = [name for name in df.columns if name != by], F.col("_copies")
+    values = (without_nan(df, name).alias(name) for name in data)
+    distinct = df.groupBy(column(by), *values).agg(F.count("*").alias("_copies"))
     return distinct.groupBy(column(by)).agg(
         F.sum(copies).alias("righe"),
-        cells_where([column(name).isNull() for name in data]).alias("valori_nulli"),
+        F.sum(copies * null_cells(data)).alias("valori_nulli"),
         F.sum(copies - 1).alias("duplicati"),
-        cells_where([column(name) < 0 for name in numeric]).alias("negativi"),
+        F.sum(copies * negative_cells(df, data)).alias("negativi"),
     )
 
 
@@ -74,3 +77,7 @@ def compare_file_stats(stats: DataFrame) -> DataFrame:
     folder = F.col("folder")
     paired = (sum_if(folder == side, count).alias(f"{count}_{side}") for side in SIDES for count in COUNTS)
     return stats.where(folder.isin(*SIDES)).groupBy("file").agg(*paired)
+
+
+def _cells_where(conditions: Iterable[Column]) -> Column:
+    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktake.functions.columns import column
 from stocktake.functions.order import order_columns_of
 from stocktake.functions.text import normalize_month
 from stocktake.operators.cleaning import clean_inventory, clean_values, parse_measures
-from stocktake.operators.skew import join_null_safe
+from stocktake.operators.skew import SALT_MASK, join_null_safe, salt_of, salted_join, salts_in_use
 from stocktake.schema import KEY, LOAD_ORDER, MEASURES
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
@@ -30,13 +31,14 @@ def clean_delivery(lines: DataFrame) -> DataFrame:
 def merge_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """Let each delivered row replace all stored rows of its key; ``action`` says what became of each row.
 
-    Only keys cross to the other side of either join. The stored side is the one that can have a hot key,
-    and in an anti-join adaptive execution can split it.
+    The delivery has one row per key. The stored side may have any number, so it is the one that is salted.
     """
-    kept = join_null_safe(stored, delivery.select(*KEY), KEY, "left_anti").withColumn("action", F.lit(KEPT))
-    known = stored.select(*KEY).distinct().withColumn("action", F.lit(UPDATED))
-    incoming = join_null_safe(delivery.drop("action"), known, KEY, "left").fillna(INSERTED, ["action"])
-    return kept.unionByName(incoming, allowMissingColumns=True)
+    salt = salt_of(*map(column, stored.columns))
+    known = stored.groupBy(*KEY).agg(salts_in_use(salt))
+    incoming, is_known = join_null_safe(delivery, known, KEY, "left"), F.isnotnull(SALT_MASK)
+    kept = salted_join(stored, incoming.where(is_known).select(*KEY, SALT_MASK), KEY, salt, "left_anti")
+    delivered = incoming.withColumn("action", F.when(is_known, UPDATED).otherwise(INSERTED)).drop(SALT_MASK)
+    return kept.withColumn("action", F.lit(KEPT)).unionByName(delivered, allowMissingColumns=True)
 
 
 def dataset_diff(stored: DataFrame, lines: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ MIN_VALUES = 5
 MIN_MAD = 0.001
 
 _SERIES = ["code", "colonna"]
+# With more large codes than this, their joins shuffle and adaptive execution splits them.
+_MAX_BROADCAST_CODES = 50_000
 
 
 def quantity_outliers(inventory: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
@@ -30,11 +32,13 @@ def quantity_outliers(inventory: DataFrame, rows_per_task: int = 100_000) -> Dat
     coded = parse_measures(inventory).where(F.col("code").isNotNull())
     rows = coded.select(row_place(inventory).alias("row_id"), "code", *MEASURES)
     large_codes = materialize(rows.groupBy("code").count().where(F.col("count") > rows_per_task), "large-codes")
-    if large_codes.isEmpty():
+    large_count = large_codes.count()
+    if large_count == 0:
         spread = _spread_by_window(rows)
     else:
-        small = _spread_by_window(rows.join(large_codes, "code", "left_anti"))
-        spread = small.unionByName(_spread_by_ranking(rows.join(large_codes, "code", "left_semi")))
+        strategy = "broadcast" if large_count <= _MAX_BROADCAST_CODES else "merge"
+        small, large = (rows.join(large_codes.hint(strategy), "code", how) for how in ("left_anti", "left_semi"))
+        spread = _spread_by_window(small).unionByName(_spread_by_ranking(large, strategy))
 
     score = F.try_divide(MAD_TO_Z * (F.col("value") - F.col("median")), "mad")
     outliers = spread.where((F.col("count") >= MIN_VALUES) & (F.col("mad") >= MIN_MAD) & (F.abs(score) > SCORE_LIMIT))
@@ -76,11 +80,11 @@ def _spread_by_window(rows: DataFrame) -> DataFrame:
     return centred.withColumn("mad", F.median(F.abs(F.col("value") - F.col("median"))).over(series))
 
 
-def _spread_by_ranking(rows: DataFrame) -> DataFrame:
-    # The per-series tables are stored so that Spark knows their size and need not shuffle the values by code.
+def _spread_by_ranking(rows: DataFrame, join_strategy: str) -> DataFrame:
+    def with_figures(values: DataFrame, per_series: DataFrame) -> DataFrame:
+        return values.join(materialize(per_series, "medians").hint(join_strategy), _SERIES)
+
     values = materialize(_values(rows), "large-series")
     sizes = values.groupBy(*_SERIES).count()
-    medians = materialize(exact_median(values, _SERIES, F.col("value")).join(sizes, _SERIES), "medians")
-    centred = values.join(medians, _SERIES)
-    deviation = F.abs(F.col("value") - F.col("median"))
-    return centred.join(materialize(exact_median(centred, _SERIES, deviation, "mad"), "deviations"), _SERIES)
+    centred = with_figures(values, exact_median(values, _SERIES, F.col("value")).join(sizes, _SERIES))
+    return with_figures(centred, exact_median(centred, _SERIES, F.abs(F.col("value") - F.col("median")), "mad"))

@@ -35,14 +35,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
-    """Inner join, nulls equal, of ``rows`` to ``groups`` that were aggregated with ``salts_in_use(salt)``."""
+def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
+    """Join, nulls equal, ``rows`` to ``groups`` that were aggregated with ``salts_in_use(salt)``."""
     copies = (
         groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         .where(F.bit_get(SALT_MASK, "_salt") == 1)
         .drop(SALT_MASK)
     )
-    return join_null_safe(rows.withColumn("_salt", salt), copies, [*keys, "_salt"]).drop("_salt")
+    return join_null_safe(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_group_values(

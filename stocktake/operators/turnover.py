@@ -50,19 +50,24 @@ def turnover_by_month(totals: DataFrame) -> DataFrame:
     )
 
 
-def kpi_headline(totals: DataFrame) -> DataFrame:
-    """One row from ``monthly_totals``: the period's annualised turnover and the mean of the monthly DIOs.
+def period_turnover() -> Column:
+    """Aggregate over ``monthly_totals``: the annualised turnover of the period, which is the months that have rows."""
+    turns = ratio_or_zero(F.sum("consumo_tot"), F.sum("stock_tot") / F.sum("righe"))
+    return F.zeroifnull(turns * F.try_divide(F.lit(MONTHS_PER_YEAR), F.count("*")))
 
-    Only months with rows count towards the length of the period. The ``_shown`` columns are rounded for display.
-    """
-    stock_med = F.col("stock_tot") / F.col("righe")
-    monthly_dio = days_outstanding(ratio_or_zero("consumo_tot", stock_med) * MONTHS_PER_YEAR)
-    period_turns = ratio_or_zero(F.sum("consumo_tot"), F.sum("stock_tot") / F.sum("righe"))
-    periods_per_year = F.try_divide(F.lit(MONTHS_PER_YEAR), F.count("*"))
+
+def mean_dio() -> Column:
+    """Aggregate over ``monthly_totals``: the plain mean of the months' DIOs, not the DIO of ``period_turnover``."""
+    turns = ratio_or_zero("consumo_tot", F.col("stock_tot") / F.col("righe"))
+    return F.avg(days_outstanding(turns * MONTHS_PER_YEAR))
+
+
+def kpi_headline(totals: DataFrame) -> DataFrame:
+    """The two headline figures from ``monthly_totals``, in one row. The ``_shown`` columns are for display."""
     headline = totals.agg(
         F.count("*").cast("int").alias("n_months"),
-        F.zeroifnull(period_turns * periods_per_year).alias("turnover_periodo_annuo"),
-        F.avg(monthly_dio).alias("dio_medio"),
+        period_turnover().alias("turnover_periodo_annuo"),
+        mean_dio().alias("dio_medio"),
     )
     return headline.withColumns({
         "turnover_shown": round_half_even("turnover_periodo_annuo", 2),

@@ -1,8 +1,9 @@
 """DuckDB statements for the queries in ``jobs`` that decode no workbook."""
 
 from stocktake.queries.cleaning_sql import PAIRED_METRICS
-from stocktake.queries.common_sql import cleaning, each, union
+from stocktake.queries.common_sql import cleaning, each, union, upper
 from stocktake.queries.kpis_sql import KPI_TABLES
+from stocktake.queries.profiles_sql import COLUMN_CARDINALITY, COLUMN_EXAMPLES, COLUMN_SUMMARIES, TOP_VALUES
 
 KPI_JOB = f"""
 WITH {KPI_TABLES}
@@ -13,6 +14,30 @@ UNION ALL {union("SELECT 'rotazione_classi', classe_rot, '@', @ FROM rotation",
 UNION ALL {union("SELECT 'headline', 'ALL', '@', @ FROM headline", ("turnover_periodo_annuo", "dio_medio"))}
 """
 
+# DuckDB and Spark switch to exponents at different sizes, so this spelling holds for ordinary quantities and residues.
+_EXAMPLE = """
+CASE tipo WHEN 'integer' THEN number_value::BIGINT::VARCHAR WHEN 'boolean' THEN (number_value = 1)::VARCHAR
+          WHEN 'float' THEN upper((number_value + 0)::VARCHAR) ELSE coalesce(text_value, time_value::VARCHAR) END"""
+
+DICTIONARY_JOB = f"""
+WITH summaries AS ({COLUMN_SUMMARIES}), cardinalities AS ({COLUMN_CARDINALITY}),
+examples AS (
+  SELECT colonna, string_agg({_EXAMPLE}, ', ' ORDER BY first_row_id) AS esempi
+  FROM ({COLUMN_EXAMPLES}) JOIN summaries USING (colonna) GROUP BY colonna
+), units AS (
+  SELECT 'uom' AS colonna, coalesce(string_agg(value, ', ' ORDER BY position), '') AS valori_top10
+  FROM ({TOP_VALUES}) top WHERE top.colonna = 'uom'
+), months AS (
+  SELECT 'mese_rif' AS colonna, coalesce(string_agg(mese_rif, ', ' ORDER BY mese_n), '') AS valori_ordine
+  FROM report_months WHERE mese_rif IN (SELECT {upper("mese_rif")} FROM stored_inventory)
+)
+SELECT position, colonna, coalesce(descrizione, '') AS descrizione, tipo, coalesce(unita, '') AS unita,
+       coalesce(cardinalita, 0) AS cardinalita, null_n, null_pct, coalesce(esempi, '') AS esempi,
+       coalesce(regole, '') AS regole, '' AS note, min, max, valori_top10, valori_ordine
+FROM summaries
+{each("LEFT JOIN @ USING (colonna)", ("column_catalogue", "cardinalities", "examples", "units", "months"), " ")}
+"""
+
 DATASET_HANDOVER = f"""
 WITH {cleaning()},
 loaded AS (SELECT * REPLACE (CASE WHEN code NOT IN ('', 'NA', 'NULL') THEN code END AS code) FROM cleaned)

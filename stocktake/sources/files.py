@@ -35,6 +35,7 @@ class TaskFiles:
 
     def __init__(self):
         self._systems = {}
+        self._folders = set()
 
     def open(self, uri: str) -> pa.NativeFile:
         system, path = self._locate(uri)
@@ -47,7 +48,9 @@ class TaskFiles:
         """Write under a hidden name and rename when done, so that a lost task leaves no half-written file."""
         system, path = self._locate(uri)
         folder = path.rpartition("/")[0]
-        system.create_dir(folder)
+        if folder not in self._folders:
+            system.create_dir(folder)
+            self._folders.add(folder)
         partial = f"{folder}/.{uuid.uuid4().hex}.partial"
         with system.open_output_stream(partial, compression=None, buffer_size=1 << 16) as stream:
             yield stream

@@ -106,13 +106,9 @@ def block_rows(blocks: DataFrame, *keep: str) -> DataFrame:
 
 def block_cells(blocks: DataFrame, *keep: str) -> DataFrame:
     """One row per grid cell below the header, blank ones too: ``row_idx, col_idx, header, kind, value``."""
-    rows = block_rows(blocks, *keep, "header", "colonne").select(
-        *keep,
-        "row_idx",
-        "colonne",
-        F.map_from_arrays("header.col_idx", "header.value").alias("header_at"),
-        F.map_from_arrays("cells.col_idx", "cells").alias("cell_at"),
-    )
+    headed = blocks.withColumn("header_at", F.map_from_arrays("header.col_idx", "header.value"))
+    rows = block_rows(headed, *keep, "header_at", "colonne")
+    rows = rows.withColumn("cell_at", F.map_from_arrays("cells.col_idx", "cells"))
     cell = F.try_element_at("cell_at", "col_idx")
     return rows.withColumn("col_idx", F.explode(F.sequence(F.lit(0), F.col("colonne").cast("bigint") - 1))).select(
         *keep,

@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from stocktake.errors import InputError
 from stocktake.settings import Catalogue, ColumnNote, Months, Settings, Synonyms
@@ -45,13 +46,21 @@ def on_all_cores(table: DataFrame, *keys: str) -> DataFrame:
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    """A manifest of ``src_idx, file, mese_rif`` from Parquet, or from a ``.csv`` file with that header."""
+    """A manifest of ``src_idx, file, mese_rif`` from Parquet, or from a ``.csv`` file with that header.
+
+    It is checked first: a position given twice would leave open which of two duplicates is kept.
+    """
     if not Location(spark, path).exists():
         raise InputError(f"No manifest at {path}")
     reader = spark.read.schema(SCHEMAS["load_manifest"])
     if path.endswith(".csv"):
-        return reader.csv(escape_glob(path), header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-    return reader.parquet(escape_glob(path))
+        manifest = reader.csv(escape_glob(path), header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    else:
+        manifest = reader.parquet(escape_glob(path))
+    counts = manifest.agg(F.count("*"), F.count_distinct("src_idx"), F.count_distinct("file"), F.count("mese_rif"))
+    if len(set(counts.first())) > 1:
+        raise InputError(f"Each entry of {path} needs a month, and a position and a file of its own")
+    return manifest
 
 
 def read_months(spark: SparkSession, data_dir: str) -> Months:

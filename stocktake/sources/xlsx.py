@@ -63,8 +63,6 @@ class _Workbook:
             else:
                 packed[row_idx] = dumps([cell for cell in cells if cell[1] != "error" and cell[2] not in MISSING_TEXTS])
         height = max(packed, default=0)
-        if height >= MAX_ROWS or width > MAX_COLUMNS:
-            raise ValueError("a cell lies outside the grid")
         rows = ((row_idx, loads(packed[row_idx]) if row_idx in packed else []) for row_idx in range(1, height + 1))
         return Sheet(header, width, rows)
 
@@ -79,6 +77,8 @@ class _Workbook:
                 if content := self._content(cell):
                     cells[col_idx] = (col_idx, *content)
             if cells:
+                if not (0 <= row_idx < MAX_ROWS and 0 <= min(cells) <= max(cells) < MAX_COLUMNS):
+                    raise ValueError("a cell lies outside the grid")
                 yield row_idx, sorted(cells.values())
 
     def _content(self, cell: Element) -> tuple[str, str] | None:

@@ -16,7 +16,8 @@ pytest.register_assert_rewrite("tests.comparing")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = get_session({
-        "spark.master": "local[4]",
+        # Four cores, and a second attempt for a failed task.
+        "spark.master": "local[4,2]",
         "spark.sql.shuffle.partitions": "3",
         "spark.ui.showConsoleProgress": "false",
     })

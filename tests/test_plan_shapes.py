@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.operators.audit import dropped_duplicates
 from stocktake.operators.merge import merge_delivery
 from stocktake.operators.profile import data_dictionary
 from stocktake.queries import cleaning, comparison, ingest, kpis, maintenance, materials, profiles
+from stocktake.schema import KEY
 
 
 def plan_of(df: DataFrame) -> str:
@@ -84,10 +84,13 @@ def test_the_dictionary_scans_twice_however_many_columns_there_are(spark, tmp_pa
     assert plan_of(dictionary).count("FileScan") == 2
 
 
-@pytest.mark.parametrize(
-    "operator", [dropped_duplicates, lambda rows: merge_delivery(rows, rows.where("row_idx > 9000"))]
-)
-def test_exact_copies_which_no_salt_tells_apart_are_split_adaptively(spark, configure, operator):
+def test_deduplication_audit_scans_once(spark, odd_dir):
+    dropped = cleaning.dropped_duplicates(spark, odd_dir)
+    dropped.collect()
+    assert plan_of(dropped).count("FileScan") == 1
+
+
+def test_exact_copies_which_no_salt_tells_apart_are_split_adaptively(spark, configure):
     configure({
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -96,12 +99,9 @@ def test_exact_copies_which_no_salt_tells_apart_are_split_adaptively(spark, conf
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     })
-    row_idx = F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(0)
-    texts = dict.fromkeys(
-        ["code", "description", "uom", "stock", "real", "outgoing", "mese_rif"], F.floor(row_idx / 100).cast("string")
-    )
-    result = operator(
-        spark.range(100_000, numPartitions=8).withColumns({"src_idx": F.lit(1), "row_idx": row_idx, **texts})
-    )
-    result.toArrow()
-    assert "skew=true" in plan_of(result)
+    key = F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(0).cast("string")
+    stored = spark.range(100_000, numPartitions=8).select(*(key.alias(name) for name in KEY))
+    delivery = spark.range(1, 9000).select(*(F.col("id").cast("string").alias(name) for name in KEY))
+    merged = merge_delivery(stored, delivery)
+    merged.toArrow()
+    assert "skew=true" in plan_of(merged)

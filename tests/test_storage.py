@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stocktake.errors import InputError
@@ -13,8 +14,10 @@ from stocktake.plans import maintenance
 from stocktake.queries import inputs
 from stocktake.sources import tables
 from stocktake.sources.dataset import scan_dataset, sink_dataset
+from stocktake.sources.files import file_uri
 from stocktake.sources.published import KEPT_EDITIONS, Table, sink_result_tables
 from stocktake.sources.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from stocktake.sources.sheet import write_files
 from tests.comparing import rows_of
 
 SCHEMA = "code string, description string, stock double, mese_rif string"
@@ -108,6 +111,19 @@ def test_history_grown_month_by_month_equals_one_built_at_once(spark, tmp_path,
     assert rows_of(history) == rows_of(build_history(states))
 
 
+def test_a_task_lost_in_the_middle_of_a_file_leaves_only_whole_files(spark, tmp_path):
+    def write_and_die_once(stream, lines):
+        for line in lines:
+            stream.write(line.encode())
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    uri = file_uri(spark, str(tmp_path), F.concat(F.col("id") % 2, F.lit(".txt")))
+    rows = spark.range(6).withColumns({"uri": uri, "row_idx": -F.col("id"), "content": F.col("id").cast("string")})
+    write_files(rows, write_and_die_once)
+    assert {path.name: path.read_text() for path in tmp_path.glob("[!.]*")} == {"0.txt": "420", "1.txt": "531"}
+
+
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(configured.removeprefix("file:") in file for file in materialize(spark.range(9), "numbers").inputFiles())
@@ -125,6 +141,13 @@ def test_only_a_single_machine_may_fall_back_to_its_temporary_folder():
         shared_folder(session("yarn", {}))
 
 
+@pytest.mark.parametrize("second_entry", ["1,b.xlsx,APRILE", "2,a.xlsx,APRILE", "2,b.xlsx,"])
+def test_an_ambiguous_manifest_is_refused(spark, tmp_path, second_entry):
+    (tmp_path / "manifest.csv").write_text(f"src_idx,file,mese_rif\n1,a.xlsx,GENNAIO\n{second_entry}\n")
+    with pytest.raises(InputError, match="Each entry"):
+        tables.read_manifest(spark, str(tmp_path / "manifest.csv"))
+
+
 def test_an_oversized_settings_table_is_refused_rather_than_cut(spark, tmp_path):
     months = spark.range(tables.MAX_SETTINGS_ROWS + 1).selectExpr("string(id) AS mese_rif", "id AS mese_n")
     months.write.parquet(tables.table_path(str(tmp_path), "report_months"))
