@@ -1,7 +1,7 @@
 """The tidying that people otherwise do by hand before a sheet is loaded.
 
-It only does what cannot lose a figure. Headers, codes, negatives and unreadable quantities stay for the
-quality job to measure and clean.
+It removes padding and rows that are no data, and makes no guesses. Headers, the spelling of codes, negatives
+and unreadable quantities stay for the quality job to measure and clean.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -4,8 +4,10 @@ from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocktake.errors import InputError
+from stocktake.functions.order import order_columns_of
 from stocktake.functions.text import null_if_placeholder
 from stocktake.sources.published import Table
 from stocktake.sources.storage import Location, escape_glob
@@ -23,7 +25,7 @@ def scan_dataset(spark: SparkSession, path: str, months: Collection[str] | None
 
     In a dataset stored by ``sink_dataset``, the placeholder codes that cleaning leaves behind become null,
     so that they do not count as materials, and the files of other than the given ``months`` are skipped.
-    Any other Parquet file or folder is taken as it is.
+    Any other Parquet file or folder is taken as it is, in the order of its files unless it has order columns.
     """
     table = Table(spark, path)
     if table.current():
@@ -33,6 +35,9 @@ def scan_dataset(spark: SparkSession, path: str, months: Collection[str] | None
     if not location.exists() or location.names("edition-*"):
         raise InputError(f"No dataset at {path}; run the quality job first")
     try:
-        return spark.read.parquet(escape_glob(location.uri))
+        plain = spark.read.parquet(escape_glob(location.uri))
     except AnalysisException as error:
         raise InputError(f"No dataset at {path}: {error.getCondition()}") from error
+    if order_columns_of(plain):
+        return plain
+    return plain.withColumn("row_id", F.struct("_metadata.file_path", "_metadata.row_index"))

@@ -135,6 +135,12 @@ def test_dictionary_profiles_whatever_columns_there_are(spark, tmp_path):
     assert rows_of(domains) == [("mese_rif", None, "FEBBRAIO, APRILE"), ("uom", "PZ, KG", None)]
 
 
+def test_examples_follow_the_file_when_a_dataset_has_no_order_column(spark, tmp_path):
+    spark.createDataFrame(zip("zyzxwvu"), "code string").coalesce(1).write.parquet(str(tmp_path / "dataset"))
+    (dictionary,) = run_dictionary(spark, str(tmp_path / "dataset"), str(tmp_path / "out")).values()
+    assert rows_of(dictionary, "colonna", "esempi") == [("code", "z, y, x, w, v")]
+
+
 def test_comparison_accepts_an_empty_raw_folder_but_no_missing_clean_one(spark, tmp_path, clean_dir):
     published = run_comparison(spark, put(tmp_path / "raw", {}), clean_dir, str(tmp_path / "out"))
     assert rows_of(published["comparison"]) == [("_feb: [1]", 0, 0, 0, 0, 1, 0, 0, 0), ("gen", 0, 0, 0, 0, 3, 2, 0, 1)]
