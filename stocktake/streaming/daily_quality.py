@@ -1,5 +1,8 @@
 """Watching the quality of arriving rows, by the day on which they were keyed in."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +18,7 @@ def daily_quality(lines: DataFrame) -> DataFrame:
     """Rows, missing and negative quantities per ``entry_day``, of a table or a stream. A resent row counts once."""
     entry_day = F.col("entered_at").cast("date").alias("entry_day")
     dated = lines.where(F.isnotnull("entered_at")).select(*LOAD_ORDER, *MEASURES, entry_day)
-    once = parse_measures(dated).dropDuplicates(list(LOAD_ORDER))
+    once = _thin_out_copies(parse_measures(dated)).dropDuplicates(list(LOAD_ORDER))
     return once.groupBy("entry_day").agg(
         F.count("*").alias("righe"), *measure_null_counts(), *measure_negative_counts()
     )
@@ -37,5 +40,16 @@ def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
     return _table(spark, output_dir).read()
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Merge equal rows within each task. On a stream, ``dropDuplicates`` would shuffle every copy to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _table(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, f"{output_dir}/daily_quality")
