@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.order import row_place
 from stocktake.functions.text import words
-from stocktake.operators.skew import salt_of, with_group_values
+from stocktake.operators.skew import SALT_MASK, salt_of, salted_join, salts_in_use, with_group_values
 from stocktake.sources.scratch import materialize
 
 # The least similarity, as shared words in so many words of either description.
@@ -30,24 +30,15 @@ _TILE_ROWS = 1000
 def similar_descriptions(inventory: DataFrame) -> DataFrame:
     """``row_id_a, row_id_b, similarity`` for distinct descriptions, each named by the first row that has it."""
     descriptions = materialize(_word_sets(inventory), "word-sets")
-    sets = descriptions.where(F.col("row_id") == F.col("set_id")).select("set_id", "words", "spellings")
+    sets = _one_per_set(descriptions)
+    with_themselves = sets.where(F.col("spellings") > 1).select("set_id", "set_id")
+    candidates = materialize(_candidates(sets).union(with_themselves), "candidates")
 
-    compared = _candidates(sets).join(_side(sets, "a"), "set_id_a").join(_side(sets, "b"), "set_id_b")
-    shared = F.size(F.array_intersect("words_a", "words_b"))
-    either = F.size("words_a") + F.size("words_b") - shared
-    near = compared.where(shared * EITHER >= either * SHARED).select(
-        "set_id_a", "spellings_a", "set_id_b", "spellings_b", (shared / either).alias("similarity")
-    )
-    same = sets.where(F.col("spellings") > 1).select("set_id", "spellings", "set_id", "spellings", F.lit(1.0))
-
-    pairs = near.union(same)
-    members = descriptions.select("set_id", _own_tile("row_id", "spellings").alias("tile"), "row_id")
-    for side in "ab":
-        tiled = pairs.withColumn(f"tile_{side}", _every_tile(f"spellings_{side}"))
-        pairs = tiled.join(_side(members, side), [f"set_id_{side}", f"tile_{side}"])
-    a, b = F.col("row_id_a"), F.col("row_id_b")
-    once = pairs.where((F.col("set_id_a") != F.col("set_id_b")) | (a < b))
-    return once.select(F.least(a, b).alias("row_id_a"), F.greatest(a, b).alias("row_id_b"), "similarity")
+    # One plain description can be close to very many variants of it, so the joins from here on are salted.
+    ends = candidates.withColumn("set_id", F.explode(F.array("set_id_a", "set_id_b")))
+    salts = ends.groupBy("set_id").agg(salts_in_use(_pair_salt()))
+    involved = materialize(descriptions.join(salts, "set_id"), "involved")
+    return _spell_out(_verify(candidates, _one_per_set(involved)), involved)
 
 
 def _word_sets(inventory: DataFrame) -> DataFrame:
@@ -58,6 +49,10 @@ def _word_sets(inventory: DataFrame) -> DataFrame:
     return with_group_values(worded, ["words"], facts, salt_of("row_id"), having=F.col("size") > 0).drop("size")
 
 
+def _one_per_set(descriptions: DataFrame) -> DataFrame:
+    return descriptions.where(F.col("row_id") == F.col("set_id")).drop("row_id")
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
     """The pairs of different word sets that have a signature in common and can still reach the threshold."""
     signatures = materialize(_signatures(_rarest_first(sets.where(F.size("words") >= SHARED))), "signatures")
@@ -115,6 +110,30 @@ def _signatures(sets: DataFrame) -> DataFrame:
     )
 
 
+def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs of sets that reach the threshold on all their words, with their ``similarity``."""
+    for side in "ab":
+        pairs = salted_join(pairs, _side(sets, side), [f"set_id_{side}"], _pair_salt())
+    shared = F.size(F.array_intersect("words_a", "words_b"))
+    either = F.size("words_a") + F.size("words_b") - shared
+    return pairs.where(shared * EITHER >= either * SHARED).withColumn("similarity", shared / either)
+
+
+def _spell_out(pairs: DataFrame, descriptions: DataFrame) -> DataFrame:
+    """From pairs of sets to the pairs of descriptions that they stand for."""
+    members = descriptions.select("set_id", _own_tile("row_id", "spellings").alias("tile"), "row_id", SALT_MASK)
+    for side in "ab":
+        tiled = pairs.withColumn(f"tile_{side}", _every_tile(f"spellings_{side}"))
+        pairs = salted_join(tiled, _side(members, side), [f"set_id_{side}", f"tile_{side}"], _pair_salt())
+    a, b = F.col("row_id_a"), F.col("row_id_b")
+    once = pairs.where((F.col("set_id_a") != F.col("set_id_b")) | (a < b))
+    return once.select(F.least(a, b).alias("row_id_a"), F.greatest(a, b).alias("row_id_b"), "similarity")
+
+
+def _pair_salt() -> Column:
+    return salt_of("set_id_a", "set_id_b")
+
+
 def _width(size: Column) -> Column:
     return F.coalesce(*(F.when(size <= limit, width) for limit, width in _SIGNATURE_WIDTHS), F.lit(1))
 
@@ -128,4 +147,4 @@ def _every_tile(group_size: str) -> Column:
 
 
 def _side(df: DataFrame, side: str) -> DataFrame:
-    return df.toDF(*(f"{name}_{side}" for name in df.columns))
+    return df.withColumnsRenamed({name: f"{name}_{side}" for name in df.columns if name != SALT_MASK})
