@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.errors import InputError
@@ -46,7 +47,7 @@ OPTIONS = {
     "month": "the month to replace",
     "interval": "keep running with a batch this often, such as '5 minutes'; default: catch up and stop",
     "name": "one of those that the command 'queries' lists",
-    "data": "folder of <table>.parquet",
+    "data": "folder of <table>.parquet, which also supplies the settings",
     "file_format": "parquet, csv or json",
     "table": "folder of a published table",
 }
@@ -168,7 +169,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         thresholds = Thresholds(**{bound.name: getattr(args, bound.name) for bound in fields(Thresholds)})
         commands = Commands(spark, replace(settings, thresholds=thresholds))
         args.command(commands, **{option.name: getattr(args, option.name) for option in _options(args.command)})
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         print(f"stocktake: {error}", file=sys.stderr)
         return 1
     return 0

@@ -12,34 +12,42 @@ from stocktake.sources.tables import on_all_cores, read_months, read_table
 
 
 def stock_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered rows under the common columns, not yet cleaned."""
     return read_table(spark, data_dir, "stock_lines")
 
 
 def lines_to_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``stock_lines`` for the queries that parse every value of them."""
     return on_all_cores(stock_lines(spark, data_dir), *LOAD_ORDER)
 
 
 def stored_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consolidated dataset, with whatever has been edited in it by hand."""
     return read_table(spark, data_dir, "stored_inventory")
 
 
 def stored_kpi_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows that count in the KPIs."""
     return kpi_rows(stored_inventory(spark, data_dir), read_months(spark, data_dir))
 
 
 def stored_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored materials with their means and classes."""
     return classify_items(stored_kpi_rows(spark, data_dir))
 
 
 def sheets_and_cells(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The sheets that were delivered cell by cell, and those cells."""
     return read_table(spark, data_dir, "sheets"), read_table(spark, data_dir, "sheet_cells")
 
 
 def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbooks to load, with their load position and month."""
     return read_table(spark, data_dir, "load_manifest")
 
 
 def workbook_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files with their bytes."""
     return on_all_cores(read_table(spark, data_dir, "workbooks"), "path")
 
 

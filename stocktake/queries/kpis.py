@@ -20,7 +20,8 @@ def derive_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def turnover_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and annualised turnover and DIO of the stored dataset."""
-    return turnover.turnover_by_month(turnover.monthly_totals(inputs.stored_kpi_rows(spark, data_dir))).drop("righe")
+    totals = turnover.monthly_totals(inputs.stored_kpi_rows(spark, data_dir))
+    return turnover.turnover_by_month(totals).drop("righe")
 
 
 def raw_to_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

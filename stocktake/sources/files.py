@@ -7,7 +7,7 @@ then are ordinary rows, which can be joined with a manifest before a single byte
 
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import islice
 from urllib.parse import quote
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 import stocktake
+from stocktake.errors import InputError
 from stocktake.functions.columns import ColumnLike
 from stocktake.sources.storage import Location
 
@@ -93,11 +94,14 @@ def for_each_task(df: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], No
     df.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
 
 
-def list_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+def list_files(spark: SparkSession, folders: Mapping[str, str], optional: Collection[str] = ()) -> DataFrame:
     """The files directly inside labelled folders: ``folder, name, size_bytes, modified_at, uri``.
 
-    A folder that does not exist has no files. ``modified_at`` is in UTC.
+    Only the folders whose labels are in ``optional`` may be absent. ``modified_at`` is in UTC.
     """
+    for label, path in folders.items():
+        if label not in optional and not Location(spark, path).exists():
+            raise InputError(f"No folder at {path}")
     located = [(label, Location(spark, path).uri) for label, path in folders.items()]
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

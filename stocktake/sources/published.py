@@ -79,6 +79,7 @@ class Table:
         return None
 
     def has_stamp(self, stamp: str) -> bool:
+        """Whether the current edition was written under this stamp."""
         edition = self.current()
         return edition is not None and edition.stamp == stamp
 
@@ -100,6 +101,8 @@ class Table:
 
     def replace(self, df: DataFrame, stamp: str | None = None, file_format: str = "parquet") -> Edition:
         """Make ``df`` the whole table."""
+        if file_format not in _WRITE_OPTIONS:
+            raise InputError(f"Cannot write {file_format}; choose one of {', '.join(_WRITE_OPTIONS)}")
         name = self._next_name()
         df.write.save(f"{self._root.uri}/{name}", file_format, **_WRITE_OPTIONS[file_format])
         return self._commit(Edition(name, file_format, df.schema.jsonValue(), {name: name}, stamp))
@@ -124,6 +127,7 @@ class Table:
         return self._commit(Edition(name, "parquet", df.schema.jsonValue(), parts, stamp))
 
     def parts(self) -> dict[str, str]:
+        """The current edition's parts; none if nothing has been published."""
         edition = self.current()
         return edition.parts if edition else {}
 

@@ -29,10 +29,12 @@ MAX_SETTINGS_ROWS = 10_000
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a data folder, with its declared schema if it has one."""
     return spark.read.load(escape_glob(table_path(data_dir, name)), "parquet", SCHEMAS.get(name))
 
 
@@ -64,11 +66,13 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_months(spark: SparkSession, data_dir: str) -> Months:
+    """The report calendar of a data folder."""
     rows = _settings_rows(spark, data_dir, "report_months")
     return {row.mese_rif: row.mese_n for row in sorted(rows, key=lambda row: row.mese_n)}
 
 
 def read_synonyms(spark: SparkSession, data_dir: str) -> Synonyms:
+    """The known headers of a data folder, best first."""
     rows = _settings_rows(spark, data_dir, "header_synonyms")
     synonyms = defaultdict(list)
     for row in sorted(rows, key=lambda row: (row.target, row.priority, row.candidate)):
@@ -77,11 +81,13 @@ def read_synonyms(spark: SparkSession, data_dir: str) -> Synonyms:
 
 
 def read_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
+    """The column notes of a data folder."""
     rows = _settings_rows(spark, data_dir, "column_catalogue")
     return {row.colonna: ColumnNote(row.descrizione, row.unita, row.regole) for row in rows}
 
 
 def read_settings(spark: SparkSession, data_dir: str) -> Settings:
+    """All three tables of settings, with the default class bounds."""
     return Settings(read_months(spark, data_dir), read_synonyms(spark, data_dir), read_catalogue(spark, data_dir))
 
 

@@ -12,7 +12,6 @@ from stocktake.sources.files import file_uri, list_files
 from stocktake.sources.published import sink_result_tables
 from stocktake.sources.scratch import materialize
 from stocktake.sources.sheet import Sheet, decode_files
-from stocktake.sources.storage import Location
 from stocktake.sources.xlsx import read_xlsx
 
 log = logging.getLogger(__name__)
@@ -35,14 +34,8 @@ def scan_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
 
 
 def list_workbooks(spark: SparkSession, folders: Mapping[str, str], optional: Collection[str] = ()) -> DataFrame:
-    """``folder, name, file, size_bytes, uri`` of the workbooks directly inside labelled folders.
-
-    ``file`` is the name without its ending. Only the folders whose labels are in ``optional`` may be absent.
-    """
-    for label, path in folders.items():
-        if label not in optional and not Location(spark, path).exists():
-            raise InputError(f"No folder at {path}")
-    files = list_files(spark, folders).where(is_workbook("name"))
+    """The workbooks among ``list_files``, each with ``file``, its name without the ending."""
+    files = list_files(spark, folders, optional).where(is_workbook("name"))
     stem = F.left("name", F.length("name") - len(WORKBOOK_ENDING))
     return files.select("folder", "name", stem.alias("file"), "size_bytes", "uri")
 

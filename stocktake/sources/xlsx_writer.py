@@ -40,7 +40,7 @@ _FIXED_PARTS = {
     ),
 }
 # Characters that XML cannot hold or would alter, and underscores that would be taken for such an escape.
-_NEEDS_ESCAPE = r"[\x00-\x08\x0b-\x1f￾￿]|_(?=x[0-9A-Fa-f]{4})"
+_NEEDS_ESCAPE = r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4})"
 
 
 def write_xlsx(stream: BinaryIO, rows: Iterator[list[dict]]) -> None:

@@ -53,7 +53,10 @@ def start_stock_alerts(
     thresholds: Thresholds = Thresholds(),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """After each batch, replace the alerts of the codes that it touched."""
+    """After each batch, replace the alerts of the codes that it touched.
+
+    The calendar shapes the state and cannot change under a checkpoint, so list the coming months in advance.
+    """
     updates = alerts_per_code(inventory, months, thresholds).writeStream.outputMode("update")
     return start(updates.foreachBatch(_log(inventory.sparkSession, output_dir).record), output_dir, interval)
 

@@ -51,10 +51,8 @@ def read_set_aside(input_dir: str, manifest: DataFrame, output_dir: str) -> Data
     """``file, problem`` of the listed files that have arrived and cannot be read."""
     spark = manifest.sparkSession
     # Spark's file source makes no row for a file of zero bytes.
-    empty = list_files(spark, {"input": input_dir}).where(F.col("size_bytes") == 0)
-    unseen = empty.select(F.col("name").alias("file"), F.lit("unreadable (empty file)")).join(
-        manifest, "file", "left_semi"
-    )
+    empty = list_files(spark, {"input": input_dir}).where(F.col("size_bytes") == 0).withColumnRenamed("name", "file")
+    unseen = empty.join(manifest, "file", "left_semi").select("file", F.lit("unreadable (empty file)"))
     return _read_records(spark, output_dir).where(F.isnotnull("problem")).select("file", "problem").union(unseen)
 
 
@@ -66,12 +64,14 @@ def _records_of(files: DataFrame, synonyms: Synonyms) -> DataFrame:
 
 
 def _load_hidden_names(input_dir: str, manifest: DataFrame, output_dir: str, synonyms: Synonyms) -> None:
-    """Spark's file source hides names that start with ``_`` or ``.``, so such files are loaded at each start."""
-    hidden = manifest.where(F.col("file").rlike(r"\A[_.]"))
-    if not hidden.isEmpty():
-        spark = manifest.sparkSession
-        records = _records_of(hidden.withColumn("uri", file_uri(spark, input_dir, "file")), synonyms)
-        _hidden_records(spark, output_dir).replace(records.where(~F.col("problem").eqNullSafe(MISSING)))
+    """Spark's file source hides names that start with ``_`` or ``.``, so each start looks for new ones of those."""
+    spark = manifest.sparkSession
+    loaded, awaited = _hidden_records(spark, output_dir), manifest.where(F.col("file").rlike(r"\A[_.]"))
+    if loaded.current():
+        awaited = awaited.join(loaded.read().select("file").distinct(), "file", "left_anti")
+    if not awaited.isEmpty():
+        records = _records_of(awaited.withColumn("uri", file_uri(spark, input_dir, "file")), synonyms)
+        loaded.append(records.where(~F.col("problem").eqNullSafe(MISSING)))
 
 
 def _hidden_records(spark: SparkSession, output_dir: str) -> Table:

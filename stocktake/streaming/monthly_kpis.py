@@ -27,7 +27,10 @@ _FINEST_POWER = -1074
 def start_monthly_kpis(
     lines: DataFrame, output_dir: str, months: Months = REPORT_MONTHS, interval: str | None = None
 ) -> StreamingQuery:
-    """Publish ``turnover_by_month`` of the cleaned rows so far after each batch."""
+    """Publish ``turnover_by_month`` of the cleaned rows so far after each batch.
+
+    Rows of months outside the calendar are not kept, so list the coming months in advance.
+    """
     spark = lines.sparkSession
     counted = ChangeLog(spark, f"{output_dir}/counted_rows", KEY)
     ledger, figures = Table(spark, f"{output_dir}/ledger"), _figures(spark, output_dir)

@@ -25,10 +25,10 @@ CODES = [
     "AB1", " ab-1 ", "ab1", "b.2", "B2", "C3", "C3è", "straße", "STRASSE", "---", "", "n.a.n", "n.a.", "(null)", None
 ]
 DESCRIPTIONS = [
-    "Resina", "resina ", "RESINA", "Caffè", "Caffè", "🧪 in fusto", "～ fusto", "a,\"b\"\r\nc\\", " ", "", None,
+    "Resina", "resina ", "RESINA", "Caffè", "Caffe\u0300", "🧪 in fusto", "～ fusto", "a,\"b\"\r\nc\\", " ", "", None,
     "vite zincata testa piana", "Vite zincata, testa piana M6", "piana testa zincata vite", "lotto " * 4000,
 ]
-UNITS = ["KG", "KG", "kg", " pz\t", "PZ\xa0", "　LT", "Pagina", "pages", "nan", "", " ", "m³", None]
+UNITS = ["KG", "KG", "kg", " pz\t", "PZ\xa0", "\u3000LT", "Pagina", "pages", "nan", "", " ", "m³", None]
 QUANTITIES = [
     "0", "-0", "1", "2", "4", "10", "25", "2.5", "-3", " 7\t", "+8", ".5", "5.", "1e2", "1\n", "1e999",
     "1,5", "12,50", "1d", "0x1p3", "1_000", "NaN", "inf", "\xa01", "١", "n.d.", "", None,

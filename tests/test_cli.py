@@ -38,6 +38,10 @@ def test_from_raw_workbooks_to_kpis_and_on_to_the_next_month(spark, tmp_path):
 def test_a_missing_input_ends_with_a_message_and_a_status(tmp_path, capsys):
     assert run("dictionary", dataset=tmp_path / "absent", output=tmp_path) == 1
     assert "No dataset" in capsys.readouterr().err
+    assert run("validate", folder=tmp_path / "absent", output=tmp_path) == 1
+    assert "No folder" in capsys.readouterr().err
+    assert run("stream-kpis", folder=tmp_path / "absent", output=tmp_path) == 1
+    assert "absent" in capsys.readouterr().err
 
 
 def test_queries_can_be_listed_published_and_shown(odd_dir, tmp_path, capsys):

@@ -85,7 +85,7 @@ def test_written_workbooks_read_back_unchanged():
 
 
 def test_csv_keeps_text_whole_and_counts_blank_lines():
-    content = '﻿a,,c\r\n" x,""y""\r\nz",,NA\r\n\r\n'.encode()
+    content = '\ufeffa,,c\r\n" x,""y""\r\nz",,NA\r\n\r\n'.encode()
     header = [(0, "string", "a"), (2, "string", "c")]
     assert decode(content, read_csv) == (header, 3, [(1, [(0, "string", ' x,"y"\r\nz'), (2, "string", "NA")]), (2, [])])
 

@@ -21,25 +21,8 @@ def test_numbers_are_finite_ascii_decimals(check):
     numbers = {
         "12": 12, "-1.5": -1.5, ".5": 0.5, "5.": 5, "+3": 3, "1E+3": 1000, "\v 7\t\n": 7, "1e-999": 0, "0" * 400: 0
     }
-    others = [
-        "1,5",
-        "1d",
-        "1f",
-        "0x1p3",
-        "1_000",
-        "NaN",
-        "inf",
-        "Infinity",
-        "1e999",
-        "9" * 400,
-        ".",
-        "1e",
-        "\xa01",
-        "٣",
-        "",
-        None,
-    ]
-    check(to_num, numbers | dict.fromkeys(others))
+    others = "1,5 1d 1f 0x1p3 1_000 NaN inf Infinity 1e999 . 1e ٣".split()
+    check(to_num, numbers | dict.fromkeys([*others, "9" * 400, "\xa01", "", None]))
 
 
 def test_clamping_keeps_unknown_quantities_null(check):
@@ -66,7 +49,7 @@ def test_units_default_to_kilograms_and_are_otherwise_kept(check):
 
 
 def test_strip_removes_unicode_white_space_only(check):
-    check(strip, {"　\x85 a\n b  ": "a\n b", "​a": "​a", " \t": "", "🧪": "🧪", None: None})
+    check(strip, {"\u3000\x85 a\n b  ": "a\n b", "\u200ba": "\u200ba", " \t": "", "🧪": "🧪", None: None})
 
 
 def test_words_are_runs_of_letters_and_digits(check):
