@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stocktake.functions.text import month_ordinal
+from stocktake.functions.text import month_name, month_ordinal
 from stocktake.operators.cleaning import clean_values, first_row
-from stocktake.operators.months import filter_known_months
 from stocktake.operators.turnover import turnover_by_month
 from stocktake.schema import KEY, MEASURES
 from stocktake.settings import REPORT_MONTHS, Months
@@ -19,6 +18,8 @@ from stocktake.sources.published import Table
 from stocktake.streaming.changelog import ChangeLog
 from stocktake.streaming.runner import batch_stamp, start
 
+_KEYS = (*KEY, "mese_n")
+
 # A double is a whole multiple of 2 ** (its exponent - 52), and none is finer than 2 ** -1074.
 _FRACTION_BITS = 52
 _FINEST_POWER = -1074
@@ -32,24 +33,22 @@ def start_monthly_kpis(
     Rows of months outside the calendar are not kept, so list the coming months in advance.
     """
     spark = lines.sparkSession
-    counted = ChangeLog(spark, f"{output_dir}/counted_rows", KEY)
+    counted = ChangeLog(spark, f"{output_dir}/counted_rows", _KEYS)
     ledger, figures = Table(spark, f"{output_dir}/ledger"), _figures(spark, output_dir)
 
     def publish(rows: DataFrame, batch_id: int) -> None:
         counted.record(rows, batch_id)
         if not ledger.has_stamp(batch_stamp(batch_id)):
-            arrived = counted.last_batch()
-            entries = _entries(arrived, 1, months)
+            entries = _entries(counted.last_batch(), 1)
             if ledger.current():
-                displaced = counted.before_last_batch(arrived.where(F.col("seen") > 1))
-                entries = entries.union(_entries(displaced, -1, months)).union(ledger.read())
-            balance = entries.groupBy("mese_rif", "mese_n", "figure", "power").agg(F.sum("units").alias("units"))
+                entries = entries.union(_entries(_displaced(counted), -1)).union(ledger.read())
+            balance = entries.groupBy("mese_n", "figure", "power").agg(F.sum("units").alias("units"))
             ledger.replace(balance, batch_stamp(batch_id))
-        figures.replace(turnover_by_month(_totals(ledger.read())), batch_stamp(batch_id))
+        figures.replace(turnover_by_month(_totals(ledger.read(), months)), batch_stamp(batch_id))
 
-    reported = clean_values(lines.where(month_ordinal("mese_rif", months).isNotNull()))
-    firsts = reported.groupBy(*KEY).agg(first_row(MEASURES).alias("first"), F.count("*").alias("seen"))
-    updates = firsts.select(*KEY, *(f"first.{name}" for name in MEASURES), "seen")
+    reported = lines.withColumn("mese_n", month_ordinal("mese_rif", months)).where(F.isnotnull("mese_n"))
+    firsts = clean_values(reported).groupBy(*_KEYS).agg(first_row(MEASURES).alias("first"), F.count("*").alias("seen"))
+    updates = firsts.select(*_KEYS, *(f"first.{name}" for name in MEASURES), "seen")
     return start(updates.writeStream.outputMode("update").foreachBatch(publish), output_dir, interval)
 
 
@@ -58,22 +57,30 @@ def read_monthly_kpis(spark: SparkSession, output_dir: str) -> DataFrame:
     return _figures(spark, output_dir).read()
 
 
-def _entries(rows: DataFrame, sign: int, months: Months) -> DataFrame:
+def _displaced(counted: ChangeLog) -> DataFrame:
+    """What had been counted for the keys of the last batch."""
+    repeated = counted.last_batch().where(F.col("seen") > 1)
+    # No longer than the calendar. As a constant, it lets Parquet skip what was stored for other months.
+    touched = repeated.agg(F.collect_set("mese_n")).first()[0]
+    return counted.before_last_batch(repeated).where(F.col("mese_n").isin(touched))
+
+
+def _entries(rows: DataFrame, sign: int) -> DataFrame:
     """Each cleaned row's measures, and a 1 to count it, as ``sign * units * 2 ** power``."""
-    values = filter_known_months(rows, months).withColumn("righe", F.lit(1.0))
+    values = rows.withColumn("righe", F.lit(1.0))
     value = F.col("value")
     # One spare bit, since ``log2`` of a value just below a power of two can come out whole.
     power = F.greatest(F.floor(F.log2(value)) - _FRACTION_BITS - 1, F.lit(_FINEST_POWER))
     units = ((value / F.pow(2.0, power)).cast("bigint") * sign).cast("decimal(38, 0)")
-    figures = values.unpivot(["mese_rif", "mese_n"], ["righe", *MEASURES], "figure", "value")
-    return figures.select("mese_rif", "mese_n", "figure", power.alias("power"), units.alias("units"))
+    figures = values.unpivot("mese_n", ["righe", *MEASURES], "figure", "value")
+    return figures.select("mese_n", "figure", power.alias("power"), units.alias("units"))
 
 
-def _totals(ledger: DataFrame) -> DataFrame:
+def _totals(ledger: DataFrame, months: Months) -> DataFrame:
     def total(figure: str) -> Column:
         return F.sum(F.when(F.col("figure") == figure, F.col("units").cast("double") * F.pow(2.0, "power")))
 
-    return ledger.groupBy("mese_rif", "mese_n").agg(
+    return ledger.groupBy(month_name("mese_n", months).alias("mese_rif"), "mese_n").agg(
         total("righe").cast("bigint").alias("righe"),
         total("outgoing").alias("consumo_tot"),
         ((total("stock") + total("real")) / 2).alias("stock_tot"),

@@ -12,6 +12,7 @@ from stocktake.operators.merge import merge_delivery
 from stocktake.operators.profile import data_dictionary
 from stocktake.queries import cleaning, comparison, ingest, kpis, maintenance, materials, profiles
 from stocktake.schema import KEY
+from stocktake.streaming.changelog import ChangeLog
 
 
 def plan_of(df: DataFrame) -> str:
@@ -84,6 +85,14 @@ def test_the_dictionary_scans_twice_however_many_columns_there_are(spark, tmp_pa
     assert plan_of(dictionary).count("FileScan") == 2
 
 
+def test_a_lookup_in_a_change_log_pushes_its_key_filter_to_parquet(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path), ["id"])
+    for batch_id in range(2):
+        log.record(spark.range(3), batch_id)
+    earlier = log.before_last_batch(spark.range(3)).where(F.col("id").isin(1, 2))
+    assert "PushedFilters: [In(id, [1,2])]" in plan_of(earlier)
+
+
 def test_deduplication_audit_scans_once(spark, odd_dir):
     dropped = cleaning.dropped_duplicates(spark, odd_dir)
     dropped.collect()
