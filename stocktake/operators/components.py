@@ -1,6 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014).
 
-Long chains take a logarithmic number of passes, the links never grow in number, and every step is a
+Even long chains take O(log² n) passes at worst, the links never grow in number, and every step is a
 salted aggregate and join, so a node with a third of all links needs no large task.
 """
 
