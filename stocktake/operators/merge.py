@@ -7,7 +7,7 @@ from stocktake.functions.columns import column
 from stocktake.functions.order import order_columns_of
 from stocktake.functions.text import normalize_month
 from stocktake.operators.cleaning import clean_inventory, clean_values, parse_measures
-from stocktake.operators.skew import SALT_MASK, join_null_safe, salt_of, salted_join, salts_in_use
+from stocktake.operators.skew import USED_SALTS, join_null_safe, salt_of, salted_join, salts_in_use
 from stocktake.schema import KEY, LOAD_ORDER, MEASURES
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
@@ -35,9 +35,9 @@ def merge_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """
     salt = salt_of(*map(column, stored.columns))
     known = stored.groupBy(*KEY).agg(salts_in_use(salt))
-    incoming, is_known = join_null_safe(delivery, known, KEY, "left"), F.isnotnull(SALT_MASK)
-    kept = salted_join(stored, incoming.where(is_known).select(*KEY, SALT_MASK), KEY, salt, "left_anti")
-    delivered = incoming.withColumn("action", F.when(is_known, UPDATED).otherwise(INSERTED)).drop(SALT_MASK)
+    incoming, is_known = join_null_safe(delivery, known, KEY, "left"), F.isnotnull(USED_SALTS)
+    kept = salted_join(stored, incoming.where(is_known).select(*KEY, USED_SALTS), KEY, salt, "left_anti")
+    delivered = incoming.withColumn("action", F.when(is_known, UPDATED).otherwise(INSERTED)).drop(USED_SALTS)
     return kept.withColumn("action", F.lit(KEPT)).unionByName(delivered, allowMissingColumns=True)
 
 

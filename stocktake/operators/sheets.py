@@ -11,7 +11,7 @@ from stocktake.functions.numbers import sum_if
 from stocktake.functions.text import fold, normalize_code
 from stocktake.operators.compare import CLEAN, RAW, file_stats
 from stocktake.operators.headers import NO_MATCH, common_columns, match_headers, source_column, source_columns
-from stocktake.operators.skew import SALT_MASK, salt_of, salted_join, salts_in_use, with_group_values
+from stocktake.operators.skew import USED_SALTS, salt_of, salted_join, salts_in_use, with_group_values
 from stocktake.settings import HEADER_SYNONYMS, Synonyms
 
 # Consecutive rows share a salt, so that only long sheets are split and have their header facts copied.
@@ -65,7 +65,7 @@ def resolve_headers(sheets: DataFrame, cells: DataFrame, synonyms: Synonyms = HE
 
 def integrate_sheets(sheets: DataFrame, cells: DataFrame, synonyms: Synonyms = HEADER_SYNONYMS) -> DataFrame:
     """All data rows of ``sheets`` under the common columns, uncleaned, with their sheet's month."""
-    mapping = sheet_headers(sheets, cells, synonyms).select("sheet_id", "mese_rif", source_columns(), SALT_MASK)
+    mapping = sheet_headers(sheets, cells, synonyms).select("sheet_id", "mese_rif", source_columns(), USED_SALTS)
     rows = salted_join(sheet_rows(cells), mapping, ["sheet_id"], row_salt())
     return rows.select("sheet_id", "row_idx", *common_columns(), "mese_rif")
 
@@ -131,7 +131,7 @@ def sheet_stats(sheets: DataFrame, cells: DataFrame) -> DataFrame:
 def rows_lost_in_precleaning(sheets: DataFrame, cells: DataFrame, synonyms: Synonyms = HEADER_SYNONYMS) -> DataFrame:
     """The codes that have more or fewer rows in a pre-cleaned sheet than in the raw sheet of the same name."""
     sides = sheet_headers(sheets.where(F.col("folder").isin(RAW, CLEAN)), cells, synonyms)
-    code_columns = sides.select("sheet_id", "folder", "file", source_column("code").alias("col_idx"), SALT_MASK)
+    code_columns = sides.select("sheet_id", "folder", "file", source_column("code").alias("col_idx"), USED_SALTS)
     # The window spans the two sheets of one name.
     paired = code_columns.withColumn("sides", F.count("col_idx").over(Window.partitionBy("file"))).where("sides = 2")
     codes = salted_join(data_cells(cells), paired, ["sheet_id", "col_idx"], row_salt())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.order import row_place
 from stocktake.functions.text import words
-from stocktake.operators.skew import SALT_MASK, salt_of, salted_join, salts_in_use, with_group_values
+from stocktake.operators.skew import USED_SALTS, salt_of, salted_join, salts_in_use, with_group_values
 from stocktake.sources.scratch import materialize
 
 # The least similarity, as shared words in so many words of either description.
@@ -121,7 +121,7 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _spell_out(pairs: DataFrame, descriptions: DataFrame) -> DataFrame:
     """From pairs of sets to the pairs of descriptions that they stand for."""
-    members = descriptions.select("set_id", _own_tile("row_id", "spellings").alias("tile"), "row_id", SALT_MASK)
+    members = descriptions.select("set_id", _own_tile("row_id", "spellings").alias("tile"), "row_id", USED_SALTS)
     for side in "ab":
         tiled = pairs.withColumn(f"tile_{side}", _every_tile(f"spellings_{side}"))
         pairs = salted_join(tiled, _side(members, side), [f"set_id_{side}", f"tile_{side}"], _pair_salt())
@@ -147,4 +147,4 @@ def _every_tile(group_size: str) -> Column:
 
 
 def _side(df: DataFrame, side: str) -> DataFrame:
-    return df.withColumnsRenamed({name: f"{name}_{side}" for name in df.columns if name != SALT_MASK})
+    return df.withColumnsRenamed({name: f"{name}_{side}" for name in df.columns if name != USED_SALTS})

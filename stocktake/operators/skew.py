@@ -2,46 +2,44 @@
 
 A window, or a plain join on the group's key, would send that whole group to one task. Here each row has a
 *salt*, and the join is on key and salt. The group's aggregate notes which salts occur in it and is copied
-to just those, so a group of two rows costs two copies at most and a hot one is split ``SALTS`` ways.
-Adaptive execution splits whatever is still too large after that.
+to just those, so a group of two rows costs two copies at most, and a hot one reaches nearly every shuffle
+partition, however many the session has.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.functions.columns import ColumnLike
+from stocktake.functions.columns import ColumnLike, column
+from stocktake.session import shuffle_partitions
 
-# One bit of a 64-bit mask per salt.
-SALTS = 64
-SALT_MASK = "_salts"
+# Salts are hashed to partitions, so it takes a few for each partition to leave hardly any without one.
+SALTS_PER_PARTITION = 4
+USED_SALTS = "_salts"
 
 
 def salt_of(*identity: ColumnLike) -> Column:
     """A salt that depends on the row alone, so that a recomputed task arrives at the same one."""
-    return F.pmod(F.xxhash64(*identity), F.lit(SALTS)).cast("int")
+    salts = SALTS_PER_PARTITION * shuffle_partitions(SparkSession.active())
+    return F.pmod(F.xxhash64(*identity), F.lit(salts)).cast("int")
 
 
 def salts_in_use(salt: Column) -> Column:
     """The aggregate that ``salted_join`` needs on its ``groups`` side."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), salt)).alias(SALT_MASK)
+    return F.collect_set(salt).alias(USED_SALTS)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with nulls equal to each other, keeping the left side's key columns."""
     twins = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    condition = [column(key).eqNullSafe(column(twin)) for key, twin in twins.items()]
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
 def salted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
     """Join, nulls equal, ``rows`` to ``groups`` that were aggregated with ``salts_in_use(salt)``."""
-    copies = (
-        groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        .where(F.bit_get(SALT_MASK, "_salt") == 1)
-        .drop(SALT_MASK)
-    )
+    copies = groups.withColumn("_salt", F.explode(USED_SALTS)).drop(USED_SALTS)
     return join_null_safe(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 import stocktake
 from stocktake.errors import InputError
 from stocktake.functions.columns import ColumnLike
+from stocktake.session import shuffle_partitions
 from stocktake.sources.storage import Location
 
 # Task code travels with the task, so the package need not be installed on the executors.
@@ -79,9 +80,7 @@ def file_uri(spark: SparkSession, folder: str, name: ColumnLike) -> Column:
 
 def spread_files(files: DataFrame, *keys: str) -> DataFrame:
     """Deal files out to all cores. A list of names is so small that Spark would otherwise use one task."""
-    spark = files.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(tasks, *keys)
+    return files.repartition(shuffle_partitions(files.sparkSession), *keys)
 
 
 def for_each_task(df: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], None]) -> None:

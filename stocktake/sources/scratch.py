@@ -7,9 +7,11 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocktake.session import defaults_applied
 from stocktake.sources.storage import Location, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -21,10 +23,11 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
     This cuts the lineage, pins values that a recomputation could change, and gives later joins the
-    table's true size.
+    table's true size. The shuffle files that led to the table are freed at once.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with defaults_applied(df.sparkSession, _FREE_SHUFFLE_FILES):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 
