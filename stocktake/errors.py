@@ -3,3 +3,11 @@
 
 class InputError(Exception):
     """An input is missing or unusable, and the job stopped before publishing anything from it."""
+
+
+class UnusableFiles(InputError):
+    """Files are missing or unreadable. ``report`` is a Parquet table that lists them all and outlives the run."""
+
+    def __init__(self, message: str, report: str):
+        super().__init__(message)
+        self.report = report

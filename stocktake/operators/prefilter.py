@@ -36,4 +36,6 @@ def probably_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def _bit(hashed: Column, offset: int) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, offset).bitwiseAND(63).cast("int"))
+    return F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), F.shiftright(hashed, offset).bitwiseAND(63).cast("int")
+    )

@@ -85,9 +85,10 @@ def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return filled.groupBy("colonna", *_VALUE_SLOTS).agg(F.min("place").alias("first"))
 
 
-def column_cardinality(values: DataFrame) -> DataFrame:
-    """``cardinalita`` of each column that has ``distinct_values``."""
-    return values.groupBy("colonna").agg(F.count("first").alias("cardinalita"))
+def column_cardinality(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``cardinalita`` of each of the columns from their ``distinct_values``; 0 for a column without any."""
+    names = constant_table(values.sparkSession, zip(columns), "colonna string")
+    return names.join(_counted(values), "colonna", "left").fillna(0)
 
 
 def column_examples(values: DataFrame, k: int = EXAMPLE_COUNT, width: int = EXAMPLE_WIDTH) -> DataFrame:
@@ -131,7 +132,7 @@ def data_dictionary(
     columns = data_columns(df)
     values = distinct_values(df, columns)
     examples = column_examples(values).groupBy("colonna").agg(_listed(_spelling(df, columns)).alias("esempi"))
-    facts = [column_cardinality(values), examples]
+    facts = [_counted(values), examples]
     if "uom" in columns:
         units = top_values(df, ["uom"])
         facts.append(units.agg(F.lit("uom").alias("colonna"), _listed(F.col("value")).alias("valori_top10")))
@@ -169,6 +170,10 @@ def profile_text_columns(df: DataFrame, columns: Sequence[str] = INVENTORY_COLUM
     return names.join(profile, "colonna", "left").fillna(0, ["cardinalita", "null_n", "numbers"])
 
 
+def _counted(values: DataFrame) -> DataFrame:
+    return values.groupBy("colonna").agg(F.count("first").alias("cardinalita"))
+
+
 def _value_counts(texts: DataFrame) -> DataFrame:
     return texts.unpivot([], None, "colonna", "value").groupBy("colonna", "value").agg(F.count("*").alias("conteggio"))
 

@@ -1,5 +1,6 @@
 """Quick profiles of very large loads: one scan, and only sketches of fixed size cross the network."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,8 +17,9 @@ from stocktake.settings import REPORT_MONTHS, Months
 HLL_LOG_REGISTERS = 14
 # Percentiles are off by at most one in this many ranks.
 RANK_ACCURACY = 1000
-# Counts of frequent values are off by at most 3.5 in this many rows.
-TRACKED_VALUES = 10_000
+# A sketch that tracks n values is off by at most 3.5 in n rows. Spark's sketch tracks no more than a million.
+TRACKED_PER_SHARE = 15
+MOST_TRACKED_VALUES = 1_000_000
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -78,13 +80,16 @@ def approx_frequent_values(
 ) -> DataFrame:
     """The values whose estimated count is at least ``min_share`` of all rows.
 
-    With the default, none above 0.2% is missed and none below 0.1% is reported.
+    The sketch is sized so that no value above 4/3 of that share is missed and none below 2/3 of it is reported.
+    A share that is too small for any sketch is refused.
     """
-    room = min(TRACKED_VALUES, int(2 / min_share))
+    if not TRACKED_PER_SHARE / MOST_TRACKED_VALUES <= min_share <= 1:
+        raise ValueError(f"min_share must be from {TRACKED_PER_SHARE / MOST_TRACKED_VALUES} to 1")
+    room, tracked = math.ceil(2 / min_share), round(TRACKED_PER_SHARE / min_share)
     sketches = (
         F.struct(
             F.lit(name).alias("colonna"),
-            F.call_function("approx_top_k", column(name), F.lit(room), F.lit(TRACKED_VALUES)).alias("top"),
+            F.call_function("approx_top_k", column(name), F.lit(room), F.lit(tracked)).alias("top"),
         )
         for name in columns
     )

@@ -22,9 +22,10 @@ def column_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of distinct values in each stored column that has any."""
+    """The exact number of distinct values in each stored column."""
     stored = inputs.stored_inventory(spark, data_dir)
-    return profile.column_cardinality(profile.distinct_values(stored, profile.data_columns(stored)))
+    columns = profile.data_columns(stored)
+    return profile.column_cardinality(profile.distinct_values(stored, columns), columns)
 
 
 def column_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,11 @@ SELECT list_position({_STORED}, colonna) AS position, colonna,
 FROM names LEFT JOIN stored_values USING (colonna) GROUP BY colonna, total
 """
 
-COLUMN_CARDINALITY = f"WITH {STORED_VALUES} SELECT colonna, count(*) AS cardinalita FROM stored_values GROUP BY colonna"
+COLUMN_CARDINALITY = f"""
+WITH {STORED_VALUES}
+SELECT colonna, count(first_row_id) AS cardinalita
+FROM unnest({_STORED}) names(colonna) LEFT JOIN stored_values USING (colonna) GROUP BY colonna
+"""
 
 COLUMN_EXAMPLES = f"""
 WITH {STORED_VALUES}

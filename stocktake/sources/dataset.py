@@ -30,7 +30,7 @@ def scan_dataset(spark: SparkSession, path: str, months: Collection[str] | None
     table = Table(spark, path)
     if table.current():
         stored = table.read() if months is None else table.read_months(months)
-        return stored.withColumn("code", null_if_placeholder("code"))
+        return stored.withColumn("code", null_if_placeholder("code")) if "code" in stored.columns else stored
     location = Location(spark, path)
     if not location.exists() or location.names("edition-*"):
         raise InputError(f"No dataset at {path}; run the quality job first")

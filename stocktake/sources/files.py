@@ -5,10 +5,13 @@ has to account for every delivered file cannot, so tasks reach the files through
 then are ordinary rows, which can be joined with a manifest before a single byte is read.
 """
 
+import hashlib
+import os
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
+from functools import reduce
 from itertools import islice
 from urllib.parse import quote
 
@@ -20,16 +23,18 @@ from pyspark.sql import functions as F
 
 import stocktake
 from stocktake.errors import InputError
-from stocktake.functions.columns import ColumnLike
+from stocktake.functions.columns import ColumnLike, constant_table
 from stocktake.session import shuffle_partitions
-from stocktake.sources.storage import Location
+from stocktake.sources.scratch import scratch_path
+from stocktake.sources.storage import FileEntry, Location, escape_glob
 
 # Task code travels with the task, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(stocktake)
 
 _URI = r"(?s)([A-Za-z][\w+.-]*):(?://([^/]*))?(/.*)"
 _ARROW_SCHEMES = {"s3a": "s3"}
-_NAMES_PER_BATCH = 10_000
+_NAMES_PER_PAGE = 50_000
+_PAGE_SCHEMA = "name string, size_bytes bigint, modified_at timestamp_ntz"
 
 
 class TaskFiles:
@@ -40,9 +45,9 @@ class TaskFiles:
         self._folders = set()
 
     def open(self, uri: str) -> pa.NativeFile:
-        system, path = self._locate(uri)
-        if not system.get_file_info(path).is_file:
+        if not self.exists(uri):
             raise FileNotFoundError(uri)
+        system, path = self._locate(uri)
         return system.open_input_stream(path, compression=None)
 
     @contextmanager
@@ -58,9 +63,9 @@ class TaskFiles:
             yield stream
         system.move(partial, path)
 
-    def list(self, uri: str) -> Iterator[fs.FileInfo]:
+    def exists(self, uri: str) -> bool:
         system, path = self._locate(uri)
-        return (entry for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)) if entry.is_file)
+        return system.get_file_info(path).is_file
 
     def _locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         scheme, authority, path = re.fullmatch(_URI, uri).groups("")
@@ -96,27 +101,51 @@ def for_each_task(df: DataFrame, action: Callable[[Iterator[pa.RecordBatch]], No
 def list_files(spark: SparkSession, folders: Mapping[str, str], optional: Collection[str] = ()) -> DataFrame:
     """The files directly inside labelled folders: ``folder, name, size_bytes, modified_at, uri``.
 
-    Only the folders whose labels are in ``optional`` may be absent. ``modified_at`` is in UTC.
+    A folder is listed page by page, so no process holds all of its names. Only the folders whose labels are in
+    ``optional`` may be absent. ``modified_at`` is in UTC.
     """
-    for label, path in folders.items():
-        if label not in optional and not Location(spark, path).exists():
+
+    def listing(label: str, path: str) -> DataFrame:
+        folder = Location(spark, path)
+        if folder.exists():
+            entries = _list_mounted(spark, folder) if folder.uri.startswith("file:") else _list_remote(spark, folder)
+        elif label in optional:
+            entries = constant_table(spark, [], _PAGE_SCHEMA)
+        else:
             raise InputError(f"No folder at {path}")
-    located = [(label, Location(spark, path).uri) for label, path in folders.items()]
+        return entries.select(F.lit(label).alias("folder"), "*", file_uri(spark, path, "name").alias("uri"))
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for label, uri in (located[index] for batch in batches for index in batch["id"].to_pylist()):
-            files = TaskFiles().list(uri)
-            while chunk := list(islice(files, _NAMES_PER_BATCH)):
-                yield pa.record_batch({
-                    "folder": [label] * len(chunk),
-                    "name": [file.base_name for file in chunk],
-                    "size_bytes": [file.size for file in chunk],
-                    "modified_at": pa.array([file.mtime_ns // 1000 for file in chunk], pa.timestamp("us")),
-                    "uri": [f"{uri}/{file.base_name}" for file in chunk],
-                })
+    return reduce(DataFrame.union, (listing(*folder) for folder in folders.items()))
 
-    schema = "folder string, name string, size_bytes bigint, modified_at timestamp_ntz, uri string"
-    return spark.range(len(located), numPartitions=len(located)).mapInArrow(entries, schema)
+
+def existing_files(files: DataFrame) -> DataFrame:
+    """The rows at whose ``uri`` there is a file. Tasks ask for each by name, so no folder is listed."""
+
+    def keep_existing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = TaskFiles()
+        for batch in batches:
+            yield batch.filter(pa.array(map(storage.exists, batch["uri"].to_pylist()), pa.bool_()))
+
+    return spread_files(files, "uri").mapInArrow(keep_existing, files.schema)
+
+
+def with_digests(files: DataFrame) -> DataFrame:
+    """Add ``digest``, the SHA-256 of the file at each ``uri``; null if there is none."""
+
+    def digest(storage: TaskFiles, uri: str) -> str | None:
+        try:
+            with storage.open(uri) as stream:
+                return hashlib.file_digest(stream, "sha256").hexdigest()
+        except FileNotFoundError:
+            return None
+
+    def add_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = TaskFiles()
+        for batch in batches:
+            digests = [digest(storage, uri) for uri in batch["uri"].to_pylist()]
+            yield batch.append_column("digest", pa.array(digests, pa.string()))
+
+    return spread_files(files, "uri").mapInArrow(add_digests, f"{files.schema.toDDL()}, digest string")
 
 
 def archived_files(archive: DataFrame) -> DataFrame:
@@ -141,3 +170,29 @@ def restore_files(archive: DataFrame, folder: str) -> None:
                     stream.write(content.as_buffer())
 
     for_each_task(archive.select("path", "content"), write)
+
+
+def _list_mounted(spark: SparkSession, folder: Location) -> DataFrame:
+    path = re.fullmatch(_URI, folder.uri)[3]
+
+    def entries() -> Iterator[FileEntry]:
+        with os.scandir(path) as found:
+            for entry in filter(os.DirEntry.is_file, found):
+                yield FileEntry(entry.name, entry.stat().st_size, entry.stat().st_mtime_ns // 1000)
+
+    return spark.range(1, numPartitions=1).mapInArrow(lambda _: _pages(entries()), _PAGE_SCHEMA)
+
+
+def _list_remote(spark: SparkSession, folder: Location) -> DataFrame:
+    """Arrow can only list a remote folder at once. Hadoop can page through it, and each page is stored as it comes."""
+    path = scratch_path(spark, "listing")
+    Location(spark, path).make_folder()
+    for page in _pages(folder.files()):
+        spark.createDataFrame(pa.table(page), _PAGE_SCHEMA).write.mode("append").parquet(path)
+    return spark.read.schema(_PAGE_SCHEMA).parquet(escape_glob(path))
+
+
+def _pages(entries: Iterator[FileEntry]) -> Iterator[pa.RecordBatch]:
+    while page := list(islice(entries, _NAMES_PER_PAGE)):
+        names, sizes, times = zip(*page)
+        yield pa.record_batch({"name": names, "size_bytes": sizes, "modified_at": pa.array(times, pa.timestamp("us"))})

@@ -19,6 +19,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_own_folder(spark, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder that stays after the application, for findings that belong to no output."""
+    return f"{shared_folder(spark)}/stocktake-reports/{purpose}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 

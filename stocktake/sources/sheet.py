@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stocktake.session import shuffle_partitions
 from stocktake.sources.files import TaskFiles, for_each_task, spread_files
 
 # A row is its non-blank cells, as ``(col_idx, kind, value)`` in column order.
@@ -77,10 +78,11 @@ def decode_files(files: DataFrame, read: Callable[[BinaryIO], Sheet], with_rows:
     return (files if source == "content" else spread_files(files, "uri")).mapInArrow(decode, schema)
 
 
-def write_files(rows: DataFrame, write: Callable[[BinaryIO, Iterator], None]) -> None:
+def write_files(rows: DataFrame, write: Callable[[BinaryIO, Iterator], None], tasks: int | None = None) -> None:
     """Write one file per ``uri``, handing ``write`` the ``content`` of its rows in ``row_idx`` order.
 
     Spark sorts the rows, spilling if it must, and they stream into the file without being held.
+    The files are dealt out to all cores, unless a number of ``tasks`` is given.
     """
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> None:
@@ -90,8 +92,8 @@ def write_files(rows: DataFrame, write: Callable[[BinaryIO, Iterator], None]) ->
             with files.create(uri) as stream:
                 write(stream, map(itemgetter(1), own))
 
-    ordered = spread_files(rows.select("uri", "row_idx", "content"), "uri").sortWithinPartitions("uri", "row_idx")
-    for_each_task(ordered, write_all)
+    by_file = rows.repartition(tasks or shuffle_partitions(rows.sparkSession), "uri")
+    for_each_task(by_file.sortWithinPartitions("uri", "row_idx").select("uri", "content"), write_all)
 
 
 def file_summaries(blocks: DataFrame) -> DataFrame:

@@ -1,10 +1,18 @@
 """Folders and small metadata files, through the file systems and credentials that Spark itself uses."""
 
 import re
+from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    name: str
+    size_bytes: int
+    modified_micros: int
+
+
 class Location:
     """A path on any file system that the session can reach."""
 
@@ -27,6 +35,13 @@ class Location:
         matches = self._fs.globStatus(self._hadoop_path(f"{escape_glob(self.uri)}/{pattern}"))
         return sorted(status.getPath().getName() for status in matches or ())
 
+    def files(self) -> Iterator[FileEntry]:
+        """The files directly inside this folder, hidden and empty ones too, fetched as they are needed."""
+        statuses = self._fs.listStatusIterator(self._path)
+        while statuses.hasNext():
+            if (status := statuses.next()).isFile():
+                yield FileEntry(status.getPath().getName(), status.getLen(), status.getModificationTime() * 1000)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -2,24 +2,23 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping
+from functools import partial
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stocktake.errors import InputError
+from stocktake.errors import UnusableFiles
 from stocktake.sources.files import file_uri, list_files
-from stocktake.sources.published import sink_result_tables
-from stocktake.sources.scratch import materialize
+from stocktake.sources.scratch import lasting_path, materialize
 from stocktake.sources.sheet import Sheet, decode_files
 from stocktake.sources.xlsx import read_xlsx
 
 log = logging.getLogger(__name__)
 
 WORKBOOK_ENDING = ".xlsx"
-UNREADABLE_FILES = "unreadable_files"
-# How many bad files a message names.
-_FILES_NAMED = 10
+# A message gives so many examples, and the path of a table that has all bad files.
+_EXAMPLES = 10
 
 
 def is_workbook(name: str) -> Column:
@@ -30,7 +29,7 @@ def is_workbook(name: str) -> Column:
 def scan_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
     """Decode into blocks the workbooks among ``files``, each a ``path`` with its ``content`` or its ``uri``."""
     source = "content" if "content" in files.columns else "uri"
-    return decode_files(files.where(is_workbook("path")).select("path", source), read_xlsx, with_rows)
+    return _decode_workbooks(files.where(is_workbook("path")).select("path", source), with_rows)
 
 
 def list_workbooks(spark: SparkSession, folders: Mapping[str, str], optional: Collection[str] = ()) -> DataFrame:
@@ -44,42 +43,54 @@ def scan_folders(
     spark: SparkSession, folders: Mapping[str, str], optional: Collection[str] = (), with_rows: bool = True
 ) -> DataFrame:
     """Decode all of ``list_workbooks`` into blocks."""
-    return decode_files(list_workbooks(spark, folders, optional), read_xlsx, with_rows)
+    return _decode_workbooks(list_workbooks(spark, folders, optional), with_rows)
 
 
 def scan_manifest(manifest: DataFrame, folder: str, read: Callable[[BinaryIO], Sheet] = read_xlsx) -> DataFrame:
     """Decode each ``file`` that the manifest lists into blocks that carry the manifest's columns.
 
     Tasks open their files by name, so the folder is never listed and other files are never read.
-    Raises ``InputError`` if a listed file is missing or unreadable.
+    Raises ``UnusableFiles`` if a listed file is missing or unreadable.
     """
     files = manifest.withColumn("uri", file_uri(manifest.sparkSession, folder, "file"))
     return require_readable(decode_files(files, read), F.col("file"))
 
 
 def require_readable(blocks: DataFrame, name: Column) -> DataFrame:
-    """Decode once into a scratch table, and stop with the names of the files that could not be read."""
+    """Decode once into a scratch table, and raise ``UnusableFiles`` if any file could not be read."""
     decoded = materialize(blocks, "blocks")
-    problems = decoded.where(F.col("problem").isNotNull()).select(F.concat_ws(": ", name, "problem").alias("text"))
-    named = [row.text for row in problems.orderBy("text").take(_FILES_NAMED)]
-    if named:
-        raise InputError(f"{problems.count()} file(s) cannot be loaded, among them: " + "; ".join(named))
+    if failure := report_problems(decoded, name):
+        raise failure
     return decoded
 
 
-def report_unreadable(blocks: DataFrame, output_dir: str) -> DataFrame:
-    """Decode once into a scratch table, publish the ``path`` and ``problem`` of each unreadable file, and go on."""
+def report_unreadable(blocks: DataFrame) -> DataFrame:
+    """Decode once into a scratch table, report the ``path`` of each unreadable file in a warning, and go on."""
     decoded = materialize(blocks, "blocks")
-    problems = decoded.where(F.col("problem").isNotNull()).select("path", "problem")
-    report = sink_result_tables({UNREADABLE_FILES: problems}, output_dir)[UNREADABLE_FILES]
-    if paths := [row.path for row in report.orderBy("path").take(_FILES_NAMED)]:
-        log.warning("Unreadable files, such as %s, are listed in %s", ", ".join(paths), output_dir)
+    if failure := report_problems(decoded, F.col("path")):
+        log.warning("%s", failure)
     return decoded
 
 
+def report_problems(files: DataFrame, name: Column) -> UnusableFiles | None:
+    """If any of ``files`` has a ``problem``, list them all in a lasting table, apart from any job's output."""
+    problems = files.where(F.isnotnull("problem")).select(name.alias("path"), "problem")
+    examples = [": ".join(row) for row in problems.orderBy("path").take(_EXAMPLES)]
+    if not examples:
+        return None
+    report, written = lasting_path(files.sparkSession, "unusable-files"), Observation()
+    problems.observe(written, F.count("*").alias("files")).write.parquet(report)
+    message = f"{written.get['files']} file(s) cannot be loaded, among them: {'; '.join(examples)}"
+    return UnusableFiles(f"{message}. All are listed in {report}", report)
+
+
 def tag_period(files: DataFrame, manifest: DataFrame, skip_unlisted: bool = False) -> DataFrame:
     """Add the manifest's month and load position by exact ``file`` name. An unlisted file fails the query."""
     if skip_unlisted:
         return files.join(manifest, "file")
     unlisted = F.raise_error(F.concat(F.lit("The manifest gives no month for "), "file"))
     return files.join(manifest, "file", "left").withColumn("mese_rif", F.coalesce("mese_rif", unlisted))
+
+
+def _decode_workbooks(files: DataFrame, with_rows: bool) -> DataFrame:
+    return decode_files(files, partial(read_xlsx, with_cells=with_rows), with_rows)

@@ -25,12 +25,15 @@ _DATE_FORMAT_IDS = frozenset([*range(14, 23), *range(27, 37), *range(45, 48), *r
 _FORMAT_LITERALS = r'"[^"]*"|[\\_*].|\[(?!(?:h+|m+|s+)\])[^\]]*\]'
 
 
-def read_xlsx(stream: BinaryIO) -> Sheet:
-    """Decode the first tab. Its grid runs from A1 to the last row and the last column that hold anything."""
+def read_xlsx(stream: BinaryIO, with_cells: bool = True) -> Sheet:
+    """Decode the first tab. Its grid runs from A1 to the last row and the last column that hold anything.
+
+    Without ``with_cells`` the rows come out empty, which is enough to count them and takes no memory.
+    """
     content = BytesIO(stream.read())
     try:
         with ZipFile(content) as package:
-            return _Workbook(package).first_tab()
+            return _Workbook(package).first_tab(with_cells)
     except MemoryError:
         raise
     except Exception as error:
@@ -53,16 +56,15 @@ class _Workbook:
         shared = self._stream(links["sharedStrings"], "si") if "sharedStrings" in links else ()
         self._strings = [self._text(item) for item in shared]
 
-    def first_tab(self) -> Sheet:
+    def first_tab(self, with_cells: bool) -> Sheet:
         # No row may leave before the whole tab has proved sound. Packed, the waiting rows take far less memory.
-        header, width, packed = [], 0, {}
+        header, width, height, packed = [], 0, 0, {}
         for row_idx, cells in self._filled_rows():
-            width = max(width, cells[-1][0] + 1)
+            width, height = max(width, cells[-1][0] + 1), max(height, row_idx)
             if row_idx == 0:
                 header = [cell for cell in cells if cell[2]]
-            else:
+            elif with_cells:
                 packed[row_idx] = dumps([cell for cell in cells if cell[1] != "error" and cell[2] not in MISSING_TEXTS])
-        height = max(packed, default=0)
         rows = ((row_idx, loads(packed[row_idx]) if row_idx in packed else []) for row_idx in range(1, height + 1))
         return Sheet(header, width, rows)
 

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -41,6 +43,13 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
     assert_rows(df, rows)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; the one that ran, if the DataFrame has been collected."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 def _same(got: object, want: object) -> bool:
     if isinstance(got, float) and isinstance(want, (int, float)):
         return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(want))

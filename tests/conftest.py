@@ -46,13 +46,20 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_dir(samples) -> str:
+    return os.path.join(samples, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_sample_dir(samples) -> str:
+    return os.path.join(samples, "sf0.01")
 
 
 @pytest.fixture(scope="session")

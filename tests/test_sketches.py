@@ -82,3 +82,10 @@ def test_frequent_values_among_far_more_than_the_sketch_tracks(spark):
     table = spark.range(400_000, numPartitions=7).select(value.alias("code"))
     (found,) = sketches.approx_frequent_values(table, ["code"]).collect()
     assert (found.value, found.conteggio) == ("frequent", pytest.approx(800, abs=400))
+
+
+def test_a_tiny_share_is_honoured_or_refused(spark):
+    table = spark.range(11_000, numPartitions=3).select(F.col("id").cast("string").alias("code"))
+    assert sketches.approx_frequent_values(table, ["code"], min_share=0.00005).count() == 11_000
+    with pytest.raises(ValueError, match="min_share"):
+        sketches.approx_frequent_values(table, ["code"], min_share=1e-6)
