@@ -13,9 +13,12 @@ from stocktake.functions.text import strip
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 # The usual spelling, which cannot overflow a double and so needs no check after the cast.
 _PLAIN_NUMBER = r"\A-?\d{1,300}+(?:\.\d++)?\z"
+_UNIT_SUFFIX = r"(?<=\d)\h*(\p{L}++)\.?\z"
+# A lone point or comma before three digits may mark the thousands as well as the decimals.
+_AMBIGUOUS = r"\A\D*+[1-9]\d{0,2}[.,]\d{3}\D*+\z"
 # Applied in this order: unit suffix, typographic minus, accountant's brackets, thousands groups, decimal comma.
 _REPAIRS = (
-    (r"(?i)(?<=\d)\h*(?:kg|pz|lt|mt|nr)\.?\z", ""),
+    (_UNIT_SUFFIX, ""),
     (r"\A\u2212", "-"),
     (r"\A\((\d[\d.,]*)\)\z", "-$1"),
     (r"(?<=\d)(?:\.(?=\d{3}(?:\.\d{3})*+,)|[\h_](?=\d{3}(?!\d)))", ""),
@@ -42,15 +45,17 @@ def to_num(text: ColumnLike) -> Column:
     return F.when(spelled.rlike(_PLAIN_NUMBER), value).when(spelled.rlike(_NUMBER), finite(value))
 
 
-def repair_number(text: ColumnLike) -> Column:
-    """The plain spelling of a hand-typed quantity such as '1.234,5', '12 kg' or '(3)'; null if there is none.
+def repair_number(text: ColumnLike, unit: Column) -> Column:
+    """The plain spelling of a hand-typed quantity such as '1.234,5', '12 kg' or '(3)'; null unless it is certain.
 
-    A comma is a decimal comma, as in Italy. Points and spaces only count as separators between groups of three.
+    '1.250' and '1,250' can be read two ways, and a suffix counts only if it is the row's own upper-case ``unit``.
+    Otherwise a comma is a decimal comma, and points and spaces are separators between groups of three.
     """
-    spelled = strip(text)
+    spelled = typed = strip(text)
     for pattern, replacement in _REPAIRS:
         spelled = F.regexp_replace(spelled, pattern, replacement)
-    return F.nullif(F.regexp_extract(spelled, _NUMBER, 0), F.lit(""))
+    is_certain = ~typed.rlike(_AMBIGUOUS) & F.upper(F.regexp_extract(typed, _UNIT_SUFFIX, 1)).isin("", unit)
+    return F.when(is_certain, F.nullif(F.regexp_extract(spelled, _NUMBER, 0), F.lit("")))
 
 
 def number_in(df: DataFrame, name: str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.kpi import MONTHS_PER_YEAR
 from stocktake.functions.numbers import ratio_or_zero, repair_number, to_num
-from stocktake.functions.text import normalize_code, stated_uom
+from stocktake.functions.text import normalize_code, normalize_uom, stated_uom
 from stocktake.operators.cleaning import clean_values, dedup_keep_first, first_row, parse_measures
 from stocktake.operators.months import filter_known_months
 from stocktake.operators.skew import salt_of, with_group_values
@@ -92,10 +92,12 @@ def recoverable_quantities(lines: DataFrame) -> DataFrame:
 
     Only the rows that deduplication keeps count, and a repaired negative would still be 0.
     """
-    kept = dedup_keep_first(lines.withColumn("code", normalize_code("code")).select(*KEY, *LOAD_ORDER, *MEASURES))
-    values = kept.unpivot("mese_rif", list(MEASURES), "colonna", "text").withColumn("number", to_num("text"))
+    kept = dedup_keep_first(
+        lines.withColumn("code", normalize_code("code")).select(*KEY, *LOAD_ORDER, "uom", *MEASURES)
+    )
+    values = kept.unpivot(["mese_rif", "uom"], list(MEASURES), "colonna", "text").withColumn("number", to_num("text"))
     zeroed = F.isnotnull("text") & F.isnull("number")
-    repairs = values.withColumn("repaired", F.when(zeroed, repair_number("text")))
+    repairs = values.withColumn("repaired", F.when(zeroed, repair_number("text", normalize_uom("uom"))))
     return repairs.groupBy("mese_rif", "colonna").agg(
         F.count_if(zeroed).alias("n_zeroed"),
         F.count(to_num("repaired")).alias("n_recoverable"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.numbers import repair_number, sum_if
-from stocktake.functions.text import strip
+from stocktake.functions.text import normalize_uom, strip
 from stocktake.operators.headers import cell_value, match_headers, source_column, source_columns
 from stocktake.schema import MEASURES
 from stocktake.settings import HEADER_SYNONYMS, Synonyms
@@ -20,20 +20,23 @@ _TOTAL_LABEL = r"(?i)\A(?:sub|grand )?total[eis]?(?: generale| complessivo)?:?\z
 
 
 def preclean_rows(blocks: DataFrame, synonyms: Synonyms = HEADER_SYNONYMS) -> DataFrame:
-    """The distinct rows of each file ``name`` once tidied: ``row_idx, cells, role, copies, repairs``.
+    """The distinct rows of each file ``name`` once tidied: ``row_idx, cells, role, copies, repairs, doubts``.
 
     Texts lose their padding, and quantities typed as text become numbers where they can be read one way
-    only. ``role`` tells data from blank rows and from totals, which have a label such as *Totale* and no code.
+    only; ``doubts`` counts those with a digit that stay text. ``role`` tells data from blank rows and from totals,
+    which have a label such as *Totale* and no code.
     """
     mapped = match_headers(blocks, synonyms).select(
-        "name", "rows", source_column("code").alias("code_at"), source_columns(MEASURES)
+        "name", "rows", *(source_column(name).alias(f"{name}_at") for name in ("code", "uom")), source_columns(MEASURES)
     )
-    rows = block_rows(mapped, "name", "code_at", "sources")
+    rows = block_rows(mapped, "name", "code_at", "uom_at", "sources")
+    unit = normalize_uom(cell_value(F.col("uom_at")))
 
     def inspect(cell: Column) -> Column:
         is_typed_quantity = (cell["kind"] == "string") & F.array_contains("sources", cell["col_idx"])
-        number = F.when(is_typed_quantity, repair_number(cell["value"]))
-        return cell.withField("value", strip(cell["value"])).withField("number", number)
+        number = F.when(is_typed_quantity, repair_number(cell["value"], unit))
+        has_figure = F.when(is_typed_quantity & cell["value"].rlike(r"\d"), True)
+        return cell.withField("value", strip(cell["value"])).withField("number", number).withField("figure", has_figure)
 
     def settle(cell: Column) -> Column:
         kind = F.when(cell["number"].isNotNull(), "number").otherwise(cell["kind"])
@@ -42,10 +45,12 @@ def preclean_rows(blocks: DataFrame, synonyms: Synonyms = HEADER_SYNONYMS) -> Da
 
     filled = F.filter(F.transform("cells", inspect), lambda cell: ~cell["value"].isin(*MISSING_TEXTS))
     tidied = rows.withColumn("inspected", filled).withColumn("cells", F.transform("inspected", settle))
+    repairs = F.size(F.array_compact("inspected.number"))
     distinct = tidied.groupBy("name", "code_at", "cells").agg(
         F.min("row_idx").alias("row_idx"),
         F.count("*").alias("copies"),
-        F.sum(F.size(F.array_compact("inspected.number"))).alias("repairs"),
+        F.sum(repairs).alias("repairs"),
+        F.sum(F.size(F.array_compact("inspected.figure")) - repairs).alias("doubts"),
     )
     is_total = cell_value(F.col("code_at")).isNull() & F.exists("cells", lambda cell: cell["value"].rlike(_TOTAL_LABEL))
     role = F.when(F.size("cells") == 0, BLANK).when(is_total, TOTAL).otherwise(DATA)
@@ -62,4 +67,5 @@ def preclean_summary(rows: DataFrame) -> DataFrame:
         sum_if(role == DATA, copies - 1).alias("repeated_rows"),
         F.count_if(role == DATA).alias("righe_clean"),
         F.sum("repairs").alias("repaired_numbers"),
+        F.sum("doubts").alias("doubtful_numbers"),
     )

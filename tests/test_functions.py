@@ -29,11 +29,13 @@ def test_clamping_keeps_unknown_quantities_null(check):
     check(clamp_non_negative, {"-5": 0, "3": 3, "n.d.": None, None: None})
 
 
-def test_repairs_read_hand_typed_quantities(check):
+def test_repairs_read_hand_typed_quantities_but_never_guess(check):
     repaired = {
-        "12,5": "12.5", "1.234,5": "1234.5", "1.234": "1.234", "1 000": "1000", " 12 kg": "12", "(3)": "-3", "−4": "-4"
+        "12,5": "12.5", "1.234,5": "1234.5", "0,125": "0.125", "1 000": "1000", " 12 kg": "12", "(3)": "-3", "−4": "-4"
     }
-    check(repair_number, repaired | dict.fromkeys(["1,234.5", "1,2,3", "1 2", "12%", "esaurito", "", None]))
+    doubtful = ["1.234", "1,234", "1.250 kg", "12 pz"]
+    unreadable = ["1,234.5", "1,2,3", "1 2", "12%", "esaurito", "", None]
+    check(lambda text: repair_number(text, F.lit("KG")), repaired | dict.fromkeys(doubtful + unreadable))
 
 
 def test_codes_keep_only_ascii_letters_and_digits(check):
