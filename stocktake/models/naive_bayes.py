@@ -18,17 +18,20 @@ _PRIOR = ""
 
 
 def train(examples: DataFrame, smoothing: float = 1.0) -> DataFrame:
-    """The model ``token, label, evidence`` from examples with distinct ``tokens`` and a ``label``.
+    """The model ``token, label, evidence, log_prior`` from examples with distinct ``tokens`` and a ``label``.
 
-    Counts are smoothed towards the priors, so a pair that never occurs has evidence 0 and needs no row.
+    Counts are smoothed towards the priors, so a pair that never occurs has evidence 0 and needs no row. A label
+    without any evidence cannot beat the commonest one, so that is the only label which every case has to meet.
     """
     counts = materialize(_tokens(examples).groupBy("token", "label").count(), "token-counts")
     is_prior, salt = F.col("token") == _PRIOR, salt_of("token")
     total = counts.where(is_prior).agg(F.sum("count")).scalar()
     labels = counts.groupBy("label").agg(F.sum(F.when(is_prior, F.col("count"))).alias("examples"), salts_in_use(salt))
     prior = F.col("examples") / total
-    evidence = F.when(is_prior, F.log(prior)).otherwise(F.log1p(F.col("count") / (smoothing * prior)))
-    return salted_join(counts, labels, ["label"], salt).select("token", "label", evidence.alias("evidence"))
+    evidence = F.when(is_prior, 0.0).otherwise(F.log1p(F.col("count") / (smoothing * prior)))
+    commonest = counts.where(is_prior).orderBy(F.desc("count"), "label").limit(1)
+    pairs = salted_join(counts.where(~is_prior).union(commonest), labels, ["label"], salt)
+    return pairs.select("token", "label", evidence.alias("evidence"), F.log(prior).alias("log_prior"))
 
 
 def classify(model: DataFrame, cases: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,7 +39,7 @@ def classify(model: DataFrame, cases: DataFrame, keys: Sequence[str]) -> DataFra
     uses, salt = _tokens(cases.select(*keys, "tokens")), salt_of(*keys)
     needed = uses.groupBy("token").agg(salts_in_use(salt)).join(model, "token")
     # Rounding keeps the order of the additions from deciding a tie.
-    score = round_half_even(F.sum("evidence"), 9).alias("score")
+    score = round_half_even(F.max("log_prior") + F.sum("evidence"), 9).alias("score")
     scores = salted_join(uses, needed, ["token"], salt).groupBy(*keys, "label").agg(score)
     guess = F.min_by("label", F.struct(-F.col("score"), "label"))
     return scores.groupBy(*keys).agg(guess.alias("guess"), F.max("score").alias("score"))

@@ -29,7 +29,7 @@ def build_history(states: DataFrame) -> DataFrame:
 
 
 def extend_history(history: DataFrame, states: DataFrame) -> DataFrame:
-    """Merge the states of one later month into a history, closing the versions that it changes.
+    """Merge the states of one month, later than all that a history tells of, closing the versions that it changes.
 
     Only open versions take part in the join, and merging the same month again changes nothing.
     """

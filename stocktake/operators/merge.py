@@ -1,9 +1,8 @@
 """Bringing a stored dataset and a new delivery together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.functions.columns import column
 from stocktake.functions.order import order_columns_of
 from stocktake.functions.text import normalize_month
 from stocktake.operators.cleaning import clean_inventory, clean_values, parse_measures
@@ -28,12 +27,13 @@ def clean_delivery(lines: DataFrame) -> DataFrame:
     return clean_inventory(tidy_months(lines))
 
 
-def merge_delivery(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+def merge_delivery(stored: DataFrame, delivery: DataFrame, identity: Column) -> DataFrame:
     """Let each delivered row replace all stored rows of its key; ``action`` says what became of each row.
 
-    The delivery has one row per key. The stored side may have any number, so it is the one that is salted.
+    The delivery has one row per key. The stored side may have any number, so it is the one that is salted,
+    by an ``identity`` that tells even exact copies apart, such as their place in their file.
     """
-    salt = salt_of(*map(column, stored.columns))
+    salt = salt_of(identity)
     known = stored.groupBy(*KEY).agg(salts_in_use(salt))
     incoming, is_known = join_null_safe(delivery, known, KEY, "left"), F.isnotnull(USED_SALTS)
     kept = salted_join(stored, incoming.where(is_known).select(*KEY, USED_SALTS), KEY, salt, "left_anti")

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from stocktake.functions.numbers import round_half_up
 from stocktake.functions.order import order_columns_of
 from stocktake.operators.cleaning import first_row
-from stocktake.operators.items import demand_and_stock
 from stocktake.operators.ranking import first_rows, running_totals
-from stocktake.operators.skew import salt_of, with_group_values
+from stocktake.operators.series import per_code_and_month
 from stocktake.schema import OVERSTOCK
 from stocktake.settings import Thresholds
 
@@ -24,30 +23,25 @@ def top_overstock(items: DataFrame, k: int = 100) -> DataFrame:
 
 def replenishment_list(rows: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The understocked codes in ``kpi_rows``, with the quantity that lifts their last count to target."""
-    order = order_columns_of(rows)
-    understocked = with_group_values(
-        rows.where(F.col("code").isNotNull()),
-        ["code"],
-        [*demand_and_stock(), F.max("mese_n").alias("last_n")],
-        salt_of(*order),
-        having=F.col("giacenza_media") < F.col("domanda_media") * thresholds.safety,
+    monthly = per_code_and_month(
+        rows,
+        F.count("*").alias("righe"),
+        *(F.sum(name).alias(name) for name in ("consumo", "stock_avg", "real")),
+        first_row(["description", "uom", "mese_rif"], order_columns_of(rows)).alias("label"),
     )
-    last_counts = (
-        understocked.where(F.col("mese_n") == F.col("last_n"))
-        .groupBy("code", F.col("mese_rif").alias("last_month"))
-        .agg(
-            first_row(["description", "uom"], order).alias("label"),
-            F.max("domanda_media").alias("domanda_media"),
-            F.sum("real").alias("on_hand"),
-        )
+    last_counts = monthly.groupBy("code").agg(
+        (F.sum("consumo") / F.sum("righe")).alias("domanda_media"),
+        (F.sum("stock_avg") / F.sum("righe")).alias("giacenza_media"),
+        F.max_by("label", "mese_n").alias("label"),
+        F.max_by("real", "mese_n").alias("on_hand"),
     )
     target = F.col("domanda_media") * thresholds.target
     order_qty = round_half_up(F.greatest(F.lit(0.0), target - F.col("on_hand")), 6)
-    return last_counts.select(
+    return last_counts.where(F.col("giacenza_media") < F.col("domanda_media") * thresholds.safety).select(
         "code",
         "label.description",
         "label.uom",
-        "last_month",
+        F.col("label.mese_rif").alias("last_month"),
         "domanda_media",
         "on_hand",
         target.alias("target"),

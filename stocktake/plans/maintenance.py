@@ -4,16 +4,19 @@ Each job writes only the months that it changes and publishes them in one step.
 is still there, and running the job again is always safe. A ``delivery`` is the result of ``clean_delivery``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktake.functions.columns import column
+from stocktake.functions.order import order_columns_of
 from stocktake.functions.text import normalize_month
 from stocktake.operators.history import build_history, extend_history
 from stocktake.operators.merge import merge_delivery, tidy_dataset
+from stocktake.operators.ranking import with_position
+from stocktake.schema import KEY
 from stocktake.sources.dataset import sink_dataset
 from stocktake.sources.published import Table, month_label
-from stocktake.sources.scratch import scratch_path
+from stocktake.sources.scratch import materialize, scratch_path
 
 
 def adopt_dataset(inventory: DataFrame, path: str) -> DataFrame:
@@ -24,35 +27,70 @@ def adopt_dataset(inventory: DataFrame, path: str) -> DataFrame:
 def append_new_months(delivery: DataFrame, path: str) -> DataFrame:
     """Add the delivered months of which the table has no row. No stored row is read to find them."""
     table = Table(delivery.sparkSession, path)
-    return _put_months(table, delivery.where(~month_label(F.col("mese_rif")).isin(*table.parts())))
+    new_months = delivery.where(~month_label(F.col("mese_rif")).isin(*table.parts()))
+    return _put_months(table, _ordered_after(table, new_months))
 
 
 def reload_month(delivery: DataFrame, path: str, month: str) -> DataFrame:
     """Replace one month by its delivered rows. If the delivery has none, the stored ones stay."""
+    table = Table(delivery.sparkSession, path)
     restated = delivery.where(F.col("mese_rif") == normalize_month(F.lit(month)))
-    return _put_months(Table(delivery.sparkSession, path), restated)
+    return _put_months(table, _ordered_after(table, restated))
 
 
 def upsert_inventory(delivery: DataFrame, path: str) -> DataFrame:
     """Replace the rows of known keys and add the others. Months without a delivered row are not even read."""
     spark = delivery.sparkSession
     table, staged = Table(spark, path), Table(spark, scratch_path(spark, "delivery"))
-    months = staged.write_months(delivery, keep_others=False).parts
-    return _put_months(table, merge_delivery(table.read(months), staged.read()))
+    months = staged.write_months(_ordered_after(table, delivery), keep_others=False).parts.keys() & table.parts()
+    place_in_file = F.struct("_metadata.file_path", "_metadata.row_index") if months else F.lit(0)
+    return _put_months(table, merge_delivery(table.read(months), staged.read(), place_in_file))
 
 
 def store_history(states: DataFrame, path: str) -> DataFrame:
-    """Publish the history of descriptions and units that ``monthly_states`` tell."""
-    table = Table(states.sparkSession, path)
-    table.replace(build_history(states))
-    return table.read()
+    """Publish the history of descriptions and units that ``monthly_states`` tell, and keep the states beside it."""
+    history, known = _history_tables(states.sparkSession, path)
+    edition = known.write_months(_by_month(states), keep_others=False)
+    history.replace(build_history(known.read()), edition.name)
+    return history.read()
 
 
 def merge_history_month(states: DataFrame, path: str) -> DataFrame:
-    """Extend the published history by the ``monthly_states`` of its next month."""
-    table = Table(states.sparkSession, path)
-    table.replace(extend_history(table.read(), states))
-    return table.read()
+    """Merge a month's ``monthly_states`` into the published history. They overrule what was known for their codes.
+
+    The next month only extends the open versions. A month that comes late or again can change any version, so
+    then the history is built anew from the kept states, as it is after a merge that was stopped halfway.
+    """
+    history, known = _history_tables(states.sparkSession, path)
+    stored, before = history.read(), known.current()
+    states = materialize(_by_month(states), "states")
+    months = [month for (month,) in states.select("mese_rif").distinct().collect()]
+    untouched = known.read(months).join(states, ["code", "mese_n"], "left_anti")
+    edition = known.write_months(untouched.unionByName(states), keep_others=True)
+
+    is_next = len(months) == 1 and all(int(month) < int(months[0]) for month in before.parts)
+    extends = is_next and history.has_stamp(before.name)
+    history.replace(extend_history(stored, states) if extends else build_history(known.read()), edition.name)
+    return history.read()
+
+
+def _history_tables(spark: SparkSession, path: str) -> tuple[Table, Table]:
+    """The history, which is stamped with the edition of the states that it tells, and those states."""
+    return Table(spark, path), Table(spark, f"{path}/monthly_states")
+
+
+def _by_month(states: DataFrame) -> DataFrame:
+    return states.withColumn("mese_rif", F.col("mese_n").cast("string"))
+
+
+def _ordered_after(table: Table, delivery: DataFrame) -> DataFrame:
+    """If a ``row_id`` orders the table, number the delivered rows on from its last one, in their own order."""
+    stored = table.read()
+    if "row_id" not in stored.columns:
+        return delivery
+    last = stored.agg(F.max("row_id")).first()[0] or 0
+    numbered = with_position(delivery, order_columns_of(delivery) or KEY)
+    return numbered.withColumn("row_id", F.col("position") + last).drop("position")
 
 
 def _put_months(table: Table, rows: DataFrame) -> DataFrame:

@@ -111,6 +111,30 @@ def test_history_grown_month_by_month_equals_one_built_at_once(spark, tmp_path,
     assert rows_of(history) == rows_of(build_history(states))
 
 
+def test_a_late_or_restated_month_takes_its_place_in_the_history(spark, tmp_path):
+    def states(*rows: tuple):
+        schema = "code string, mese_n bigint, state struct<description: string, uom: string>"
+        return spark.createDataFrame([(code, month, (text, "KG")) for code, month, text in rows], schema)
+
+    path, versions = str(tmp_path), ("code", "valid_from", "valid_to", "description")
+    maintenance.store_history(states(("A", 1, "x"), ("A", 3, "x"), ("B", 3, "b")), path)
+    late = maintenance.merge_history_month(states(("A", 2, "y")), path)
+    assert rows_of(late, *versions) == [("A", 1, 2, "x"), ("A", 2, 3, "y"), ("A", 3, None, "x"), ("B", 3, None, "b")]
+    restated = maintenance.merge_history_month(states(("A", 3, "y")), path)
+    assert rows_of(restated, *versions) == [("A", 1, 2, "x"), ("A", 2, None, "y"), ("B", 3, None, "b")]
+
+
+@pytest.mark.parametrize("change", CHANGES)
+def test_new_rows_are_numbered_after_the_stored_ones_in_load_order(spark, tmp_path, change):
+    stored = spark.createDataFrame([(40, "A", "x", 1.0, "GIUGNO")], f"row_id bigint, {SCHEMA}")
+    rows = [(2, 1, "B", "x", 3.0, "LUGLIO"), (1, 9, "C", "x", 2.0, "LUGLIO")]
+    maintenance.adopt_dataset(stored, str(tmp_path))
+    changed = CHANGES[change][0](
+        spark.createDataFrame(rows, f"src_idx bigint, row_idx bigint, {SCHEMA}"), str(tmp_path)
+    )
+    assert rows_of(changed, "row_id", "code") == [(40, "A"), (41, "C"), (42, "B")]
+
+
 def test_a_task_lost_in_the_middle_of_a_file_leaves_only_whole_files(spark, tmp_path):
     def write_and_die_once(stream, lines):
         for line in lines:
