@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocktake.operators.cleaning import clean_values, dedup_keep_first, parse_measures
+from stocktake.operators.cleaning import clean_values, dedup_keep_first, first_row, parse_measures
 from stocktake.operators.months import align_to_months
 from stocktake.operators.profile import column_summaries
 from stocktake.operators.ranking import first_rows
@@ -30,20 +30,15 @@ def measure_negative_counts(measures: Sequence[str] = MEASURES) -> list[Column]:
     return [F.count_if(F.col(name) < 0).alias(f"neg_{name}") for name in measures]
 
 
-def quality_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def quality_counts(df: DataFrame, by: Sequence[str] = (), summed: Sequence[str] = ()) -> DataFrame:
     """``rows``, ``dups`` and the null and negative counts of each measure, overall or per group, in one scan.
 
     ``dups`` counts the rows beyond the first of each key as it is spelled in ``df``. Metrics whose columns
-    ``df`` lacks are left out.
+    ``df`` lacks are left out. The ``summed`` columns are added up on the way.
     """
-    measures = [name for name in MEASURES if name in df.columns]
-    keys = KEY if set(KEY) <= set(df.columns) else ()
-    grouping = list(dict.fromkeys([*by, *keys]))
+    grouping = list(dict.fromkeys([*by, *(KEY if _has_key(df) else ())]))
     per_key = parse_measures(df).groupBy(*grouping).agg(
-        F.count("*").alias("rows"),
-        *([(F.count("*") - 1).alias("dups")] if keys else []),
-        *measure_null_counts(measures),
-        *measure_negative_counts(measures),
+        *_key_metrics(df), *(F.sum(name).alias(name) for name in summed)
     )
     metrics = per_key.columns[len(grouping) :]
     return per_key.groupBy(*by).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in metrics))
@@ -54,20 +49,51 @@ def quality_metrics(df: DataFrame, stage: str) -> DataFrame:
     return quality_counts(df).withColumn("stage", F.lit(stage)).unpivot("stage", None, "metric", "value")
 
 
-def qa_summary(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The metrics of two tables in the established layout of the QA summary.
+def cleaning_metrics(lines: DataFrame) -> DataFrame:
+    """``quality_metrics`` of uncleaned rows ``before`` and ``after`` cleaning, from one scan that parses them once.
+
+    The counts of each key as it is spelled ride along with its first row through the cleaning.
+    """
+    spelled = parse_measures(lines).groupBy(*KEY).agg(
+        first_row(["uom", *MEASURES]).alias("first"), *_key_metrics(lines)
+    )
+    metrics = spelled.columns[len(KEY) + 1 :]
+    before = [f"before_{name}" for name in metrics]
+    kept = clean_values(spelled.select(*KEY, "first.*", *metrics)).groupBy(*KEY).agg(
+        first_row(MEASURES).alias("first"), *(F.sum(name).alias(total) for name, total in zip(metrics, before))
+    )
+    values = (
+        F.struct(F.lit(stage).alias("stage"), F.lit(metric).alias("metric"), F.col(name).alias("value"))
+        for stage, names in (("before", before), ("after", metrics))
+        for metric, name in zip(metrics, names)
+    )
+    return quality_counts(kept.select(*KEY, "first.*", *before), summed=before).select(F.inline(F.array(*values)))
+
+
+def stacked_summary(metrics: DataFrame) -> DataFrame:
+    """The metrics of both stages in the established layout of the QA summary.
 
     That layout does not pair the two sides: the ``after`` metrics come first, then the ``before`` ones,
-    and ``delta`` reads the empty side as 0. See ``qa_summary_paired`` for the true change.
+    and ``delta`` reads the empty side as 0. See ``paired_summary`` for the true change.
     """
     # The window spans two rows per metric.
     position = F.row_number().over(Window.orderBy("stage", "metric"))
-    return _both_stages(before, after).select(position.alias("position"), "metric", "before", "after", "delta")
+    return _by_stage(metrics).select(position.alias("position"), "metric", "before", "after", "delta")
+
+
+def paired_summary(metrics: DataFrame) -> DataFrame:
+    """Each metric of both stages side by side, with its change."""
+    return _by_stage(metrics).groupBy("metric").agg(*(F.sum(c).alias(c) for c in ("before", "after", "delta")))
+
+
+def qa_summary(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``stacked_summary`` of any two tables."""
+    return stacked_summary(quality_metrics(before, "before").union(quality_metrics(after, "after")))
 
 
 def qa_summary_paired(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each metric of two tables side by side, with its change."""
-    return _both_stages(before, after).groupBy("metric").agg(*(F.sum(c).alias(c) for c in ("before", "after", "delta")))
+    """The ``paired_summary`` of any two tables."""
+    return paired_summary(quality_metrics(before, "before").union(quality_metrics(after, "after")))
 
 
 def quality_by_sheet(lines: DataFrame) -> DataFrame:
@@ -100,8 +126,17 @@ def preview_rows(inventory: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     return first_rows(inventory, LOAD_ORDER, n).select("position", *inventory.columns)
 
 
-def _both_stages(before: DataFrame, after: DataFrame) -> DataFrame:
-    metrics = quality_metrics(before, "before").unionByName(quality_metrics(after, "after"))
+def _has_key(df: DataFrame) -> bool:
+    return set(KEY) <= set(df.columns)
+
+
+def _key_metrics(df: DataFrame) -> list[Column]:
+    measures = [name for name in MEASURES if name in df.columns]
+    duplicates = [(F.count("*") - 1).alias("dups")] if _has_key(df) else []
+    return [F.count("*").alias("rows"), *duplicates, *measure_null_counts(measures), *measure_negative_counts(measures)]
+
+
+def _by_stage(metrics: DataFrame) -> DataFrame:
     is_after, value = F.col("stage") == "after", F.col("value")
     return metrics.withColumns({
         "before": F.when(~is_after, value),

@@ -11,6 +11,7 @@ from stocktake.functions.numbers import sum_if
 from stocktake.functions.text import fold, normalize_code
 from stocktake.operators.compare import CLEAN, RAW, file_stats
 from stocktake.operators.headers import NO_MATCH, common_columns, match_headers, source_column, source_columns
+from stocktake.operators.prefilter import probably_among
 from stocktake.operators.skew import USED_SALTS, salt_of, salted_join, salts_in_use, with_group_values
 from stocktake.settings import HEADER_SYNONYMS, Synonyms
 
@@ -65,6 +66,7 @@ def resolve_headers(sheets: DataFrame, cells: DataFrame, synonyms: Synonyms = HE
 
 def integrate_sheets(sheets: DataFrame, cells: DataFrame, synonyms: Synonyms = HEADER_SYNONYMS) -> DataFrame:
     """All data rows of ``sheets`` under the common columns, uncleaned, with their sheet's month."""
+    cells = probably_among(cells, sheets, "sheet_id")
     mapping = sheet_headers(sheets, cells, synonyms).select("sheet_id", "mese_rif", source_columns(), USED_SALTS)
     rows = salted_join(sheet_rows(cells), mapping, ["sheet_id"], row_salt())
     return rows.select("sheet_id", "row_idx", *common_columns(), "mese_rif")

@@ -1,34 +1,72 @@
-"""The export job: sheets that were delivered cell by cell, as one CSV file each."""
+"""Sheets that were delivered cell by cell, to and from one CSV file each."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.operators.headers import cell_value
+from stocktake.operators.headers import cell_value, match_headers, source_columns
+from stocktake.operators.prefilter import probably_among
 from stocktake.operators.sheets import row_of_cells, row_salt, sheet_rows
-from stocktake.operators.skew import salted_join, salts_in_use
-from stocktake.sources.delimited import csv_line, write_lines
+from stocktake.operators.skew import USED_SALTS, salted_join, salts_in_use
+from stocktake.schema import SHEET_COLUMNS
+from stocktake.settings import HEADER_SYNONYMS, Synonyms
+from stocktake.sources.delimited import csv_line, scan_numbered_csv, write_lines
 from stocktake.sources.files import file_uri
-from stocktake.sources.sheet import write_files
+from stocktake.sources.scratch import materialize
+from stocktake.sources.sheet import MISSING, write_files
+from stocktake.sources.storage import Location
+from stocktake.sources.workbooks import report_problems
 
 
 def export_sheets(sheets: DataFrame, cells: DataFrame, folder: str) -> DataFrame:
-    """Write each sheet to ``folder/<sheet_id>.csv`` and return the manifest for loading the files again.
+    """Write each sheet to ``folder/<sheet_id>.csv``, and return the manifest: ``sheet_id, file, mese_rif, colonne``.
 
     A leading column holds the row numbers. All tasks share the formatting of a large sheet, so the one that
     writes its file only has to copy finished lines.
     """
+    cells = probably_among(cells, sheets, "sheet_id")
     layouts = cells.groupBy("sheet_id").agg(
         F.sort_array(F.collect_set("col_idx")).alias("columns"),
         row_of_cells(F.col("row_idx") == 0).alias("cells"),
         salts_in_use(row_salt()),
     )
     file = F.concat("sheet_id", F.lit(".csv"))
-    headers = sheets.select("sheet_id").join(layouts, "sheet_id", "left")
-    data = salted_join(sheet_rows(cells), headers.drop("cells"), ["sheet_id"], row_salt())
+    headers = materialize(sheets.select("sheet_id", "mese_rif").join(layouts, "sheet_id", "left"), "layouts")
+    data = salted_join(sheet_rows(cells), headers.drop("cells", "mese_rif"), ["sheet_id"], row_salt())
     rows = data.union(headers.withColumn("row_idx", F.lit(0)).select(*data.columns))
 
     number = F.when(F.col("row_idx") == 0, "row_idx").otherwise(F.col("row_idx").cast("string"))
-    line = csv_line(number, F.coalesce(F.transform("columns", cell_value), F.array()))
+    line = csv_line(F.concat(F.array(number), F.coalesce(F.transform("columns", cell_value), F.array())))
     uri = file_uri(sheets.sparkSession, folder, file)
+    Location(sheets.sparkSession, folder).make_folder()
     write_files(rows.select(uri.alias("uri"), "row_idx", line.alias("content")), write_lines)
-    return sheets.select(F.col("sheet_id").alias("src_idx"), file.alias("file"), "mese_rif")
+    return headers.select(
+        "sheet_id", file.alias("file"), "mese_rif", F.zeroifnull(F.array_size("columns")).alias("colonne")
+    )
+
+
+def load_exported_sheets(manifest: DataFrame, folder: str, synonyms: Synonyms = HEADER_SYNONYMS) -> DataFrame:
+    """The rows of the listed files under the common columns, each file matched by its own header.
+
+    Raises ``UnusableFiles`` unless every listed file is there and has exactly one record without a row number.
+    """
+    records = scan_numbered_csv(manifest.sparkSession, folder, manifest.agg(F.max("colonne")).first()[0] or 0)
+    is_header = F.isnull("row_idx")
+    found = records.groupBy("file").agg(
+        F.count_if(is_header).alias("headers"), F.max(
+            F.when(is_header, F.col("fields"))
+        ).alias("names"), salts_in_use(row_salt())
+    )
+    problem = F.when(F.isnull("headers"), MISSING).when(F.col("headers") != 1, "unreadable (rows are not numbered)")
+    files = materialize(manifest.join(found, "file", "left").withColumn("problem", problem), "csv-headers")
+    if failure := report_problems(files, F.col("file")):
+        raise failure
+
+    cells = F.transform("names", lambda name, index: F.struct(index.alias("col_idx"), name.alias("value")))
+    matched = match_headers(
+        files.withColumn("header", F.filter(cells, lambda cell: cell["value"].isNotNull())), synonyms
+    )
+    mapping = matched.select("file", "sheet_id", "mese_rif", source_columns(), USED_SALTS)
+    common = (F.get("fields", F.col("sources")[index]).alias(name) for index, name in enumerate(SHEET_COLUMNS))
+    return salted_join(
+        records.where(~is_header), mapping, ["file"], row_salt()
+    ).select("sheet_id", "row_idx", *common, "mese_rif")

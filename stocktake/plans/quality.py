@@ -1,24 +1,29 @@
 """The quality job: from the listed monthly workbooks to the cleaned dataset and its quality report."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from stocktake.concurrency import run_together
 from stocktake.operators.cleaning import clean_inventory
 from stocktake.operators.headers import standardize_blocks
 from stocktake.operators.quality import month_coverage, nulls_per_column, preview_rows, qa_summary, row_counts
 from stocktake.settings import Settings
 from stocktake.sources.dataset import sink_dataset
+from stocktake.sources.delimited import read_report, write_reports
 from stocktake.sources.published import sink_result_tables
 from stocktake.sources.sheet import file_summaries
 from stocktake.sources.workbooks import scan_manifest
 
 DATASET, QA_SUMMARY = "dataset", "qa_summary"
 TABLES = (DATASET, QA_SUMMARY, "files_read", "row_count", "month_coverage", "nulls_per_column", "preview")
+QA_FILE = "QA_summary.csv"
 
 
 def run_quality(
     input_dir: str, manifest: DataFrame, output_dir: str, settings: Settings = Settings(), run_id: str | None = None
 ) -> dict[str, DataFrame]:
-    """Load, clean and store the manifest's workbooks, and publish ``TABLES`` in ``output_dir``.
+    """Load, clean and store the manifest's workbooks, and publish ``TABLES`` and ``QA_FILE`` in ``output_dir``.
 
     Every workbook is decoded once. If one is missing or unreadable, the job names it and publishes nothing.
     The figures after cleaning are taken from the dataset as it was written.
@@ -27,21 +32,28 @@ def run_quality(
     lines = standardize_blocks(blocks, settings.synonyms)
     dataset = sink_dataset(clean_inventory(lines), f"{output_dir}/{DATASET}", run_id)
     report = {
-        QA_SUMMARY: _as_one_file(qa_summary(lines, dataset)),
         "files_read": file_summaries(blocks).select("src_idx", "file", "mese_rif", "righe"),
         "row_count": row_counts(dataset),
         "month_coverage": month_coverage(dataset, settings.months).orderBy("mese_n"),
         "nulls_per_column": nulls_per_column(lines, dataset).orderBy("position"),
         "preview": preview_rows(dataset),
     }
-    return {DATASET: dataset, **sink_result_tables(report, output_dir, run_id, {QA_SUMMARY: "csv"})}
+    spark = manifest.sparkSession
 
+    def publish_summary() -> dict[str, DataFrame]:
+        # The file comes first, since a resumed refresh goes by the tables.
+        summary = sink_qa_csv(qa_summary(lines, dataset), output_dir).drop("position")
+        return sink_result_tables({QA_SUMMARY: summary}, output_dir, run_id, {QA_SUMMARY: "csv"})
 
-def sink_qa_csv(summary: DataFrame, output_dir: str) -> DataFrame:
-    """Publish a ``qa_summary`` on its own, as one CSV file with empty fields for nulls, and read it back."""
-    return sink_result_tables({QA_SUMMARY: _as_one_file(summary)}, output_dir, formats={QA_SUMMARY: "csv"})[QA_SUMMARY]
+    parts = run_together(
+        spark, {"summary": publish_summary, "rest": partial(sink_result_tables, report, output_dir, run_id)}
+    )
+    return {DATASET: dataset, **parts["summary"], **parts["rest"]}
 
 
-def _as_one_file(summary: DataFrame) -> DataFrame:
-    """The summary's sixteen rows in one partition, where their order can stand in for ``position``."""
-    return summary.coalesce(1).sortWithinPartitions("position").drop("position")
+def sink_qa_csv(summary: DataFrame, output_dir: str) -> DataFrame:
+    """Write a ``qa_summary`` as ``QA_FILE`` in place of the last one, and return it as read back."""
+    write_reports({QA_FILE: summary}, output_dir)
+    schema = summary.drop("position").schema
+    written = read_report(summary.sparkSession, f"{output_dir}/{QA_FILE}", schema)
+    return written.select(written["position"].cast("int"), *schema.names)

@@ -4,44 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktake.operators import deliveries, sheets
 from stocktake.operators.headers import standardize_blocks
-from stocktake.plans.export import export_sheets
+from stocktake.plans.export import export_sheets, load_exported_sheets
 from stocktake.plans.quarantine import quarantine_workbooks
 from stocktake.queries import inputs
 from stocktake.sources import workbooks
-from stocktake.sources.delimited import read_numbered_csv
 from stocktake.sources.files import archived_files
 from stocktake.sources.scratch import scratch_path
-from stocktake.sources.sheet import block_cells, decode_files, file_summaries
+from stocktake.sources.sheet import block_cells, file_summaries
 from stocktake.sources.tables import read_synonyms, read_table
-from stocktake.sources.xlsx import read_xlsx
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every archived workbook, with its header and kind. Unreadable files are reported by path."""
     decoded = workbooks.scan_workbooks(inputs.workbook_archive(spark, data_dir))
-    return block_cells(workbooks.report_unreadable(decoded, scratch_path(spark, "scan")), "path")
+    return block_cells(workbooks.report_unreadable(decoded), "path")
 
 
 def scan_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks of the raw, clean and archive folders in name order, with their size and their grid's."""
-    delivery = inputs.restored_delivery(spark, data_dir)
-    folders = {name: f"{delivery}/{name}" for name in ("raw", "clean", "archive")}
+    names = ("raw", "clean", "archive")
+    delivery = inputs.restored_delivery(spark, data_dir, *names)
+    folders = {name: f"{delivery}/{name}" for name in names}
     return deliveries.folder_contents(workbooks.scan_folders(spark, folders, optional=folders, with_rows=False))
 
 
 def scan_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of each listed workbook; fails, as a load would, if one is missing or unreadable."""
-    folder = f"{inputs.restored_delivery(spark, data_dir)}/clean"
-    blocks = workbooks.scan_manifest(inputs.load_manifest(spark, data_dir), folder)
-    return file_summaries(blocks).select("src_idx", "file", "mese_rif", "righe", "colonne")
+    return file_summaries(_listed_blocks(spark, data_dir)).select("src_idx", "file", "mese_rif", "righe", "colonne")
 
 
 def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uncleaned rows of the listed workbooks under the common columns, straight from the archive."""
-    files = archived_files(inputs.workbook_archive(spark, data_dir)).where("folder = 'clean'")
-    named = files.select(files["name"].alias("file"), "content")
-    listed = workbooks.tag_period(named, inputs.load_manifest(spark, data_dir), skip_unlisted=True)
-    return standardize_blocks(decode_files(listed, read_xlsx), read_synonyms(spark, data_dir))
+    """The uncleaned rows of the listed workbooks under the common columns; fails if one is missing or unreadable."""
+    return standardize_blocks(_listed_blocks(spark, data_dir), read_synonyms(spark, data_dir))
 
 
 def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +66,7 @@ def integrate_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     listed, cells = inputs.sheets_and_cells(spark, data_dir)
     folder = scratch_path(spark, "csv")
     manifest = export_sheets(sheets.sheets_to_load(listed), cells, folder)
-    blocks = workbooks.scan_manifest(manifest, folder, read_numbered_csv)
-    return standardize_blocks(blocks, read_synonyms(spark, data_dir)).withColumnRenamed("src_idx", "sheet_id")
+    return load_exported_sheets(manifest, folder, read_synonyms(spark, data_dir))
 
 
 def header_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +77,7 @@ def header_mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every sheet column, which shows where stray text has spoilt a numeric one."""
     return sheets.sheet_column_types(read_table(spark, data_dir, "sheet_cells"))
+
+
+def _listed_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.scan_manifest(inputs.load_manifest(spark, data_dir), inputs.restored_listed_files(spark, data_dir))

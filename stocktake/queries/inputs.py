@@ -1,8 +1,13 @@
 """The starting points that several queries share."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocktake.operators.items import classify_items
+from stocktake.operators.prefilter import probably_among
 from stocktake.operators.turnover import kpi_rows
 from stocktake.schema import LOAD_ORDER
 from stocktake.sources.files import restore_files
@@ -46,9 +51,12 @@ def load_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "load_manifest")
 
 
-def workbook_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered files with their bytes."""
-    return on_all_cores(read_table(spark, data_dir, "workbooks"), "path")
+def workbook_archive(spark: SparkSession, data_dir: str, *folders: str) -> DataFrame:
+    """The delivered files with their bytes; only those below ``folders``, if any are named."""
+    archive = read_table(spark, data_dir, "workbooks")
+    if folders:
+        archive = archive.where(reduce(or_, (F.col("path").startswith(f"{folder}/") for folder in folders)))
+    return on_all_cores(archive, "path")
 
 
 def empty_delivery(spark: SparkSession) -> str:
@@ -59,8 +67,16 @@ def empty_delivery(spark: SparkSession) -> str:
     return root
 
 
-def restored_delivery(spark: SparkSession, data_dir: str) -> str:
-    """A new scratch folder in which the archived files lie as they were delivered."""
+def restored_delivery(spark: SparkSession, data_dir: str, *folders: str) -> str:
+    """A new scratch folder in which the archived files of ``folders`` lie as they were delivered."""
     root = empty_delivery(spark)
-    restore_files(workbook_archive(spark, data_dir), root)
+    restore_files(workbook_archive(spark, data_dir, *folders), root)
     return root
+
+
+def restored_listed_files(spark: SparkSession, data_dir: str) -> str:
+    """A new scratch folder with the pre-cleaned workbooks that the manifest lists."""
+    root = empty_delivery(spark)
+    listed = load_manifest(spark, data_dir).select(F.concat(F.lit("clean/"), "file").alias("path"))
+    restore_files(probably_among(workbook_archive(spark, data_dir, "clean"), listed, "path"), root)
+    return f"{root}/clean"

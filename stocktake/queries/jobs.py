@@ -2,21 +2,25 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
+from stocktake.concurrency import run_together
 from stocktake.operators.cleaning import clean_inventory, first_row
-from stocktake.operators.quality import qa_summary
+from stocktake.operators.quality import cleaning_metrics, stacked_summary
 from stocktake.plans.comparison import COMPARISON, run_comparison
 from stocktake.plans.dictionary import DICTIONARY, run_dictionary
 from stocktake.plans.kpi import run_kpis
 from stocktake.plans.preclean import run_preclean
 from stocktake.plans.quality import DATASET, run_quality, sink_qa_csv
 from stocktake.plans.refresh import refresh_summary, run_refresh
+from stocktake.plans.reports import run_export
 from stocktake.queries import inputs
 from stocktake.schema import ALL, LOAD_ORDER, MEASURES
 from stocktake.settings import Settings
 from stocktake.sources.dataset import scan_dataset, sink_dataset
+from stocktake.sources.delimited import read_report
 from stocktake.sources.scratch import scratch_path
 from stocktake.sources.tables import read_catalogue, read_months, read_settings, read_synonyms, table_path
 
@@ -24,8 +28,8 @@ from stocktake.sources.tables import read_catalogue, read_months, read_settings,
 def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and clean the listed workbooks, publish the quality report, and return the dataset as stored."""
     settings = Settings(months=read_months(spark, data_dir), synonyms=read_synonyms(spark, data_dir))
-    delivery, manifest = inputs.restored_delivery(spark, data_dir), inputs.load_manifest(spark, data_dir)
-    return run_quality(f"{delivery}/clean", manifest, scratch_path(spark, "quality"), settings)[DATASET]
+    folder, manifest = inputs.restored_listed_files(spark, data_dir), inputs.load_manifest(spark, data_dir)
+    return run_quality(folder, manifest, scratch_path(spark, "quality"), settings)[DATASET]
 
 
 def kpi_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,19 +59,19 @@ def dictionary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls, duplicates and negatives of each workbook, raw against pre-cleaned."""
-    delivery, output = inputs.restored_delivery(spark, data_dir), scratch_path(spark, "comparison")
+    delivery, output = inputs.restored_delivery(spark, data_dir, "raw", "clean"), scratch_path(spark, "comparison")
     return run_comparison(spark, f"{delivery}/raw", f"{delivery}/clean", output)[COMPARISON]
 
 
 def comparison_without_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison at a site that keeps no raw folder: every raw count is 0."""
-    delivery, output = inputs.restored_delivery(spark, data_dir), scratch_path(spark, "comparison")
+    delivery, output = inputs.restored_delivery(spark, data_dir, "clean"), scratch_path(spark, "comparison")
     return run_comparison(spark, scratch_path(spark, "no-raw"), f"{delivery}/clean", output)[COMPARISON]
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a refresh as far as the dataset, resume it for the other jobs, and sum up what it published."""
-    delivery, output = inputs.restored_delivery(spark, data_dir), scratch_path(spark, "refresh")
+    delivery, output = inputs.restored_delivery(spark, data_dir, "raw", "clean"), scratch_path(spark, "refresh")
     manifest, settings = inputs.load_manifest(spark, data_dir), read_settings(spark, data_dir)
     refresh = partial(run_refresh, f"{delivery}/raw", f"{delivery}/clean", manifest, output, "first", settings)
     refresh(jobs=["quality"])
@@ -75,6 +79,28 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_summary(spark, output)
 
 
+def export_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the four jobs, export their reports twice as CSV files of fixed names, and read every figure back."""
+    delivery, results = inputs.restored_delivery(spark, data_dir, "raw", "clean"), scratch_path(spark, "results")
+    manifest, settings = inputs.load_manifest(spark, data_dir), read_settings(spark, data_dir)
+    dataset, folder = table_path(data_dir, "stored_inventory"), scratch_path(spark, "reports")
+    run_together(spark, {
+        "quality": partial(run_quality, f"{delivery}/clean", manifest, f"{results}/quality", settings),
+        "kpi": partial(run_kpis, spark, dataset, f"{results}/kpi", settings),
+        "dictionary": partial(run_dictionary, spark, dataset, f"{results}/dictionary", settings),
+        "comparison": partial(run_comparison, spark, f"{delivery}/raw", f"{delivery}/clean", f"{results}/comparison"),
+    })
+    run_export(spark, results, folder)
+
+    def figures(name: str, schema: StructType) -> DataFrame:
+        measures = [field.name for field in schema if isinstance(field.dataType, NumericType)]
+        labels = [F.lit(name).alias("report"), "position", F.col(schema.names[0]).alias("label")]
+        records = read_report(spark, f"{folder}/{name}", schema)
+        return records.unpivot(labels, measures, "measure", "value").withColumn("value", F.col("value").cast("double"))
+
+    return reduce(DataFrame.union, (figures(*report) for report in run_export(spark, results, folder).items()))
+
+
 def dataset_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned rows over the older dataset, load them as the later jobs do, and total each month."""
     path = scratch_path(spark, "dataset")
@@ -92,13 +118,10 @@ def dataset_handover(spark: SparkSession, data_dir: str) -> DataFrame:
 def qa_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the before/after QA summary as CSV and read it back, numbering the lines as they stand in the file."""
     lines = inputs.lines_to_clean(spark, data_dir)
-    exported = sink_qa_csv(qa_summary(lines, clean_inventory(lines)), scratch_path(spark, "qa"))
-    # The sixteen lines lie in one unsplit file, so the ids follow their order.
-    numbered = exported.withColumn("line", F.monotonically_increasing_id())
-    return numbered.select(F.row_number().over(Window.orderBy("line")).alias("position"), *exported.columns)
+    return sink_qa_csv(stacked_summary(cleaning_metrics(lines)), scratch_path(spark, "qa"))
 
 
 def preclean_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make a pre-cleaned folder from the raw workbooks, and report per file what was dropped and repaired."""
-    raw_dir = f"{inputs.restored_delivery(spark, data_dir)}/raw"
+    raw_dir = f"{inputs.restored_delivery(spark, data_dir, 'raw')}/raw"
     return run_preclean(spark, raw_dir, scratch_path(spark, "precleaned"), read_synonyms(spark, data_dir))

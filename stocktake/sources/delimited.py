@@ -1,20 +1,28 @@
-"""Sheets as CSV files, one per sheet and each with its own header.
+"""CSV files that each have their own header: sheets, and reports under fixed names.
 
-Spark's CSV source gives all files one schema and no row numbers, so these files take the same route as
-workbooks: ``scan_manifest(manifest, folder, read_csv)``.
+Spark parses the sheets whose leading column holds the row number. It cannot number the rows of other sheets, so
+those take the same route as workbooks: ``scan_manifest(manifest, folder, read_csv)``.
 """
 
 import csv
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import partial
 from io import TextIOWrapper
 from typing import BinaryIO
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stocktake.sources.sheet import Cell, Sheet, UnreadableSheet
+from stocktake.concurrency import run_together
+from stocktake.functions.columns import column
+from stocktake.sources.files import file_uri
+from stocktake.sources.sheet import Cell, Sheet, UnreadableSheet, write_files
+from stocktake.sources.storage import escape_glob
 
 _LONGEST_FIELD = 2**31 - 1
+# Without the last two, Spark would rewrite line breaks inside quoted fields and take NUL for an escape character.
+_AS_WRITTEN = {"multiLine": True, "escape": '"', "lineSep": "\n", "charToEscapeQuoteEscaping": '"'}
 
 
 def read_csv(stream: BinaryIO) -> Sheet:
@@ -24,24 +32,58 @@ def read_csv(stream: BinaryIO) -> Sheet:
     return Sheet(_cells(header), len(header), ((row_idx, _cells(fields)) for row_idx, fields in enumerate(records, 1)))
 
 
-def read_numbered_csv(stream: BinaryIO) -> Sheet:
-    """Like ``read_csv``, for files whose leading column holds the row number."""
-    records = _records(stream)
-    header = next(records, [])[1:]
-    rows = ((_row_number(fields), _cells(fields[1:])) for fields in records if fields)
-    return Sheet(_cells(header), len(header), rows)
+def scan_numbered_csv(spark: SparkSession, folder: str, width: int) -> DataFrame:
+    """``file, row_idx, fields`` for each record of a folder's files. A header has no ``row_idx``.
+
+    ``width`` is the number of columns, beside the leading one, of the widest file. Empty fields are null.
+    """
+    names = [f"field_{index}" for index in range(width)]
+    schema = ", ".join(f"{name} string" for name in ("number", *names))
+    return spark.read.csv(escape_glob(folder), schema, **_AS_WRITTEN).select(
+        F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))).alias("file"),
+        F.col("number").try_cast("bigint").alias("row_idx"),
+        F.array(*names).cast("array<string>").alias("fields"),
+    )
+
+
+def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each table as the one file ``folder/<name>``. Its ``position`` gives the order and is left out.
+
+    A file takes the place of its predecessor in one step, so a reader never sees half a report.
+    """
+
+    def write(name: str, table: DataFrame) -> None:
+        names = table.drop("position").columns
+        fields = F.array(*(column(field).cast("string") for field in names))
+        records = table.select(F.col("position").alias("row_idx"), csv_line(fields).alias("content"))
+        header = spark.range(1, numPartitions=1).select(F.lit(None), csv_line(F.lit(names)))
+        write_files(records.union(header).withColumn("uri", file_uri(spark, folder, F.lit(name))), write_lines, tasks=1)
+
+    spark = next(iter(reports.values())).sparkSession
+    run_together(spark, {name: partial(write, name, table) for name, table in reports.items()})
 
 
-def csv_line(row_number: Column, values: Column) -> Column:
-    """One line of a numbered file: every value quoted, and nothing at all for a null."""
-    quote = F.lit('"')
-    quoted = F.transform(values, lambda value: F.concat(quote, F.replace(value, quote, F.lit('""')), quote))
-    return F.array_join(F.array_prepend(quoted, row_number.cast("string")), ",", "")
+def read_report(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The records of one file of ``write_reports``, each with its ``position`` under the header."""
+    # With its default ``nullValue``, Spark would read quoted empty text as null too.
+    records = spark.read.csv(escape_glob(path), schema, header=True, enforceSchema=False, nullValue="\0", **_AS_WRITTEN)
+    # A file with line breaks in its fields is never split, so the ids count its records.
+    return records.withColumn("position", F.monotonically_increasing_id() + 1)
+
+
+def csv_line(fields: Column) -> Column:
+    """One record. Texts are quoted where they need it, the empty one included, and a null leaves nothing."""
+
+    def spelled(field: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.rlike(r"\A[\w.+-]++\z"), field).otherwise(quoted)
+
+    return F.array_join(F.transform(fields, spelled), ",", "")
 
 
 def write_lines(stream: BinaryIO, lines: Iterator[str]) -> None:
     for line in lines:
-        stream.write(f"{line}\r\n".encode())
+        stream.write(f"{line}\n".encode())
 
 
 def _records(stream: BinaryIO) -> Iterator[list[str]]:
@@ -52,11 +94,5 @@ def _records(stream: BinaryIO) -> Iterator[list[str]]:
         raise UnreadableSheet(str(error)) from error
 
 
-def _row_number(fields: list[str]) -> int:
-    if not fields[0].isdecimal():
-        raise UnreadableSheet(f"{fields[0]!r} is no row number")
-    return int(fields[0])
-
-
 def _cells(fields: list[str]) -> list[Cell]:
     return [(col_idx, "string", field) for col_idx, field in enumerate(fields) if field]

@@ -5,7 +5,7 @@ from zipfile import ZipFile
 
 import pytest
 
-from stocktake.sources.delimited import read_csv, read_numbered_csv
+from stocktake.sources.delimited import read_csv
 from stocktake.sources.sheet import UnreadableSheet
 from stocktake.sources.xlsx import read_xlsx
 from stocktake.sources.xlsx_writer import write_xlsx
@@ -90,7 +90,7 @@ def test_csv_keeps_text_whole_and_counts_blank_lines():
     assert decode(content, read_csv) == (header, 3, [(1, [(0, "string", ' x,"y"\r\nz'), (2, "string", "NA")]), (2, [])])
 
 
-@pytest.mark.parametrize("content", [b'n,a\n1,"open', b"n,a\n1,\xff", b"n,a\nfirst,1"])
+@pytest.mark.parametrize("content", [b'n,a\n1,"open', b"n,a\n1,\xff"])
 def test_damaged_csv_is_unreadable(content):
     with pytest.raises(UnreadableSheet):
-        decode(content, read_numbered_csv)
+        decode(content, read_csv)

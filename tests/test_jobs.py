@@ -55,8 +55,7 @@ def test_quality_job_publishes_the_same_report_twice(spark, tmp_path, clean_dir,
     assert ("GENNAIO", 1, 2, 1) in first["month_coverage"]
     assert first["nulls_per_column"][:3] == [(1, "code", 1, 1), (2, "description", 1, 1), (3, "uom", 2, 0)]
     assert [row[1:] for row in first["preview"]] == first["dataset"]
-    (summary,) = output.joinpath("qa_summary", "edition-00000002").glob("*.csv")
-    lines = summary.read_text().splitlines()
+    lines = output.joinpath("QA_summary.csv").read_text().splitlines()
     assert len(lines) == 17
     assert lines[:2] == ["metric,before,after,delta", "dups,,0,0"]
     assert [lines[8], lines[9], lines[16]] == ["rows,,3,3", "dups,0,,0", "rows,4,,-4"]
@@ -185,7 +184,7 @@ def test_precleaning_tidies_without_losing_a_figure(spark, tmp_path):
         [" a-1 ", "Alpha\xa0", "KG", "1.234,5", "12 kg", -3, "1,5"],
         [None, " ", None, None, None, None, None],
         ["a-1", "Alpha", "KG", "1234.5", 12, -3, "1,5"],
-        ["T9", "Totale", "PZ", "esaurito", True, 2.5, counted],
+        ["T9", "Totale", "PZ", "7 kg", True, 2.5, counted],
         [None, "Totale", None, 2469, None, None, None],
     ]
     raw_dir = put(tmp_path / "raw", {"gen.xlsx": raw, "bad.xlsx": b"?", "done.xlsx": raw, "void.xlsx": []})
@@ -194,23 +193,23 @@ def test_precleaning_tidies_without_losing_a_figure(spark, tmp_path):
 
     report = run_preclean(spark, raw_dir, clean_dir).withColumn("problem", F.isnotnull("problem"))
     assert rows_of(report) == [
-        ("bad.xlsx", True, 0, 0, 0, 0, 0, 0),
-        ("gen.xlsx", False, 5, 1, 1, 1, 2, 3),
-        ("void.xlsx", False, 0, 0, 0, 0, 0, 0),
+        ("bad.xlsx", True, 0, 0, 0, 0, 0, 0, 0),
+        ("gen.xlsx", False, 5, 1, 1, 1, 2, 3, 1),
+        ("void.xlsx", False, 0, 0, 0, 0, 0, 0, 0),
     ]
     assert sorted(path.name for path in (tmp_path / "clean").iterdir()) == ["done.xlsx", "gen.xlsx", "void.xlsx"]
     assert (tmp_path / "clean" / "done.xlsx").read_bytes() == by_hand
     cells = rows_of(block_cells(scan_folders(spark, {"clean": clean_dir})), "row_idx", "col_idx", "kind", "value")
     assert [value for *_, value in cells] == [
         *("a-1", "Alpha", "KG", "1234.5", "12", "-3", "1,5"),
-        *("T9", "Totale", "PZ", "esaurito", "true", "2.5", str(counted)),
+        *("T9", "Totale", "PZ", "7 kg", "true", "2.5", str(counted)),
     ]
     assert [kind for _, _, kind, _ in cells[3:7]] == ["number", "number", "number", "string"]
     assert rows_of(run_preclean(spark, raw_dir, clean_dir), "file") == [("bad.xlsx",)]
 
 
 def test_the_comparison_confirms_what_precleaning_reports(spark, tmp_path, odd_dir):
-    raw_dir, clean_dir = f"{inputs.restored_delivery(spark, odd_dir)}/raw", str(tmp_path / "clean")
+    raw_dir, clean_dir = f"{inputs.restored_delivery(spark, odd_dir, 'raw')}/raw", str(tmp_path / "clean")
     report = run_preclean(spark, raw_dir, clean_dir)
     comparison = run_comparison(spark, raw_dir, clean_dir, str(tmp_path / "out"))["comparison"]
     seen = comparison.select(F.concat("file", F.lit(".xlsx")), "righe_raw", "righe_clean", "duplicati_clean")

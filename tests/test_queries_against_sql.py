@@ -42,4 +42,6 @@ def test_recoverable_quantities_equal_a_lookup_of_the_repairs(spark, odd_dir):
 @pytest.mark.parametrize("name", [name for name in QUERIES if not statement_of(name)])
 def test_other_queries_accept_empty_tables(spark, empty_dir, name):
     fixed_rows = {"full_refresh": 1, "approx_column_cardinality": 7, "approx_month_coverage": 7}
+    # The figures of the QA summary, of the four rotation classes and of the ten columns in the dictionary.
+    fixed_rows["export_reports"] = 16 * 3 + 4 * 2 + 10 * 5
     assert len(QUERIES[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)
