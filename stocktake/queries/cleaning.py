@@ -6,7 +6,7 @@ from stocktake.functions.numbers import clamp_non_negative
 from stocktake.functions.text import month_ordinal, normalize_code, normalize_month, normalize_uom
 from stocktake.operators import audit, cleaning, quality, rules
 from stocktake.operators.months import sort_by_month
-from stocktake.plans import quarantine
+from stocktake.plans import gaps, quarantine
 from stocktake.queries import inputs
 from stocktake.schema import LOAD_ORDER, MEASURES
 from stocktake.sources.scratch import scratch_path
@@ -49,8 +49,12 @@ def quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qa_summary_paired(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quality metric before and after cleaning, with its change."""
-    lines = inputs.lines_to_clean(spark, data_dir)
-    return quality.qa_summary_paired(lines, cleaning.clean_inventory(lines))
+    return quality.paired_summary(quality.cleaning_metrics(inputs.lines_to_clean(spark, data_dir)))
+
+
+def fill_inventory_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the dataset with missing codes and quantities inferred, and return the log of all gaps."""
+    return gaps.run_gap_filling(inputs.lines_to_clean(spark, data_dir), scratch_path(spark, "gaps"))[gaps.GAPS]
 
 
 def quality_by_sheet(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from stocktake.queries.common_sql import (
     no_nan,
     number,
     states_no_unit,
+    strip,
     tidy,
     union,
     unit,
@@ -158,3 +159,29 @@ SELECT '@' AS colonna, count(*) AS checked_rows, count(*) FILTER (@ IS NOT TRUE)
        min(row_id) FILTER (@ IS NOT TRUE) AS first_row_id FROM checks""",
     COLUMNS,
 )
+
+FILL_INVENTORY_GAPS = f"""
+WITH {cleaning()},
+kept AS (
+  SELECT DISTINCT src_idx, row_idx, c.code, c.description, c.mese_rif, {strip("lower(c.description)")} AS wording,
+         {each(f"{number('s.@')} AS @")}
+  FROM cleaned c JOIN stock_lines s USING (src_idx, row_idx)
+), agreed AS (
+  SELECT wording, min(code) AS only_code FROM kept WHERE code <> '' AND wording <> ''
+  GROUP BY wording HAVING count(DISTINCT code) = 1
+), completed AS (
+  SELECT *, 1 = row_number() OVER (
+    PARTITION BY coalesce(only_code, code), description, mese_rif ORDER BY src_idx, row_idx
+  ) AS stored
+  FROM kept LEFT JOIN agreed USING (wording)
+), balances AS (
+  SELECT *, 'stock' AS colonna, real AS a, outgoing AS b, a + b AS balance FROM completed WHERE stock IS NULL
+  UNION ALL SELECT *, 'real', stock, outgoing, stock - outgoing FROM completed WHERE real IS NULL
+  UNION ALL SELECT *, 'outgoing', stock, real, stock - real FROM completed WHERE outgoing IS NULL
+)
+SELECT src_idx, row_idx, 'code' AS colonna, only_code AS filled_code, NULL::DOUBLE AS filled_quantity, stored
+FROM completed WHERE coalesce(code, '') = ''
+UNION ALL
+SELECT src_idx, row_idx, colonna, NULL, if(least(a, b, balance) >= 0 AND isfinite(balance), balance, NULL), stored
+FROM balances
+"""

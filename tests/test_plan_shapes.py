@@ -1,24 +1,17 @@
 """Properties of the physical plans that only start to matter with much more data than a test has."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
+from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktake.operators.merge import merge_delivery
 from stocktake.operators.profile import data_dictionary
+from stocktake.plans.maintenance import adopt_dataset, upsert_inventory
 from stocktake.queries import cleaning, comparison, ingest, kpis, maintenance, materials, profiles
 from stocktake.schema import KEY
 from stocktake.streaming.changelog import ChangeLog
-
-
-def plan_of(df: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as text:
-        df.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+from tests.comparing import plan_of, rows_of
 
 
 def shuffles(plan: str) -> int:
@@ -99,18 +92,28 @@ def test_deduplication_audit_scans_once(spark, odd_dir):
     assert plan_of(dropped).count("FileScan") == 1
 
 
-def test_exact_copies_which_no_salt_tells_apart_are_split_adaptively(spark, configure):
+def test_exact_copies_spread_over_all_partitions_of_a_merge(spark, tmp_path, configure):
     configure({
-        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.shuffle.partitions": "100",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.enabled": "false",
     })
-    key = F.when(F.col("id") % 50 == 0, F.col("id")).otherwise(0).cast("string")
-    stored = spark.range(100_000, numPartitions=8).select(*(key.alias(name) for name in KEY))
-    delivery = spark.range(1, 9000).select(*(F.col("id").cast("string").alias(name) for name in KEY))
-    merged = merge_delivery(stored, delivery)
-    merged.toArrow()
-    assert "skew=true" in plan_of(merged)
+    copies = spark.range(20_000).select(*(F.lit("X").alias(name) for name in KEY))
+    adopt_dataset(copies, str(tmp_path))
+    merged = upsert_inventory(copies.limit(1).withColumn("code", F.lit("Y")), str(tmp_path))
+    per_task = Counter(path for (path,) in rows_of(merged, "_metadata.file_path"))
+    assert per_task.total() == 20_001 and len(per_task) > 90 and max(per_task.values()) < 800
+
+
+@pytest.mark.parametrize("query", [materials.replenishment_list, cleaning.qa_summary_paired])
+def test_one_scan_and_no_join(spark, odd_dir, query):
+    plan = plan_of(query(spark, odd_dir))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_cells_of_unwanted_sheets_are_dropped_before_the_row_shuffle(spark, odd_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    below_row_shuffle = re.split(
+        r"Exchange hashpartitioning\(sheet_id#\w+, row_idx", plan_of(ingest.integrate_sheets(spark, odd_dir))
+    )[1]
+    assert "BroadcastHashJoin" in below_row_shuffle.split("FileScan")[0]
