@@ -113,15 +113,18 @@ class Table:
         df.write.parquet(f"{self._root.uri}/{name}")
         return self._commit(Edition(name, "parquet", df.schema.jsonValue(), self.parts() | {name: name}, stamp))
 
-    def write_months(self, df: DataFrame, keep_others: bool, stamp: str | None = None) -> Edition:
+    def write_months(
+        self, df: DataFrame, keep_others: bool, stamp: str | None = None, emptied: Collection[str] = ()
+    ) -> Edition:
         """Store each month of ``df`` as a part, in place of the stored month or of the whole table.
 
-        Every task writes its own rows of each month, so a large month is never gathered.
+        Every task writes its own rows of each month, so a large month is never gathered. The parts labelled in
+        ``emptied`` go even if ``df`` has no row for them.
         """
         name = self._next_name()
         labelled = df.select("*", month_label(F.col("mese_rif")).alias(_MONTH_COLUMN))
         labelled.write.partitionBy(_MONTH_COLUMN).parquet(f"{self._root.uri}/{name}")
-        parts = self.parts() if keep_others else {}
+        parts = {label: part for label, part in self.parts().items() if label not in emptied} if keep_others else {}
         for folder in self._root.names(f"{name}/{_MONTH_COLUMN}=*"):
             parts[folder.split("=")[1]] = f"{name}/{folder}"
         return self._commit(Edition(name, "parquet", df.schema.jsonValue(), parts, stamp))
