@@ -16,11 +16,14 @@ from stocktake.operators.merge import clean_delivery
 from stocktake.plans import maintenance
 from stocktake.plans.comparison import run_comparison
 from stocktake.plans.dictionary import run_dictionary
+from stocktake.plans.gaps import run_gap_filling
 from stocktake.plans.kpi import run_kpis
 from stocktake.plans.preclean import run_preclean
 from stocktake.plans.quality import run_quality
 from stocktake.plans.quarantine import quarantine_workbooks
 from stocktake.plans.refresh import refresh_summary, run_refresh
+from stocktake.plans.reports import run_export
+from stocktake.plans.sync import run_sync
 from stocktake.queries.catalog import all_queries
 from stocktake.session import get_session
 from stocktake.settings import Settings, Thresholds
@@ -43,6 +46,7 @@ OPTIONS = {
     "manifest": "Parquet or .csv table of src_idx, file, mese_rif",
     "dataset": "the stored dataset",
     "output": "folder in which the results are published",
+    "results": "folder in which a refresh has published its results",
     "run_id": "name of this refresh; give it again to resume",
     "month": "the month to replace",
     "interval": "keep running with a batch this often, such as '5 minutes'; default: catch up and stop",
@@ -57,9 +61,10 @@ _CLEANED_ROWS = "code string, stock double, real double, outgoing double, mese_r
 class Commands:
     """Each public method is a command."""
 
-    def __init__(self, spark: SparkSession, settings: Settings):
+    def __init__(self, spark: SparkSession, settings: Settings, batch_bytes: int | None = None):
         self._spark = spark
         self._settings = settings
+        self._batch_bytes = batch_bytes
 
     def preclean(self, *, raw: str, clean: str, output: str) -> None:
         """Write a tidied copy of each raw workbook that the clean folder lacks."""
@@ -91,6 +96,19 @@ class Commands:
         run_refresh(raw, clean, read_manifest(self._spark, manifest), output, run_id, self._settings)
         refresh_summary(self._spark, output).show(vertical=True)
 
+    def export(self, *, results: str, output: str) -> None:
+        """Write the published reports as CSV files whose names never change."""
+        run_export(self._spark, results, output)
+
+    def sync(self, *, clean: str, manifest: str, dataset: str) -> None:
+        """Update the dataset for the workbooks that were corrected, added or withdrawn."""
+        changes = run_sync(clean, read_manifest(self._spark, manifest), dataset, self._settings.synonyms)
+        changes.groupBy("action").count().show()
+
+    def fill_gaps(self, *, clean: str, manifest: str, output: str) -> None:
+        """Publish a dataset with missing codes and quantities inferred, and a log of all gaps."""
+        run_gap_filling(self._lines(clean, manifest), output)
+
     def append(self, *, clean: str, manifest: str, dataset: str) -> None:
         """Add the listed workbooks' months that the dataset lacks."""
         maintenance.append_new_months(self._delivery(clean, manifest), dataset)
@@ -107,7 +125,7 @@ class Commands:
         """Load the listed workbooks as they arrive, and show those that had to be set aside."""
         listed = read_manifest(self._spark, manifest)
         start_workbook_ingest(clean, listed, output, self._settings.synonyms, interval).awaitTermination()
-        read_set_aside(clean, listed, output).show(truncate=False)
+        read_set_aside(self._spark, output).show(truncate=False)
 
     def stream_inventory(self, *, folder: str, output: str, interval: str | None = None) -> None:
         """Keep the cleaned dataset current from arriving Parquet files of uncleaned rows."""
@@ -123,7 +141,7 @@ class Commands:
 
     def stream_alerts(self, *, folder: str, output: str, interval: str | None = None) -> None:
         """Keep stock alerts current from arriving Parquet files of cleaned rows."""
-        rows, settings = watch_rows(self._spark, folder, _CLEANED_ROWS), self._settings
+        rows, settings = watch_rows(self._spark, folder, _CLEANED_ROWS, self._batch_bytes), self._settings
         start_stock_alerts(rows, output, settings.months, settings.thresholds, interval).awaitTermination()
 
     def queries(self) -> None:
@@ -150,12 +168,14 @@ class Commands:
         for folder in Table(self._spark, table).superseded():
             print(folder)
 
+    def _lines(self, clean: str, manifest: str) -> DataFrame:
+        return standardize_blocks(scan_manifest(read_manifest(self._spark, manifest), clean), self._settings.synonyms)
+
     def _delivery(self, clean: str, manifest: str) -> DataFrame:
-        blocks = scan_manifest(read_manifest(self._spark, manifest), clean)
-        return clean_delivery(standardize_blocks(blocks, self._settings.synonyms))
+        return clean_delivery(self._lines(clean, manifest))
 
     def _arriving_lines(self, folder: str) -> DataFrame:
-        return watch_rows(self._spark, folder, SCHEMAS["stock_lines"])
+        return watch_rows(self._spark, folder, SCHEMAS["stock_lines"], self._batch_bytes)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -167,7 +187,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         settings = read_settings(spark, args.settings) if args.settings else Settings()
         thresholds = Thresholds(**{bound.name: getattr(args, bound.name) for bound in fields(Thresholds)})
-        commands = Commands(spark, replace(settings, thresholds=thresholds))
+        commands = Commands(spark, replace(settings, thresholds=thresholds), args.batch_bytes)
         args.command(commands, **{option.name: getattr(args, option.name) for option in _options(args.command)})
     except (InputError, AnalysisException) as error:
         print(f"stocktake: {error}", file=sys.stderr)
@@ -180,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
         "stocktake", description="Warehouse inventory ETL, data quality and KPIs on Spark."
     )
     parser.add_argument("--settings", help="data folder with report_months, header_synonyms and column_catalogue")
+    parser.add_argument("--batch-bytes", type=int, help="most input that a stream of rows takes in one batch")
     for bound in fields(Thresholds):
         parser.add_argument(_flag(bound.name), type=float, default=bound.default, help="class bound (%(default)s)")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -17,7 +17,7 @@ def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uncleaned rows of the listed workbooks, loaded in the order in which the files arrived."""
     delivery, output = inputs.empty_delivery(spark), scratch_path(spark, "ingest")
     manifest, synonyms = inputs.load_manifest(spark, data_dir), read_synonyms(spark, data_dir)
-    archive = inputs.workbook_archive(spark, data_dir)
+    archive = inputs.workbook_archive(spark, data_dir, "clean")
     replay_files(archive, delivery, lambda: start_workbook_ingest(f"{delivery}/clean", manifest, output, synonyms))
     return read_ingested_lines(spark, output)
 

@@ -57,8 +57,9 @@ def start_stock_alerts(
 
     The calendar shapes the state and cannot change under a checkpoint, so list the coming months in advance.
     """
+    spark = inventory.sparkSession
     updates = alerts_per_code(inventory, months, thresholds).writeStream.outputMode("update")
-    return start(updates.foreachBatch(_log(inventory.sparkSession, output_dir).record), output_dir, interval)
+    return start(spark, updates.foreachBatch(_log(spark, output_dir).record), output_dir, interval)
 
 
 def read_stock_alerts(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stocktake.operators.skew import join_null_safe
 from stocktake.sources.published import Table
-from stocktake.streaming.runner import batch_stamp
+from stocktake.streaming.runner import batch_stamp, pass_over
 
 
 class ChangeLog:
@@ -25,8 +25,7 @@ class ChangeLog:
         """Store one batch, which has at most one row per key. A batch that is there already is not stored again."""
         edition = self._table.current()
         if edition and edition.stamp == batch_stamp(batch_id):
-            # Spark commits a batch's state only when the batch is computed to its end.
-            rows.write.format("noop").mode("append").save()
+            pass_over(rows)
             return
         if edition and len(edition.parts) >= self._max_parts:
             self._table.replace(self._newest(self._table.read()), edition.stamp)

@@ -1,8 +1,5 @@
 """Watching the quality of arriving rows, by the day on which they were keyed in."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,28 +8,30 @@ from stocktake.operators.cleaning import parse_measures
 from stocktake.operators.quality import measure_negative_counts, measure_null_counts
 from stocktake.schema import LOAD_ORDER, MEASURES
 from stocktake.sources.published import Table
-from stocktake.streaming.runner import batch_stamp, start
-
-
-def daily_quality(lines: DataFrame) -> DataFrame:
-    """Rows, missing and negative quantities per ``entry_day``, of a table or a stream. A resent row counts once."""
-    entry_day = F.col("entered_at").cast("date").alias("entry_day")
-    dated = lines.where(F.isnotnull("entered_at")).select(*LOAD_ORDER, *MEASURES, entry_day)
-    once = _thin_out_copies(parse_measures(dated)).dropDuplicates(list(LOAD_ORDER))
-    return once.groupBy("entry_day").agg(
-        F.count("*").alias("righe"), *measure_null_counts(), *measure_negative_counts()
-    )
+from stocktake.streaming.runner import batch_stamp, batch_time, pass_over, start
 
 
 def start_daily_quality(lines: DataFrame, output_dir: str, interval: str | None = None) -> StreamingQuery:
-    """Publish all days after each batch, so that a late row corrects its day however old that is."""
+    """Publish rows, missing and negative quantities per ``entry_day`` after each batch. A resent row counts once.
+
+    Each batch adds its new rows to the published days, so a late row corrects its day however old that is.
+    """
     table = _table(lines.sparkSession, output_dir)
 
-    def publish(days: DataFrame, batch_id: int) -> None:
+    def publish(new_rows: DataFrame, batch_id: int) -> None:
+        if table.has_stamp(batch_stamp(batch_id)):
+            pass_over(new_rows)
+            return
+        days = new_rows.groupBy("entry_day").agg(
+            F.count("*").alias("righe"), *measure_null_counts(), *measure_negative_counts()
+        )
+        if table.current():
+            days = days.union(table.read()).groupBy("entry_day").sum().toDF(*days.columns)
         # One row per day fits one file, however many partitions the state has.
         table.replace(days.repartition(1).sortWithinPartitions("entry_day"), batch_stamp(batch_id))
 
-    return start(daily_quality(lines).writeStream.outputMode("complete").foreachBatch(publish), output_dir, interval)
+    writer = _first_arrivals(lines).writeStream.outputMode("update").foreachBatch(publish)
+    return start(lines.sparkSession, writer, output_dir, interval)
 
 
 def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -40,15 +39,18 @@ def read_daily_quality(spark: SparkSession, output_dir: str) -> DataFrame:
     return _table(spark, output_dir).read()
 
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Merge equal rows within each task. On a stream, ``dropDuplicates`` would shuffle every copy to one task."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+def _first_arrivals(lines: DataFrame) -> DataFrame:
+    """Each row in the batch that first has it. Unlike ``dropDuplicates``, this merges copies before the shuffle."""
+    entry_day = F.col("entered_at").cast("date").alias("entry_day")
+    dated = lines.where(F.isnotnull("entered_at")).select(
+        *LOAD_ORDER, *MEASURES, entry_day, batch_time().alias("arrival")
+    )
+    seen = parse_measures(dated).groupBy(*LOAD_ORDER).agg(
+        *(
+            F.max(name).alias(name) for name in ("entry_day", *MEASURES)
+        ), (F.min("arrival") == F.max("arrival")).alias("is_new")
+    )
+    return seen.where("is_new")
 
 
 def _table(spark: SparkSession, output_dir: str) -> Table:

@@ -1,4 +1,8 @@
-"""Loading the listed workbooks as they land in a folder, each exactly once."""
+"""Loading the listed workbooks as they land in a folder, each exactly once.
+
+Spark's file source hides some names, passes over empty files and takes subfolders for partitions. So the stream
+only supplies the beat: on every trigger, tasks look by name for the listed files that have no receipt yet.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,19 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stocktake.operators.headers import common_columns, match_headers, source_columns
 from stocktake.settings import HEADER_SYNONYMS, Synonyms
-from stocktake.sources.files import file_uri, list_files
+from stocktake.sources.files import existing_files, file_uri
 from stocktake.sources.published import Table
 from stocktake.sources.sheet import MISSING, decode_files
-from stocktake.sources.storage import escape_glob
-from stocktake.sources.workbooks import tag_period
 from stocktake.sources.xlsx import read_xlsx
-from stocktake.streaming.runner import NO_AGE_LIMIT, start
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_RECORD_SCHEMA = (
-    "src_idx bigint, row_idx bigint, code string, description string, uom string, "
-    "stock string, real string, outgoing string, mese_rif string, file string, problem string"
-)
+from stocktake.streaming.runner import start
 
 
 def start_workbook_ingest(
@@ -30,55 +26,51 @@ def start_workbook_ingest(
 ) -> StreamingQuery:
     """Append the uncleaned rows of each arriving workbook that the manifest lists; other files are not opened.
 
-    An unreadable workbook leaves one record with its problem instead. Rows and problems share one table, so
-    that Spark's file sink commits both at once. A file must be listed before it arrives, and arrive whole.
+    An unreadable workbook is set aside with its problem. A file must arrive whole, for instance by a rename.
     """
-    _load_hidden_names(input_dir, manifest, output_dir, synonyms)
-    arrivals = manifest.sparkSession.readStream.load(escape_glob(input_dir), "binaryFile", _FILE_SCHEMA, **NO_AGE_LIMIT)
-    files = arrivals.select(F.substring_index("path", "/", -1).alias("file"), F.col("path").alias("uri"))
-    # The file source repeats a batch's files if one of their names holds a bracket or a star.
-    listed = tag_period(files, manifest, skip_unlisted=True).dropDuplicates(["uri"])
-    writer = _records_of(listed, synonyms).writeStream.format("parquet").option("path", f"{output_dir}/records")
-    return start(writer, output_dir, interval)
+    spark = manifest.sparkSession
+    records, receipts = _records(spark, output_dir), _receipts(spark, output_dir)
+    listed = manifest.withColumn("uri", file_uri(spark, input_dir, "file"))
+
+    def issue_receipts() -> None:
+        # Receipts are taken from the stored records, so a stop between the two writes loads nothing twice.
+        last = records.current()
+        if last and not receipts.has_stamp(last.name):
+            receipts.append(records.read([last.name]).select("file", "problem").distinct(), last.name)
+
+    def load_arrivals(_beat: DataFrame, _batch_id: int) -> None:
+        issue_receipts()
+        has_begun = receipts.current() is not None
+        awaited = listed.join(receipts.read(), "file", "left_anti") if has_begun else listed
+        if not has_begun or not existing_files(awaited).isEmpty():
+            records.append(_records_of(awaited, synonyms).where(~F.col("problem").eqNullSafe(MISSING)))
+            issue_receipts()
+
+    beat = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return start(spark, beat.writeStream.foreachBatch(load_arrivals), output_dir, interval)
 
 
 def read_ingested_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows of all workbooks loaded so far."""
-    return _read_records(spark, output_dir).where(F.isnull("problem")).drop("file", "problem")
+    return _records(spark, output_dir).read().where(F.isnotnull("row_idx")).drop("file", "problem")
 
 
-def read_set_aside(input_dir: str, manifest: DataFrame, output_dir: str) -> DataFrame:
+def read_set_aside(spark: SparkSession, output_dir: str) -> DataFrame:
     """``file, problem`` of the listed files that have arrived and cannot be read."""
-    spark = manifest.sparkSession
-    # Spark's file source makes no row for a file of zero bytes.
-    empty = list_files(spark, {"input": input_dir}).where(F.col("size_bytes") == 0).withColumnRenamed("name", "file")
-    unseen = empty.join(manifest, "file", "left_semi").select("file", F.lit("unreadable (empty file)"))
-    return _read_records(spark, output_dir).where(F.isnotnull("problem")).select("file", "problem").union(unseen)
+    return _receipts(spark, output_dir).read().where(F.isnotnull("problem"))
 
 
 def _records_of(files: DataFrame, synonyms: Synonyms) -> DataFrame:
+    """A record per data row, and one without ``row_idx`` for a file that has none."""
     labels = ("src_idx", "mese_rif", "file", "problem")
     mapped = match_headers(decode_files(files, read_xlsx), synonyms).select(*labels, "rows", source_columns())
-    rows = mapped.select(*labels, "sources", F.inline_outer("rows")).dropna("all", subset=["row_idx", "problem"])
+    rows = mapped.select(*labels, "sources", F.inline_outer("rows"))
     return rows.select("src_idx", "row_idx", *common_columns(), "mese_rif", "file", "problem")
 
 
-def _load_hidden_names(input_dir: str, manifest: DataFrame, output_dir: str, synonyms: Synonyms) -> None:
-    """Spark's file source hides names that start with ``_`` or ``.``, so each start looks for new ones of those."""
-    spark = manifest.sparkSession
-    loaded, awaited = _hidden_records(spark, output_dir), manifest.where(F.col("file").rlike(r"\A[_.]"))
-    if loaded.current():
-        awaited = awaited.join(loaded.read().select("file").distinct(), "file", "left_anti")
-    if not awaited.isEmpty():
-        records = _records_of(awaited.withColumn("uri", file_uri(spark, input_dir, "file")), synonyms)
-        loaded.append(records.where(~F.col("problem").eqNullSafe(MISSING)))
-
-
-def _hidden_records(spark: SparkSession, output_dir: str) -> Table:
-    return Table(spark, f"{output_dir}/records_of_hidden_names")
+def _records(spark: SparkSession, output_dir: str) -> Table:
+    return Table(spark, f"{output_dir}/records")
 
 
-def _read_records(spark: SparkSession, output_dir: str) -> DataFrame:
-    streamed = spark.read.schema(_RECORD_SCHEMA).parquet(f"{output_dir}/records")
-    hidden = _hidden_records(spark, output_dir)
-    return streamed.union(hidden.read()) if hidden.current() else streamed
+def _receipts(spark: SparkSession, output_dir: str) -> Table:
+    return Table(spark, f"{output_dir}/receipts")

@@ -14,8 +14,9 @@ def start_clean_inventory(lines: DataFrame, output_dir: str, interval: str | Non
 
     No row may be dropped for being late, so there is no watermark, and the state holds one row per key.
     """
-    log = _log(lines.sparkSession, output_dir)
-    return start(clean_inventory(lines).writeStream.outputMode("update").foreachBatch(log.record), output_dir, interval)
+    spark = lines.sparkSession
+    updates = clean_inventory(lines).writeStream.outputMode("update")
+    return start(spark, updates.foreachBatch(_log(spark, output_dir).record), output_dir, interval)
 
 
 def read_clean_inventory(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -3,6 +3,9 @@
 A late row can displace the one that has been counted for its key. Rather than summing whole months again,
 each batch adds its rows to a small ledger and takes the displaced ones out. The ledger holds integers, one
 per power of two, so taking a value out leaves no rounding residue however large that value was.
+
+Beside a key's counted row, the state holds the one that its first batch counted, so displacing that needs no
+look at earlier batches. Only the rows that displace another are logged, for the rare key that is displaced again.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stocktake.functions.text import month_name, month_ordinal
 from stocktake.operators.cleaning import clean_values, first_row
+from stocktake.operators.skew import join_null_safe
 from stocktake.operators.turnover import turnover_by_month
-from stocktake.schema import KEY, MEASURES
+from stocktake.schema import KEY, LOAD_ORDER, MEASURES
 from stocktake.settings import REPORT_MONTHS, Months
 from stocktake.sources.published import Table
+from stocktake.sources.scratch import scratch_path
 from stocktake.streaming.changelog import ChangeLog
-from stocktake.streaming.runner import batch_stamp, start
+from stocktake.streaming.runner import batch_stamp, batch_time, start
 
 _KEYS = (*KEY, "mese_n")
 
@@ -30,26 +35,30 @@ def start_monthly_kpis(
 ) -> StreamingQuery:
     """Publish ``turnover_by_month`` of the cleaned rows so far after each batch.
 
-    Rows of months outside the calendar are not kept, so list the coming months in advance.
+    Rows of months outside the calendar are not kept, so list the coming months in advance. Batches are told
+    apart by their start time, so the clock must not be set back between two of them.
     """
     spark = lines.sparkSession
-    counted = ChangeLog(spark, f"{output_dir}/counted_rows", _KEYS)
+    displacers = ChangeLog(spark, f"{output_dir}/displacing_rows", _KEYS)
     ledger, figures = Table(spark, f"{output_dir}/ledger"), _figures(spark, output_dir)
+    staged = Table(spark, scratch_path(spark, "batch"))
 
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        counted.record(rows, batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        staged.replace(batch)
+        changes = staged.read()
+        displacing = changes.where("displaces")
+        displacers.record(displacing.select(*_KEYS, "counted"), batch_id)
         if not ledger.has_stamp(batch_stamp(batch_id)):
-            entries = _entries(counted.last_batch(), 1)
+            entries = _entries(changes.select("mese_n", "counted.*"), 1)
             if ledger.current():
-                entries = entries.union(_entries(_displaced(counted), -1)).union(ledger.read())
+                entries = entries.union(_entries(_displaced(displacing, displacers), -1)).union(ledger.read())
             balance = entries.groupBy("mese_n", "figure", "power").agg(F.sum("units").alias("units"))
             ledger.replace(balance, batch_stamp(batch_id))
         figures.replace(turnover_by_month(_totals(ledger.read(), months)), batch_stamp(batch_id))
 
-    reported = lines.withColumn("mese_n", month_ordinal("mese_rif", months)).where(F.isnotnull("mese_n"))
-    firsts = clean_values(reported).groupBy(*_KEYS).agg(first_row(MEASURES).alias("first"), F.count("*").alias("seen"))
-    updates = firsts.select(*_KEYS, *(f"first.{name}" for name in MEASURES), "seen")
-    return start(updates.writeStream.outputMode("update").foreachBatch(publish), output_dir, interval)
+    return start(
+        spark, _changes(lines, months).writeStream.outputMode("update").foreachBatch(publish), output_dir, interval
+    )
 
 
 def read_monthly_kpis(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -57,12 +66,29 @@ def read_monthly_kpis(spark: SparkSession, output_dir: str) -> DataFrame:
     return _figures(spark, output_dir).read()
 
 
-def _displaced(counted: ChangeLog) -> DataFrame:
-    """What had been counted for the keys of the last batch."""
-    repeated = counted.last_batch().where(F.col("seen") > 1)
-    # No longer than the calendar. As a constant, it lets Parquet skip what was stored for other months.
-    touched = repeated.agg(F.collect_set("mese_n")).first()[0]
-    return counted.before_last_batch(repeated).where(F.col("mese_n").isin(touched))
+def _changes(lines: DataFrame, months: Months) -> DataFrame:
+    """The keys whose ``counted`` row has come with the current batch."""
+    reported = lines.withColumns({"mese_n": month_ordinal("mese_rif", months), "arrival": batch_time()})
+    keys = clean_values(reported.where(F.isnotnull("mese_n"))).groupBy(*_KEYS).agg(
+        first_row(MEASURES, [*LOAD_ORDER, "arrival"]).alias("counted"),
+        first_row(MEASURES, ["arrival", *LOAD_ORDER]).alias("counted_first"),
+        F.max("arrival").alias("last_arrival"),
+        F.count("*").alias("seen"),
+    )
+    changed = keys.where(F.col("counted.arrival") == F.col("last_arrival"))
+    return changed.withColumn("displaces", F.col("counted_first.arrival") < F.col("last_arrival"))
+
+
+def _displaced(displacing: DataFrame, displacers: ChangeLog) -> DataFrame:
+    """What had been counted for the keys of the displacing rows."""
+    before = [F.col(f"counted_first.{name}") for name in MEASURES]
+    perhaps_again = displacing.where(F.col("seen") > 2)
+    # No longer than the calendar. As a constant, it lets Parquet skip what was logged for other months.
+    if touched := perhaps_again.agg(F.collect_set("mese_n")).first()[0]:
+        logged = displacers.before_last_batch(perhaps_again).where(F.col("mese_n").isin(touched))
+        displacing = join_null_safe(displacing, logged.withColumnRenamed("counted", "logged"), _KEYS, "left")
+        before = [F.coalesce(f"logged.{name}", first) for name, first in zip(MEASURES, before)]
+    return displacing.select("mese_n", *before).toDF("mese_n", *MEASURES)
 
 
 def _entries(rows: DataFrame, sign: int) -> DataFrame:

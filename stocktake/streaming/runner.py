@@ -1,32 +1,57 @@
-"""What all streams share: their source of rows, their checkpoint and their trigger."""
+"""What all streams share: their source of rows, their checkpoint, their state store and their trigger."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from stocktake.errors import InputError
+from stocktake.session import defaults_applied
 from stocktake.sources.storage import escape_glob
 
-# By default, Spark ignores files that are a week older than the newest one. Sheets can be months late.
-NO_AGE_LIMIT = {"maxFileAge": "36500d"}
+# The streams keep a row per key for good, which belongs on disk and not on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def watch_rows(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere below a folder, as a stream."""
+def watch_rows(spark: SparkSession, folder: str, schema: StructType | str, batch_bytes: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that appear anywhere below a folder, as a stream.
+
+    With ``batch_bytes``, a backlog is worked off in batches of about that much input instead of in one.
+    """
     if escape_glob(folder) != folder:
         raise InputError(f"Cannot watch {folder}: Spark repeats the files of a path with brackets, braces or stars")
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **NO_AGE_LIMIT).parquet(folder)
+    pace = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    # By default, Spark ignores files that are a week older than the newest one. Sheets can be months late.
+    return spark.readStream.schema(schema).options(
+        recursiveFileLookup=True, maxFileAge="36500d", **pace
+    ).parquet(folder)
 
 
-def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
-    """Start or resume a stream whose checkpoint lies with its output.
+def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
+    """Start or resume a stream whose checkpoint lies with its output, and whose state is in RocksDB by default.
 
     With an ``interval`` such as ``"5 minutes"`` it keeps running; without one it stops when it has caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
+    with defaults_applied(spark, STATE_ON_DISK):
+        return writer.option("checkpointLocation", f"{output_dir}/checkpoint").trigger(**trigger).start()
+
+
+def batch_time() -> Column:
+    """When a row's batch began. Spark logs it with the batch, so it is the same when the batch is run again."""
+    return F.unix_millis(F.current_timestamp())
 
 
 def batch_stamp(batch_id: int) -> str:
     """What a batch leaves on the tables it writes, to know them when it is run again after a stop."""
     return f"batch-{batch_id}"
+
+
+def pass_over(batch: DataFrame) -> None:
+    """Discard a batch that was stored before a stop. Spark commits its state only if it is computed to its end."""
+    batch.write.format("noop").mode("append").save()

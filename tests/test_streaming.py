@@ -1,20 +1,23 @@
 """Late rows, restarts, and stops in the middle of a batch. The damaged workbook is made up for the test."""
 
 import os
+import time
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stocktake.operators.headers import standardize_blocks
 from stocktake.sources.published import Table
 from stocktake.sources.tables import SCHEMAS
+from stocktake.sources.workbooks import scan_manifest
 from stocktake.streaming.alerts import read_stock_alerts, start_stock_alerts
 from stocktake.streaming.changelog import ChangeLog
 from stocktake.streaming.daily_quality import read_daily_quality, start_daily_quality
 from stocktake.streaming.ingest import read_ingested_lines, read_set_aside, start_workbook_ingest
 from stocktake.streaming.inventory import read_clean_inventory, start_clean_inventory
 from stocktake.streaming.monthly_kpis import read_monthly_kpis, start_monthly_kpis
-from stocktake.streaming.runner import watch_rows
+from stocktake.streaming.runner import STATE_ON_DISK, watch_rows
 from tests.comparing import rows_of
 from tests.workbooks import put
 
@@ -74,6 +77,28 @@ def test_a_displaced_row_leaves_no_trace_in_the_monthly_figures(spark, output, d
     assert rows_of(read_monthly_kpis(spark, output), "righe", "consumo_tot", "stock_med") == [(3, 0.1, 0.1 / 3)]
 
 
+def test_only_a_key_that_is_displaced_again_is_looked_up(spark, output, deliver, monkeypatch):
+    deliver(start_monthly_kpis, [line(9, "A", "1"), line(8, "B", "20"), line(7, None, "300")])
+    with monkeypatch.context() as patch:
+        patch.delattr(ChangeLog, "before_last_batch")
+        deliver(start_monthly_kpis, [line(5, "A", "2"), line(8, "B", "20"), line(99, "B", "50")])
+    assert rows_of(Table(spark, f"{output}/displacing_rows").read(), "code") == [("A",)]
+    deliver(start_monthly_kpis, [line(4, "A", "3"), line(2, None, "400"), line(3, None, "500")])
+    assert rows_of(read_monthly_kpis(spark, output), "righe", "consumo_tot") == [(3, 423)]
+
+
+def test_a_backlog_can_be_paced_and_its_state_lies_on_disk_in_any_session(spark, tmp_path, output):
+    inbox = str(tmp_path / "inbox")
+    spark.createDataFrame(
+        [line(n, "A", "1") for n in range(8)], SCHEMAS["stock_lines"]
+    ).coalesce(2).write.parquet(inbox)
+    stream = start_daily_quality(watch_rows(spark, inbox, SCHEMAS["stock_lines"], batch_bytes=1), output)
+    stream.awaitTermination()
+    assert [batch.numInputRows for batch in stream.recentProgress] == [4, 4]
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert all(spark.conf.get(setting, None) is None for setting in STATE_ON_DISK)
+
+
 def test_late_rows_correct_their_day_and_resent_ones_do_not(spark, output, deliver, deliver_and_stop):
     deliver(start_daily_quality, [line(1, "A", "-1"), line(2, "B", "1", day=28)])
     deliver_and_stop(
@@ -118,4 +143,34 @@ def test_each_listed_workbook_is_loaded_once_however_old(spark, tmp_path, output
 
     loaded = rows_of(read_ingested_lines(spark, output), "src_idx", "row_idx")
     assert loaded == [(0, 1), (0, 2), (1, 1), (1, 2), (4, 1), (4, 2)]
-    assert rows_of(read_set_aside(inbox, manifest, output), "file") == [("bad.xlsx",), ("void.xlsx",)]
+    assert rows_of(read_set_aside(spark, output), "file") == [("bad.xlsx",), ("void.xlsx",)]
+
+
+def test_a_running_stream_loads_what_a_batch_load_would(spark, tmp_path, output):
+    names = ["a.xlsx", "_k=v.xlsx", "_b.xlsx", "c.xlsx._COPYING_"]
+    manifest = spark.createDataFrame([(n, name, "GENNAIO") for n, name in enumerate(names)], SCHEMAS["load_manifest"])
+    inbox = put(tmp_path / "clean", {name: [["Codice"], [name]] for name in names[:2]})
+    put(tmp_path / "clean" / "rev=1", {name: [["Codice"], [f"late {name}"]] for name in names})
+    stream = start_workbook_ingest(inbox, manifest, output, interval="200 milliseconds")
+
+    def wait_for_rows(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while not stream.lastProgress or read_ingested_lines(spark, output).count() < count:
+            assert not stream.awaitTermination(1) and time.monotonic() < deadline
+
+    try:
+        wait_for_rows(2)
+        for name in names[2:]:
+            (tmp_path / "clean" / "rev=1" / name).rename(tmp_path / "clean" / name)
+        wait_for_rows(4)
+    finally:
+        stream.stop()
+    assert rows_of(read_ingested_lines(spark, output)) == rows_of(standardize_blocks(scan_manifest(manifest, inbox)))
+
+
+def test_a_stop_between_rows_and_receipts_loads_no_workbook_twice(spark, tmp_path, output, deliver_and_stop):
+    manifest = spark.createDataFrame([(1, "a.xlsx", "GENNAIO")], SCHEMAS["load_manifest"])
+    inbox = put(tmp_path / "clean", {"a.xlsx": [["Codice"], ["A"]]})
+    deliver_and_stop("append", lambda *_: start_workbook_ingest(inbox, manifest, output), [])
+    start_workbook_ingest(inbox, manifest, output).awaitTermination()
+    assert rows_of(read_ingested_lines(spark, output), "code") == [("A",)]
