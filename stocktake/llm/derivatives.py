@@ -38,7 +38,10 @@ _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 
 def build_derivatives(records: DataFrame, record_col: str = "record") -> DataFrame:
     """A row per derived record: the other columns of its response, followed by ``RESULT_COLUMNS``."""
-    others = [field for field in records.schema if field.name.lower() not in (record_col.lower(), *RESULT_COLUMNS)]
+    others = [name for name in records.columns if name.lower() not in (record_col.lower(), *RESULT_COLUMNS)]
+    # ``mapInArrow`` cannot take every column name, so the others travel under their number.
+    carried_columns = [column(name).alias(f"other_{number}") for number, name in enumerate(others)]
+    inputs = records.select(*carried_columns, column(record_col).alias("record"))
     results = [StructField(name, BinaryType() if name == "record" else StringType()) for name in RESULT_COLUMNS]
     arrow_results = pa.schema({name: pa.binary() if name == "record" else pa.string() for name in RESULT_COLUMNS})
 
@@ -51,8 +54,7 @@ def build_derivatives(records: DataFrame, record_col: str = "record") -> DataFra
                 made = pa.RecordBatch.from_pylist([row for _, row in derived], arrow_results)
                 yield pa.record_batch([*carried.columns, *made.columns], names=[*carried.schema.names, *RESULT_COLUMNS])
 
-    inputs = records.select(*(column(field.name) for field in others), column(record_col).alias("record"))
-    return inputs.mapInArrow(convert, StructType([*others, *results]))
+    return inputs.mapInArrow(convert, StructType([*inputs.schema[:-1], *results])).toDF(*others, *RESULT_COLUMNS)
 
 
 def derive(data: bytes | None) -> list[dict]:
@@ -97,7 +99,9 @@ def derive(data: bytes | None) -> list[dict]:
 
 def _derived(source: Message, shared: dict, warc_type: str, content_type: str, content: str) -> dict:
     block = content.encode(errors="replace")
-    record_id, digest, date = _record_id(shared["refers_to"], warc_type), labelled_digest(block), source.field("WARC-Date")
+    record_id, digest, date = _record_id(
+        shared["refers_to"], warc_type
+    ), labelled_digest(block), source.field("WARC-Date")
     fields = [
         ("WARC-Type", warc_type),
         ("WARC-Record-ID", record_id),
@@ -109,7 +113,13 @@ def _derived(source: Message, shared: dict, warc_type: str, content_type: str, c
         ("WARC-Block-Digest", digest),
         ("Content-Type", content_type),
     ]
-    return {**shared, "warc_type": warc_type, "record_id": record_id, "block_digest": digest, "record": format_record(fields, block)}
+    return {
+        **shared,
+        "warc_type": warc_type,
+        "record_id": record_id,
+        "block_digest": digest,
+        "record": format_record(fields, block),
+    }
 
 
 def _record_id(origin: str, warc_type: str) -> str:
@@ -131,7 +141,9 @@ def _entity(response: Message) -> bytes:
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown encoding {encoding}")
     has_header = body.startswith((b"\x1f\x8b", b"\x78"))
-    unpacked = zlib.decompressobj(zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS).decompress(body, MAX_BODY_BYTES + 1)
+    unpacked = zlib.decompressobj(
+        zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS
+    ).decompress(body, MAX_BODY_BYTES + 1)
     if len(unpacked) > MAX_BODY_BYTES:
         raise ValueError(f"more than {MAX_BODY_BYTES} bytes")
     return unpacked
@@ -160,6 +172,8 @@ def _page_metadata(page: Page) -> dict:
         "Title": page.title,
         "Metas": [values for name, values in page.tags if name == "meta"],
         "Links": [
-            {"path": f"{name}@{key}", "url": values[key]} for name, values in page.tags for key in ("href", "src") if key in values
+            {
+                "path": f"{name}@{key}", "url": values[key]
+            } for name, values in page.tags for key in ("href", "src") if key in values
         ],
     }
