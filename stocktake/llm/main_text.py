@@ -36,29 +36,37 @@ from stocktake.sources.scratch import materialize
 
 # Bytes of html in one piece of a host. In a piece of very few pages, every run would look frequent.
 PIECE_BYTES = 1 << 20
-_LEAST_PIECE_PAGES = 32
+_LEAST_PIECE_PAGES = 100
 _PAGES_PER_BATCH = 512
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _PIECE = ("host", "piece")
 
 
+class Frequency(NamedTuple):
+    """On at least so many pages, and on at least this share of a host's pages."""
+
+    pages: int
+    share: float
+
+    def of(self, host_pages: int) -> int:
+        return max(self.pages, math.ceil(self.share * host_pages))
+
+
 @dataclass(frozen=True)
 class Repeats:
     """When repeated text counts as a host's template."""
 
     run_tokens: int = 6
     """The length from which a shared run counts. The start of a block is a token too."""
-    min_pages: int = 2
-    min_share: float = 0.25
-    """The run must occur on so many pages, and on this share of its host's pages."""
-    min_pages_in_content: int = 10
-    min_share_in_content: float = 0.9
+    template: Frequency = Frequency(2, 0.25)
+    """Unmarked text that is this frequent goes."""
+    recurring: Frequency = Frequency(2, 0.05)
+    """So does unmarked text that is this frequent, unless it is most of the page: that is a reprinted article."""
+    recurring_in_content: Frequency = Frequency(10, 0.9)
     """The same, inside the part that a page marks as its content."""
 
-    def pages_needed(self, host_pages: int, zone: int = UNMARKED) -> int:
-        if zone == UNMARKED:
-            return max(self.min_pages, math.ceil(self.min_share * host_pages))
-        return max(self.min_pages_in_content, math.ceil(self.min_share_in_content * host_pages))
+    def fewest_pages(self, host_pages: int) -> int:
+        return min(rule.of(host_pages) for rule in (self.template, self.recurring, self.recurring_in_content))
 
 
 class _Stream(NamedTuple):
@@ -68,14 +76,18 @@ class _Stream(NamedTuple):
 
 
 def extract_main_text(
-    pages: DataFrame, repeats: Repeats = Repeats(), id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
+    pages: DataFrame,
+    repeats: Repeats = Repeats(),
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
 ) -> DataFrame:
     """``<id>, <url>, text, template_tokens``: the kept blocks joined by spaces, and how many tokens repeats cover."""
     by_piece = _pieces(one_row_per_id(pages, id_col, html=column(html_col), url=column(url_col))).groupBy(*_PIECE)
 
     def nominate(piece: pa.Table) -> pa.Table:
         host_pages = piece["host_pages"][0].as_py()
-        needed = math.ceil(repeats.pages_needed(host_pages) * piece.num_rows / host_pages)
+        needed = math.ceil(repeats.fewest_pages(host_pages) * piece.num_rows / host_pages)
         if not piece["host"][0].as_py():
             return _about_host(piece, run=np.zeros(0, np.int64))
         runs = repeated_runs([stream.tokens for stream in _streams(piece)], repeats.run_tokens, needed)
@@ -94,7 +106,9 @@ def extract_main_text(
         kept = [
             _main_text(stream, np.array(zones, int), found_on[positions], repeats, host_pages)
             for stream, positions, zones, host_pages in zip(
-                streams, _find(counted["run"].to_numpy(), streams, repeats), piece["zones"].to_pylist(), piece["host_pages"].to_pylist()
+                streams, _find(
+                    counted["run"].to_numpy(), streams, repeats
+                ), piece["zones"].to_pylist(), piece["host_pages"].to_pylist()
             )
         ]
         return pa.table({
@@ -111,7 +125,9 @@ def extract_main_text(
     nominees = by_piece.applyInArrow(nominate, runs_schema).distinct()
     counts = by_piece.cogroup(to_every_piece(nominees)).applyInArrow(count, f"{runs_schema}, pages bigint")
     totals = counts.groupBy("host", "pieces", "run").agg(F.sum("pages").alias("pages"))
-    stripped = by_piece.cogroup(to_every_piece(totals)).applyInArrow(strip, "id bigint, url string, text string, template_tokens bigint")
+    stripped = by_piece.cogroup(to_every_piece(totals)).applyInArrow(
+        strip, "id bigint, url string, text string, template_tokens bigint"
+    )
     return stripped.toDF(id_col, url_col, "text", "template_tokens")
 
 
@@ -131,7 +147,9 @@ def _pieces(pages: DataFrame) -> DataFrame:
                 yield pa.record_batch({
                     "id": rows["id"],
                     "url": rows["url"],
-                    "text": pa.array(["\n".join(block.text for block in blocks).encode() for blocks in parsed], pa.binary()),
+                    "text": pa.array(
+                        ["\n".join(block.text for block in blocks).encode() for blocks in parsed], pa.binary()
+                    ),
                     "zones": pa.array([[block.zone for block in blocks] for blocks in parsed], pa.list_(pa.int8())),
                 })
 
@@ -146,7 +164,9 @@ def _streams(piece: pa.Table) -> list[_Stream]:
     for text in piece["text"].to_pylist():
         blocks = text.splitlines()
         words = [(b" " + block).split(b" ") for block in blocks]
-        streams.append(_Stream(blocks, np.fromiter(map(len, words), np.int64), word_hashes(list(chain.from_iterable(words)))))
+        streams.append(
+            _Stream(blocks, np.fromiter(map(len, words), np.int64), word_hashes(list(chain.from_iterable(words))))
+        )
     return streams
 
 
@@ -163,11 +183,13 @@ def _find(runs: np.ndarray, streams: list[_Stream], repeats: Repeats) -> Iterato
         start += len(stream.tokens)
 
 
-def _main_text(stream: _Stream, zones: np.ndarray, run_pages: np.ndarray, repeats: Repeats, host_pages: int) -> tuple[str, int]:
+def _main_text(
+    stream: _Stream, zones: np.ndarray, run_pages: np.ndarray, repeats: Repeats, host_pages: int
+) -> tuple[str, int]:
     """Of the blocks in the page's best-marked zone, those that template runs do not mostly cover."""
     zone = zones.max(initial=FURNITURE)
     kept = (zones == zone) & (zone != FURNITURE)
-    if run_pages.max(initial=0) < repeats.pages_needed(host_pages):
+    if run_pages.max(initial=0) < repeats.fewest_pages(host_pages):
         return b" ".join(compress(stream.blocks, kept)).decode(), 0
 
     token_pages = sliding_window_view(np.pad(run_pages, repeats.run_tokens - 1), repeats.run_tokens).max(axis=1)
@@ -178,15 +200,16 @@ def _main_text(stream: _Stream, zones: np.ndarray, run_pages: np.ndarray, repeat
         covered[block_starts] = False
         return 2 * np.add.reduceat(covered, block_starts, dtype=np.int64) > stream.block_tokens - 1
 
-    unique = kept & ~mostly_covered(repeats.pages_needed(host_pages, zone))
-    if zone != UNMARKED and 2 * stream.block_tokens[unique].sum() < stream.block_tokens[kept].sum():
-        # Marked content that is mostly repeated is a reprinted article, not a template.
-        unique = kept
-    elif not unique.any():
-        # The host has copies of this page. Its article is the part that fewer pages repeat.
-        unique = kept & ~mostly_covered(token_pages.max())
-    text = b" ".join(compress(stream.blocks, unique if unique.any() else kept)).decode()
-    return text, int((token_pages >= repeats.pages_needed(host_pages)).sum())
+    if zone == UNMARKED:
+        # If that leaves nothing, the host has many copies of the page. Its article is what fewer pages repeat.
+        remainders = (kept & ~mostly_covered(pages) for pages in (repeats.template.of(host_pages), token_pages.max()))
+        kept = next(filter(np.any, remainders), kept)
+    recurring = repeats.recurring if zone == UNMARKED else repeats.recurring_in_content
+    unique = kept & ~mostly_covered(recurring.of(host_pages))
+    if 2 * stream.block_tokens[unique].sum() >= stream.block_tokens[kept].sum():
+        kept = unique
+    covered = int((token_pages >= repeats.fewest_pages(host_pages)).sum())
+    return b" ".join(compress(stream.blocks, kept)).decode(), covered
 
 
 def _about_host(piece: pa.Table, **values: np.ndarray) -> pa.Table:
