@@ -75,7 +75,9 @@ class ChatTemplate:
         role_of = constant({marks.opening: marks.role for marks in self.roles}, "map<string, string>")
         opening, spelled_out, text = (F.regexp_extract_all(rendered, turn, group) for group in (1, 2, 3))
         roles = F.zip_with(opening, spelled_out, lambda mark, name: F.coalesce(role_of[mark], self.unescape(name)))
-        return F.zip_with(roles, text, lambda role, body: F.struct(role.alias("role"), self.unescape(body).alias("text")))
+        return F.zip_with(
+            roles, text, lambda role, body: F.struct(role.alias("role"), self.unescape(body).alias("text"))
+        )
 
     def trained_text(self, rendered: Column, loss_spans: Column) -> Column:
         """All text under the loss mask, unescaped."""
@@ -89,7 +91,9 @@ class ChatTemplate:
         before_role, before_text, _ = self.other_role
         opening_of = constant({marks.role: marks.opening for marks in self.roles}, "map<string, string>")
         spelled_out = F.concat(F.lit(before_role), self.escape(turn["role"]), F.lit(before_text))
-        return F.concat(F.coalesce(opening_of[turn["role"]], spelled_out), self.escape(turn["text"]), self._closing(turn["role"]))
+        return F.concat(
+            F.coalesce(opening_of[turn["role"]], spelled_out), self.escape(turn["text"]), self._closing(turn["role"])
+        )
 
     def _closing(self, role: Column) -> Column:
         closing_of = constant({marks.role: marks.closing for marks in self.roles}, "map<string, string>")

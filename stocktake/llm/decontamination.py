@@ -27,7 +27,7 @@ from stocktake.sources.scratch import materialize
 NUMBER, UNIT, NAME = range(3)
 
 # Scripts without spaces: each of their characters is a token.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[{_UNSPACED}$€£¥%°]"
 
 NUMBER_WORDS = (
@@ -77,7 +77,9 @@ def find_contamination(
     items = materialize(_item_windows(benchmark, overlap, item_col, text_col), "benchmark-windows")
     widths = [row.width for row in items.select("width").distinct().collect()] or [overlap.window]
 
-    texts = docs.select(*(value.alias(name) for name, value in _identity(id_col, text_col).items()), column(text_col).alias("text"))
+    texts = docs.select(
+        *(value.alias(name) for name, value in _identity(id_col, text_col).items()), column(text_col).alias("text")
+    )
     templates = _templates(texts, with_names=F.lit(True)).withColumn("width", F.explode(F.lit(widths)))
     windows = _windows(templates).select("id", "text_hash", "position", "key", _in_window("values").alias("found"))
     matches = probably_among(windows, items, "key").join(items, "key")
@@ -94,7 +96,9 @@ def find_contamination(
     # An alignment holds one window for each position in the item at most, however long the document is.
     alignments = matches.groupBy(
         "id", "text_hash", "item_id", "view", "item_tokens", (F.col("position") - F.col("item_position")).alias("shift")
-    ).agg(_union(aligned).alias("pairs"), _union(F.when(F.col("found") == F.col("original"), aligned)).alias("verbatim"))
+    ).agg(
+        _union(aligned).alias("pairs"), _union(F.when(F.col("found") == F.col("original"), aligned)).alias("verbatim")
+    )
 
     slots = F.filter("pairs", lambda pair: _is_slot(pair["kind"]))
     needed = F.least("item_tokens", F.lit(overlap.min_tokens))
@@ -132,7 +136,9 @@ def drop_contaminated(
     """The rows, unchanged, in which no item was found."""
     found = find_contamination(docs, benchmark, overlap, id_col, text_col).select("id", "text_hash")
     rows = pack(docs, **_identity(id_col, text_col))
-    return unpack(join_null_safe(rows, broadcast_if_small(materialize(found, "contaminated")), found.columns, "left_anti"))
+    return unpack(
+        join_null_safe(rows, broadcast_if_small(materialize(found, "contaminated")), found.columns, "left_anti")
+    )
 
 
 def _identity(id_col: str, text_col: str) -> dict[str, Column]:
@@ -142,7 +148,9 @@ def _identity(id_col: str, text_col: str) -> dict[str, Column]:
 def _item_windows(benchmark: DataFrame, overlap: Overlap, item_col: str, text_col: str) -> DataFrame:
     """The windows of two views of each item. The second has no names, like a copy in upper or lower case."""
     views = benchmark.select(
-        column(item_col).alias("item_id"), column(text_col).alias("text"), F.explode(F.lit([True, False])).alias("named")
+        column(item_col).alias("item_id"),
+        column(text_col).alias("text"),
+        F.explode(F.lit([True, False])).alias("named"),
     )
     templates = _templates(views.withColumn("view", F.xxhash64("text", "named")), with_names=F.col("named"))
     width = F.greatest(F.least(F.size("template"), F.lit(overlap.window)), F.lit(overlap.shortest_item))
@@ -189,7 +197,9 @@ def _windows(templates: DataFrame) -> DataFrame:
     window = _in_window("template")
     words = F.size(F.array_remove(F.array_remove(F.array_remove(window, NUMBER), UNIT), NAME))
     key = F.when(2 * words >= F.col("width"), F.xxhash64(window)).otherwise(F.xxhash64(_in_window("values")))
-    return templates.withColumn("position", F.explode(F.when(last > 0, F.sequence(F.lit(1), last)))).withColumn("key", key)
+    return templates.withColumn(
+        "position", F.explode(F.when(last > 0, F.sequence(F.lit(1), last)))
+    ).withColumn("key", key)
 
 
 def _in_window(tokens: str) -> Column:

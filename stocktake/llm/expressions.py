@@ -39,7 +39,9 @@ def running_sum(numbers: Column) -> Column:
         bases = sums_from(zero, F.transform(blocks, lambda block: F.aggregate(block, zero, lambda a, b: a + b)))
         return F.flatten(
             F.zip_with(
-                blocks, F.slice(bases, 1, F.size(blocks)), lambda block, base: F.slice(sums_from(base, block), 2, _SUM_BLOCK)
+                blocks, F.slice(bases, 1, F.size(blocks)), lambda block, base: F.slice(
+                    sums_from(base, block), 2, _SUM_BLOCK
+                )
             )
         )
 

@@ -63,7 +63,9 @@ def similar_groups(
     After that only pairs that are not connected yet are compared, so no link that matters is lost.
     """
     members, sets, neighbourhoods = _candidates(docs, similarity, id_col, text_col)
-    members, neighbourhoods = members.withColumn("label", F.col("set_id")), neighbourhoods.withColumn("label", F.col("id"))
+    members, neighbourhoods = members.withColumn(
+        "label", F.col("set_id")
+    ), neighbourhoods.withColumn("label", F.col("id"))
     for pairing in (_leader_against_rest, _minorities_against_all):
         links = _verify(pairing(neighbourhoods), sets, similarity, every_link=False)
         merged = lowest_connected(
@@ -71,7 +73,9 @@ def similar_groups(
         )
         renames = broadcast_if_small(merged.withColumnRenamed("node", "label"))
         members, neighbourhoods = _relabel(members, renames), _relabel(neighbourhoods, renames)
-    return members.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.col("label").alias("component_id"))
+    return members.select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.col("label").alias("component_id")
+    )
 
 
 def similar_pairs(
@@ -112,7 +116,9 @@ def _candidates(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     )
     distinct = materialize(merged, "sets")
     copies = salted_join(shingled.select("id", "digest"), distinct.drop("content"), ["digest"], salt)
-    members = copies.select("id", "size", F.when(F.col("size") > 0, F.col("set_id")).otherwise(F.col("id")).alias("set_id"))
+    members = copies.select(
+        "id", "size", F.when(F.col("size") > 0, F.col("set_id")).otherwise(F.col("id")).alias("set_id")
+    )
     sets = distinct.select(F.col("set_id").alias("id"), "content")
     return _Candidates(
         members.unionByName(loners.withColumn("set_id", F.col("id"))),
@@ -143,7 +149,9 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _neighbourhoods(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``leader, id, size``: each set with the lowest holders of its rarest cells."""
     facts = [F.count("*").alias("holders"), F.min("id").alias("leader")]
-    shared = with_group_values(_cells(sets, similarity, _stored_set), ["key"], facts, salt_of("id"), F.col("holders") > 1)
+    shared = with_group_values(
+        _cells(sets, similarity, _stored_set), ["key"], facts, salt_of("id"), F.col("holders") > 1
+    )
     commonest_first = Window.partitionBy("id", "band").orderBy(F.desc("holders"), "key")
     chosen = (
         shared.select("*", _band())
@@ -174,7 +182,9 @@ def _minorities_against_all(neighbourhoods: DataFrame) -> DataFrame:
     )
     sides = F.when(F.col("label") == F.col("majority"), F.lit([False])).otherwise(F.lit([False, True]))
     undecided = salted_join(neighbourhoods, divided, ["leader"], salt)
-    return materialize(undecided.select("leader", "id", "size", "label", F.explode(sides).alias("is_probe")), "undecided")
+    return materialize(
+        undecided.select("leader", "id", "size", "label", F.explode(sides).alias("is_probe")), "undecided"
+    )
 
 
 def _verify(sides: DataFrame, sets: DataFrame, similarity: Similarity, every_link: bool) -> DataFrame:
@@ -205,7 +215,9 @@ def _verify(sides: DataFrame, sets: DataFrame, similarity: Similarity, every_lin
 
     def compare(tile: pa.Table) -> pa.Table:
         schema = pa.schema([*((name, pa.int64()) for name in _LINK_COLUMNS), ("jaccard", pa.float64())])
-        return pa.Table.from_pylist([dict(zip(schema.names, link)) for link in _links(tile, similarity, every_link)], schema)
+        return pa.Table.from_pylist(
+            [dict(zip(schema.names, link)) for link in _links(tile, similarity, every_link)], schema
+        )
 
     schema = ", ".join(f"{name} bigint" for name in _LINK_COLUMNS) + ", jaccard double"
     return tiles.groupBy("leader", "probe_block", "other_block").applyInArrow(compare, schema)

@@ -85,7 +85,9 @@ def _planned(docs: DataFrame, size: ColumnLike, recipe: Recipe, source_col: str,
 def _with_weights(sources: DataFrame, recipe: Recipe) -> DataFrame:
     if isinstance(recipe.weights, Mapping):
         named = constant({name: w for name, w in recipe.weights.items() if name is not None}, "map<string, double>")
-        weight = F.when(F.isnull("source"), recipe.weights.get(None)).otherwise(F.try_element_at(named, F.col("source")))
+        weight = F.when(
+            F.isnull("source"), recipe.weights.get(None)
+        ).otherwise(F.try_element_at(named, F.col("source")))
         return sources.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
     cycle = constant(list(recipe.weights), "array<double>")
     ranked = with_position(sources, [F.asc_nulls_last("source")])

@@ -118,7 +118,9 @@ def recall_by_probes(
     index: VectorIndex, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
     """``probes, recall``: the share of the true ``k`` nearest that lie in a query's first so many partitions."""
-    recalls = _recall_by_probes(index, _usable(queries, id_col, vector_col).where(F.size("vector") == index.dimension), k)
+    recalls = _recall_by_probes(
+        index, _usable(queries, id_col, vector_col).where(F.size("vector") == index.dimension), k
+    )
     return constant_table(queries.sparkSession, enumerate(recalls.tolist(), 1), "probes int, recall double")
 
 
@@ -178,7 +180,9 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     vector = column(vector_col)
     is_finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
-    return one_row_per_id(vectors.where(is_finite & F.exists(vector, lambda component: component != 0)), id_col, vector=vector)
+    return one_row_per_id(
+        vectors.where(is_finite & F.exists(vector, lambda component: component != 0)), id_col, vector=vector
+    )
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

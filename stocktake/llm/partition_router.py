@@ -38,7 +38,9 @@ def fit_router(sample: np.ndarray, partitions: int) -> Router:
     points = _directions(sample).astype(np.float32)
     neighbours = neighbour_graph(points, min(_GRAPH_DEGREE, len(points)))
     parts = balanced_parts(neighbours, balanced_choice(points @ points[:partitions].T), partitions)
-    return _fit_softmax(points, _votes(np.arange(len(points))[:, None], parts[neighbours], partitions) / neighbours.shape[1])
+    return _fit_softmax(
+        points, _votes(np.arange(len(points))[:, None], parts[neighbours], partitions) / neighbours.shape[1]
+    )
 
 
 def neighbour_graph(points: np.ndarray, degree: int) -> np.ndarray:
@@ -48,7 +50,7 @@ def neighbour_graph(points: np.ndarray, degree: int) -> np.ndarray:
 
 
 def balanced_parts(neighbours: np.ndarray, parts: np.ndarray, partitions: int) -> np.ndarray:
-    """Size-constrained label propagation: each node moves to the part that most of its edges lead to, if it has room."""
+    """Size-constrained label propagation: a node moves to the part that most of its edges lead to, if it has room."""
     nodes = np.arange(len(neighbours))[:, None]
     for _ in range(_PROPAGATION_PASSES):
         edges = _votes(nodes, parts[neighbours], partitions) + _votes(neighbours, parts[nodes], partitions)
@@ -79,7 +81,7 @@ def _votes(voters: np.ndarray, parts: np.ndarray, partitions: int) -> np.ndarray
 
 
 def _fit_softmax(points: np.ndarray, targets: np.ndarray) -> Router:
-    """Gradient descent with momentum on the cross-entropy. The inputs are scaled so that one step size suits all data."""
+    """Gradient descent with momentum on the cross-entropy. Scaling the inputs lets one step size suit all data."""
     centre = points.mean(axis=0)
     spread = np.linalg.norm(points - centre, 2) / math.sqrt(len(points)) + 1e-6
     inputs = np.hstack([(points - centre) / spread, np.ones((len(points), 1), np.float32)])

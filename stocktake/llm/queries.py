@@ -56,7 +56,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     kinds = [pattern.kind for pattern in PATTERNS]
     return scanned.select(
@@ -78,7 +80,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without its host's template."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "template_tokens")
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "template_tokens"
+    )
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ from stocktake.sources.scratch import materialize
 _MOST_BRANCHES_PER_TASK = 1000
 
 
-def format_reply_trees(messages: DataFrame, branches: int | None = 1, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def format_reply_trees(
+    messages: DataFrame, branches: int | None = 1, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
     """The ``branches`` best paths of each tree (all, if None), each formatted as one conversation.
 
     Paths are ranked by the mean score of their messages; ties go to the longer one, then to the lower leaf id. The
@@ -47,7 +49,11 @@ def format_reply_trees(messages: DataFrame, branches: int | None = 1, template:
     turn = F.struct(F.col("message.role").alias("role"), F.col("message.text").alias("text"))
     in_order = F.sort_array(F.collect_list(F.struct("height", turn.alias("turn"))), asc=False)["turn"]
     paths = turns.groupBy("branch").agg(in_order.alias("turns"))
-    return paths.select("branch.*", template.render(F.col("turns")).alias("text"), template.loss_spans(F.col("turns")).alias("loss_spans"))
+    return paths.select(
+        "branch.*",
+        template.render(F.col("turns")).alias("text"),
+        template.loss_spans(F.col("turns")).alias("loss_spans"),
+    )
 
 
 def reply_chains(turns: DataFrame) -> DataFrame:
@@ -73,7 +79,9 @@ def _parent_links(messages: DataFrame) -> DataFrame:
     greatest = messages.groupBy("node").agg(F.max(F.struct("score", "parent_id")).alias("message"))
     parent_id = F.col("message.parent_id")
     parent = F.when(parent_id.isNotNull(), F.struct(F.col("node.tree_id").alias("tree_id"), parent_id.alias("id")))
-    links = greatest.select("node", parent.alias("up"), F.lit(1).cast("bigint").alias("turns"), F.col("message.score").alias("total"))
+    links = greatest.select(
+        "node", parent.alias("up"), F.lit(1).cast("bigint").alias("turns"), F.col("message.score").alias("total")
+    )
     return materialize(links, "replies")
 
 

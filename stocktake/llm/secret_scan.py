@@ -84,7 +84,9 @@ def secret_spans(
     ordered = F.sort_array(F.concat(*(_numbered(spans, number) for number, spans in enumerate(found))))
     return F.transform(
         ordered,
-        lambda span: F.struct(kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")),
+        lambda span: F.struct(
+            kinds[span["rule"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+        ),
     )
 
 
@@ -159,7 +161,9 @@ def _matches(text: Column, regex: str, group: int) -> Column:
         matches = F.regexp_extract_all(text, F.lit(regex), 0) if group else values
         ends = running_sum(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         spans = F.zip_with(
-            ends, values, lambda end, value: F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+            ends, values, lambda end, value: F.struct(
+                (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
+            )
         )
         return F.when(F.size(values) > 0, spans).otherwise(F.array())
 
