@@ -52,9 +52,9 @@ def load_exported_sheets(manifest: DataFrame, folder: str, synonyms: Synonyms =
     records = scan_numbered_csv(manifest.sparkSession, folder, manifest.agg(F.max("colonne")).first()[0] or 0)
     is_header = F.isnull("row_idx")
     found = records.groupBy("file").agg(
-        F.count_if(is_header).alias("headers"), F.max(
-            F.when(is_header, F.col("fields"))
-        ).alias("names"), salts_in_use(row_salt())
+        F.count_if(is_header).alias("headers"),
+        F.max(F.when(is_header, F.col("fields"))).alias("names"),
+        salts_in_use(row_salt()),
     )
     problem = F.when(F.isnull("headers"), MISSING).when(F.col("headers") != 1, "unreadable (rows are not numbered)")
     files = materialize(manifest.join(found, "file", "left").withColumn("problem", problem), "csv-headers")
@@ -67,6 +67,5 @@ def load_exported_sheets(manifest: DataFrame, folder: str, synonyms: Synonyms =
     )
     mapping = matched.select("file", "sheet_id", "mese_rif", source_columns(), USED_SALTS)
     common = (F.get("fields", F.col("sources")[index]).alias(name) for index, name in enumerate(SHEET_COLUMNS))
-    return salted_join(
-        records.where(~is_header), mapping, ["file"], row_salt()
-    ).select("sheet_id", "row_idx", *common, "mese_rif")
+    rows = salted_join(records.where(~is_header), mapping, ["file"], row_salt())
+    return rows.select("sheet_id", "row_idx", *common, "mese_rif")

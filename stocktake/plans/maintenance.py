@@ -21,6 +21,9 @@ from stocktake.sources.scratch import materialize, scratch_path
 
 def adopt_dataset(inventory: DataFrame, path: str) -> DataFrame:
     """Store a dataset from elsewhere month by month, so that the jobs below can maintain it."""
+    if dict(inventory.dtypes).get("row_id", "bigint") not in ("int", "bigint"):
+        # New rows can only be numbered on from a number, which the order of a dataset's files is not.
+        inventory = with_position(inventory, ["row_id"]).withColumn("row_id", F.col("position")).drop("position")
     return sink_dataset(tidy_dataset(inventory), path)
 
 

@@ -73,7 +73,7 @@ class Table:
 
     def current(self) -> Edition | None:
         """The newest complete edition, if there is one."""
-        for name in reversed(self._root.names(_EDITIONS)):
+        for name in reversed(self._recent_names()):
             if self._root.exists(f"{name}/{_INDEX}"):
                 return Edition(**json.loads(self._root.read_text(f"{name}/{_INDEX}")))
         return None
@@ -142,10 +142,17 @@ class Table:
         stale = set(self._root.names(_EDITIONS)) - edition.folders()
         return [f"{self._root.uri}/{name}" for name in sorted(stale) if name < edition.name]
 
+    def _recent_names(self) -> list[str]:
+        """The editions from this writer's last one on, or all before it has written. So a stream lists them once."""
+        if not self._written:
+            return self._root.names(_EDITIONS)
+        names = [self._written[-1].name]
+        while self._root.exists(_name_after(names)):
+            names.append(_name_after(names))
+        return names
+
     def _next_name(self) -> str:
-        taken = self._root.names(_EDITIONS)
-        number = int(taken[-1].removeprefix("edition-")) if taken else 0
-        return f"edition-{number + 1:08d}"
+        return _name_after(self._recent_names())
 
     def _commit(self, edition: Edition) -> Edition:
         self._root.create_text(f"{edition.name}/{_INDEX}", json.dumps(asdict(edition), indent=1))
@@ -185,3 +192,8 @@ def sink_result_tables(
 def read_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table that a job has published in its output folder."""
     return Table(spark, f"{folder}/{name}").read()
+
+
+def _name_after(names: list[str]) -> str:
+    number = int(names[-1].removeprefix("edition-")) if names else 0
+    return f"edition-{number + 1:08d}"

@@ -46,9 +46,8 @@ def _first_arrivals(lines: DataFrame) -> DataFrame:
         *LOAD_ORDER, *MEASURES, entry_day, batch_time().alias("arrival")
     )
     seen = parse_measures(dated).groupBy(*LOAD_ORDER).agg(
-        *(
-            F.max(name).alias(name) for name in ("entry_day", *MEASURES)
-        ), (F.min("arrival") == F.max("arrival")).alias("is_new")
+        *(F.max(name).alias(name) for name in ("entry_day", *MEASURES)),
+        (F.min("arrival") == F.max("arrival")).alias("is_new"),
     )
     return seen.where("is_new")
 

@@ -27,9 +27,8 @@ def watch_rows(spark: SparkSession, folder: str, schema: StructType | str, batch
         raise InputError(f"Cannot watch {folder}: Spark repeats the files of a path with brackets, braces or stars")
     pace = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     # By default, Spark ignores files that are a week older than the newest one. Sheets can be months late.
-    return spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, maxFileAge="36500d", **pace
-    ).parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **pace)
+    return reader.schema(schema).parquet(folder)
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:

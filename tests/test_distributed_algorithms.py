@@ -52,7 +52,9 @@ def test_medians_of_even_odd_and_tied_groups(spark):
     assert dict(medians.collect()) == {key: statistics.median(values) for key, values in groups.items()}
 
 
-def test_large_codes_get_the_same_outlier_scores(spark, sample_dir):
+@pytest.mark.parametrize("most_broadcast", [50_000, 0])
+def test_large_codes_get_the_same_outlier_scores(spark, sample_dir, monkeypatch, most_broadcast):
+    monkeypatch.setattr("stocktake.operators.outliers._MAX_BROADCAST_CODES", most_broadcast)
     outliers = quantity_outliers(inputs.stored_inventory(spark, sample_dir), rows_per_task=6)
     assert_matches_sql(outliers, QUANTITY_OUTLIERS, sample_dir)
 

@@ -131,10 +131,8 @@ def test_query_gives_the_worked_result(spark, data_dir, query):
 def test_the_completed_dataset_has_the_fills_and_replaces_the_last_one(spark, data_dir, tmp_path):
     sink_dataset(inputs.stored_inventory(spark, data_dir), str(tmp_path / "dataset"))
     run_gap_filling(inputs.stock_lines(spark, data_dir), str(tmp_path))
-    completed = scan_dataset(spark, str(tmp_path / "dataset"))
-    assert rows_of(
-        completed, "row_idx", "code", "real", "outgoing"
-    ) == [(1, "A", 0, 40), (2, "B", 25, 5), (4, "A", 0, 0)]
+    completed = scan_dataset(spark, str(tmp_path / "dataset")).select("row_idx", "code", "real", "outgoing")
+    assert rows_of(completed) == [(1, "A", 0, 40), (2, "B", 25, 5), (4, "A", 0, 0)]
 
 
 def test_a_published_dataset_without_codes_gets_its_dictionary(spark, tmp_path):

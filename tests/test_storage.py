@@ -135,6 +135,13 @@ def test_new_rows_are_numbered_after_the_stored_ones_in_load_order(spark, tmp_pa
     assert rows_of(changed, "row_id", "code") == [(40, "A"), (41, "C"), (42, "B")]
 
 
+def test_a_dataset_that_was_ordered_by_its_files_can_be_appended_to(spark, tmp_path):
+    spark.createDataFrame(STORED, SCHEMA).coalesce(1).write.parquet(str(tmp_path / "plain"))
+    maintenance.adopt_dataset(scan_dataset(spark, str(tmp_path / "plain")), str(tmp_path / "dataset"))
+    appended = maintenance.append_new_months(spark.createDataFrame(DELIVERED, SCHEMA), str(tmp_path / "dataset"))
+    assert rows_of(appended, "row_id", "stock") == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 6)]
+
+
 def test_a_task_lost_in_the_middle_of_a_file_leaves_only_whole_files(spark, tmp_path):
     def write_and_die_once(stream, lines):
         for line in lines:

@@ -89,9 +89,8 @@ def test_only_a_key_that_is_displaced_again_is_looked_up(spark, output, deliver,
 
 def test_a_backlog_can_be_paced_and_its_state_lies_on_disk_in_any_session(spark, tmp_path, output):
     inbox = str(tmp_path / "inbox")
-    spark.createDataFrame(
-        [line(n, "A", "1") for n in range(8)], SCHEMAS["stock_lines"]
-    ).coalesce(2).write.parquet(inbox)
+    backlog = spark.createDataFrame([line(n, "A", "1") for n in range(8)], SCHEMAS["stock_lines"])
+    backlog.coalesce(2).write.parquet(inbox)
     stream = start_daily_quality(watch_rows(spark, inbox, SCHEMAS["stock_lines"], batch_bytes=1), output)
     stream.awaitTermination()
     assert [batch.numInputRows for batch in stream.recentProgress] == [4, 4]

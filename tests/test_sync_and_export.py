@@ -89,9 +89,8 @@ def test_bad_files_stop_a_sync_before_it_writes_and_a_stopped_one_is_finished_by
 
 
 def test_reports_are_plain_files_that_replace_the_last_export(spark, tmp_path, manifest):
-    folder, results, export = put(
-        tmp_path / "clean", {"a.xlsx": sheet(0.1), "B, c.xlsx": sheet(0)}
-    ), str(tmp_path / "out"), tmp_path / "export"
+    folder = put(tmp_path / "clean", {"a.xlsx": sheet(0.1), "B, c.xlsx": sheet(0)})
+    results, export = str(tmp_path / "out"), tmp_path / "export"
     with pytest.raises(InputError, match="No table"):
         run_export(spark, results, str(export))
     run_refresh(folder, folder, manifest([(1, "B, c.xlsx", "APRILE"), (2, "a.xlsx", "GENNAIO")]), results, "first")
