@@ -1,4 +1,4 @@
-"""Carrying a caller's columns through an operator, whatever they are called."""
+"""What the operators share in handling a caller's table, whatever its columns are called."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from stocktake.operators.prefilter import fits_broadcast
 from stocktake.operators.skew import USED_SALTS, join_null_safe, salted_join
 
 ROW = "row"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def pack(df: DataFrame, **working: Column) -> DataFrame:
@@ -46,3 +47,12 @@ def join_group_facts(rows: DataFrame, facts: DataFrame, key: str, salt: Column)
     if fits_broadcast(plain):
         return join_null_safe(rows, F.broadcast(plain), [key])
     return salted_join(rows, facts, [key], salt)
+
+
+def use_small_arrow_batches(df: DataFrame) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Batches lie outside the heap, in several copies for each task. The setting stays, since ``df`` runs later.
+    """
+    if df.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        df.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")

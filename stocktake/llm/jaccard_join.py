@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions.columns import column
-from stocktake.llm.frames import ROW, has_repeated_ids, one_row_per_id, pack, unpack
+from stocktake.llm.frames import ROW, has_repeated_ids, one_row_per_id, pack, unpack, use_small_arrow_batches
 from stocktake.llm.parity_sketch import BAND_MASK, BAND_TOPS, Similarity, bit_sketches, hamming_distances
 from stocktake.operators.components import lowest_connected
 from stocktake.operators.prefilter import broadcast_if_small, probably_among
@@ -104,6 +104,7 @@ def keep_one_per_group(
 
 
 def _candidates(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> _Candidates:
+    use_small_arrow_batches(docs)
     texts = one_row_per_id(docs, id_col, content=column(text_col).cast("binary"))
     loners = materialize(_loners(texts, similarity), "loners")
     suspects = materialize(texts.select("id").join(loners, "id", "left_anti"), "suspects")

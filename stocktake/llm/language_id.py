@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.columns import column, constant
 from stocktake.llm.expressions import uniform_draw
-from stocktake.llm.frames import pack, unpack
+from stocktake.llm.frames import pack, unpack, use_small_arrow_batches
 from stocktake.llm.hashing import sorted_distinct
 from stocktake.operators.ranking import first_rows
 from stocktake.sources.scratch import materialize
@@ -93,6 +93,7 @@ def fit_languages(
     About ``sample_rows`` of them are used at most, picked by a hash of the text. They and the ``landmarks`` are
     shared equally among the languages. Without any such row, the model knows no language.
     """
+    use_small_arrow_batches(docs)
     labelled = docs.select(column(text_col).alias("text"), column(label_col).cast("string").alias("label"))
     labelled = labelled.where(F.isnotnull("label") & _has_letter(F.col("text")))
     sizes = dict(labelled.groupBy("label").agg(F.approx_count_distinct("text")).take(landmarks + 1))
@@ -124,6 +125,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     script scores near 0. A text that is null or has no letter is ``und`` with score 0, as is every text if the
     model knows no language.
     """
+    use_small_arrow_batches(docs)
     shared = docs.sparkSession.sparkContext.broadcast(model.weights and vars(model.weights))
     languages = np.array(model.languages, object)
 
