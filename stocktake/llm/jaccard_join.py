@@ -37,6 +37,8 @@ from stocktake.sources.scratch import materialize
 # Shingles on each side of a tile, on average. Short sets count for a little more than their shingles.
 TILE_SHINGLES = 1 << 16
 _SET_OVERHEAD = 64
+# Few probes are cheap to copy, so the other side is then cut finer.
+_OTHERS_PER_PROBE = 32
 _ROWS_PER_BATCH = 256
 _LINK_COLUMNS = ("id_a", "id_b", "label_a", "label_b")
 
@@ -192,14 +194,17 @@ def _verify(sides: DataFrame, sets: DataFrame, similarity: Similarity, every_lin
     """Compare the probes of each neighbourhood with its other rows, each block of the one with each of the other."""
     is_probe = F.col("is_probe")
 
-    def blocks(side: Column) -> Column:
-        weight = F.least(F.col("size") + _SET_OVERHEAD, F.lit(TILE_SHINGLES))
-        return F.ceil(F.sum(F.when(side, weight)) / TILE_SHINGLES)
+    def weight(side: Column) -> Column:
+        return F.sum(F.when(side, F.least(F.col("size") + _SET_OVERHEAD, F.lit(TILE_SHINGLES))))
 
     def by_side(for_probes: Column, for_others: Column) -> Column:
         return F.when(is_probe, for_probes).otherwise(for_others)
 
-    counts = [blocks(is_probe).alias("probe_blocks"), blocks(~is_probe).alias("other_blocks")]
+    other_block_weight = F.least(_OTHERS_PER_PROBE * weight(is_probe), F.lit(TILE_SHINGLES))
+    counts = [
+        F.ceil(weight(is_probe) / TILE_SHINGLES).alias("probe_blocks"),
+        F.ceil(weight(~is_probe) / other_block_weight).alias("other_blocks"),
+    ]
     own_block = F.pmod(F.xxhash64("id"), by_side(F.col("probe_blocks"), F.col("other_blocks")))
     facing_blocks = F.sequence(F.lit(0), by_side(F.col("other_blocks"), F.col("probe_blocks")) - 1)
     tiles = (
