@@ -5,6 +5,8 @@ works on what the one before kept, and all but the last return the columns that
 passes through all of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from stocktake.llm.language_id import fit_languages, keep_identified
 from stocktake.llm.mixing import mix_sources
 from stocktake.llm.queries import SHARDS
 from stocktake.llm.sharding import assign_shards
+from stocktake.session import get_session
 from stocktake.sources.scratch import materialize
 from stocktake.sources.tables import read_table
 
@@ -62,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and write one folder per shard."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    args = parser.parse_args()
+    shards = run(get_session(), args.data).sortWithinPartitions("shard", "slot")
+    shards.write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

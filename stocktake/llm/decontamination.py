@@ -197,9 +197,8 @@ def _windows(templates: DataFrame) -> DataFrame:
     window = _in_window("template")
     words = F.size(F.array_remove(F.array_remove(F.array_remove(window, NUMBER), UNIT), NAME))
     key = F.when(2 * words >= F.col("width"), F.xxhash64(window)).otherwise(F.xxhash64(_in_window("values")))
-    return templates.withColumn(
-        "position", F.explode(F.when(last > 0, F.sequence(F.lit(1), last)))
-    ).withColumn("key", key)
+    position = F.explode(F.when(last > 0, F.sequence(F.lit(1), last)))
+    return templates.withColumn("position", position).withColumn("key", key)
 
 
 def _in_window(tokens: str) -> Column:

@@ -99,15 +99,13 @@ def derive(data: bytes | None) -> list[dict]:
 
 def _derived(source: Message, shared: dict, warc_type: str, content_type: str, content: str) -> dict:
     block = content.encode(errors="replace")
-    record_id, digest, date = _record_id(
-        shared["refers_to"], warc_type
-    ), labelled_digest(block), source.field("WARC-Date")
+    record_id, digest = _record_id(shared["refers_to"], warc_type), labelled_digest(block)
     fields = [
         ("WARC-Type", warc_type),
         ("WARC-Record-ID", record_id),
         ("WARC-Refers-To", shared["refers_to"]),
         ("WARC-Target-URI", shared["target_uri"]),
-        ("WARC-Date", date),
+        ("WARC-Date", source.field("WARC-Date")),
         ("WARC-Truncated", source.field("WARC-Truncated")),
         ("WARC-Source-Payload-Digest", shared["source_digest"]),
         ("WARC-Block-Digest", digest),
@@ -140,10 +138,9 @@ def _entity(response: Message) -> bytes:
         return body
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown encoding {encoding}")
-    has_header = body.startswith((b"\x1f\x8b", b"\x78"))
-    unpacked = zlib.decompressobj(
-        zlib.MAX_WBITS | 32 if has_header else -zlib.MAX_WBITS
-    ).decompress(body, MAX_BODY_BYTES + 1)
+    # Servers send "deflate" both with and without its header.
+    window = zlib.MAX_WBITS | 32 if body.startswith((b"\x1f\x8b", b"\x78")) else -zlib.MAX_WBITS
+    unpacked = zlib.decompressobj(window).decompress(body, MAX_BODY_BYTES + 1)
     if len(unpacked) > MAX_BODY_BYTES:
         raise ValueError(f"more than {MAX_BODY_BYTES} bytes")
     return unpacked
@@ -172,8 +169,9 @@ def _page_metadata(page: Page) -> dict:
         "Title": page.title,
         "Metas": [values for name, values in page.tags if name == "meta"],
         "Links": [
-            {
-                "path": f"{name}@{key}", "url": values[key]
-            } for name, values in page.tags for key in ("href", "src") if key in values
+            {"path": f"{name}@{key}", "url": values[key]}
+            for name, values in page.tags
+            for key in ("href", "src")
+            if key in values
         ],
     }

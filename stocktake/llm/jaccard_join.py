@@ -65,9 +65,8 @@ def similar_groups(
     After that only pairs that are not connected yet are compared, so no link that matters is lost.
     """
     members, sets, neighbourhoods = _candidates(docs, similarity, id_col, text_col)
-    members, neighbourhoods = members.withColumn(
-        "label", F.col("set_id")
-    ), neighbourhoods.withColumn("label", F.col("id"))
+    members = members.withColumn("label", F.col("set_id"))
+    neighbourhoods = neighbourhoods.withColumn("label", F.col("id"))
     for pairing in (_leader_against_rest, _minorities_against_all):
         links = _verify(pairing(neighbourhoods), sets, similarity, every_link=False)
         merged = lowest_connected(

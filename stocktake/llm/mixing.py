@@ -12,10 +12,11 @@ content. Result columns replace input columns of the same name, and an empty tab
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.columns import ColumnLike, column, constant
+from stocktake.functions.numbers import ratio_or_zero
 from stocktake.llm.expressions import uniform_draw
 from stocktake.llm.frames import join_group_facts, pack, unpack
 from stocktake.operators.ranking import running_totals, with_position
@@ -85,9 +86,8 @@ def _planned(docs: DataFrame, size: ColumnLike, recipe: Recipe, source_col: str,
 def _with_weights(sources: DataFrame, recipe: Recipe) -> DataFrame:
     if isinstance(recipe.weights, Mapping):
         named = constant({name: w for name, w in recipe.weights.items() if name is not None}, "map<string, double>")
-        weight = F.when(
-            F.isnull("source"), recipe.weights.get(None)
-        ).otherwise(F.try_element_at(named, F.col("source")))
+        source = F.col("source")
+        weight = F.when(source.isNull(), recipe.weights.get(None)).otherwise(F.try_element_at(named, source))
         return sources.withColumn("weight", F.coalesce(weight, F.lit(0.0)))
     cycle = constant(list(recipe.weights), "array<double>")
     ranked = with_position(sources, [F.asc_nulls_last("source")])
@@ -110,8 +110,4 @@ def _with_rates(sources: DataFrame, recipe: Recipe) -> DataFrame:
     level_if_full = F.when(weight > 0, left_over / (F.col("weights_total") - F.col("weights") + weight))
     level = filling.agg(F.max(level_if_full)).first()[0] or 0.0
     target = F.least(size * float(recipe.max_rate), weight * level)
-    return sources.withColumns({"target": target, "rate": _rate(target, size)}).drop("weight")
-
-
-def _rate(target: Column, size: Column) -> Column:
-    return F.coalesce(F.try_divide(target, size), F.lit(0.0))
+    return sources.withColumns({"target": target, "rate": ratio_or_zero(target, size)}).drop("weight")

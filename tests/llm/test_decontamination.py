@@ -59,16 +59,16 @@ def items(spark):
 
 
 @pytest.fixture(scope="module")
-def verdicts(spark, items) -> dict:
+def flagged(spark, items) -> dict:
     rows = [(n, text, name, "x") for n, (name, (text, _, _)) in enumerate(CASES.items())]
     docs = spark.createDataFrame(rows, f"{DOC_SCHEMA}, id string, contaminated string")
     return {row.id: row for row in flag_contaminated(docs, items).collect()}
 
 
 @pytest.mark.parametrize("case", CASES)
-def test_verdict(verdicts, case):
+def test_items_found_in_a_text(flagged, case):
     _, item_ids, changed_slots = CASES[case]
-    row = verdicts[case]
+    row = flagged[case]
     assert (row.contaminated, row.item_ids, row.changed_slots) == (bool(item_ids), item_ids, changed_slots)
 
 

@@ -36,9 +36,8 @@ def entropy_spans(text: str) -> list[tuple]:
         marks = [" "] * len(text)
         for start in range(len(text) - width + 1):
             counts = Counter(text[start : start + width])
-            if set(counts) <= set(alphabet) and -sum(
-                n / width * math.log2(n / width) for n in counts.values()
-            ) >= min_bits:
+            entropy = -sum(n / width * math.log2(n / width) for n in counts.values())
+            if set(counts) <= set(alphabet) and entropy >= min_bits:
                 marks[start : start + width] = "x" * width
         spans += [(kind, *match.span()) for match in re.finditer("x+", "".join(marks))]
     return spans
@@ -98,9 +97,8 @@ def test_the_allow_list_silences_entropy_but_never_a_pattern(spark):
 
 def test_the_query_on_odd_and_repeated_rows_is_one_native_pass(spark, tmp_path):
     rows = [(n or None, text, "x") for n, text in enumerate(odd_texts())] * 2
-    spark.createDataFrame(
-        rows, "doc_id bigint, text string, secrets string"
-    ).write.parquet(table_path(tmp_path, "documents"))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, secrets string")
+    docs.write.parquet(table_path(tmp_path, "documents"))
     expected = Counter()
     for doc_id, text, _ in rows:
         spans = base_spans(text or "")
