@@ -12,11 +12,13 @@ ignored, and an empty table gives an empty result.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.llm.chat_template import ChatTemplate
+from stocktake.operators.prefilter import broadcast_if_small
 from stocktake.operators.ranking import first_rows, with_position
+from stocktake.operators.skew import salt_of, salted_join, salts_in_use
 from stocktake.sources.scratch import materialize
 
 # Up to so many, Spark has each task pass on only its own best leaves of a tree. More are ranked in slices.
@@ -40,15 +42,16 @@ def format_reply_trees(
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     links = _parent_links(messages)
+    if links.groupBy("node").count().where(F.col("count") > 1).count():
+        greatest = messages.groupBy("node").agg(F.max(F.struct(*messages.columns[1:])).alias("message"))
+        messages = materialize(greatest.select("node", "message.*"), "messages")
+        links = _parent_links(messages)
     jumps, rooted = _climb(links)
-    path_steps = _descend(_best_leaves(links, rooted, branches), jumps)
-
-    contents = messages.groupBy("node").agg(F.max(F.struct("score", "parent_id", "role", "text")).alias("message"))
-    # A root lies on every path of its tree. Spark splits such a key only if both sides are shuffled for the join.
-    turns = path_steps.join(contents.select(F.array("node").alias("key"), "message"), F.array("node") == F.col("key"))
-    turn = F.struct(F.col("message.role").alias("role"), F.col("message.text").alias("text"))
-    in_order = F.sort_array(F.collect_list(F.struct("height", turn.alias("turn"))), asc=False)["turn"]
-    paths = turns.groupBy("branch").agg(in_order.alias("turns"))
+    steps = materialize(_descend(_best_leaves(links, rooted, branches), jumps), "paths")
+
+    turn = F.struct("height", F.struct("role", "text").alias("turn"))
+    in_order = F.sort_array(F.collect_list(turn), asc=False)["turn"]
+    paths = _with_messages(steps, messages, branches).groupBy("branch").agg(in_order.alias("turns"))
     return paths.select(
         "branch.*",
         template.render(F.col("turns")).alias("text"),
@@ -59,28 +62,22 @@ def format_reply_trees(
 def reply_chains(turns: DataFrame) -> DataFrame:
     """Linear conversations of ``conv_id, turn, role, text`` as messages, each replying to the one before.
 
-    Every row is a message. Rows without a turn come last, and rows of the same turn go by role and text.
+    Every row is a message. Rows without a turn come last, and rows of the same turn go by role and text. One task
+    numbers a conversation, just as one will later hold it as a single string.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.struct("conv_id").alias("tree"), "turn", role, text)
-    position = F.col("position")
-    return with_position(rows, [F.asc_nulls_last("turn"), "role", "text"], ["tree"]).select(
-        F.col("tree.conv_id").alias("tree_id"),
-        position.alias("message_id"),
-        F.when(position > 1, position - 1).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(0.0).alias("score"),
+    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    position = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, text))
+    numbered = turns.select(
+        F.col("conv_id").alias("tree_id"), position.alias("message_id"), role.alias("role"), text.alias("text")
     )
+    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
 
 
 def _parent_links(messages: DataFrame) -> DataFrame:
     """``node, up, turns, total``: ``turns`` messages with that ``total`` score lie from a node to just below ``up``."""
-    greatest = messages.groupBy("node").agg(F.max(F.struct("score", "parent_id")).alias("message"))
-    parent_id = F.col("message.parent_id")
-    parent = F.when(parent_id.isNotNull(), F.struct(F.col("node.tree_id").alias("tree_id"), parent_id.alias("id")))
-    links = greatest.select(
-        "node", parent.alias("up"), F.lit(1).cast("bigint").alias("turns"), F.col("message.score").alias("total")
+    parent = F.when(F.isnotnull("parent_id"), F.col("node").withField("id", F.col("parent_id")))
+    links = messages.select(
+        "node", parent.alias("up"), F.lit(1).cast("bigint").alias("turns"), F.col("score").alias("total")
     )
     return materialize(links, "replies")
 
@@ -113,7 +110,7 @@ def _best_leaves(links: DataFrame, rooted: DataFrame, branches: int | None) -> D
         "node", "turns", F.struct("node.tree_id").alias("tree"), (F.col("total") / F.col("turns")).alias("mean")
     )
     order = [F.desc("mean"), F.desc("turns"), F.col("node.id")]
-    if branches is not None and branches <= _MOST_BRANCHES_PER_TASK:
+    if _are_few(branches):
         ranked = first_rows(leaves, order, branches, ["tree"])
     else:
         ranked = with_position(leaves, order, ["tree"]).where(F.col("position") <= (branches or float("inf")))
@@ -134,3 +131,15 @@ def _descend(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
         both = F.stack(F.lit(2), "node", "height", "up", F.col("height") + 2**level).alias("node", "height")
         steps = steps.join(ancestors, "node", "left").select("branch", both).where(F.isnotnull("node"))
     return steps
+
+
+def _with_messages(steps: DataFrame, messages: DataFrame, branches: int | None) -> DataFrame:
+    """Join the texts to the paths. A root lies on all paths of its tree, so if those can be many it is salted."""
+    if _are_few(branches):
+        return messages.join(broadcast_if_small(steps), "node")
+    salt = salt_of("branch")
+    return salted_join(steps, messages.join(steps.groupBy("node").agg(salts_in_use(salt)), "node"), ["node"], salt)
+
+
+def _are_few(branches: int | None) -> bool:
+    return branches is not None and branches <= _MOST_BRANCHES_PER_TASK
