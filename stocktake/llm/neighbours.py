@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.columns import column, constant, constant_table
+from stocktake.llm.expressions import uniform_draw
 from stocktake.llm.frames import one_row_per_id
 from stocktake.llm.partition_router import Router, fit_router
 from stocktake.operators.ranking import first_rows
@@ -28,6 +29,7 @@ from stocktake.sources.scratch import materialize
 
 # Rows and queries in one task, on average.
 BLOCK_ROWS = 2048
+_LEAST_PARTITIONS = 64
 _SAMPLE_ROWS_PER_PARTITION = 16
 _FOUND = "query_id bigint, id bigint, partition int, score double"
 
@@ -54,17 +56,17 @@ def build_index(
 ) -> VectorIndex:
     """Fit a router on at most ``sample_rows`` distinct vectors, and place every row with it.
 
-    By default there are half as many partitions as the square root of the rows. The sample limits their number.
+    By default there is a partition for each block of rows, and at least 64. The sample limits their number.
     """
     usable = _usable(vectors, id_col, vector_col)
     lengths = usable.groupBy(F.size("vector").alias("length")).count()
     dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     rows = usable.where(F.size("vector") == dimension)
 
-    drawn = rows.orderBy(F.xxhash64("id")).limit(sample_rows).select("vector").toArrow()
-    sample = _matrix(drawn["vector"]) if count else np.ones((1, dimension))
+    drawn = _sample(rows, count, sample_rows)
+    sample = _matrix(drawn["vector"]) if drawn.num_rows else np.ones((1, dimension))
     sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
-    wanted = partitions or round(math.sqrt(count) / 2)
+    wanted = partitions or max(_LEAST_PARTITIONS, count // BLOCK_ROWS)
     router = fit_router(sample, max(1, min(wanted, len(sample) // _SAMPLE_ROWS_PER_PARTITION)))
 
     @F.arrow_udf("int")
@@ -125,7 +127,7 @@ def recall_by_probes(
 
 
 def _recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, trial_queries: int = 256) -> np.ndarray:
-    trials = queries.orderBy(F.xxhash64(F.lit("trial"), "id")).limit(trial_queries).toArrow().sort_by("id")
+    trials = _sample(queries, queries.count(), trial_queries).sort_by("id")
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,6 +142,12 @@ def _recall_by_probes(index: VectorIndex, queries: DataFrame, k: int, trial_quer
     return found_at.cumsum() / truth.num_rows
 
 
+def _sample(rows: DataFrame, count: int, most: int) -> pa.Table:
+    """At most so many of ``count`` rows, shuffled. They are thinned first, so that each task sends only its share."""
+    draw = uniform_draw(F.lit(most), F.col("id"))
+    return rows.where(draw * count < 2 * most).orderBy(draw).limit(most).toArrow()
+
+
 def _nearest(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """The exact ``k`` nearest of some rows for each of some queries."""
     query_at = row_at = np.zeros(0, np.intp)

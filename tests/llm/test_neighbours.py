@@ -35,7 +35,7 @@ def clusters(count: int) -> np.ndarray:
 def test_clustered_vectors_need_few_partitions(spark):
     vectors = dict(enumerate(clusters(2000).tolist()))
     table = spark.createDataFrame(vectors.items(), SCHEMA)
-    index, queries = build_index(table, sample_rows=1000), table.where("vec_id < 400")
+    index, queries = build_index(table, partitions=22, sample_rows=1000), table.where("vec_id < 400")
     assert index.sizes.sum() == 2000 and index.router.partitions == 22
     assert dict(rows_of(recall_by_probes(index, queries, k=10)))[5] >= 0.95
     assert recall(rows_of(search(index, queries, k=10)), brute_force(vectors, list(range(400)), 10)) >= 0.93
