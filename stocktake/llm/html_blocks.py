@@ -28,13 +28,16 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 # Elements, and words in a class, id or role, by which pages commonly mark their furniture and their content.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
+    "consent contentinfo cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter "
+    "notice pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe "
+    "toolbar topbar widget".split()
 )
 _MAIN_NAME = re.compile(r"(?:article|content|entry|main|post|story)(?:[-_]*(?:body|content|text))?")
 # Class names such as "has-sidebar" or "tag-social" describe the page, not the element.
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z][a-z])")
+_NAME_WORD = re.compile(r"(?<![a-z0-9])([a-z]++)[0-9]*+(?![a-z])")
 
 
 class Block(NamedTuple):
@@ -107,9 +110,10 @@ def _zone(name: str, values: dict[str, str], outer: int) -> int:
     if values:
         if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
             return FURNITURE
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).lower().split()
+        labels = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop"))
+        names = _CAMEL_HUMP.sub("-", labels).lower().split()
         own_names = " ".join(label for label in names if not _DESCRIPTIVE_NAME.search(label))
-        signs |= _FURNITURE_WORDS.intersection(re.findall("[a-z0-9]+", own_names))
+        signs |= _FURNITURE_WORDS.intersection(_NAME_WORD.findall(own_names))
     # The header of an article holds its headline.
     if signs and not (signs == {"header"} and outer >= MAIN):
         return FURNITURE

@@ -15,7 +15,7 @@ and an empty table gives an empty result.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, compress
 from typing import NamedTuple
@@ -40,6 +40,7 @@ _LEAST_PIECE_PAGES = 100
 _PAGES_PER_BATCH = 512
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _PIECE = ("host", "piece")
+_RUNS = "host string, pieces bigint, run bigint"
 
 
 class Frequency(NamedTuple):
@@ -85,49 +86,16 @@ def extract_main_text(
     """``<id>, <url>, text, template_tokens``: the kept blocks joined by spaces, and how many tokens repeats cover."""
     by_piece = _pieces(one_row_per_id(pages, id_col, html=column(html_col), url=column(url_col))).groupBy(*_PIECE)
 
-    def nominate(piece: pa.Table) -> pa.Table:
-        host_pages = piece["host_pages"][0].as_py()
-        needed = math.ceil(repeats.fewest_pages(host_pages) * piece.num_rows / host_pages)
-        if not piece["host"][0].as_py():
-            return _about_host(piece, run=np.zeros(0, np.int64))
-        runs = repeated_runs([stream.tokens for stream in _streams(piece)], repeats.run_tokens, needed)
-        return _about_host(piece, run=runs.view(np.int64))
-
-    def count(piece: pa.Table, nominees: pa.Table) -> pa.Table:
-        runs = np.sort(nominees["run"].to_numpy())[: None if piece.num_rows else 0]
-        found_on = np.zeros(len(runs) + 1, np.int64)
-        for positions in _find(runs, _streams(piece), repeats) if len(runs) else ():
-            found_on[sorted_distinct(positions)] += 1
-        return _about_host(piece, run=runs, pages=found_on[:-1])
-
-    def strip(piece: pa.Table, counted: pa.Table) -> pa.Table:
-        counted, streams = counted.sort_by("run"), _streams(piece)
-        found_on = np.append(counted["pages"].to_numpy(), 0)
-        kept = [
-            _main_text(stream, np.array(zones, int), found_on[positions], repeats, host_pages)
-            for stream, positions, zones, host_pages in zip(
-                streams, _find(
-                    counted["run"].to_numpy(), streams, repeats
-                ), piece["zones"].to_pylist(), piece["host_pages"].to_pylist()
-            )
-        ]
-        return pa.table({
-            "id": piece["id"],
-            "url": piece["url"],
-            "text": pa.array([text for text, _ in kept], pa.string()),
-            "template_tokens": pa.array([covered for _, covered in kept], pa.int64()),
-        })
-
-    def to_every_piece(runs: DataFrame):
-        return runs.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).groupBy(*_PIECE)
-
-    runs_schema = "host string, pieces bigint, run bigint"
-    nominees = by_piece.applyInArrow(nominate, runs_schema).distinct()
-    counts = by_piece.cogroup(to_every_piece(nominees)).applyInArrow(count, f"{runs_schema}, pages bigint")
-    totals = counts.groupBy("host", "pieces", "run").agg(F.sum("pages").alias("pages"))
-    stripped = by_piece.cogroup(to_every_piece(totals)).applyInArrow(
-        strip, "id bigint, url string, text string, template_tokens bigint"
-    )
+    def each_piece(step: Callable[[pa.Table, pa.Table, Repeats], pa.Table], runs: DataFrame, schema: str) -> DataFrame:
+        copies = runs.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        return by_piece.cogroup(copies.groupBy(*_PIECE)).applyInArrow(
+            lambda piece, host_runs: step(piece, host_runs.sort_by("run"), repeats), schema
+        )
+
+    nominees = by_piece.applyInArrow(lambda piece: _nominate(piece, repeats), _RUNS).distinct()
+    counts = each_piece(_count, nominees, f"{_RUNS}, pages bigint")
+    totals = counts.groupBy(*nominees.columns).agg(F.sum("pages").alias("pages"))
+    stripped = each_piece(_strip, totals, "id bigint, url string, text string, template_tokens bigint")
     return stripped.toDF(id_col, url_col, "text", "template_tokens")
 
 
@@ -158,6 +126,40 @@ def _pieces(pages: DataFrame) -> DataFrame:
     return sized.withColumn("piece", F.pmod(F.xxhash64("id"), F.col("pieces")))
 
 
+def _nominate(piece: pa.Table, repeats: Repeats) -> pa.Table:
+    """The runs that would be frequent enough if the whole host were like this piece."""
+    host_pages, runs = piece["host_pages"][0].as_py(), np.zeros(0, np.uint64)
+    if piece["host"][0].as_py():
+        needed = math.ceil(repeats.fewest_pages(host_pages) * piece.num_rows / host_pages)
+        runs = repeated_runs([stream.tokens for stream in _streams(piece)], repeats.run_tokens, needed)
+    return _about_host(piece, run=runs.view(np.int64))
+
+
+def _count(piece: pa.Table, nominees: pa.Table, repeats: Repeats) -> pa.Table:
+    """On how many pages of the piece each nominee occurs."""
+    runs = nominees["run"].to_numpy()
+    found_on = np.zeros(len(runs) + 1, np.int64)
+    if len(runs):
+        for found in _find(runs, _streams(piece), repeats):
+            found_on[sorted_distinct(found)] += 1
+    return _about_host(nominees, run=runs, pages=found_on[:-1])
+
+
+def _strip(piece: pa.Table, totals: pa.Table, repeats: Repeats) -> pa.Table:
+    streams, found_on = _streams(piece), np.append(totals["pages"].to_numpy(), 0)
+    pages = piece.select(["zones", "host_pages"]).to_pylist()
+    kept = [
+        _main_text(stream, np.array(page["zones"], int), found_on[found], repeats, page["host_pages"])
+        for stream, page, found in zip(streams, pages, _find(totals["run"].to_numpy(), streams, repeats))
+    ]
+    return pa.table({
+        "id": piece["id"],
+        "url": piece["url"],
+        "text": pa.array([text for text, _ in kept], pa.string()),
+        "template_tokens": pa.array([covered for _, covered in kept], pa.int64()),
+    })
+
+
 def _streams(piece: pa.Table) -> list[_Stream]:
     """Each page's words, with an empty one at the start of every block."""
     streams = []

@@ -116,6 +116,10 @@ def test_odd_rows(spark):
             "<div id=comments><article>me too</article></div><div hidden>x</div>",
             [("me too", FURNITURE), ("x", FURNITURE)],
         ),
+        (
+            "<p class=cookieBar>x<p id=ad2>y<p class='c7ad shadow'>z",
+            [("x", FURNITURE), ("y", FURNITURE), ("z", UNMARKED)],
+        ),
         ("<form><main><div class='has-sidebar'>x</div></main>y</form>", [("x", MAIN), ("y", FURNITURE)]),
         ("<div>" * 50_000 + "</i>" * 50_000 + "x" + "<a b='" * 50_000, [("x", UNMARKED)]),
     ],
