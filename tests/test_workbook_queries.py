@@ -82,4 +82,4 @@ def test_workbooks_give_what_their_cells_give(spark, odd_dir, query):
 def test_a_scan_names_the_unreadable_files(spark, odd_dir, caplog):
     with caplog.at_level(logging.WARNING, "stocktake"):
         ingest.scan_workbooks(spark, odd_dir)
-    assert "inbox/cut.xlsx, inbox/nothing.xlsx" in caplog.text
+    assert "inbox/cut.xlsx: unreadable" in caplog.text and "inbox/nothing.xlsx: unreadable" in caplog.text
