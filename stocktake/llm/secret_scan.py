@@ -54,7 +54,7 @@ ALLOW_LIST = (
     r"^[0-9_-]++$",
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     # Identifiers and paths that are made of words.
-    r"^(?:[/_+-]++(?:[0-9]++|[a-z]{1,2}+(?![A-Za-z0-9]))?+|[A-Z]?+[a-z]{3,}+|[A-Z]{2,}+(?![a-z0-9]))++$",
+    r"^(?:[/_+-]++(?:[0-9]++|[a-z]{1,2}+(?![A-Za-z0-9]))?+|[A-Za-z][a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9]))++$",
     # Published checksums, placeholders and alphabets.
     r"^sha(?:1|256|384|512)-",
     r"(?i:example|placeholder|changeme|abcdefgh|01234567)",
