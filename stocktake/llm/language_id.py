@@ -29,7 +29,7 @@ UNDETERMINED = "und"
 GRAM_SLOTS = 1 << 18
 
 _TEXTS_PER_PRODUCT = 64
-_GRAMS_PER_PRODUCT = 1 << 15
+_GRAMS_PER_PRODUCT = 1 << 11
 # Each training task sends one landmarks x landmarks matrix to the application.
 _MOST_TRAINING_TASKS = 32
 
