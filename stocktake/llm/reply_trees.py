@@ -2,7 +2,8 @@
 
 The input has a row per message: ``tree_id, message_id, parent_id, role, text, score``. Paths are found by
 pointer doubling, a self-join that doubles how far each message looks up its tree. A depth of d takes log d joins on
-ids and scores; texts are joined once, to the chosen paths. No task holds a tree, only single conversations.
+ids and scores. Texts are shuffled once, to their tree's chosen paths; only those of a very large tree are spread
+over all tasks first. No task has a tree in memory, only single conversations.
 
 A message whose parent is null or missing is a root. A message without an id takes no part, and neither does one
 that lies on or below a cycle. Of rows that share tree and id the greatest counts, by score, parent, role and text.
@@ -12,17 +13,19 @@ ignored, and an empty table gives an empty result.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.llm.chat_template import ChatTemplate
-from stocktake.operators.prefilter import broadcast_if_small
 from stocktake.operators.ranking import first_rows, with_position
 from stocktake.operators.skew import salt_of, salted_join, salts_in_use
 from stocktake.sources.scratch import materialize
 
 # Up to so many, Spark has each task pass on only its own best leaves of a tree. More are ranked in slices.
 _MOST_BRANCHES_PER_TASK = 1000
+# A tree is large if it has more messages and path steps than this, and more than one part in so many of them all.
+LARGE_TREE_ROWS = 10_000
+_MOST_LARGE_TREES = 100_000
 
 
 def format_reply_trees(
@@ -34,51 +37,49 @@ def format_reply_trees(
     columns are ``tree_id, leaf_id, branch_rank, branch_score, n_turns, text`` and ``loss_spans``, the ranges of
     ``text`` to train on.
     """
-    node = F.struct("tree_id", F.col("message_id").alias("id")).alias("node")
+    node = F.struct("tree_id", F.col("message_id").alias("id"))
+    parent_id = F.col("parent_id").cast(messages.schema["message_id"].dataType)
     messages = messages.where(F.isnotnull("message_id")).select(
-        node,
+        node.alias("node"),
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
-        F.col("parent_id").cast(messages.schema["message_id"].dataType).alias("parent_id"),
-        *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
+        F.when(parent_id.isNotNull(), node.withField("id", parent_id)).alias("up"),
+        _turn(),
     )
     links = _parent_links(messages)
     if links.groupBy("node").count().where(F.col("count") > 1).count():
         greatest = messages.groupBy("node").agg(F.max(F.struct(*messages.columns[1:])).alias("message"))
         messages = materialize(greatest.select("node", "message.*"), "messages")
         links = _parent_links(messages)
+    return _format(links, messages.select("node", "turn"), branches, template)
+
+
+def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``format_reply_trees`` for rows of ``conv_id, turn, role, text``, where each turn replies to the one before.
+
+    Every row is kept, repeated ones too. Rows without a turn come last, and rows of the same turn go by role and
+    text. The ``leaf_id`` is the last turn.
+    """
+    node = F.struct(F.col("conv_id").alias("tree_id"), F.col("turn").alias("id"))
+    messages = turns.select(node.alias("node"), _turn())
+    previous = F.lag("node").over(Window.partitionBy("node.tree_id").orderBy(F.asc_nulls_last("node.id")))
+    chains = messages.select("node").distinct().withColumns({"up": previous, "score": F.lit(0.0)})
+    return _format(_parent_links(chains), messages, 1, template)
+
+
+def _format(links: DataFrame, messages: DataFrame, branches: int | None, template: ChatTemplate) -> DataFrame:
     jumps, rooted = _climb(links)
     steps = materialize(_descend(_best_leaves(links, rooted, branches), jumps), "paths")
-
-    turn = F.struct("height", F.struct("role", "text").alias("turn"))
-    in_order = F.sort_array(F.collect_list(turn), asc=False)["turn"]
-    paths = _with_messages(steps, messages, branches).groupBy("branch").agg(in_order.alias("turns"))
-    return paths.select(
+    return _turns_of_paths(steps, messages).select(
         "branch.*",
+        F.size("turns").cast("bigint").alias("n_turns"),
         template.render(F.col("turns")).alias("text"),
         template.loss_spans(F.col("turns")).alias("loss_spans"),
     )
 
 
-def reply_chains(turns: DataFrame) -> DataFrame:
-    """Linear conversations of ``conv_id, turn, role, text`` as messages, each replying to the one before.
-
-    Every row is a message. Rows without a turn come last, and rows of the same turn go by role and text. One task
-    numbers a conversation, just as one will later hold it as a single string.
-    """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    position = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), role, text))
-    numbered = turns.select(
-        F.col("conv_id").alias("tree_id"), position.alias("message_id"), role.alias("role"), text.alias("text")
-    )
-    return numbered.withColumns({"parent_id": F.nullif(F.col("message_id") - 1, F.lit(0)), "score": F.lit(0.0)})
-
-
 def _parent_links(messages: DataFrame) -> DataFrame:
     """``node, up, turns, total``: ``turns`` messages with that ``total`` score lie from a node to just below ``up``."""
-    parent = F.when(F.isnotnull("parent_id"), F.col("node").withField("id", F.col("parent_id")))
-    links = messages.select(
-        "node", parent.alias("up"), F.lit(1).cast("bigint").alias("turns"), F.col("score").alias("total")
-    )
+    links = messages.select("node", "up", F.lit(1).cast("bigint").alias("turns"), F.col("score").alias("total"))
     return materialize(links, "replies")
 
 
@@ -107,10 +108,10 @@ def _climb(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 
 def _best_leaves(links: DataFrame, rooted: DataFrame, branches: int | None) -> DataFrame:
     leaves = rooted.join(links.select(F.col("up").alias("node")).distinct(), "node", "left_anti").select(
-        "node", "turns", F.struct("node.tree_id").alias("tree"), (F.col("total") / F.col("turns")).alias("mean")
+        "node", "turns", _tree(), (F.col("total") / F.col("turns")).alias("mean")
     )
     order = [F.desc("mean"), F.desc("turns"), F.col("node.id")]
-    if _are_few(branches):
+    if branches is not None and branches <= _MOST_BRANCHES_PER_TASK:
         ranked = first_rows(leaves, order, branches, ["tree"])
     else:
         ranked = with_position(leaves, order, ["tree"]).where(F.col("position") <= (branches or float("inf")))
@@ -119,7 +120,6 @@ def _best_leaves(links: DataFrame, rooted: DataFrame, branches: int | None) -> D
         F.col("node.id").alias("leaf_id"),
         F.col("position").cast("bigint").alias("branch_rank"),
         F.col("mean").alias("branch_score"),
-        F.col("turns").alias("n_turns"),
     )
     return ranked.select("node", branch.alias("branch"))
 
@@ -133,13 +133,39 @@ def _descend(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
     return steps
 
 
-def _with_messages(steps: DataFrame, messages: DataFrame, branches: int | None) -> DataFrame:
-    """Join the texts to the paths. A root lies on all paths of its tree, so if those can be many it is salted."""
-    if _are_few(branches):
-        return messages.join(broadcast_if_small(steps), "node")
-    salt = salt_of("branch")
-    return salted_join(steps, messages.join(steps.groupBy("node").agg(salts_in_use(salt)), "node"), ["node"], salt)
+def _turns_of_paths(steps: DataFrame, messages: DataFrame) -> DataFrame:
+    """``branch, turns``: the roles and texts along each path, from the root down.
+
+    One shuffle by tree serves both to meet the steps and to gather the paths. The messages of a large tree are
+    joined by node instead, and salted, since a root lies on all its paths.
+    """
+    nodes = messages.select("node").union(steps.select("node"))
+    most_rows = max(LARGE_TREE_ROWS, nodes.count() // _MOST_LARGE_TREES)
+    large = materialize(nodes.groupBy(_tree()).count().where(F.col("count") > most_rows).select("tree"), "large-trees")
+
+    def by_size(rows: DataFrame, how: str) -> DataFrame:
+        return rows.select("*", _tree()).join(F.broadcast(large), "tree", how)
+
+    together = by_size(messages.unionByName(steps, allowMissingColumns=True), "left_anti").repartition("tree")
+    step = F.when(F.isnotnull("branch"), F.struct("branch", "height"))
+    met = together.withColumn("steps", F.collect_list(step).over(Window.partitionBy("tree", "node")))
+    paths = _gathered(met.where(F.isnotnull("turn")).select("tree", "turn", F.inline("steps")))
+    if large.isEmpty():
+        return paths
+    steps, salt = by_size(steps, "left_semi").drop("tree"), salt_of("branch")
+    wanted = by_size(messages, "left_semi").join(steps.groupBy("node").agg(salts_in_use(salt)), "node")
+    return paths.union(_gathered(salted_join(steps, wanted, ["node"], salt)))
+
+
+def _gathered(placed: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("height"), "turn")))["turn"]
+    return placed.groupBy("tree", "branch").agg(in_order.alias("turns")).drop("tree")
+
+
+def _turn() -> Column:
+    return F.struct(*(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))).alias("turn")
 
 
-def _are_few(branches: int | None) -> bool:
-    return branches is not None and branches <= _MOST_BRANCHES_PER_TASK
+def _tree() -> Column:
+    """A node's tree as a key that is never null."""
+    return F.struct("node.tree_id").alias("tree")

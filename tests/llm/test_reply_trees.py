@@ -5,11 +5,13 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from stocktake.llm import reply_trees
 from stocktake.llm.chat_template import ChatTemplate
-from stocktake.llm.reply_trees import format_reply_trees, reply_chains
+from stocktake.llm.reply_trees import format_conversations, format_reply_trees
 from tests.comparing import rows_of
 
 SCHEMA = "tree_id bigint, message_id bigint, parent_id bigint, role string, text string, score double"
+TURNS = "conv_id bigint, turn bigint, role string, text string"
 TEMPLATE = ChatTemplate()
 
 
@@ -33,8 +35,9 @@ def ranked_paths(messages: list[tuple]) -> dict[tuple, list[tuple]]:
     return paths
 
 
-@pytest.mark.parametrize("branches", [2, None])
-def test_the_best_paths_of_random_trees(spark, branches):
+@pytest.mark.parametrize("branches, large_tree_rows", [(2, 10_000), (None, 10_000), (None, 40)])
+def test_the_best_paths_of_random_trees(spark, monkeypatch, branches, large_tree_rows):
+    monkeypatch.setattr(reply_trees, "LARGE_TREE_ROWS", large_tree_rows)
     random = Random(11)
     messages = [
         (
@@ -66,7 +69,9 @@ def test_orphans_cycles_nulls_repeats_and_clashing_columns(spark):
     assert read_back(format_reply_trees(table.limit(0))) == {}
 
 
-def test_linear_conversations_keep_every_row_in_turn_order(spark):
+@pytest.mark.parametrize("large_tree_rows", [10_000, 2])
+def test_linear_conversations_keep_every_row_in_turn_order(spark, monkeypatch, large_tree_rows):
+    monkeypatch.setattr(reply_trees, "LARGE_TREE_ROWS", large_tree_rows)
     turns = [
         (7, None, "user", "last"),
         (7, 5, "user", "b"),
@@ -75,12 +80,22 @@ def test_linear_conversations_keep_every_row_in_turn_order(spark):
         (7, -1, "system", None),
         (None, 0, "user", "x"),
     ]
-    chains = reply_chains(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"))
-    assert read_back(format_reply_trees(chains)) == {
+    table = spark.createDataFrame(turns, TURNS).selectExpr("*", "1 AS node", "1 AS tree")
+    assert read_back(format_conversations(table)) == {
         (7, 1): [("system", ""), ("", "a"), ("user", "b"), ("user", "b"), ("user", "last")], (None, 1): [("user", "x")]
     }
 
 
+def test_no_turns_give_no_conversations(spark):
+    assert read_back(format_conversations(spark.createDataFrame([], TURNS))) == {}
+
+
+def test_texts_are_shuffled_once_without_broadcasting_the_paths(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    formatted = format_conversations(spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "assistant", "b")], TURNS))
+    assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_no_text_can_forge_a_turn_and_the_mask_covers_exactly_the_replies(spark):
     random = Random(12)
     parts = [*TEMPLATE.controls, "\\", "<", "[", "/s>", "INST]", "<\\/s>", "$1", "\n", " ", "🧪", "ok"]
