@@ -2,7 +2,8 @@
 
 Each source gets a target number of tokens, and with it a rate: target / size. A document is emitted floor(rate)
 times, and once more with the probability of the rate's fraction. That draw is a hash of seed and id, so reruns and
-recomputed tasks agree, and raising a rate only adds copies.
+recomputed tasks agree. Chance can leave a source of few documents far from its target; such a source is drawn again
+with the next seed (rejective sampling, Hájek, 1964). Under one seed, raising a rate only adds copies.
 
 Null is a source like any other, and a null or negative size counts as 0. A source without weight or without tokens
 is left out of the mix. Rows that share an id all count, and share their draw; a row without an id draws by its
@@ -12,7 +13,7 @@ content. Result columns replace input columns of the same name, and an empty tab
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.columns import ColumnLike, column, constant
@@ -32,11 +33,15 @@ class Recipe:
     """The size of the mix, as a multiple of the corpus."""
     max_rate: float = 2.0
     """No source is repeated more often. What it cannot take is shared among the others by weight."""
+    tolerance: float = 0.01
+    """A source's draw stands if it misses the target by no more than this share."""
+    attempts: int = 32
+    """If none of so many draws does, the closest counts. With 1, the first always stands."""
 
     def __post_init__(self):
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(*weights, self.budget, self.max_rate) < 0:
-            raise ValueError("A recipe needs weights, and none of its figures may be negative")
+        if not weights or self.attempts < 1 or min(*weights, self.budget, self.max_rate, self.tolerance) < 0:
+            raise ValueError("A recipe needs weights and an attempt, and none of its figures may be negative")
 
 
 def plan_mix(
@@ -73,14 +78,34 @@ def _planned(docs: DataFrame, size: ColumnLike, recipe: Recipe, source_col: str,
         docs,
         source=column(source_col).cast("string"),
         size=F.greatest(column(size).cast("bigint"), F.lit(0)),
-        draw=uniform_draw(F.lit(seed), identity),
+        key=F.xxhash64(F.lit(seed), identity),
     )
-    salt = salt_of("draw")
-    sources = materialize(rows.groupBy("source").agg(F.sum("size").alias("source_size"), salts_in_use(salt)), "sources")
-    rates = materialize(_with_rates(_with_weights(sources, recipe), recipe), "rates")
+    sizes, salt = materialize(rows.select("source", "size", "key"), "sizes"), salt_of("key")
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), salts_in_use(salt))
+    rates = materialize(_with_rates(_with_weights(materialize(sources, "sources"), recipe), recipe), "rates")
+    draws = (
+        join_group_facts(sizes, rates, "source", salt)
+        .groupBy("source", "source_size", "target", "rate")
+        .agg(_standing_attempt(recipe).alias("attempt"), salts_in_use(salt))
+    )
+    planned = join_group_facts(rows, materialize(draws, "draws"), "source", salt)
+    return planned.withColumn("copies", _copies(F.col("attempt")))
+
+
+def _copies(attempt: Column) -> Column:
     whole = F.floor("rate")
-    copies = whole + (F.col("draw") < F.col("rate") - whole).cast("bigint")
-    return join_group_facts(rows, rates, "source", salt).withColumn("copies", copies)
+    return whole + (uniform_draw(F.col("key"), attempt.cast("int")) < F.col("rate") - whole).cast("bigint")
+
+
+def _standing_attempt(recipe: Recipe) -> Column:
+    """Aggregate: a source's first draw within the tolerance, or else its closest. One pass sums them all."""
+    target = F.col("target")
+    taken = F.array(*(F.sum(F.col("size") * _copies(F.lit(attempt))) for attempt in range(recipe.attempts)))
+
+    def miss(tokens: Column, attempt: Column) -> Column:
+        return F.struct(F.greatest(F.abs(tokens - target), recipe.tolerance * target), attempt.alias("attempt"))
+
+    return F.array_min(F.transform(taken, miss))["attempt"]
 
 
 def _with_weights(sources: DataFrame, recipe: Recipe) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from stocktake.llm.mixing import Recipe, mix_sources, plan_mix
 from stocktake.llm.queries import source_mix
@@ -48,6 +49,22 @@ def test_copies_follow_the_rate_and_survive_another_plan(spark, monkeypatch):
     assert rows_of(mix_sources(docs.repartition(5), "size", recipe), "source", "copy", "doc_id") == mixed
 
 
+def test_only_a_source_that_misses_its_target_is_drawn_again(spark):
+    docs = spark.range(60_400).selectExpr(
+        "id AS doc_id", "if(id < 400, string(id % 10), 'web') AS source", "1 + id * 7 % 90 AS size"
+    )
+    weights = dict(docs.groupBy("source").sum("size").collect())
+
+    def misses(attempts: int) -> dict[str, float]:
+        planned = plan_mix(docs, "size", Recipe(weights, attempts=attempts))
+        taken = F.sum(F.col("copies") * F.col("size"))
+        return dict(planned.groupBy("source").agg(F.abs(taken / F.first("target") - 1)).collect())
+
+    first, standing = misses(1), misses(32)
+    assert max(standing.values()) <= 0.02 < max(first.values())
+    assert first["web"] <= 0.01 and all(standing[source] == miss for source, miss in first.items() if miss <= 0.01)
+
+
 def test_null_and_repeated_rows_and_clashing_columns(spark):
     rows = [(1, "a", 4), (1, "a", 4), (None, "a", 2), (2, "a", None), (3, "empty", 0)]
     docs = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "'x' AS rate", "'y' AS weight", "'z' AS _salt")
@@ -75,3 +92,8 @@ def test_the_query_takes_whole_documents_up_to_the_cap(spark, sample_dir):
         assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))
         assert row.taken == row.copies * row.size and abs(row.copies - row.target / row.source_size) < 1
     assert sum(row.taken for row in rows) == pytest.approx(1.5 * sizes.total(), rel=0.1)
+
+
+def test_every_source_of_the_query_comes_near_its_target(spark, larger_sample_dir):
+    sources = source_mix(spark, larger_sample_dir).groupBy("source_size", "target").sum("taken").collect()
+    assert [taken for _, _, taken in sources] == pytest.approx([target for _, target, _ in sources], rel=0.05)
