@@ -31,7 +31,10 @@ def understock_risk(rows: DataFrame, thresholds: Thresholds = Thresholds()) -> E
         scored = test.withColumn("risk", F.col("mean_under"))
     else:
         model = LogisticRegression(family="binomial", regParam=1e-3, maxIter=20, tol=1e-4).fit(training)
-        scored = model.transform(test).withColumn("risk", vector_to_array(F.col("probability"))[1])
+        # The model refers to its session, which cannot be sent to a task once it has served an ``Observation``.
+        features = vector_to_array(F.col("features"))
+        terms = (features[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
+        scored = test.withColumn("risk", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
     predictions = scored.select("code", understocked.alias("understocked"), "risk")
     return Evaluation(predictions, area_under_roc(predictions, "risk", "understocked"))
 
