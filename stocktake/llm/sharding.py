@@ -19,10 +19,15 @@ from pyspark.sql.types import AtomicType
 from stocktake.functions.columns import ColumnLike, column
 from stocktake.llm.expressions import uniform_draw
 from stocktake.llm.frames import pack, unpack
+from stocktake.operators.ranking import with_position
 from stocktake.session import shuffle_partitions
+from stocktake.sources.scratch import materialize
 
 MAX_SHARDS = 1 << 20
+# A slice is crowded if it has more rows than this, and more than one task's even share of them all.
+CROWDED_ROWS = 10_000
 _SLICES_PER_TASK = 8
+_SLICE = ["shard", "slice"]
 # The multiplier of the published generator, so that other implementations arrive at the same shards.
 _MULTIPLIER = np.uint64(2862933555777941757)
 
@@ -56,10 +61,11 @@ def assign_shards(df: DataFrame, shards: int, key: ColumnLike = "doc_id", seed:
     """Add ``shard``, and ``slot``: the row's place in a seeded shuffle of its shard, from 0 without gaps.
 
     No task numbers a whole shard. Each numbers a slice of the shuffled order and adds the rows of the slices before
-    it. The order comes from all columns, so the rows of a frequent key are spread as well; only rows that are
-    equal throughout take adjacent slots. The input is read twice and must give the same rows both times.
+    it. The order comes from all columns, so rows that are equal throughout take adjacent slots. A slice that such
+    copies or a frequent key crowd is cut again. The input is read more than once and must give the same rows each time.
     """
-    slices = math.ceil(_SLICES_PER_TASK * shuffle_partitions(df.sparkSession) / shards)
+    tasks = shuffle_partitions(df.sparkSession)
+    slices = math.ceil(_SLICES_PER_TASK * tasks / shards)
     content = (
         column(field.name) if isinstance(field.dataType, AtomicType) else column(field.name).cast("string")
         for field in df.schema
@@ -67,17 +73,33 @@ def assign_shards(df: DataFrame, shards: int, key: ColumnLike = "doc_id", seed:
     placed = pack(df, shard=shard_of(key, shards), draw=uniform_draw(F.lit(seed), *content))
     placed = placed.withColumn("slice", F.floor(F.col("draw") * slices))
 
+    sizes = materialize(placed.groupBy(*_SLICE).count(), "slice-sizes")
     earlier_slices = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = placed.groupBy("shard", "slice").count().select(
-        "shard", "slice", F.coalesce(F.sum("count").over(earlier_slices), F.lit(0)).alias("offset")
-    )
-    within_slice = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("draw")) - 1
+    offsets = sizes.withColumn("offset", F.zeroifnull(F.sum("count").over(earlier_slices)))
     # The offsets have at most shards x slices rows, whatever the data.
-    numbered = placed.join(F.broadcast(offsets), ["shard", "slice"], "left")
-    return unpack(numbered, shard=F.col("shard"), slot=F.col("offset") + within_slice)
+    placed = placed.join(F.broadcast(offsets), _SLICE, "left")
+
+    rows, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    most_rows = max(CROWDED_ROWS, rows // tasks)
+    if largest > most_rows:
+        crowded = F.col("count") > most_rows
+        numbered = _number_slices(placed.where(~crowded)).unionByName(_number_crowded_slices(placed.where(crowded)))
+    else:
+        numbered = _number_slices(placed)
+    return unpack(numbered, shard=F.col("shard"), slot=F.col("offset") + F.col("position") - 1)
 
 
 def rows_to_move(df: DataFrame, shards: int, grown_shards: int, key: ColumnLike = "doc_id") -> DataFrame:
     """The rows that appending shards moves, with their ``shard`` and their ``grown_shard``."""
     both = df.withColumns({"shard": shard_of(key, shards), "grown_shard": shard_of(key, grown_shards)})
     return both.where(F.col("shard") != F.col("grown_shard"))
+
+
+def _number_slices(placed: DataFrame) -> DataFrame:
+    return placed.withColumn("position", F.row_number().over(Window.partitionBy(*_SLICE).orderBy("draw")))
+
+
+def _number_crowded_slices(placed: DataFrame) -> DataFrame:
+    """The same positions, from many tasks. Equal rows are interchangeable, so any stored mark can tell them apart."""
+    marked = materialize(placed.withColumn("mark", F.monotonically_increasing_id()), "crowded-slices")
+    return with_position(marked, ["draw", "mark"], _SLICE).drop("mark")

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stocktake.llm import sharding
 from stocktake.llm.queries import document_shards
 from stocktake.llm.sharding import assign_shards, jump_hash, rows_to_move, shard_of
 from stocktake.sources.tables import read_table
@@ -46,6 +47,18 @@ def test_slots_are_gapless_and_do_not_depend_on_the_layout(spark, configure):
     assert rows_of(assign_shards(rows.repartition(7), 5), "shard", "slot", "doc_id", "draw") == placed
 
 
+@pytest.mark.parametrize(("text", "shards"), [("'same'", 5), ("string(id)", 500)], ids=["exact copies", "frequent key"])
+def test_a_third_of_all_rows_in_one_slice_is_numbered_by_many_tasks(spark, configure, monkeypatch, text, shards):
+    configure({"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(6000).selectExpr("if(id % 3 = 0, 0, id) AS doc_id", f"{text} AS `a.text`", "map(1, 2) AS mark")
+    columns = ("shard", "slot", "doc_id", "`a.text`")
+    in_one_task = rows_of(assign_shards(rows, shards), *columns)
+    monkeypatch.setattr(sharding, "CROWDED_ROWS", 100)
+    placed = rows_of(assign_shards(rows, shards).withColumn("task", F.spark_partition_id()), *columns, "task")
+    assert [row[:-1] for row in placed] == in_one_task
+    assert max(Counter(row[-1] for row in placed).values()) < 800
+
+
 def test_rows_to_move_and_empty_tables(spark):
     rows = spark.range(2000).select(F.col("id").alias("doc_id"))
     moved = rows_of(rows_to_move(rows, 3, 4), "grown_shard")
