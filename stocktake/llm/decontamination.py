@@ -6,7 +6,9 @@ the same place in a document form an alignment. An alignment contaminates the do
 is either verbatim or *consistent*: a value that recurs in the item was replaced the same way each time, and
 different names stayed different.
 
-Documents are read whole and are not shuffled; only the windows that pass a Bloom filter of bounded size are.
+Documents are read whole and are not shuffled. A benchmark that is measured to be small is broadcast. For a larger
+one, the windows that pass a Bloom filter of bounded size are shuffled, salted so that a much quoted item spreads.
+
 Null and empty texts match nothing, on either side. Rows are told apart by id and text together, so null or
 repeated ids are judged by their own text, and repeated rows alike. Result columns replace input columns of the
 same name. An empty benchmark contaminates nothing, and no documents give an empty result.
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 
 from stocktake.functions.columns import column
 from stocktake.llm.frames import pack, unpack
-from stocktake.operators.prefilter import broadcast_if_small, probably_among
-from stocktake.operators.skew import join_null_safe
+from stocktake.operators.prefilter import broadcast_if_small, fits_broadcast, probably_among
+from stocktake.operators.skew import join_null_safe, salt_of, salted_join, salts_in_use
 from stocktake.sources.scratch import materialize
 
 # In a template, these stand for the slots, and a word stands as its 64-bit hash.
@@ -80,9 +82,9 @@ def find_contamination(
     texts = docs.select(
         *(value.alias(name) for name, value in _identity(id_col, text_col).items()), column(text_col).alias("text")
     )
-    templates = _templates(texts, with_names=F.lit(True)).withColumn("width", F.explode(F.lit(widths)))
+    templates = _templates(texts, are_names=F.lit(None)).withColumn("width", F.explode(F.lit(widths)))
     windows = _windows(templates).select("id", "text_hash", "position", "key", _in_window("values").alias("found"))
-    matches = probably_among(windows, items, "key").join(items, "key")
+    matches = _join_windows(windows, items)
 
     aligned = F.transform(
         "found",
@@ -145,14 +147,25 @@ def _identity(id_col: str, text_col: str) -> dict[str, Column]:
     return {"id": column(id_col), "text_hash": F.xxhash64(column(text_col))}
 
 
+def _join_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
+    if fits_broadcast(items):
+        return windows.join(F.broadcast(items), "key")
+    likely = materialize(probably_among(windows, items, "key"), "likely-windows")
+    salt = salt_of("id", "text_hash", "position")
+    return salted_join(likely, items.join(likely.groupBy("key").agg(salts_in_use(salt)), "key"), ["key"], salt)
+
+
 def _item_windows(benchmark: DataFrame, overlap: Overlap, item_col: str, text_col: str) -> DataFrame:
-    """The windows of two views of each item. The second has no names, like a copy in upper or lower case."""
+    """The windows of three views of each item: as it is written, without names, and with every word a name.
+
+    The second is how a copy in upper or lower case looks, and the third how one in title case does.
+    """
     views = benchmark.select(
         column(item_col).alias("item_id"),
         column(text_col).alias("text"),
-        F.explode(F.lit([True, False])).alias("named"),
+        F.explode(F.lit([None, False, True])).alias("are_names"),
     )
-    templates = _templates(views.withColumn("view", F.xxhash64("text", "named")), with_names=F.col("named"))
+    templates = _templates(views.withColumn("view", F.xxhash64("text", "are_names")), F.col("are_names"))
     width = F.greatest(F.least(F.size("template"), F.lit(overlap.window)), F.lit(overlap.shortest_item))
     return _windows(templates.withColumn("width", width)).select(
         *("key", "item_id", "view", "width"),
@@ -163,8 +176,11 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap, item_col: str, text_co
     )
 
 
-def _templates(texts: DataFrame, with_names: Column) -> DataFrame:
-    """Replace ``text`` by its tokens' ``values``, without case, and by its ``template``."""
+def _templates(texts: DataFrame, are_names: Column) -> DataFrame:
+    """Replace ``text`` by its tokens' ``values``, without case, and by its ``template``.
+
+    ``are_names`` makes all words names or none of them. Where it is null, the capitalised ones are.
+    """
     # Upper-casing turns ß into SS for good, so it is spelled out on both sides.
     text = F.replace(F.coalesce("text", F.lit("")), F.lit("ß"), F.lit("ss"))
 
@@ -176,7 +192,7 @@ def _templates(texts: DataFrame, with_names: Column) -> DataFrame:
         return (
             F.when(is_number(value), NUMBER)
             .when(value.isin(UNIT_SIGNS + UNIT_WORDS) & (value.isin(UNIT_SIGNS) | is_number(previous)), UNIT)
-            .when(with_names & (token != value) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), NAME)
+            .when(F.coalesce(are_names, (token != value) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}")), NAME)
             .otherwise(F.xxhash64(value))
         )
 

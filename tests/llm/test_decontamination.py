@@ -7,6 +7,7 @@ import pytest
 
 from stocktake.llm.decontamination import drop_contaminated, find_contamination, flag_contaminated
 from stocktake.llm.queries import benchmark_contamination
+from stocktake.operators import prefilter
 from stocktake.sources.tables import read_table
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import prose
@@ -36,6 +37,9 @@ CASES = {
     "verbatim": (f"so {ORIGINAL} said he", [1], 0),
     "twice": (f"{ORIGINAL}\n{ORIGINAL}", [1], 0),
     "upper case": (ORIGINAL.upper(), [1], 0),
+    "title case": (ORIGINAL.title(), [1], 0),
+    "a short item as a heading": (SHORT.title(), [3], 0),
+    "another heading": ("Name The Highest Mountain Of All", [], 0),
     "lower case without punctuation": (re.sub(r"[,.?]", "", ORIGINAL.lower()).replace(" ", "\n "), [1], 0),
     "other parameters": (QUESTION.format("Zoë", "Kim", "1,200.5", "five", "miles"), [1], 10),
     "at the end of a long text": (f"{FILLER} {ORIGINAL}", [1], 0),
@@ -79,6 +83,17 @@ def test_rows_with_null_or_shared_ids_are_judged_by_their_own_text(spark, items)
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(find_contamination(docs, items)))
 
 
+def test_a_benchmark_too_large_to_broadcast_is_joined_with_salts(spark, items, configure, monkeypatch):
+    texts = [text for text, _, _ in CASES.values()] + [ORIGINAL] * 50
+    docs = spark.createDataFrame(enumerate(texts), DOC_SCHEMA)
+    expected = rows_of(find_contamination(docs, items))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(prefilter, "BROADCAST_BYTES", 0)
+    found = find_contamination(docs, items)
+    assert re.search(r"Exchange hashpartitioning\(.*_salt", plan_of(found)) and "Broadcast" not in plan_of(found)
+    assert rows_of(found) == expected
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark, items):
     docs = spark.createDataFrame([(1, ORIGINAL)], DOC_SCHEMA)
     assert rows_of(drop_contaminated(docs, items.limit(0))) == [(1, ORIGINAL)]
