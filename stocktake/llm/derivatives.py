@@ -6,9 +6,10 @@ Both point to the response in ``WARC-Refers-To`` and repeat its target and date.
 response's, so a rerun or a recomputed task makes the same bytes. Nothing is shuffled.
 
 Rows are converted one by one and whole, so repeated rows give repeated records. Records of other types yield
-nothing. A null or damaged record yields one row that names the ``problem``; a response whose digest is wrong or
-whose body cannot be unpacked still yields what can be derived, with the problem beside it. An empty page has an empty
-conversion. Result columns replace input columns of the same name, and an empty table gives an empty one.
+nothing. A null or damaged record yields one row that names the ``problem``. A response whose digest is wrong, or whose
+encoded body is cut short or cannot be unpacked, still yields what can be derived, with the problem beside it. An empty
+page has an empty conversion. Result columns replace input columns of the same name, and an empty table gives an empty
+one.
 """
 
 import json
@@ -72,7 +73,10 @@ def derive(data: bytes | None) -> list[dict]:
     stated = {"WARC-Block-Digest": source.body, "WARC-Payload-Digest": response.body}
     problems = [f"wrong {name}" for name, part in stated.items() if digest_matches(source.field(name), part) is False]
     try:
-        text, page = _plain_text(_entity(response), content_type)
+        entity, is_whole = _entity(response)
+        text, page = _plain_text(entity, content_type)
+        if not is_whole:
+            problems.append("the body ends early")
     except (ValueError, zlib.error) as error:
         text, page = None, None
         problems.append(f"unreadable body: {error}")
@@ -124,26 +128,31 @@ def _record_id(origin: str, warc_type: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{origin}#{warc_type}')}>"
 
 
-def _entity(response: Message) -> bytes:
-    """The body without its transfer and content encodings."""
-    body = response.body
+def _entity(response: Message) -> tuple[bytes, bool]:
+    """The body without its transfer and content encodings, and whether both came to their proper end."""
+    body, is_whole = response.body, True
     if "chunked" in response.field("Transfer-Encoding", "").lower() and _CHUNK_SIZE.match(body):
-        chunks, position = [], 0
-        while (line := _CHUNK_SIZE.match(body, position)) and (size := int(line[1], 16)):
-            position = min(line.end() + size, len(body))
-            chunks.append(body[line.end() : position])
-        body = b"".join(chunks)
+        body, is_whole = _joined_chunks(body)
     encoding = response.field("Content-Encoding", "").lower()
-    if encoding in ("", "identity", "none"):
-        return body
+    if encoding in ("", "identity", "none") or not body:
+        return body, is_whole
     if encoding not in ("gzip", "x-gzip", "deflate"):
         raise ValueError(f"unknown encoding {encoding}")
     # Servers send "deflate" both with and without its header.
-    window = zlib.MAX_WBITS | 32 if body.startswith((b"\x1f\x8b", b"\x78")) else -zlib.MAX_WBITS
-    unpacked = zlib.decompressobj(window).decompress(body, MAX_BODY_BYTES + 1)
+    unpacker = zlib.decompressobj(zlib.MAX_WBITS | 32 if body.startswith((b"\x1f\x8b", b"\x78")) else -zlib.MAX_WBITS)
+    unpacked = unpacker.decompress(body, MAX_BODY_BYTES + 1)
     if len(unpacked) > MAX_BODY_BYTES:
         raise ValueError(f"more than {MAX_BODY_BYTES} bytes")
-    return unpacked
+    return unpacked, is_whole and unpacker.eof
+
+
+def _joined_chunks(body: bytes) -> tuple[bytes, bool]:
+    """The content of a chunked body, and whether the empty chunk that ends it is there."""
+    chunks, position = [], 0
+    while (line := _CHUNK_SIZE.match(body, position)) and (size := int(line[1], 16)):
+        position = min(line.end() + size, len(body))
+        chunks.append(body[line.end() : position])
+    return b"".join(chunks), line is not None
 
 
 def _plain_text(entity: bytes, content_type: str) -> tuple[str | None, Page | None]:

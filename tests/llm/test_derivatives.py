@@ -89,6 +89,18 @@ def test_bodies(record, text, problem):
     assert [split(row["record"])[1] for row in conversions] == ([] if text is None else [text])
 
 
+@pytest.mark.parametrize(
+    ("header", "body"),
+    [(b"Transfer-Encoding: chunked", chunked(TEXT * 9)), (b"Content-Encoding: gzip", gzip.compress(TEXT * 9, 0))],
+    ids=["chunked", "gzip"],
+)
+def test_a_body_that_is_cut_short_is_converted_as_far_as_it_goes_and_reported(header, body):
+    metadata, conversion = derive(response(body[:-40], b"Content-Type: text/plain; charset=latin-1\r\n%s\r\n" % header))
+    assert metadata["problem"] == conversion["problem"] == "the body ends early"
+    text = split(conversion["record"])[1].decode().encode("latin-1")
+    assert len(text) > 100 and (TEXT * 9).startswith(text)
+
+
 def test_null_damaged_and_repeated_rows_and_clashing_columns(spark):
     good = response(PAGE.encode())
     records = [good, good, None, b"", good[:-30], response(b"", warc_type="request")]
