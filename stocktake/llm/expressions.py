@@ -35,14 +35,11 @@ def running_sum(numbers: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(_SUM_BLOCK))
         return F.transform(starts, lambda start: F.slice(values, start, _SUM_BLOCK))
 
+    def block_sums(block: Column, base: Column) -> Column:
+        return F.slice(sums_from(base, block), 2, _SUM_BLOCK)
+
     def join(blocks: Column) -> Column:
         bases = sums_from(zero, F.transform(blocks, lambda block: F.aggregate(block, zero, lambda a, b: a + b)))
-        return F.flatten(
-            F.zip_with(
-                blocks, F.slice(bases, 1, F.size(blocks)), lambda block, base: F.slice(
-                    sums_from(base, block), 2, _SUM_BLOCK
-                )
-            )
-        )
+        return F.flatten(F.zip_with(blocks, F.slice(bases, 1, F.size(blocks)), block_sums))
 
     return let(let(numbers, cut), join)

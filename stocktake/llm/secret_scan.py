@@ -156,16 +156,14 @@ def _random_stretches(run: Column, character_class: CharacterClass) -> Column:
 def _matches(text: Column, regex: str, group: int) -> Column:
     """``start, end, value`` of a group in the leftmost matches. Spark gives no offsets, so lengths are added up."""
 
+    def ending_at(end: Column, value: Column) -> Column:
+        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, regex), 1, F.size(values))
         matches = F.regexp_extract_all(text, F.lit(regex), 0) if group else values
         ends = running_sum(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        spans = F.zip_with(
-            ends, values, lambda end, value: F.struct(
-                (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")
-            )
-        )
-        return F.when(F.size(values) > 0, spans).otherwise(F.array())
+        return F.when(F.size(values) > 0, F.zip_with(ends, values, ending_at)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(regex), group), located)
 
