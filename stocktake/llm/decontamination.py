@@ -4,7 +4,8 @@ Both sides become *templates*: tokens without case and punctuation, in which num
 and units are typed slots. Windows of the templates are joined by their hash, and the matches that put an item at
 the same place in a document form an alignment. An alignment contaminates the document if it is long enough, and
 is either verbatim or *consistent*: a value that recurs in the item was replaced the same way each time, and
-different names stayed different.
+different names stayed different. Unless it is verbatim, it also needs half a window of plain words, since slots
+alone would match any table of figures.
 
 Documents are read whole and are not shuffled. A benchmark that is measured to be small is broadcast. For a larger
 one, the windows that pass a Bloom filter of bounded size are shuffled, salted so that a much quoted item spreads.
@@ -104,7 +105,9 @@ def find_contamination(
 
     slots = F.filter("pairs", lambda pair: _is_slot(pair["kind"]))
     needed = F.least("item_tokens", F.lit(overlap.min_tokens))
-    found = alignments.where((F.size("verbatim") >= needed) | ((F.size("pairs") >= needed) & _is_consistent(slots)))
+    has_words = 2 * (F.size("pairs") - F.size(slots)) >= F.least("item_tokens", F.lit(overlap.window))
+    is_variant = (F.size("pairs") >= needed) & has_words & _is_consistent(slots)
+    found = alignments.where((F.size("verbatim") >= needed) | is_variant)
     changed = F.size(F.filter(slots, lambda slot: slot["original"] != slot["found"]))
     best = F.min(F.struct((-F.size("pairs")).alias("shortness"), changed.alias("changed_slots"), "item_tokens"))
     return found.groupBy("id", "text_hash", "item_id").agg(
@@ -158,7 +161,8 @@ def _join_windows(windows: DataFrame, items: DataFrame) -> DataFrame:
 def _item_windows(benchmark: DataFrame, overlap: Overlap, item_col: str, text_col: str) -> DataFrame:
     """The windows of three views of each item: as it is written, without names, and with every word a name.
 
-    The second is how a copy in upper or lower case looks, and the third how one in title case does.
+    The second is how a copy in upper or lower case looks, and the third how one in title case does. Where slots
+    fill a whole window, windows as wide as a sufficient alignment tie them to the words beside them.
     """
     views = benchmark.select(
         column(item_col).alias("item_id"),
@@ -166,8 +170,19 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap, item_col: str, text_co
         F.explode(F.lit([None, False, True])).alias("are_names"),
     )
     templates = _templates(views.withColumn("view", F.xxhash64("text", "are_names")), F.col("are_names"))
-    width = F.greatest(F.least(F.size("template"), F.lit(overlap.window)), F.lit(overlap.shortest_item))
-    return _windows(templates.withColumn("width", width)).select(
+
+    def width(most: int) -> Column:
+        return F.greatest(F.least(F.size("template"), F.lit(most)), F.lit(overlap.shortest_item))
+
+    def only_slots(offset: Column) -> Column:
+        return _plain_words(F.slice("template", F.col("position") + offset, overlap.window)) == 0
+
+    widths = F.array_distinct(F.array(width(overlap.window), width(overlap.min_tokens)))
+    windows = _windows(templates.withColumn("width", F.explode(widths)))
+    extra = F.col("width") - overlap.window
+    by_template = F.col("key") == F.xxhash64(_in_window("template"))
+    ties_slots = by_template & F.exists(F.sequence(F.lit(0), extra), only_slots)
+    return windows.where(F.when(extra > 0, ties_slots).otherwise(True)).select(
         *("key", "item_id", "view", "width"),
         F.size("template").alias("item_tokens"),
         F.col("position").alias("item_position"),
@@ -205,16 +220,27 @@ def _templates(texts: DataFrame, are_names: Column) -> DataFrame:
 
 
 def _windows(templates: DataFrame) -> DataFrame:
-    """A row for each window of ``width`` tokens, with its ``position`` from 1 and its join ``key``.
+    """A row for each window of ``width`` tokens and each join ``key`` of it, with its ``position`` from 1.
 
-    A window that is mostly slots would match any table of figures, so it is keyed by its values.
+    A window with a plain word is keyed by its template. One that is mostly slots is keyed by its values as well,
+    which finds quoted figures and headings whichever of their words are capitalised.
     """
     last = F.size("template") - F.col("width") + 1
     window = _in_window("template")
-    words = F.size(F.array_remove(F.array_remove(F.array_remove(window, NUMBER), UNIT), NAME))
-    key = F.when(2 * words >= F.col("width"), F.xxhash64(window)).otherwise(F.xxhash64(_in_window("values")))
-    position = F.explode(F.when(last > 0, F.sequence(F.lit(1), last)))
-    return templates.withColumn("position", position).withColumn("key", key)
+    keys = F.array(
+        F.when(F.col("words") > 0, F.xxhash64(window)),
+        F.when(2 * F.col("words") < F.col("width"), F.xxhash64(_in_window("values"))),
+    )
+    return (
+        templates.withColumn("position", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
+        .withColumn("words", _plain_words(window))
+        .withColumn("key", F.explode(keys))
+        .where(F.isnotnull("key"))
+    )
+
+
+def _plain_words(template: Column) -> Column:
+    return F.size(F.array_remove(F.array_remove(F.array_remove(template, NUMBER), UNIT), NAME))
 
 
 def _in_window(tokens: str) -> Column:

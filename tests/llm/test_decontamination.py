@@ -19,6 +19,10 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Ada", "Ben", "3", "20", "km")
 FIGURES = " ".join(str(n * n) for n in range(20))
 SHORT = "name the longest river of all"
+RACE = "{} drives {} in {} hours and {} drives {} in {} hours. Who is faster?"
+MONEY = "{} has ${} and {} has ${}. How much do they have together?"
+MEAN = "Find the mean of these: {} km, {} km, {} km, {} km, {} km, {} km"
+SCORES = "Ada {} Ben {} Cem {} against Dan {} Eva {} Fay {} Gus {}"
 ITEMS = [
     (1, ORIGINAL),
     (1, ORIGINAL),
@@ -27,6 +31,10 @@ ITEMS = [
     (4, "yes or no"),
     (5, None),
     (6, ""),
+    (7, RACE.format("Tom", "60 km", 2, "Ann", "90 km", 3)),
+    (8, MONEY.format("Tom", 5, "Ann", 7)),
+    (9, MEAN.format(*range(6))),
+    (10, SCORES.format(*range(7))),
     (None, "an item that nobody gave a number"),
 ]
 ITEM_SCHEMA, DOC_SCHEMA = "item_id bigint, text string", "doc_id bigint, text string"
@@ -49,6 +57,13 @@ CASES = {
     "two names replaced by one": (QUESTION.format("Kim", "Kim", "7", "5", "km"), [], 0),
     "the same figures": (f"see {FIGURES}", [2], 0),
     "other figures": (" ".join(map(str, range(100, 160))), [], 0),
+    "a question of mostly slots": (RACE.format("Bob", "40 miles", 5, "Eve", "70 miles", 4), [7], 8),
+    "a question that begins with mostly slots": (MONEY.format("Bob", 8, "Eve", 9), [8], 4),
+    "mostly slots, two names replaced by one": (MONEY.format("Bob", 8, "Bob", 9), [], 0),
+    "a question that ends in a window of slots": (MEAN.format(*range(10, 16)), [9], 6),
+    "the same table": (SCORES.format(*range(7)), [10], 0),
+    "another table with the same word": (SCORES.format(*range(10, 17)), [], 0),
+    "a heading with small words": ("Name the Longest River of All", [3], 0),
     "a short item, whole": (f"now {SHORT} and {ORIGINAL}", [1, 3], 0),
     "an everyday phrase": ("say yes or no", [], 0),
     "clean": (FILLER, [], 0),
@@ -76,6 +91,11 @@ def test_items_found_in_a_text(flagged, case):
     assert (row.contaminated, row.item_ids, row.changed_slots) == (bool(item_ids), item_ids, changed_slots)
 
 
+def test_a_question_of_mostly_slots_is_covered_whole(flagged):
+    assert flagged["a question of mostly slots"].matched_tokens == 18
+    assert flagged["a question that begins with mostly slots"].matched_tokens == 15
+
+
 def test_rows_with_null_or_shared_ids_are_judged_by_their_own_text(spark, items):
     clean = [(None, None), (None, "fine"), (1, "fine"), (1, "fine")]
     docs = spark.createDataFrame([*clean, (None, ORIGINAL), (1, ORIGINAL), (2, ITEMS[-1][1])], DOC_SCHEMA)
