@@ -7,6 +7,9 @@ is either verbatim or *consistent*: a value that recurs in the item was replaced
 different names stayed different. Unless it is verbatim, it also needs half a window of plain words, since slots
 alone would match any table of figures.
 
+A text with a name or number of several tokens, such as "Mary Jane" or "twenty-five", is read a second time with
+each of them *merged* into one slot. So a replacement of another length does not break the alignment.
+
 Documents are read whole and are not shuffled. A benchmark that is measured to be small is broadcast. For a larger
 one, the windows that pass a Bloom filter of bounded size are shuffled, salted so that a much quoted item spreads.
 
@@ -15,12 +18,14 @@ repeated ids are judged by their own text, and repeated rows alike. Result colum
 same name. An empty benchmark contaminates nothing, and no documents give an empty result.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktake.functions.columns import column
+from stocktake.llm.expressions import let
 from stocktake.llm.frames import pack, unpack
 from stocktake.operators.prefilter import broadcast_if_small, fits_broadcast, probably_among
 from stocktake.operators.skew import join_null_safe, salt_of, salted_join, salts_in_use
@@ -32,6 +37,8 @@ NUMBER, UNIT, NAME = range(3)
 # Scripts without spaces: each of their characters is a token.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _TOKEN = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++|[0-9]++(?:[.,][0-9]++)*+|[{_UNSPACED}$€£¥%°]"
+# What may stand between the tokens of one name or number.
+_JOINT = r"\A(?:[\s\h]++|[\p{Pd}/:])\z"
 
 NUMBER_WORDS = (
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
@@ -83,8 +90,10 @@ def find_contamination(
     texts = docs.select(
         *(value.alias(name) for name, value in _identity(id_col, text_col).items()), column(text_col).alias("text")
     )
-    templates = _templates(texts, are_names=F.lit(None)).withColumn("width", F.explode(F.lit(widths)))
-    windows = _windows(templates).select("id", "text_hash", "position", "key", _in_window("values").alias("found"))
+    templates = _readings(_templates(texts, are_names=F.lit(None))).withColumn("width", F.explode(F.lit(widths)))
+    windows = _windows(templates).select(
+        "id", "text_hash", "merged", "position", "key", _in_window("values").alias("found")
+    )
     matches = _join_windows(windows, items)
 
     aligned = F.transform(
@@ -98,18 +107,26 @@ def find_contamination(
     )
     # An alignment holds one window for each position in the item at most, however long the document is.
     alignments = matches.groupBy(
-        "id", "text_hash", "item_id", "view", "item_tokens", (F.col("position") - F.col("item_position")).alias("shift")
+        *("id", "text_hash", "merged", "item_id", "view", "item_merged", "item_tokens", "item_length"),
+        (F.col("position") - F.col("item_position")).alias("shift"),
     ).agg(
         _union(aligned).alias("pairs"), _union(F.when(F.col("found") == F.col("original"), aligned)).alias("verbatim")
     )
 
     slots = F.filter("pairs", lambda pair: _is_slot(pair["kind"]))
     needed = F.least("item_tokens", F.lit(overlap.min_tokens))
-    has_words = 2 * (F.size("pairs") - F.size(slots)) >= F.least("item_tokens", F.lit(overlap.window))
-    is_variant = (F.size("pairs") >= needed) & has_words & _is_consistent(slots)
+    # A merged slot counts with its shorter side, so that one number does not stand for a row of them.
+    shared = _total("pairs", lambda pair: F.least(_tokens_in(pair["original"]), _tokens_in(pair["found"])))
+    is_long = (F.size("pairs") == F.col("item_length")) | (shared >= needed)
+    has_words = 2 * (F.size("pairs") - F.size(slots)) >= F.least("item_length", F.lit(overlap.window))
+    # Where no slot changed its length, the alignment of single tokens judges more exactly.
+    is_resized = F.exists(slots, lambda slot: _tokens_in(slot["original"]) != _tokens_in(slot["found"]))
+    is_judged = ~(F.col("merged") | F.col("item_merged")) | is_resized
+    is_variant = is_judged & is_long & has_words & _is_consistent(_without_overhang(slots, F.col("pairs")))
     found = alignments.where((F.size("verbatim") >= needed) | is_variant)
     changed = F.size(F.filter(slots, lambda slot: slot["original"] != slot["found"]))
-    best = F.min(F.struct((-F.size("pairs")).alias("shortness"), changed.alias("changed_slots"), "item_tokens"))
+    matched = _total("pairs", lambda pair: _tokens_in(pair["original"]))
+    best = F.min(F.struct((-matched).alias("shortness"), changed.alias("changed_slots"), "item_tokens"))
     return found.groupBy("id", "text_hash", "item_id").agg(
         (-best["shortness"]).alias("matched_tokens"),
         best["item_tokens"].alias("item_tokens"),
@@ -170,6 +187,7 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap, item_col: str, text_co
         F.explode(F.lit([None, False, True])).alias("are_names"),
     )
     templates = _templates(views.withColumn("view", F.xxhash64("text", "are_names")), F.col("are_names"))
+    templates = _readings(templates.withColumn("item_tokens", F.size("template")))
 
     def width(most: int) -> Column:
         return F.greatest(F.least(F.size("template"), F.lit(most)), F.lit(overlap.shortest_item))
@@ -183,8 +201,9 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap, item_col: str, text_co
     by_template = F.col("key") == F.xxhash64(_in_window("template"))
     ties_slots = by_template & F.exists(F.sequence(F.lit(0), extra), only_slots)
     return windows.where(F.when(extra > 0, ties_slots).otherwise(True)).select(
-        *("key", "item_id", "view", "width"),
-        F.size("template").alias("item_tokens"),
+        *("key", "item_id", "view", "width", "item_tokens"),
+        F.col("merged").alias("item_merged"),
+        F.size("template").alias("item_length"),
         F.col("position").alias("item_position"),
         _in_window("template").alias("kinds"),
         _in_window("values").alias("original"),
@@ -192,7 +211,7 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap, item_col: str, text_co
 
 
 def _templates(texts: DataFrame, are_names: Column) -> DataFrame:
-    """Replace ``text`` by its tokens' ``values``, without case, and by its ``template``.
+    """Add the ``values`` of the tokens of ``text``, without case, and its ``template``.
 
     ``are_names`` makes all words names or none of them. Where it is null, the capitalised ones are.
     """
@@ -215,7 +234,40 @@ def _templates(texts: DataFrame, are_names: Column) -> DataFrame:
         texts.withColumn("tokens", F.regexp_extract_all(text, F.lit(_TOKEN), 0))
         .withColumn("values", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("template", F.transform("tokens", canonical))
-        .drop("text", "tokens")
+        .drop("tokens")
+    )
+
+
+def _readings(templates: DataFrame) -> DataFrame:
+    """Each template as it is and, if slots of one type adjoin in its ``text``, once more with those ``merged``."""
+
+    def boundaries(gaps: Column) -> Column:
+        def continues(index: Column) -> Column:
+            kind = F.get("template", index)
+            adjoins = _is_slot(kind) & gaps[index].rlike(_JOINT)
+            return F.when(kind == F.get("template", index - 1), adjoins).otherwise(False)
+
+        return F.filter(F.sequence(F.lit(0), F.size("template")), lambda index: ~continues(index))
+
+    bounds = F.col("bounds")
+    count = F.size(bounds) - 1
+    differs = count < F.size("template")
+
+    def merged(part: Callable[[Column, Column], Column]) -> Column:
+        return F.when(differs, F.zip_with(F.slice(bounds, 1, count), F.slice(bounds, 2, count), part))
+
+    # Inside a lambda, slicing would copy the whole array for every token.
+    def joined(start: Column, end: Column) -> Column:
+        tokens = F.transform(F.sequence(start, end - 1), lambda index: F.col("values")[index])
+        return F.when(end - start == 1, F.col("values")[start]).otherwise(F.array_join(tokens, " "))
+
+    parts = {"template": merged(lambda start, _: F.col("template")[start]), "values": merged(joined)}
+    return (
+        templates.withColumn("bounds", let(F.split(F.coalesce("text", F.lit("")), _TOKEN), boundaries))
+        .withColumns({f"merged_{name}": part for name, part in parts.items()})
+        .withColumn("merged", F.explode(F.array_distinct(F.array(F.lit(False), differs))))
+        .withColumns({name: F.when(F.col("merged"), F.col(f"merged_{name}")).otherwise(F.col(name)) for name in parts})
+        .drop("text", "bounds", "merged_template", "merged_values")
     )
 
 
@@ -223,13 +275,13 @@ def _windows(templates: DataFrame) -> DataFrame:
     """A row for each window of ``width`` tokens and each join ``key`` of it, with its ``position`` from 1.
 
     A window with a plain word is keyed by its template. One that is mostly slots is keyed by its values as well,
-    which finds quoted figures and headings whichever of their words are capitalised.
+    which finds quoted figures and headings whichever of their words are capitalised, and needs no merging.
     """
     last = F.size("template") - F.col("width") + 1
     window = _in_window("template")
     keys = F.array(
         F.when(F.col("words") > 0, F.xxhash64(window)),
-        F.when(2 * F.col("words") < F.col("width"), F.xxhash64(_in_window("values"))),
+        F.when(~F.col("merged") & (2 * F.col("words") < F.col("width")), F.xxhash64(_in_window("values"))),
     )
     return (
         templates.withColumn("position", F.explode(F.when(last > 0, F.sequence(F.lit(1), last))))
@@ -251,6 +303,23 @@ def _is_slot(kind: Column) -> Column:
     return kind.isin(NUMBER, UNIT, NAME)
 
 
+def _without_overhang(slots: Column, pairs: Column) -> Column:
+    """Leave out an outermost slot that repeats another, but was merged with the text beside the item ("So Ann")."""
+
+    def between(ends: Column) -> Column:
+        def repeats(slot: Column, is_part: Callable[[Column], Column]) -> Column:
+            return F.exists(slots, lambda other: (other["original"] == slot["original"]) & is_part(other["found"]))
+
+        def overhangs(slot: Column) -> Column:
+            left = repeats(slot, lambda value: slot["found"].endswith(F.concat(F.lit(" "), value)))
+            right = repeats(slot, lambda value: slot["found"].startswith(F.concat(value, F.lit(" "))))
+            return ((slot["position"] == ends[0]) & left) | ((slot["position"] == ends[1]) & right)
+
+        return F.filter(slots, lambda slot: ~overhangs(slot))
+
+    return let(F.array(F.array_min(pairs["position"]), F.array_max(pairs["position"])), between)
+
+
 def _is_consistent(slots: Column) -> Column:
     def distinct(of: Column, *fields: str) -> Column:
         return F.size(F.array_distinct(F.transform(of, lambda slot: F.struct(*(slot[field] for field in fields)))))
@@ -260,5 +329,13 @@ def _is_consistent(slots: Column) -> Column:
     return replaced_alike & (distinct(names, "found") == distinct(names, "original"))
 
 
+def _tokens_in(value: Column) -> Column:
+    return F.size(F.split(value, " "))
+
+
+def _total(array: str, size_of: Callable[[Column], Column]) -> Column:
+    return F.aggregate(array, F.lit(0), lambda total, element: total + size_of(element))
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))

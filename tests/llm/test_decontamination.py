@@ -23,6 +23,8 @@ RACE = "{} drives {} in {} hours and {} drives {} in {} hours. Who is faster?"
 MONEY = "{} has ${} and {} has ${}. How much do they have together?"
 MEAN = "Find the mean of these: {} km, {} km, {} km, {} km, {} km, {} km"
 SCORES = "Ada {} Ben {} Cem {} against Dan {} Eva {} Fay {} Gus {}"
+ROLLS = "A baker puts all the fresh rolls into {} boxes and sells them at the market before noon"
+LOAN = "{0} lends a bike to {1} because {0} has twenty-one of them"
 ITEMS = [
     (1, ORIGINAL),
     (1, ORIGINAL),
@@ -35,6 +37,8 @@ ITEMS = [
     (8, MONEY.format("Tom", 5, "Ann", 7)),
     (9, MEAN.format(*range(6))),
     (10, SCORES.format(*range(7))),
+    (11, ROLLS.format(12)),
+    (12, LOAN.format("Mary Jane", "Ben")),
     (None, "an item that nobody gave a number"),
 ]
 ITEM_SCHEMA, DOC_SCHEMA = "item_id bigint, text string", "doc_id bigint, text string"
@@ -64,6 +68,13 @@ CASES = {
     "the same table": (SCORES.format(*range(7)), [10], 0),
     "another table with the same word": (SCORES.format(*range(10, 17)), [], 0),
     "a heading with small words": ("Name the Longest River of All", [3], 0),
+    "a longer number": (ROLLS.format("twenty-five"), [11], 1),
+    "a longer number at the end of a long text": (f"{FILLER} {ROLLS.format('two hundred')}", [11], 1),
+    "a list in place of a number": (ROLLS.format("3, 4"), [], 0),
+    "longer names": (MONEY.format("Jean-Luc", 5, "Mary Jane", 7), [8], 2),
+    "shorter names and numbers": (LOAN.format("Ann", "Ben").replace("twenty-one", "3"), [12], 3),
+    "a longer name after a capital": ("So " + LOAN.format("Ann", "Jean Luc"), [12], 3),
+    "two names replaced by one longer name": (MONEY.format("Mary Jane", 5, "Mary Jane", 7), [], 0),
     "a short item, whole": (f"now {SHORT} and {ORIGINAL}", [1, 3], 0),
     "an everyday phrase": ("say yes or no", [], 0),
     "clean": (FILLER, [], 0),
@@ -96,6 +107,11 @@ def test_a_question_of_mostly_slots_is_covered_whole(flagged):
     assert flagged["a question that begins with mostly slots"].matched_tokens == 15
 
 
+def test_a_replacement_of_another_length_covers_all_tokens_of_the_item(flagged):
+    assert flagged["a longer number"].matched_tokens == 18
+    assert flagged["shorter names and numbers"].matched_tokens == 15
+
+
 def test_rows_with_null_or_shared_ids_are_judged_by_their_own_text(spark, items):
     clean = [(None, None), (None, "fine"), (1, "fine"), (1, "fine")]
     docs = spark.createDataFrame([*clean, (None, ORIGINAL), (1, ORIGINAL), (2, ITEMS[-1][1])], DOC_SCHEMA)
