@@ -44,10 +44,12 @@ PATTERNS = (
     SecretPattern("access", r"AKIA[A-Z0-9]+", 0, 18),
     SecretPattern("hex", r"[0-9a-f]{16,}+", 0, 16),
 )
-# Random windows average 3.35 and 4.25 bits, with a deviation of 0.18 and 0.14.
+# Random windows average 3.35, 4.04, 3.61 and (in base32) 3.57 bits. Each bar lies two deviations or so below.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
-    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.05),
+    CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.67),
+    CharacterClass("entropy_lower", string.ascii_lowercase + string.digits, 16, 3.25),
+    CharacterClass("entropy_upper", string.ascii_uppercase + string.digits, 16, 3.2),
 )
 ALLOW_LIST = (
     # Numbers and UUIDs.

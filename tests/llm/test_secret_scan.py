@@ -7,6 +7,8 @@ import string
 from collections import Counter
 from random import Random
 
+import pytest
+
 from stocktake.llm.queries import document_secrets
 from stocktake.llm.secret_scan import CHARACTER_CLASSES, scan_secrets
 from stocktake.sources.tables import table_path
@@ -81,10 +83,33 @@ def odd_texts() -> list[str | None]:
 def test_spans_equal_those_from_counting_every_window_anew(spark):
     texts = odd_texts()
     expected = [sorted(base_spans(text or "") + entropy_spans(text or ""), key=lambda span: span[1]) for text in texts]
-    assert {kind for spans in expected for kind, _, _ in spans} == {*BASE, "entropy_hex", "entropy_base64"}
+    assert {kind for spans in expected for kind, _, _ in spans} == {
+        *BASE, "entropy_hex", "entropy_base64", "entropy_lower", "entropy_upper"
+    }
     assert scanned(spark, texts, allow_list=()) == expected
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "length"),
+    [
+        (string.ascii_letters + string.digits + "+/", 22),
+        (string.ascii_lowercase + string.digits, 24),
+        (string.ascii_lowercase + string.digits, 32),
+        (string.ascii_uppercase + "234567", 32),
+    ],
+    ids=["base64", "short lower case", "lower case", "base32"],
+)
+def test_short_keys_and_keys_of_small_alphabets_are_found(spark, alphabet, length):
+    # The keys are made up for the test.
+    random = Random(11)
+    texts = [f"use {''.join(random.choices(alphabet, k=length))}== here" for _ in range(300)]
+    assert sum(map(bool, scanned(spark, texts))) >= 0.98 * len(texts)
+
+
+def test_long_words_are_no_secrets(spark):
+    assert scanned(spark, ["hydropneumatically", "Rechtsschutzversicherung", "UNCOPYRIGHTABILITY"]) == [[]] * 3
+
+
 def test_the_allow_list_silences_entropy_but_never_a_pattern(spark):
     harmless = [
         f"sha256-{KEY}", f"{KEY}EXAMPLE", "31415926535897932384626433", "src/main/QuickBrownFoxJumpsOverLazyDog"
