@@ -32,6 +32,8 @@ _TEXTS_PER_PRODUCT = 64
 _GRAMS_PER_PRODUCT = 1 << 11
 # Each training task sends one landmarks x landmarks matrix to the application.
 _MOST_TRAINING_TASKS = 32
+# A mix of learnt languages scores low for each of them, but the landmarks have at least this share of its n-grams.
+_FAMILIAR_SHARE = 0.85
 
 
 @dataclass(frozen=True)
@@ -44,18 +46,26 @@ class GramMatrix:
 
     def times(self, texts: Sequence[str]) -> np.ndarray:
         """The texts' presence vectors, scaled to length 1, times this matrix."""
+        return self.measure(texts)[0]
+
+    def measure(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The product of ``times``, each text's number of n-grams, and how many of those the landmarks have."""
         product = np.zeros((len(texts), self.values.shape[1]))
+        sizes, known = np.zeros((2, len(texts)))
         for start in range(0, len(texts), _TEXTS_PER_PRODUCT):
             batch = slice(start, start + _TEXTS_PER_PRODUCT)
-            product[batch] = self._times_batch([gram_set(text, self.longest) for text in texts[batch]])
-        return product
+            gram_sets = [gram_set(text, self.longest) for text in texts[batch]]
+            product[batch], sizes[batch], known[batch] = self._measure_batch(gram_sets)
+        return product, sizes, known
 
-    def _times_batch(self, gram_sets: Sequence[np.ndarray]) -> np.ndarray:
+    def _measure_batch(self, gram_sets: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         # The last column takes the n-grams that no landmark has.
         presence = np.zeros((len(gram_sets), len(self.values) + 1), bool)
         for row, grams in zip(presence, gram_sets):
             row[self.row_of_slot[grams]] = True
-        return _product(presence[:, :-1], self.values) / np.sqrt([[len(grams)] for grams in gram_sets])
+        sizes = np.array([len(grams) for grams in gram_sets])
+        known = np.array([np.count_nonzero(row[:-1]) for row in presence])
+        return _product(presence[:, :-1], self.values) / np.sqrt(sizes)[:, None], sizes, known
 
 
 @dataclass(frozen=True)
@@ -63,6 +73,8 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: GramMatrix | None
     """The landmarks' presence vectors times the regression's coefficients: a column for each language."""
+    bars: np.ndarray | None = None
+    """The score to expect at least of a text in a learnt language, for each ``_length_band``."""
 
 
 def gram_set(text: str, longest: int) -> np.ndarray:
@@ -87,11 +99,14 @@ def fit_languages(
     landmarks: int = 256,
     ridge: float = 0.03,
     sample_rows: int = 16_000,
+    calibrate: bool = True,
 ) -> LanguageModel:
     """Learn from the rows that have a label and a letter; repeated rows count once.
 
     About ``sample_rows`` of them are used at most, picked by a hash of the text. They and the ``landmarks`` are
     shared equally among the languages. Without any such row, the model knows no language.
+
+    ``calibrate`` reads them once more, for the bars by which ``keep_identified`` rejects other languages.
     """
     use_small_arrow_batches(docs)
     labelled = docs.select(column(text_col).alias("text"), column(label_col).cast("string").alias("label"))
@@ -113,9 +128,11 @@ def fit_languages(
     scale = 1 / np.sqrt(presence.values.sum(axis=0))
     among_landmarks = _product(presence.values.T, presence.values) * np.outer(scale, scale)
     squares, targets = _normal_equations(sample.coalesce(tasks), presence, scale, languages)
-    coefficients = np.linalg.lstsq(squares + ridge * among_landmarks, targets, rcond=1e-12)[0]
+    system = squares + ridge * among_landmarks
+    coefficients = np.linalg.lstsq(system, targets, rcond=1e-12)[0]
     weights = presence.values @ (scale[:, None] * coefficients).astype(np.float32)
-    return LanguageModel(languages, GramMatrix(longest, presence.row_of_slot, weights.astype(np.float64)))
+    bars = _bars(*_held_out_scores(sample, presence, scale, languages, system, coefficients)) if calibrate else None
+    return LanguageModel(languages, GramMatrix(longest, presence.row_of_slot, weights.astype(np.float64)), bars)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -125,21 +142,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     script scores near 0. A text that is null or has no letter is ``und`` with score 0, as is every text if the
     model knows no language.
     """
-    use_small_arrow_batches(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(model.weights and vars(model.weights))
-    languages = np.array(model.languages, object)
-
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        if len(languages):
-            readable = np.array([isinstance(text, str) and any(map(str.isalpha, text)) for text in texts], bool)
-            outputs = GramMatrix(**shared.value).times(texts[readable].tolist()).round(6)
-            names[readable], scores[readable] = languages[outputs.argmax(axis=1)], outputs.max(axis=1).clip(0, 1)
-        return pd.DataFrame({"lang_pred": names, "score": scores})
-
-    # The generator keeps a later filter on the prediction from running the model a second time.
-    scored = pack(docs, prediction=F.explode(F.array(predict(column(text_col)))))
+    scored = _predictions(docs, model, text_col)
     return unpack(scored, lang_pred=F.col("prediction.lang_pred"), score=F.col("prediction.score"))
 
 
@@ -152,13 +155,40 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose text is in a ``wanted`` language (by default, any that the model knows).
 
+    A text is in no known language if it scores under ``min_score``, or if it both misses the model's bar for its
+    length and has many n-grams that no landmark has. A close relative of a known language can pass for it.
+
     A model that knows no language has no ground to reject a text, except that it has no letter.
     """
     if not model.languages:
         return docs.where(_has_letter(column(text_col)))
-    scored = identify_languages(pack(docs, text=column(text_col)), model)
-    accepted = F.col("lang_pred").isin(list(model.languages if wanted is None else wanted))
-    return unpack(scored.where(accepted & (F.col("score") >= min_score)))
+    accepted = F.col("prediction.lang_pred").isin(list(model.languages if wanted is None else wanted))
+    is_known = (F.col("prediction.score") >= min_score) & F.col("prediction.familiar")
+    return unpack(_predictions(docs, model, text_col).where(accepted & is_known))
+
+
+def _predictions(docs: DataFrame, model: LanguageModel, text_col: str) -> DataFrame:
+    """The packed rows, each with its ``prediction``."""
+    use_small_arrow_batches(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(model.weights and vars(model.weights))
+    languages, bars = np.array(model.languages, object), model.bars
+
+    @F.pandas_udf("lang_pred string, score double, familiar boolean")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        familiar = np.ones(len(texts), bool)
+        if len(languages):
+            readable = np.array([isinstance(text, str) and any(map(str.isalpha, text)) for text in texts], bool)
+            outputs, sizes, known = GramMatrix(**shared.value).measure(texts[readable].tolist())
+            outputs = outputs.round(6)
+            names[readable], scores[readable] = languages[outputs.argmax(axis=1)], outputs.max(axis=1).clip(0, 1)
+            if bars is not None:
+                reaches_bar = scores[readable] >= bars[_length_band(sizes)]
+                familiar[readable] = reaches_bar | (known >= _FAMILIAR_SHARE * sizes)
+        return pd.DataFrame({"lang_pred": names, "score": scores, "familiar": familiar})
+
+    # The generator keeps a later filter on the prediction from running the model a second time.
+    return pack(docs, prediction=F.explode(F.array(predict(column(text_col)))))
 
 
 def _landmark_presence(chosen: DataFrame, longest: int) -> GramMatrix:
@@ -197,6 +227,48 @@ def _normal_equations(
     return np.hsplit(total.reshape(len(scale), -1), [len(scale)])
 
 
+def _held_out_scores(
+    sample: DataFrame,
+    presence: GramMatrix,
+    scale: np.ndarray,
+    languages: Sequence[str],
+    system: np.ndarray,
+    coefficients: np.ndarray,
+) -> np.ndarray:
+    """The sample's numbers of n-grams, and the score that each text gets from the regression fitted without it."""
+    shared = sample.sparkSession.sparkContext.broadcast(vars(presence))
+    inverse = np.linalg.pinv(system, rcond=1e-12, hermitian=True)
+
+    def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            product, sizes, _ = GramMatrix(**shared.value).measure(batch["text"].to_pylist())
+            kernel = product * scale
+            is_language = [[label == name for name in languages] for label in batch["label"].to_pylist()]
+            leverage = ((kernel @ inverse) * kernel).sum(axis=1, keepdims=True)
+            outputs = (kernel @ coefficients - leverage * is_language) / np.maximum(1 - leverage, 1e-9)
+            yield pa.record_batch({"size": sizes, "score": outputs.max(axis=1).clip(0, 1)})
+
+    rows = sample.mapInArrow(leave_one_out, "size double, score double").collect()
+    shared.destroy()
+    return np.reshape(rows, (-1, 2)).T
+
+
+def _bars(sizes: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """For each length band, half the score that nine in ten of its held-out texts reach.
+
+    A band without texts takes the nearest bar, lowered as the kernel is between texts that far apart in length.
+    """
+    bands = _length_band(sizes)
+    seen = np.unique(bands)
+    measured = np.array([np.quantile(scores[bands == band], 0.1) / 2 for band in seen])
+    distances = np.abs(np.arange(GRAM_SLOTS.bit_length())[:, None] - seen)
+    return (measured[distances.argmin(axis=1)] / np.sqrt(2) ** distances.min(axis=1)).round(6)
+
+
+def _length_band(sizes: np.ndarray) -> np.ndarray:
+    return np.log2(sizes).astype(int)
+
+
 def _product(presence: np.ndarray, values: np.ndarray) -> np.ndarray:
     """``presence @ values`` over the n-grams in use, a slice at a time. Counts are exact in single precision."""
     used, precision = np.flatnonzero(presence.any(axis=0)), np.result_type(values, np.float32)

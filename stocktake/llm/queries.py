@@ -22,7 +22,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document. A quarter of them is held out from training, to measure accuracy."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
-    model = fit_languages(docs.where(~F.col("held_out")))
+    model = fit_languages(docs.where(~F.col("held_out")), calibrate=False)
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 

@@ -81,6 +81,24 @@ def test_a_rare_language_survives_the_sample_bound(spark):
     assert model.weights.times([prose(random, 20, "cc"), prose(random, 20, "aa")]).argmax(axis=1).tolist() == [1, 0]
 
 
+def test_unlearnt_languages_in_latin_script_go_while_short_and_mixed_texts_stay(spark, larger_sample_dir):
+    # Polish, Swahili, Finnish and Italian sentences and random letters, all made up for the test.
+    foreign = [
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi do małej restauracji przy rynku, gdzie podają najlepsze pierogi.",
+        "Watoto walikwenda shuleni asubuhi na mapema kwa sababu mwalimu wao alitaka kuwafundisha hesabu.",
+        "Eilen illalla menimme ystävien kanssa pieneen ravintolaan torin laidalle, jossa tarjoillaan kalakeittoa.",
+        "Ieri sera siamo andati con gli amici in una piccola trattoria vicino alla piazza, dove servono la pasta.",
+        "".join(Random(6).choices("abcdefghijklmnopqrstuvwxyz    ", k=300)),
+    ]
+    docs = read_table(spark, larger_sample_dir, "documents")
+    model = fit_languages(docs)
+    one_each = {lang: text[:600] for text, lang in rows_of(docs.where(F.length("text") > 600), "text", "lang")}
+    clean = ["Avec.", "Die tz.", "Thanlyan of.", " ".join(one_each.values())]
+    texts = spark.createDataFrame(zip(foreign + clean), "text string")
+    assert {row.text for row in keep_identified(texts, model).collect()} == set(clean)
+    assert keep_identified(docs, model).count() == docs.count()
+
+
 def test_held_out_accuracy(spark, sample_dir):
     predictions = document_languages(spark, sample_dir).join(read_table(spark, sample_dir, "documents"), "doc_id")
     rows = predictions.select(
