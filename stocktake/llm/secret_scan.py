@@ -25,7 +25,7 @@ class SecretPattern(NamedTuple):
     kind: str
     regex: str
     group: int
-    """The group that holds the secret. It must end where the match ends."""
+    """The group that must have ``min_length`` characters. The span is the whole match."""
     min_length: int
 
 
@@ -99,7 +99,7 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", allow_list: Sequence[s
 
 def _pattern_spans(text: Column, pattern: SecretPattern) -> Column:
     matches = _matches(text, pattern.regex, pattern.group)
-    return F.filter(matches, lambda match: match["end"] - match["start"] >= pattern.min_length)
+    return F.filter(matches, lambda match: F.length(match["value"]) >= pattern.min_length)
 
 
 def _entropy_spans(text: Column, character_class: CharacterClass, allow_list: Sequence[str]) -> Column:
@@ -156,18 +156,17 @@ def _random_stretches(run: Column, character_class: CharacterClass) -> Column:
 
 
 def _matches(text: Column, regex: str, group: int) -> Column:
-    """``start, end, value`` of a group in the leftmost matches. Spark gives no offsets, so lengths are added up."""
+    """Each leftmost match's ``start, end`` and a group's ``value``. Spark gives no offsets, so lengths are added."""
 
-    def ending_at(end: Column, value: Column) -> Column:
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
-
-    def located(values: Column) -> Column:
-        gaps = F.slice(F.split(text, regex), 1, F.size(values))
-        matches = F.regexp_extract_all(text, F.lit(regex), 0) if group else values
+    def located(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, regex), 1, F.size(matches))
+        values = F.regexp_extract_all(text, F.lit(regex), group) if group else matches
         ends = running_sum(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
-        return F.when(F.size(values) > 0, F.zip_with(ends, values, ending_at)).otherwise(F.array())
+        spans = F.zip_with(ends, matches, lambda end, match: _span(end - F.length(match), end))
+        found = F.zip_with(spans, values, lambda span, value: span.withField("value", value))
+        return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(regex), group), located)
+    return let(F.regexp_extract_all(text, F.lit(regex), 0), located)
 
 
 def _span(start: Column, end: Column) -> Column:

@@ -24,7 +24,7 @@ KEY = "q7Zk2Lw9Xv4Rb8Nc1Ty6Hm3Js5Pd0Gf"
 
 def base_spans(text: str) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, least) in BASE.items()
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -116,7 +116,7 @@ def test_the_allow_list_silences_entropy_but_never_a_pattern(spark):
     ]
     assert all(scanned(spark, harmless, allow_list=()))
     assert scanned(spark, [*harmless, KEY, f"token={KEY}EXAMPLE"]) == [
-        [], [], [("hex", 0, 26)], [], [("entropy_base64", 0, 31)], [("assign", 6, 44)]
+        [], [], [("hex", 0, 26)], [], [("entropy_base64", 0, 31)], [("assign", 0, 44)]
     ]
 
 
@@ -134,6 +134,23 @@ def test_the_query_on_odd_and_repeated_rows_is_one_native_pass(spark, tmp_path):
     assert not re.search("Python|Arrow|Exchange", plan_of(result))
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        (f'🧪 Api_Key": "{"z" * 12}"', (1, 0, 0), "assign:2:25"),
+        (f"password = {'z' * 11}", (0, 0, 0), ""),
+        (f"token=short passwd='{'z' * 12}'", (1, 0, 0), "assign:12:32"),
+        (f"secret:AKIA{'Z' * 14}", (1, 1, 0), "assign:0:25,access:7:25"),
+        (f"token={'0' * 16}", (1, 0, 1), "assign:0:22,hex:6:22"),
+        (f"{'0' * 15}apikey={'z' * 12}", (1, 0, 1), "hex:0:16,assign:15:34"),
+    ]
+    docs = spark.createDataFrame([(n, case[0]) for n, case in enumerate(cases)], "doc_id bigint, text string")
+    docs.write.parquet(table_path(tmp_path, "documents"))
+    assert sorted(rows_of(document_secrets(spark, str(tmp_path)))) == [
+        (n, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans) for n, (_, counts, spans) in enumerate(cases)
+    ]
+
+
 def test_a_clashing_column_is_replaced_and_an_empty_table_stays_empty(spark):
     result = scan_secrets(spark.createDataFrame([], "secrets int, text string"))
     assert (result.columns, result.count()) == (["secrets", "text"], 0)
