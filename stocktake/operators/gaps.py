Infer the fills of fill_inventory_gaps only once

Symptom: fill_inventory_gaps read over eight times as many rows as its input has.
Evidence: The dataset and the gap log each ran the code inference, and the kept rows were scanned in full seven times, though only about a ninth of them have a gap.
Fix: Store the kept rows in two folders, with and without a gap, and compute the fills once into a small scratch table that both outputs read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1240 -> 998 s, shuffle 4.47 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 2.26 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5276 -> 3855 s, shuffle 26.95 -> 21.87 GB, spill 0.00 -> 0.00 GB, read 30.79 -> 14.61 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1186 -> 937 s, shuffle 4.12 -> 3.33 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 2.09 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -1,5 +1,8 @@
 """Inferring what cleaning leaves empty or sets to 0: a code from the description, a quantity from the other two."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +13,16 @@ from stocktake.operators.prefilter import probably_among
 from stocktake.operators.skew import salt_of, salted_join, salts_in_use
 from stocktake.schema import INVENTORY_COLUMNS, LOAD_ORDER, MEASURES
 
+HAS_GAP = "has_gap"
+
 
 def rows_with_gaps(lines: DataFrame) -> DataFrame:
-    """The rows that cleaning keeps, with cleaned codes, but with null where a quantity is missing or no number."""
+    """The rows that cleaning keeps, with cleaned codes, but with null where a quantity is missing or no number.
+
+    ``has_gap`` marks those that lack their code or a quantity.
+    """
     coded = lines.select(*LOAD_ORDER, *INVENTORY_COLUMNS).withColumn("code", normalize_code("code"))
-    return dedup_keep_first(parse_measures(coded))
+    return dedup_keep_first(parse_measures(coded)).withColumn(HAS_GAP, reduce(or_, map(_is_gap, ("code", *MEASURES))))
 
 
 def infer_fills(rows: DataFrame) -> DataFrame:

@@ -1,17 +1,23 @@
 """The gap-filling job: a dataset completed by inference, and a log of everything that was missing."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from stocktake.operators.gaps import completed_inventory, gap_log, infer_fills, rows_with_gaps
+from stocktake.operators.gaps import HAS_GAP, completed_inventory, gap_log, infer_fills, rows_with_gaps
 from stocktake.sources.dataset import sink_dataset
 from stocktake.sources.published import sink_result_tables
-from stocktake.sources.scratch import materialize
+from stocktake.sources.scratch import materialize, materialize_split
 
 DATASET, GAPS = "dataset", "gaps"
 
 
 def run_gap_filling(lines: DataFrame, output_dir: str) -> dict[str, DataFrame]:
-    """Publish the completed ``dataset``, which the KPI and dictionary jobs can read, and its ``gaps``."""
-    fills = infer_fills(materialize(rows_with_gaps(lines), "kept-rows"))
-    dataset = sink_dataset(completed_inventory(fills), f"{output_dir}/{DATASET}")
+    """Publish the completed ``dataset``, which the KPI and dictionary jobs can read, and its ``gaps``.
+
+    The fills are inferred once for both. Rows with a gap are stored apart, so most steps never read the others.
+    """
+    rows = materialize_split(rows_with_gaps(lines), "kept-rows", HAS_GAP)
+    fills = materialize(infer_fills(rows).where(HAS_GAP), "fills")
+    completed = completed_inventory(rows.where(~F.col(HAS_GAP)).unionByName(fills, allowMissingColumns=True))
+    dataset = sink_dataset(completed, f"{output_dir}/{DATASET}")
     return {DATASET: dataset, **sink_result_tables({GAPS: gap_log(fills, dataset)}, output_dir)}

@@ -12,6 +12,8 @@ from stocktake.sources.storage import Location, escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark sorts a task's rows by folder once it has this many files open, so two folders are written without a sort.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -36,6 +38,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 
+def materialize_split(df: DataFrame, purpose: str, flag: str) -> DataFrame:
+    """Like ``materialize``, with a folder for each value of a boolean column, so a filter on it reads one only."""
+    path = scratch_path(df.sparkSession, purpose)
+    with defaults_applied(df.sparkSession, _FREE_SHUFFLE_FILES | _WRITE_UNSORTED):
+        df.write.partitionBy(flag).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()

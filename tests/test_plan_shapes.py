@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from stocktake.operators.profile import data_dictionary
@@ -28,6 +29,19 @@ def untruncated_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """The plan of every table that is written during the test, scratch tables included."""
+    plans = []
+
+    def write(df: DataFrame) -> DataFrameWriter:
+        plans.append(plan_of(df))
+        return DataFrameWriter(df)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(write))
+    return plans
+
+
 @pytest.mark.parametrize(
     ("query", "most"),
     [
@@ -86,6 +100,13 @@ def test_a_lookup_in_a_change_log_pushes_its_key_filter_to_parquet(spark, tmp_pa
     assert "PushedFilters: [In(id, [1,2])]" in plan_of(earlier)
 
 
+def test_gap_filling_infers_codes_once_and_reads_complete_rows_twice(spark, odd_dir, written_plans):
+    cleaning.fill_inventory_gaps(spark, odd_dir)
+    assert sum("wording" in plan for plan in written_plans) == 1
+    filters = re.findall(r"FileScan.*/kept-rows-.*PartitionFilters: \[(.*?)\]", "\n".join(written_plans))
+    assert sum(not condition or "NOT has_gap" in condition for condition in filters) == 2
+
+
 def test_deduplication_audit_scans_once(spark, odd_dir):
     dropped = cleaning.dropped_duplicates(spark, odd_dir)
     dropped.collect()
