Shuffle ordinary keys of dropped_duplicates only once

Symptom: dropped_duplicates wrote about eight times its input to the shuffle.
Evidence: Every row was shuffled three times: to remove exact copies (147 MB), to find its key's first row (173 MB) and for the salted join (161 MB), which only hot keys need.
Fix: Count rows per hash bucket of the key first. Ordinary keys go through one window that also drops exact copies; only crowded buckets take the salted join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 587 -> 372 s, shuffle 5.26 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.51 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 436 -> 201 MB; at 6 GB of input CPU 2404 -> 1295 s, shuffle 31.96 -> 9.89 GB, spill 0.00 -> 0.00 GB, read 3.32 -> 9.03 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 705 -> 168 MB; with hot keys, at 1 GB of input CPU 599 -> 424 s, shuffle 4.97 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.37 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 403 -> 201 MB.

@@ -1,6 +1,6 @@
 """What cleaning changes or throws away without saying so."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions.kpi import MONTHS_PER_YEAR
@@ -8,7 +8,7 @@ from stocktake.functions.numbers import ratio_or_zero, repair_number, to_num
 from stocktake.functions.text import normalize_code, normalize_uom, stated_uom
 from stocktake.operators.cleaning import clean_values, dedup_keep_first, first_row, parse_measures
 from stocktake.operators.months import filter_known_months
-from stocktake.operators.skew import salt_of, with_group_values
+from stocktake.operators.skew import in_crowded_bucket, salt_of, with_group_values
 from stocktake.operators.turnover import derive_measures
 from stocktake.schema import KEY, LOAD_ORDER, MEASURES
 from stocktake.settings import REPORT_MONTHS, Months
@@ -21,20 +21,25 @@ def dropped_duplicates(lines: DataFrame) -> DataFrame:
     """The rows that deduplication discards, each with the position of the row that is kept instead.
 
     ``conflicting`` says that their cleaned quantities differ, ``respelled`` that their raw codes do.
+    An ordinary key's rows are shuffled once, into a window. Only the crowded keys pay for a salted join.
     """
-    rows = clean_values(lines.withColumn("spelling", F.col("code"))).select(*LOAD_ORDER, *KEY, "spelling", *MEASURES)
-    repeated = with_group_values(
-        rows.distinct(),
+    values = ("spelling", *MEASURES)
+    rows = clean_values(lines.withColumn("spelling", F.col("code"))).select(*LOAD_ORDER, *KEY, *values)
+    is_crowded = in_crowded_bucket(rows, KEY)
+    ordinary = _kept_by_window(rows.where(~is_crowded), (*LOAD_ORDER, *values))
+    crowded = with_group_values(
+        # A hot key has one kept row per salt. Looking that up takes less memory than sorting all its rows.
+        rows.where(is_crowded).distinct().hint("shuffle_hash"),
         KEY,
-        [first_row(["spelling", *MEASURES]).alias("kept"), F.count("*").alias("copies")],
+        [first_row(values).alias("kept"), F.count("*").alias("copies")],
         salt_of(*LOAD_ORDER),
         having=F.col("copies") > 1,
-    )
+    ).drop("copies")
 
     def differs(names: tuple[str, ...]) -> Column:
         return F.struct(*names) != F.struct(*(f"kept.{name}" for name in names))
 
-    return repeated.where(differs(LOAD_ORDER)).select(
+    return ordinary.unionByName(crowded).where(differs(LOAD_ORDER)).select(
         *LOAD_ORDER,
         "code",
         "mese_rif",
@@ -155,3 +160,13 @@ def balance_check(lines: DataFrame, tolerance: float = BALANCE_TOLERANCE) -> Dat
     numbers = parse_measures(lines.select(*LOAD_ORDER, "code", "mese_rif", *MEASURES))
     gaps = numbers.withColumn("gap", F.col("stock") - F.col("real") - F.col("outgoing"))
     return gaps.where(F.abs("gap") > tolerance).distinct()
+
+
+def _kept_by_window(rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    """The distinct rows, each with the first row of its key as ``kept``. ``order`` names all columns but the key."""
+    so_far = Window.partitionBy(*KEY).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Taken column by column, because the first of a struct would send every value through the shuffle twice.
+    kept = F.struct(*(F.first(name).over(so_far).alias(name) for name in order))
+    # Exact copies tie, and only the first of them has its rank for a row number.
+    is_copy = F.row_number().over(so_far) > F.rank().over(so_far)
+    return rows.withColumns({"kept": kept, "is_copy": is_copy}).where(~F.col("is_copy")).drop("is_copy")

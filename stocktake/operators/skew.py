@@ -17,6 +17,10 @@ from stocktake.session import shuffle_partitions
 # Salts are hashed to partitions, so it takes a few for each partition to leave hardly any without one.
 SALTS_PER_PARTITION = 4
 USED_SALTS = "_salts"
+# Up to this many rows cost any one task too little to be worth spreading.
+FEW_ROWS = 1_000
+# A bucket of keys is crowded if it has more than this many times an even share of the rows.
+CROWDED_SHARE = 1.5
 
 
 def salt_of(*identity: ColumnLike) -> Column:
@@ -30,6 +34,18 @@ def salts_in_use(salt: Column) -> Column:
     return F.collect_set(salt).alias(USED_SALTS)
 
 
+def in_crowded_bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that holds for all rows of the hot keys, and of the keys that share a hash bucket with one.
+
+    Any other key fits a fraction of one shuffle partition. This reads the key columns at once, and brings a few
+    counts for each shuffle partition to the driver.
+    """
+    bucket, buckets = salt_of(*keys), SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    most = max(FEW_ROWS, CROWDED_SHARE * sum(sizes.values()) / buckets)
+    return bucket.isin([number for number, size in sizes.items() if size > most])
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with nulls equal to each other, keeping the left side's key columns."""
     twins = {key: f"_right_{key}" for key in keys}

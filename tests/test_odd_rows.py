@@ -1,13 +1,15 @@
-"""Null keys, repeated positions and empty input, with the results worked out by hand.
+"""Null keys, hot keys, repeated rows and empty input, with the results worked out by hand.
 
 All rows here are made up for the tests.
 """
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stocktake.operators.audit import dropped_duplicates
 from stocktake.plans.gaps import DATASET, GAPS, run_gap_filling
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 LINES = "row_idx bigint, code string, description string, stock string, real string, outgoing string"
 
@@ -59,3 +61,39 @@ def test_gap_filling_with_null_texts_and_repeated_rows(spark, tmp_path):
 def test_gap_filling_when_no_row_or_every_row_has_a_gap(spark, tmp_path, rows, gaps):
     published = run_gap_filling(lines_of(spark, rows), str(tmp_path))
     assert (published[DATASET].count(), published[GAPS].count()) == (len(rows), gaps)
+
+
+@pytest.mark.parametrize("copies", [0, 2, 2000])
+def test_dropped_duplicates_with_null_keys_and_repeated_positions(spark, copies):
+    without_key = [
+        (1, None, None, "1", "1", "0"),
+        (1, None, None, "7", "1", "0"),
+        (2, "nan", None, "1", "1", None),
+        (3, None, None, "4", "1", "0"),
+        (3, None, None, "5", "1", "0"),
+    ]
+    others = [(None, "a-1", "bolt", "2", "2", "0"), (4, "A1", "bolt", "2", "2", "0"), (5, "", None, "1", "1", "0")]
+    dropped = dropped_duplicates(lines_of(spark, without_key * copies + others if copies else []))
+    expected = [
+        (2, None, 1, 1, False, True),
+        (3, None, 4, 1, True, False),
+        (3, None, 5, 1, True, False),
+        (4, "A1", 2, None, False, True),
+    ]
+    assert_rows(
+        dropped.select("row_idx", "code", "stock", "kept_row_idx", "conflicting", "respelled"),
+        expected if copies else [],
+    )
+
+
+def test_dropped_duplicates_of_a_hot_key_are_found_in_many_tasks(spark, configure):
+    configure({
+        "spark.sql.shuffle.partitions": "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    })
+    rows = [(n, None if n < 6000 else f"C{n // 2}", "bolt", "1", "1", "0") for n in range(10_000)]
+    dropped = dropped_duplicates(lines_of(spark, rows))
+    expected = [(n, 0) for n in range(1, 6000)] + [(n + 1, n) for n in range(6000, 10_000, 2)]
+    assert rows_of(dropped, "row_idx", "kept_row_idx") == expected
+    assert max(size for _, size in dropped.groupBy(F.spark_partition_id()).count().collect()) < 1500

@@ -46,6 +46,7 @@ def written_plans(spark, monkeypatch) -> list[str]:
     ("query", "most"),
     [
         (cleaning.clean_inventory, 1),
+        (cleaning.dropped_duplicates, 1),
         (cleaning.rule_violations, 1),
         (cleaning.quality_metrics, 2),
         (kpis.turnover_by_month, 1),
