@@ -1,13 +1,17 @@
 """Bringing a stored dataset and a new delivery together."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktake.functions.order import order_columns_of
 from stocktake.functions.text import normalize_month
 from stocktake.operators.cleaning import clean_inventory, clean_values, parse_measures
-from stocktake.operators.skew import USED_SALTS, join_null_safe, salt_of, salted_join, salts_in_use
+from stocktake.operators.prefilter import fits_broadcast
+from stocktake.operators.skew import FEW_ROWS, USED_SALTS, join_null_safe, salt_of, salted_join, salts_in_use
 from stocktake.schema import KEY, LOAD_ORDER, MEASURES
+from stocktake.sources.scratch import materialize
 
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -27,18 +31,29 @@ def clean_delivery(lines: DataFrame) -> DataFrame:
     return clean_inventory(tidy_months(lines))
 
 
-def merge_delivery(stored: DataFrame, delivery: DataFrame, identity: Column) -> DataFrame:
+def merge_delivery(
+    stored: DataFrame, delivery: DataFrame, identity: Column, sorted_by: Sequence[str] = ()
+) -> DataFrame:
     """Let each delivered row replace all stored rows of its key; ``action`` says what became of each row.
 
-    The delivery has one row per key. The stored side may have any number, so it is the one that is salted,
-    by an ``identity`` that tells even exact copies apart, such as their place in their file.
+    Both sides meet in one shuffle. The delivery has one row per key. The stored side may have any number, so its hot
+    keys are cut into slices, by an ``identity`` that tells even exact copies apart, such as their place in their file.
+    Each task's rows come out ``sorted_by`` the given columns, whose values must follow from the key.
     """
     salt = salt_of(identity)
-    known = stored.groupBy(*KEY).agg(salts_in_use(salt))
-    incoming, is_known = join_null_safe(delivery, known, KEY, "left"), F.isnotnull(USED_SALTS)
-    kept = salted_join(stored, incoming.where(is_known).select(*KEY, USED_SALTS), KEY, salt, "left_anti")
-    delivered = incoming.withColumn("action", F.when(is_known, UPDATED).otherwise(INSERTED)).drop(USED_SALTS)
-    return kept.withColumn("action", F.lit(KEPT)).unionByName(delivered, allowMissingColumns=True)
+    hot = _hot_keys(stored, salt)
+    old = salted_join(stored.withColumn("_slice", salt), hot, KEY, F.col("_slice"), "left")
+    old = old.withColumns({"_slice": F.when(F.col("_is_hot"), F.col("_slice")), "action": F.lit(KEPT)})
+    # Every slice of a key gets a copy of the delivered row, to replace its stored rows. Only copy 0 stays.
+    new = join_null_safe(delivery.drop("action"), hot, KEY, "left")
+    new = new.select("*", F.posexplode_outer(USED_SALTS).alias("_copy", "_slice")).fillna({"_copy": 0})
+
+    in_slice = Window.partitionBy(*sorted_by, *KEY, "_slice")
+    delivered, size = F.count("_copy").over(in_slice), F.count("*").over(in_slice)
+    action = F.when(delivered == 0, KEPT).when(delivered < size, UPDATED).otherwise(INSERTED)
+    merged = old.unionByName(new, allowMissingColumns=True).withColumn("action", action)
+    stays = (F.col("action") == KEPT) | (F.col("_copy") == 0)
+    return merged.where(stays).drop("_is_hot", "_slice", "_copy", USED_SALTS)
 
 
 def dataset_diff(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -62,3 +77,13 @@ def dataset_diff(stored: DataFrame, lines: DataFrame) -> DataFrame:
         new["outgoing"].alias("outgoing_new"),
     )
     return differences.where(~F.col("changed_columns").eqNullSafe(""))
+
+
+def _hot_keys(stored: DataFrame, salt: Column) -> DataFrame:
+    """The keys with many rows, and their salts. They are broadcast only if even a copy per salt is measured to fit."""
+    keys = stored.groupBy(*KEY).agg(salts_in_use(salt), (F.count("*") > FEW_ROWS).alias("_is_hot"))
+    hot = materialize(keys.where("_is_hot"), "hot-keys")
+    if hot.isEmpty():
+        # Spark leaves out the joins to a table that it knows to be empty.
+        return hot.limit(0)
+    return hot.hint("broadcast" if fits_broadcast(hot.withColumn(USED_SALTS, F.explode(USED_SALTS))) else "merge")

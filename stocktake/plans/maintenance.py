@@ -15,7 +15,7 @@ from stocktake.operators.merge import merge_delivery, tidy_dataset
 from stocktake.operators.ranking import with_position
 from stocktake.schema import KEY
 from stocktake.sources.dataset import sink_dataset
-from stocktake.sources.published import Table, month_label
+from stocktake.sources.published import MONTH_LABEL, Table, month_label, with_month_label
 from stocktake.sources.scratch import materialize, scratch_path
 
 
@@ -47,7 +47,9 @@ def upsert_inventory(delivery: DataFrame, path: str) -> DataFrame:
     table, staged = Table(spark, path), Table(spark, scratch_path(spark, "delivery"))
     months = staged.write_months(_ordered_after(table, delivery), keep_others=False).parts.keys() & table.parts()
     place_in_file = F.struct("_metadata.file_path", "_metadata.row_index") if months else F.lit(0)
-    return _put_months(table, merge_delivery(table.read(months), staged.read(), place_in_file))
+    stored, delivered = with_month_label(table.read(months)), with_month_label(staged.read())
+    # One sort serves both the merge and the writing of its months.
+    return _put_months(table, merge_delivery(stored, delivered, place_in_file, sorted_by=[MONTH_LABEL]), labelled=True)
 
 
 def store_history(states: DataFrame, path: str) -> DataFrame:
@@ -96,11 +98,14 @@ def _ordered_after(table: Table, delivery: DataFrame) -> DataFrame:
     return numbered.withColumn("row_id", F.col("position") + last).drop("position")
 
 
-def _put_months(table: Table, rows: DataFrame) -> DataFrame:
+def _put_months(table: Table, rows: DataFrame, labelled: bool = False) -> DataFrame:
     """Publish the months in ``rows`` under the table's own columns, with null for any that ``rows`` lacks."""
     columns = (
         (column(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
         for field in table.read().schema
     )
-    table.write_months(rows.select(*columns), keep_others=True)
+    if labelled:
+        table.write_labelled(rows.select(*columns, MONTH_LABEL), keep_others=True)
+    else:
+        table.write_months(rows.select(*columns), keep_others=True)
     return table.read()

@@ -30,7 +30,7 @@ from stocktake.sources.storage import Location, escape_glob
 
 _EDITIONS = "edition-" + "[0-9]" * 8
 _INDEX = "_edition.json"
-_MONTH_COLUMN = "month_label"
+MONTH_LABEL = "month_label"
 _PLAIN_MONTH = "[A-Z0-9_-]{1,40}"
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _WRITE_OPTIONS = {"parquet": {}, "json": {}, "csv": _CSV}
@@ -63,6 +63,11 @@ def month_label(month: Column) -> Column:
     return F.when(month.rlike(plain), month).when(normal.rlike(plain), normal).otherwise(digest)
 
 
+def with_month_label(df: DataFrame) -> DataFrame:
+    """Add the name of the folder in which each row is stored."""
+    return df.select("*", month_label(F.col("mese_rif")).alias(MONTH_LABEL))
+
+
 class Table:
     """A published table. Writers may leave a ``stamp``, such as a run or batch id, to recognise their work."""
 
@@ -121,13 +126,18 @@ class Table:
         Every task writes its own rows of each month, so a large month is never gathered. The parts labelled in
         ``emptied`` go even if ``df`` has no row for them.
         """
-        name = self._next_name()
-        labelled = df.select("*", month_label(F.col("mese_rif")).alias(_MONTH_COLUMN))
-        labelled.write.partitionBy(_MONTH_COLUMN).parquet(f"{self._root.uri}/{name}")
+        return self.write_labelled(with_month_label(df), keep_others, stamp, emptied)
+
+    def write_labelled(
+        self, labelled: DataFrame, keep_others: bool, stamp: str | None = None, emptied: Collection[str] = ()
+    ) -> Edition:
+        """``write_months`` for rows ``with_month_label``. If they come sorted by it, they are not sorted again."""
+        name, schema = self._next_name(), labelled.drop(MONTH_LABEL).schema
+        labelled.write.partitionBy(MONTH_LABEL).parquet(f"{self._root.uri}/{name}")
         parts = {label: part for label, part in self.parts().items() if label not in emptied} if keep_others else {}
-        for folder in self._root.names(f"{name}/{_MONTH_COLUMN}=*"):
+        for folder in self._root.names(f"{name}/{MONTH_LABEL}=*"):
             parts[folder.split("=")[1]] = f"{name}/{folder}"
-        return self._commit(Edition(name, "parquet", df.schema.jsonValue(), parts, stamp))
+        return self._commit(Edition(name, "parquet", schema.jsonValue(), parts, stamp))
 
     def parts(self) -> dict[str, str]:
         """The current edition's parts; none if nothing has been published."""

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocktake.operators import prefilter
 from stocktake.operators.audit import dropped_duplicates
 from stocktake.plans.gaps import DATASET, GAPS, run_gap_filling
+from stocktake.plans.maintenance import adopt_dataset, upsert_inventory
 from tests.comparing import assert_rows, rows_of
 
 LINES = "row_idx bigint, code string, description string, stock string, real string, outgoing string"
+INVENTORY = "code string, description string, mese_rif string, stock double"
 
 
 def lines_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -19,6 +22,11 @@ def lines_of(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, LINES).selectExpr("1L AS src_idx", "*", "'KG' AS uom", "'GIUGNO' AS mese_rif")
 
 
+def upserted(spark: SparkSession, path: str, stored: list[tuple], delivered: list[tuple]) -> DataFrame:
+    adopt_dataset(spark.createDataFrame(stored, INVENTORY).withColumn("action", F.lit("earlier")), path)
+    return upsert_inventory(spark.createDataFrame(delivered, INVENTORY), path)
+
+
 def test_gap_filling_with_null_texts_and_repeated_rows(spark, tmp_path):
     rows = [
         (1, None, "bolt", "5", "2", "3"),
@@ -97,3 +105,24 @@ def test_dropped_duplicates_of_a_hot_key_are_found_in_many_tasks(spark, configur
     expected = [(n, 0) for n in range(1, 6000)] + [(n + 1, n) for n in range(6000, 10_000, 2)]
     assert rows_of(dropped, "row_idx", "kept_row_idx") == expected
     assert max(size for _, size in dropped.groupBy(F.spark_partition_id()).count().collect()) < 1500
+
+
+@pytest.mark.parametrize(("copies", "broadcast_bytes"), [(2, 1 << 20), (1500, 1 << 20), (1500, 0)])
+def test_upsert_with_null_keys_and_repeated_rows(spark, tmp_path, monkeypatch, copies, broadcast_bytes):
+    monkeypatch.setattr(prefilter, "BROADCAST_BYTES", broadcast_bytes)
+    replaced = [(None, None, None, 1.0), ("A", "bolt", "GIUGNO", 2.0)] * copies + [("B", None, "GIUGNO", 3.0)]
+    after = {
+        "earlier": [("A", "bolt", "MAGGIO", 4.0)],
+        "kept": [("A", None, "GIUGNO", None)] * copies + [("", "", None, 5.0)],
+        "updated": [(None, None, None, None), ("B", None, "GIUGNO", 3.0), *[("A", "bolt", "GIUGNO", 6.0)] * 2],
+        "inserted": [(None, "A", "GIUGNO", 7.0), ("A", "bolt", "LUGLIO", 8.0), *[("A", "", "GIUGNO", 9.0)] * 2],
+    }
+    stored, delivered = replaced + after["earlier"] + after["kept"], after["updated"] + after["inserted"]
+    expected = [(*row, action) for action, rows in after.items() for row in rows]
+    assert_rows(upserted(spark, str(tmp_path), stored, delivered), expected)
+
+
+def test_upsert_with_an_empty_side(spark, tmp_path):
+    row = ("A", "bolt", "GIUGNO", 1.0)
+    assert_rows(upserted(spark, str(tmp_path / "new"), [], [row]), [(*row, "inserted")])
+    assert_rows(upserted(spark, str(tmp_path / "idle"), [row], []), [(*row, "earlier")])

@@ -114,6 +114,13 @@ def test_deduplication_audit_scans_once(spark, odd_dir):
     assert plan_of(dropped).count("FileScan") == 1
 
 
+def test_an_upsert_reads_its_delivery_once_and_merges_with_one_shuffle_and_sort(spark, odd_dir, written_plans):
+    maintenance.upsert_inventory(spark, odd_dir)
+    assert len(re.findall("FileScan.*/delivery-", "\n".join(written_plans))) == 1
+    assert (shuffles(written_plans[-1]), written_plans[-1].count("Sort [")) == (1, 1)
+    assert "Sort [month_label" in written_plans[-1]
+
+
 def test_exact_copies_spread_over_all_partitions_of_a_merge(spark, tmp_path, configure):
     configure({
         "spark.sql.shuffle.partitions": "100",
